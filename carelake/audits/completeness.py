@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake import domain
+from carelake.domain import REPORTING_PERIOD, Period
 from carelake.functions.dates import file_month, month_start, months_apart
-from carelake.operators.frames import union_all
-from carelake.plans.gold import FACTS, open_star
-from carelake.plans.layout import Layer
+from carelake.functions.numbers import sum_where
+from carelake.functions.places import community_bit
+from carelake.operators.frames import local_table, union_all
+from carelake.plans.gold import FACTS, GOLD_TABLES, open_star
+from carelake.plans.layout import Layer, open_bronze
 from carelake.plans.silver import open_silver
+from carelake.sources.tables import TableFolder
 
 EVENT_DATES = {
     domain.SHIFTS: "shift_date",
@@ -84,6 +88,55 @@ def reconcile_departures(residents: DataFrame, leases: DataFrame) -> DataFrame:
     return latest.withColumns({"days_apart": F.datediff(move_out, discharge), "finding": finding})
 
 
+def unstaffed_reports(incidents: DataFrame, shifts: DataFrame) -> DataFrame:
+    """By community and month, the incidents whose reporter worked there that day, elsewhere, or not at all.
+
+    Both sides are reduced to employee and day before they meet, so the agency badge costs no more than
+    any other.
+    """
+    reports = incidents.select(
+        F.col("reported_by").alias("employee_id"), F.col("incident_date").alias("day"), "community_id"
+    ).dropna()
+    worked = shifts.groupBy("employee_id", F.col("shift_date").alias("day")).agg(
+        F.zeroifnull(F.bit_or(community_bit(F.col("community_id")))).alias("places")
+    )
+    checked = reports.groupBy(*reports.columns).count().join(worked, ["employee_id", "day"], "left")
+    was_there = F.col("places").bitwiseAND(community_bit(F.col("community_id"))) != 0
+    return checked.groupBy("community_id", month_start("day").alias("month_start")).agg(
+        F.sum("count").alias("incidents"),
+        sum_where(was_there, "count").alias("reporter_on_site"),
+        sum_where(~was_there, "count").alias("reporter_elsewhere"),
+        sum_where(F.col("places").isNull(), "count").alias("reporter_off_duty"),
+    )
+
+
+def monthly_volumes(bronze: TableFolder, period: Period = REPORTING_PERIOD, tolerance: float = 0.25) -> DataFrame:
+    """The raw rows that each feed delivered for each month, judged against the feed's median month."""
+
+    def lineage(feed: str) -> DataFrame:
+        return bronze.read(feed, "source_file string").withColumn("source", F.lit(feed))
+
+    files = union_all(map(lineage, domain.FEED_COLUMNS)).groupBy("source", "source_file").count()
+    expected = local_table(
+        bronze.spark,
+        [(feed, month.start, 0) for feed in domain.FEED_COLUMNS for month in period.months()],
+        "source string, file_month date, count long",
+    )
+    months = union_all([expected, files.withColumn("file_month", file_month())]).groupBy("source", "file_month").agg(
+        F.count("source_file").alias("files"), F.sum("count").alias("row_count")
+    )
+    deviation = F.try_divide("row_count", "usual_rows") - 1
+    finding = (
+        F.when(F.col("files") == 0, "missing")
+        .when(F.col("file_month").isNull(), "undated")
+        .when(deviation < -tolerance, "thin")
+        .when(deviation > tolerance, "swollen")
+        .otherwise("usual")
+    )
+    usual_rows = F.median(F.nullifzero("row_count")).over(Window.partitionBy("source"))
+    return months.withColumn("usual_rows", usual_rows).withColumn("finding", finding)
+
+
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension with each fact's rows per day, for spotting missing or swollen days."""
     return rows_per_day(open_star(spark, data_dir))
@@ -98,3 +151,26 @@ def discharge_lease_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
     """Discharges in the clinical system, reconciled with move-outs in the leasing system."""
     silver = open_silver(spark, data_dir)
     return reconcile_departures(silver.with_repeats(domain.RESIDENTS), silver.with_repeats(domain.LEASES))
+
+
+def incident_reporter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports checked against payroll: was the reporter on a shift in that community that day?"""
+    star = open_star(spark, data_dir)
+    return unstaffed_reports(star.distinct_rows("fact_incident"), star.with_repeats("fact_shift"))
+
+
+def export_volume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months for which a feed delivered nothing, or far fewer or more rows than it usually does."""
+    return monthly_volumes(open_bronze(spark, data_dir))
+
+
+def layer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of the feeds in Bronze and Silver and of the star, for reconciling the layers."""
+    layers = {
+        "Bronze": (Layer.stored(open_bronze(spark, data_dir)), domain.FEED_COLUMNS),
+        "Silver": (open_silver(spark, data_dir), domain.FEED_COLUMNS),
+        "Gold": (open_star(spark, data_dir), GOLD_TABLES),
+    }
+    return union_all(
+        layer.row_counts(tables).select(F.lit(name).alias("layer"), "*") for name, (layer, tables) in layers.items()
+    )

@@ -76,6 +76,7 @@ RATING_RANGE = (1, 5)
 LOW_RATING_RANGE = (1, 2)
 
 CARE_ROLES = ("Caregiver", "Med Tech", "LPN", "RN")
+ROLES = (*CARE_ROLES, "Admin", "Maintenance", "Dining")
 UNKNOWN_BIRTH_DATE = date(1900, 1, 1)
 
 

@@ -13,6 +13,8 @@ _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 # A rate dictionary as payroll normally prints it: {'RN': 43.60, 'LPN': 30.20}
 _REGULAR_RATES = r"\A\{'[^']*': \d+\.\d+(?:, '[^']*': \d+\.\d+)*+\}\z"
+# In a text of this length, no number without an exponent can overflow a double.
+_REGULAR_LENGTH = 300
 
 # A role, a NUL character and any complete rate dictionary. Group 2 is the last value under that role.
 _QUOTED = "'[^']*'|\"[^\"]*\""
@@ -38,8 +40,7 @@ def parse_date(text: Column, month_first: bool = False) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number. A plain cast would accept `8f`, `NaN` and `Infinity` too."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A *{_DECIMAL} *\z") & (F.abs(value) < math.inf), value)
+    return F.when(text.rlike(rf"\A *{_DECIMAL} *\z"), _finite(text.try_cast("double")))
 
 
 def parse_hourly_rate(text: Column, role: Column) -> Column:
@@ -52,8 +53,18 @@ def parse_hourly_rate(text: Column, role: Column) -> Column:
     after_role = F.call_function("substring_index", text, F.concat(F.lit("'"), role, F.lit("': ")), F.lit(-1))
     sliced = F.substring_index(F.substring_index(after_role, ",", 1), "}", 1)
     matched = F.regexp_extract(F.concat(role, F.lit("\0"), text), _ROLE_AND_RATES, 2)
-    return parse_number(
-        F.when(text.rlike(_REGULAR_RATES) & ~role.contains(":"), sliced)
-        .when(parse_number(text) > 0, text)
-        .otherwise(F.regexp_replace(matched, r"""\A['"]|['"]\z""", ""))
+    is_regular = (F.octet_length(text) < _REGULAR_LENGTH) & text.rlike(_REGULAR_RATES) & ~role.contains(":")
+    found = F.regexp_extract(matched, rf"""\A['"]? *({_DECIMAL}) *['"]?\z""", 1)
+    return (
+        F.when(is_regular, sliced.try_cast("double"))
+        .when(parse_number(text) > 0, text.try_cast("double"))
+        .otherwise(_finite(found.try_cast("double")))
     )
+
+
+def _finite(value: Column) -> Column:
+    """Null in place of an infinity. `value` is mentioned once, since Spark may evaluate every mention.
+
+    The remainder by infinity leaves a finite number as it is and turns an infinite one into NaN.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))

@@ -10,9 +10,14 @@ from carelake.domain import CARE_LEVEL_SPELLINGS, CARE_LEVELS
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier. CSV headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
-    """The column of exactly this name. CSV headers may hold dots and backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column of exactly this name."""
+    return F.col(quote_name(name))
 
 
 def strip_lower(text: Column) -> Column:

@@ -45,7 +45,7 @@ def forecast_hours(shifts: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     recency = F.when(is_past, F.pow(0.5, F.datediff(F.lit(first_forecast), "shift_date") / HALF_LIFE_DAYS))
     level = F.try_divide(F.sum(recency * F.col("past_hours")).over(community), F.sum(recency * F.col("factor")).over(community))
     forecast = F.greatest(level * F.col("factor"), F.lit(0.0))
-    return patterned.select("community_id", "shift_date", "actual_hours", forecast.alias("forecast_hours"))
+    return patterned.select("community_id", "shift_date", "actual_hours", forecast.alias("forecast_hours")).where(~is_past)
 
 
 def labor_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

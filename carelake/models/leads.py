@@ -45,4 +45,4 @@ def score_leads(leads: DataFrame, since: date = RECENT_SINCE) -> DataFrame:
 
 def lead_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each lead of the last two months converts, beside its outcome if that is known."""
-    return score_leads(open_star(spark, data_dir).with_repeats("fact_lead").distinct())
+    return score_leads(open_star(spark, data_dir).distinct_rows("fact_lead"))

@@ -20,7 +20,7 @@ from carelake.models.training import predict_probability
 from carelake.operators.frames import union_all
 from carelake.plans.layout import Layer
 from carelake.plans.silver import open_silver
-from carelake.session import checkpoint
+from carelake.session import materialize
 
 _TYPICAL_ACUITY = 5.0
 _TYPICAL_AGE = 82.0
@@ -92,7 +92,7 @@ def score_cohort(
     """Learn from earlier cohorts and give each member of the `score` cohort a `risk` beside the true outcome."""
     if Period.month_of(max(learn_from), horizon).start > score:
         raise ValueError("The outcomes of the cohorts to learn from must be known by the scored month")
-    examples = checkpoint(cohort_examples(silver, [*learn_from, score], outcomes, horizon))
+    examples = materialize(cohort_examples(silver, [*learn_from, score], outcomes, horizon))
     is_scored = F.col("cohort") == score
     members = examples.where(is_scored).withColumnRenamed("label", outcome_name)
     return predict_probability(examples.where(~is_scored), members, "risk").select("resident_id", outcome_name, "risk")

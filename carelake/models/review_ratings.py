@@ -39,4 +39,4 @@ def predict_ratings(reviews: DataFrame, since: date = RECENT_SINCE) -> DataFrame
 
 def review_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating that each recent review's text suggests, for stars that are missing or contradict it."""
-    return predict_ratings(open_star(spark, data_dir).with_repeats("fact_review").distinct())
+    return predict_ratings(open_star(spark, data_dir).distinct_rows("fact_review"))

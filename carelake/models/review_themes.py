@@ -20,7 +20,7 @@ from carelake.functions.text import sentences, words
 from carelake.operators.dedup import FINGERPRINT, with_fingerprint
 from carelake.operators.frames import local_table
 from carelake.plans.gold import open_star
-from carelake.session import checkpoint
+from carelake.session import materialize
 
 THEME_COUNT = 8
 VOCABULARY_SIZE = 1000
@@ -157,5 +157,5 @@ def theme_ratings(texts: DataFrame, themes: list[Theme]) -> DataFrame:
 
 def review_topics(spark: SparkSession, data_dir: str, count: int = THEME_COUNT) -> DataFrame:
     """The themes found in review text, and which of them go with low ratings in each community."""
-    texts = checkpoint(review_sentences(open_star(spark, data_dir).with_repeats("fact_review").distinct()))
+    texts = materialize(review_sentences(open_star(spark, data_dir).distinct_rows("fact_review")))
     return theme_ratings(texts, discover_themes(texts, count))

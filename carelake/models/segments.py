@@ -13,7 +13,7 @@ from carelake.domain import INCIDENTS, REPORTING_PERIOD, RESIDENTS, UNKNOWN_BIRT
 from carelake.operators.frames import union_all
 from carelake.plans.layout import Layer
 from carelake.plans.silver import open_silver
-from carelake.session import cached, checkpoint, map_concurrently
+from carelake.session import cached, map_concurrently, materialize
 
 SEGMENT_COUNT = 4
 
@@ -38,7 +38,7 @@ def resident_traits(silver: Layer, as_of: date = REPORTING_PERIOD.end) -> DataFr
 
 def assign_segments(traits: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame:
     """Add a `segment` by k-means on the standardised traits, numbered from 1 by ascending mean acuity."""
-    traits = checkpoint(traits)
+    traits = materialize(traits)
     moments = traits.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _TRAITS)).first()
     if not any(spread for _, spread in moments):
         return traits.withColumn("segment", F.lit(1))
@@ -46,7 +46,7 @@ def assign_segments(traits: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame:
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(_TRAITS, moments)]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
     with cached(points.select("features")) as features:
-        models = map_concurrently(traits.sparkSession, lambda seed: KMeans(k=count, seed=seed, tol=0.01).fit(features), _SEEDS)
+        models = map_concurrently(traits.sparkSession, lambda seed: KMeans(k=count, seed=seed, tol=0.01, solver="row").fit(features), _SEEDS)
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     acuities = clustered.groupBy("prediction").agg(F.avg("avg_acuity").alias("acuity")).collect()

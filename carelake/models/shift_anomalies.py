@@ -2,52 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.domain import COMMUNITY_IDS
-from carelake.operators.skew import lookup
+from carelake.domain import COMMUNITY_IDS, ROLES
+from carelake.operators.skew import SALT, lookup, with_salt
 from carelake.plans.gold import open_star
-from carelake.session import checkpoint
+from carelake.session import materialize
 
 # Scores are negative log-likelihood ratios: at 6, a shift is about 400 times rarer than a typical one.
 UNUSUAL_SCORE = 6.0
 
 # The role's habits weigh as much as this many of the employee's own shifts.
 _PRIOR_SHIFTS = 3
-# Only values in these ranges shape the habits, and a habit's spread is never taken to be below the floor.
-_PLAUSIBLE = {"hours_worked": (0.25, 24), "hourly_rate": (1, 500)}
-_SPREAD_FLOOR = {"hours_worked": 0.5, "hourly_rate": 0.5}
-_USUAL = {"hours_worked": "usual_hours", "hourly_rate": "usual_rate"}
-_TAIL_WEIGHT = 8
-_KNOWN_ROLES = 7
-
-
-def shift_habits(shifts: DataFrame) -> DataFrame:
-    """Per `post` (employee, role and community): the tallies and moments that its shifts are judged by."""
-    moments = {
-        f"{name}_{power}": F.when(F.col(name).between(*limits), F.col(name) ** power).otherwise(0.0)
-        for name, limits in _PLAUSIBLE.items()
-        for power in range(3)
-    }
-    posts = checkpoint(shifts.groupBy("employee_id", "role", "community_id").agg(
-        F.count("*").alias("shifts"), *(F.sum(value).alias(name) for name, value in moments.items())
-    ))
-    roles = posts.groupBy("role").agg(*(F.sum(name).alias(f"role_{name}") for name in moments))
+_DEGREES_OF_FREEDOM = 8
 
-    def own(column: str, *keys: str) -> Column:
-        """A total over the employee's posts. Shifts without an employee id share no history."""
-        return F.when(F.col("employee_id").isNotNull(), F.sum(column).over(Window.partitionBy("employee_id", *keys)))
 
-    employees = posts.withColumn("all_shifts", own("shifts")).select(
-        _post(),
-        "role",
-        "all_shifts",
-        own("shifts", "community_id").alias("shifts_here"),
-        own("shifts", "role").alias("shifts_in_role"),
-        *(own(name, "role").alias(name) for name in moments),
-    )
-    return lookup(employees, roles, ["role"]).drop("role")
+@dataclass(frozen=True)
+class _Quantity:
+    """A number on a shift. Only plausible values shape a habit, whose spread is at least `least_spread`."""
+
+    name: str
+    column: str
+    plausible: tuple[float, float]
+    least_spread: float
+
+    def moments(self) -> dict[str, Column]:
+        """A shift's share of the count, the sum and the sum of squares."""
+        counts = F.coalesce(F.col(self.column).between(*self.plausible).cast("double"), F.lit(0.0))
+        value = F.when(counts > 0, F.col(self.column)).otherwise(0.0)
+        return {f"{self.name}_count": counts, f"{self.name}_sum": value, f"{self.name}_squares": value * value}
+
+    def habit(self) -> dict[str, Column]:
+        """The mean and variance of the moments that a shift is joined with, without its own share."""
+        count, total, squares = (F.col(name) - own for name, own in self.moments().items())
+        mean = F.try_divide(total, count)
+        variance = F.greatest(F.try_divide(squares, count) - mean * mean, F.lit(self.least_spread**2))
+        return {f"usual_{self.name}": mean, f"{self.name}_variance": variance}
+
+    def surprise(self) -> Column:
+        """The drop in log-density under a Student's t. An implausible value is unusual in any case."""
+        gap = F.col(self.column) - F.col(f"usual_{self.name}")
+        spread = F.col(f"{self.name}_variance") * _DEGREES_OF_FREEDOM
+        drop = F.zeroifnull(F.log1p(gap * gap / spread) * ((_DEGREES_OF_FREEDOM + 1) / 2))
+        return drop + F.when(~F.col(self.column).between(*self.plausible), UNUSUAL_SCORE).otherwise(0.0)
+
+
+_HOURS = _Quantity("hours", "hours_worked", plausible=(0.25, 24), least_spread=0.5)
+_RATE = _Quantity("rate", "hourly_rate", plausible=(1, 500), least_spread=0.5)
 
 
 def score_shifts(shifts: DataFrame) -> DataFrame:
@@ -56,32 +60,69 @@ def score_shifts(shifts: DataFrame) -> DataFrame:
     The score adds up how surprising the hours, the rate, the community and the role are. Each shift is
     left out of the habits that it is judged by, so an outlier cannot hide by widening them.
     """
-    judged = lookup(shifts.select("*", _post()), shift_habits(shifts), ["post"])
-    for name, usual in _USUAL.items():
-        judged = judged.withColumns({usual: _blended_moment(name, 1), f"{usual}_square": _blended_moment(name, 2)})
+    # As a struct, the key matches even where some of its fields are null.
+    posted = materialize(with_salt(shifts).withColumn("post", F.struct("employee_id", "role", "community_id")))
+    judged = posted.join(_habits(posted), ["post", SALT]).withColumns(_HOURS.habit() | _RATE.habit())
     surprises = {
-        "hours": _value_surprise("hours_worked"),
-        "rate": _value_surprise("hourly_rate"),
+        "hours": _HOURS.surprise(),
+        "rate": _RATE.surprise(),
         "place": _choice_surprise("shifts_here", len(COMMUNITY_IDS)),
-        "role": _choice_surprise("shifts_in_role", _KNOWN_ROLES),
+        "role": _choice_surprise("shifts_in_role", len(ROLES)),
     }
-    explained = judged.withColumn("surprises", F.array(*(F.zeroifnull(value) for value in surprises.values())))
-    strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
+    # Producing the surprises with a generator keeps a later filter from inlining all their arithmetic.
+    parts = {f"{reason}_surprise": reason for reason in surprises}
+    explained = judged.select("*", F.inline(F.array(F.struct(*surprises.values()))).alias(*parts))
     return explained.select(
         *shifts.columns,
-        *_USUAL.values(),
-        (F.rint(sum(F.col("surprises")[index] for index in range(len(surprises))) * 100) / 100).alias("anomaly_score"),
-        F.element_at(F.lit(list(surprises)), strongest).alias("main_reason"),
+        "usual_hours",
+        "usual_rate",
+        (F.rint(sum(map(F.col, parts)) * 100) / 100).alias("anomaly_score"),
+        F.coalesce(*(F.when(F.col(part) == F.greatest(*parts), parts[part]) for part in parts)).alias("main_reason"),
     )
 
 
+def _habits(posted: DataFrame) -> DataFrame:
+    """Per post and salt: the employee's tallies, and their moments in the role shrunk to the role's own.
+
+    The windows see one row per post and salt, however many shifts a shared badge has.
+    """
+    moments = _HOURS.moments() | _RATE.moments()
+    posts = materialize(posted.groupBy("post", SALT).agg(
+        F.count("*").alias("shifts"), *(F.sum(share).alias(name) for name, share in moments.items())
+    ))
+    posts = posts.select("*", "post.*")
+    priors = posts.groupBy("role").agg(*(
+        (_PRIOR_SHIFTS * F.try_divide(F.sum(name), F.sum(f"{quantity.name}_count"))).alias(f"prior_{name}")
+        for quantity in (_HOURS, _RATE)
+        for name in quantity.moments()
+    ))
+
+    def own(column: str, *keys: str) -> Column:
+        return F.sum(column).over(Window.partitionBy("employee_id", *keys))
+
+    return lookup(posts, priors, ["role"]).withColumn("all_shifts", own("shifts")).select(
+        "post",
+        SALT,
+        "all_shifts",
+        own("shifts", "community_id").alias("shifts_here"),
+        own("shifts", "role").alias("shifts_in_role"),
+        *((own(name, "role") + F.zeroifnull(f"prior_{name}")).alias(name) for name in moments),
+    )
+
+
+def _choice_surprise(same_choice: str, options: int) -> Column:
+    """How much rarer than even chance the choice is among the employee's other shifts, as a logarithm."""
+    share = (F.col(same_choice) - 1 + 1 / options) / F.col("all_shifts")
+    return F.greatest(-F.log(share * options), F.lit(0.0))
+
+
 def rank_unusual(scored: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """All shifts that score at least `threshold`, with their `review_rank` within the community.
 
     Scores have two decimals, so the ranks come from a small histogram and no community's shifts are sorted.
     """
     place = F.struct("community_id", "anomaly_score").alias("place")
-    unusual = checkpoint(scored.where(F.col("anomaly_score") >= threshold))
+    unusual = materialize(scored.where(F.col("anomaly_score") >= threshold))
     ahead = Window.partitionBy("community_id").orderBy(F.desc("anomaly_score"))
     ranks = unusual.groupBy("community_id", "anomaly_score").count().select(
         place, (F.sum("count").over(ahead) - F.col("count") + 1).alias("review_rank")
@@ -89,38 +130,6 @@ def rank_unusual(scored: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     return lookup(unusual.select("*", place), ranks, ["place"]).drop("place")
 
 
-def _post() -> Column:
-    """As a struct, the key matches even where some of its fields are null."""
-    return F.struct("employee_id", "role", "community_id").alias("post")
-
-
-def _blended_moment(name: str, power: int) -> Column:
-    """The mean of a power of the value over the employee's other shifts in the role, shrunk to the role's."""
-    is_counted = F.col(name).between(*_PLAUSIBLE[name])
-
-    def others(prefix: str, exponent: int) -> Column:
-        itself = F.when(is_counted, F.col(name) ** exponent).otherwise(0.0)
-        return F.zeroifnull(F.col(f"{prefix}{name}_{exponent}") - itself)
-
-    role_mean = F.try_divide(others("role_", power), others("role_", 0))
-    return (others("", power) + _PRIOR_SHIFTS * role_mean) / (others("", 0) + _PRIOR_SHIFTS)
-
-
-def _value_surprise(name: str) -> Column:
-    """The log-density drop under a Student's t, whose tails forgive the odd double shift."""
-    value, usual = F.col(name), F.col(_USUAL[name])
-    variance = F.greatest(F.col(f"{_USUAL[name]}_square") - usual * usual, F.lit(_SPREAD_FLOOR[name] ** 2))
-    drop = (_TAIL_WEIGHT + 1) / 2 * F.log1p((value - usual) * (value - usual) / variance / _TAIL_WEIGHT)
-    return F.when(~value.between(*_PLAUSIBLE[name]), F.zeroifnull(drop) + UNUSUAL_SCORE).otherwise(drop)
-
-
-def _choice_surprise(same_choice: str, options: int) -> Column:
-    """How much rarer than even chance the choice is among the employee's other shifts, as a logarithm."""
-    share = (F.col(same_choice) - 1 + 1 / options) / F.col("all_shifts")
-    return F.greatest(-F.log(share * options), F.lit(0.0))
-
-
 def shift_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = UNUSUAL_SCORE) -> DataFrame:
     """The shifts whose hours, rate, community or role are unusual, ranked for each community's payroll review."""
-    shifts = open_star(spark, data_dir).with_repeats("fact_shift").drop("labor_cost").distinct()
-    return rank_unusual(score_shifts(shifts), threshold)
+    return rank_unusual(score_shifts(open_star(spark, data_dir).distinct_rows("fact_shift")), threshold)

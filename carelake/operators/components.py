@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.operators.skew import SALT, lookup, salt
-from carelake.session import checkpoint
+from carelake.session import materialize
 
 
 def link_members(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -35,13 +35,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and Beyond"
     (2014). The edges never grow in number, and the passes grow with the logarithm of a chain's length.
     """
-    edges = checkpoint(
+    edges = materialize(
         edges.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
         .where(F.col("node") != F.col("parent"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")
 
 

@@ -32,12 +32,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     `how` is "left", "inner", "left_semi" or "left_anti".
     """
-    salted = with_salt(rows)
-    copies = salted.select(*keys, SALT).distinct().join(table, list(keys))
-    joined = salted.join(copies, [*keys, SALT], how)
+    part = "_lookup_salt"
+    salted = rows.withColumn(part, salt(rows, *rows.columns))
+    copies = salted.select(*keys, part).distinct().join(table, list(keys))
+    joined = salted.join(copies, [*keys, part], how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in salted.columns))
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Count a table of narrow rows and mark it for broadcast if it is small; else it joins by shuffle."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table

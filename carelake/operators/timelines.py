@@ -39,7 +39,7 @@ def trailing_sums(
     counts = [name for name in timeline.columns if name not in (key, timeline_on)]
     # Two running sums take one pass, where a sliding frame would be added up anew for each row.
     sums = [(_sum_until(name, key, 0) - _sum_until(name, key, -days)).alias(name) for name in counts]
-    return _look_into(rows, timeline, key, on, timeline_on, sums).select(*rows.columns, *counts)
+    return _look_into(rows, timeline, key, on, timeline_on, sums).select(*rows.columns, *counts).fillna(0, counts)
 
 
 def validity_periods(timeline: DataFrame, key: str, on: str, value: str) -> DataFrame:

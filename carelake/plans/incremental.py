@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import FEED_COLUMNS, LEASES, RESIDENTS, SHIFTS
+from carelake.operators.dedup import without_repeats
 from carelake.plans.cleaning import COMMUNITY_RULE, apply_types, offending_rows, valid_rows
 from carelake.plans.gold import to_fact
 from carelake.plans.silver import open_silver
@@ -68,7 +69,7 @@ class ShiftLoader:
         number, loaded = self.fact.next_step(), self.fact.recorded_files()
         # Naming the loaded files in a filter lets the scan skip them by Parquet's statistics.
         files = file_names(offered.where(~F.col("source_file").isin(*loaded)))
-        typed = apply_types(offered.where(F.col("source_file").isin(*files)).distinct(), SHIFTS)
+        typed = apply_types(without_repeats(offered.where(F.col("source_file").isin(*files))), SHIFTS)
         typed = typed.withColumn("load_number", F.lit(number))
         shifts = to_fact("fact_shift", valid_rows(typed, SHIFTS), "source_file", "load_number")
         run_concurrently(

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carelake.operators.dedup import select_once
+from carelake.operators.dedup import FINGERPRINT, select_once
 from carelake.operators.frames import union_all
 from carelake.session import map_concurrently
 from carelake.sources.filesystem import Folder
@@ -67,6 +68,10 @@ class Layer:
         """Some columns of the table, row for row. Only those columns are shuffled."""
         return select_once(self.load(name, Repeats.MARKED), *columns)
 
+    def distinct_rows(self, name: str) -> DataFrame:
+        """The table's different rows, so that an event exported in two files counts once. One shuffle."""
+        return self.load(name, Repeats.MARKED).drop(*FINGERPRINT).distinct()
+
     def with_repeats(self, name: str) -> DataFrame:
         """The table's rows, some maybe more than once, without any shuffle: for distinct counts and extremes."""
         return self.load(name, Repeats.KEPT)
@@ -78,3 +83,9 @@ class Layer:
     def stack(self, names: Iterable[str], summary: Callable[[str], DataFrame]) -> DataFrame:
         """The union of a summary of each named table. The tables are opened side by side."""
         return union_all(map_concurrently(self.spark, summary, names))
+
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """`table_name` and `row_count` of the named tables."""
+        return self.stack(
+            names, lambda name: self.columns(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CARE_HISTORY, CLOSING_RUN_TIMESTAMP, COMMUNITY_FEEDS, FEED_COLUMNS, RESIDENTS
 from carelake.functions.text import column_named
-from carelake.operators.dedup import with_fingerprint
+from carelake.operators.dedup import FINGERPRINT, spread_if_small, with_fingerprint, without_repeats
 from carelake.operators.frames import local_table, union_all
 from carelake.plans.cleaning import (
     ACUITY_RULE,
@@ -33,7 +33,7 @@ from carelake.plans.logs import (
     describe_error,
     store_quarantine_log,
 )
-from carelake.session import checkpoint, map_concurrently, new_work_folder
+from carelake.session import map_concurrently, materialize, new_work_folder
 from carelake.sources.filesystem import Folder
 from carelake.sources.tables import TableFolder, feed_schema, no_rows, replace_csv
 
@@ -48,7 +48,9 @@ def derive_silver(bronze: TableFolder) -> Layer:
             # Undocumented columns matter only for telling repeats apart.
             return clean(bronze.read(source, feed_schema(source) if source in FEED_COLUMNS else None), source)
         raw = bronze.read(source)
-        return clean(raw.distinct() if repeats is Repeats.REMOVED else with_fingerprint(raw), source)
+        if repeats is Repeats.MARKED:
+            return clean(spread_if_small(with_fingerprint(raw), FINGERPRINT), source)
+        return clean(without_repeats(raw), source)
 
     return Layer(bronze.spark, load)
 
@@ -102,7 +104,8 @@ def store_cleaned(
     repeats, which costs far less than caching the whole table for them.
     """
     rules = rules_for(raw, source)
-    once = raw.groupBy(*map(column_named, raw.columns)).agg(F.count("*").alias("_copies"))
+    alike = spread_if_small(raw, raw.columns).groupBy(*map(column_named, raw.columns))
+    once = alike.agg(F.count("*").alias("_copies"))
     observation = Observation()
     observed = apply_types(once, source, month_first).observe(
         observation,
@@ -150,7 +153,7 @@ def _offenders(raw: DataFrame, source: str, rule: Rule, month_first: bool = Fals
 
 
 def _store_offenders(bronze: TableFolder, source: str, rule: Rule, warehouse: Warehouse) -> DataFrame:
-    offenders = checkpoint(_offenders(bronze.read(source), source, rule))
+    offenders = materialize(_offenders(bronze.read(source), source, rule))
     replace_csv(offenders, f"{warehouse.quarantine_dir}/{rule.quarantine_name(source)}")
     return offenders
 

@@ -61,6 +61,24 @@ def project_care_mix(snapshots: DataFrame, months: int = 12) -> DataFrame:
     )
 
 
+def rising_needs(snapshots: DataFrame, min_rise: float = 2) -> DataFrame:
+    """The residents whose acuity rose by `min_rise` from their first to their last assessment, but not their level."""
+    months = snapshots.groupBy("resident_id", "snapshot_date").agg(
+        F.max("acuity_score").alias("acuity"), F.max(care_rank("care_level")).alias("level")
+    )
+    assessment = F.struct("snapshot_date", "acuity", "level")
+    ends = months.dropna().groupBy("resident_id").agg(F.min(assessment).alias("first"), F.max(assessment).alias("last"))
+    has_risen = F.col("last.acuity") - F.col("first.acuity") >= min_rise
+    return ends.where(has_risen & (F.col("last.level") <= F.col("first.level"))).select(
+        "resident_id",
+        care_level_of_rank("last.level").alias("care_level"),
+        F.col("first.snapshot_date").alias("first_month"),
+        F.col("last.snapshot_date").alias("last_month"),
+        F.col("first.acuity").alias("first_acuity"),
+        F.col("last.acuity").alias("last_acuity"),
+    )
+
+
 def _latest_month(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("resident_id").isNotNull()).agg(F.max("snapshot_date"))
 
@@ -94,3 +112,8 @@ def care_level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def care_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's current residents by expected care level, for each of the next twelve months."""
     return project_care_mix(open_star(spark, data_dir).with_repeats("fact_resident_month"))
+
+
+def acuity_creep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents due for a reassessment: their acuity rose by two points while their care level did not."""
+    return rising_needs(open_star(spark, data_dir).with_repeats("fact_resident_month"))

@@ -7,12 +7,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.domain import COMMUNITY_IDS, REPORTING_PERIOD, Period
+from carelake.domain import COMMUNITY_IDS, REPORTING_PERIOD, RESIDENTS, Period
 from carelake.functions.dates import days_in_month, within
 from carelake.functions.numbers import sum_where
 from carelake.functions.places import community_bit
 from carelake.plans.gold import open_star
 from carelake.plans.layout import Layer
+from carelake.plans.silver import open_silver
 from carelake.semantic.axes import scopes_of
 from carelake.session import new_work_folder
 from carelake.sources.tables import TableFolder
@@ -87,6 +88,19 @@ def roll_forward(snapshots: DataFrame) -> DataFrame:
     return reported.where("is_reported").drop("is_reported")
 
 
+def returns_after_discharge(residents: DataFrame, soon_days: int = 30) -> DataFrame:
+    """Each admission that follows the end of the resident's previous stay, and the days in between."""
+    stays = residents.groupBy("resident_id", "admit_date").agg(F.max("discharge_date").alias("ended"))
+    previous_end = F.lag("ended").over(Window.partitionBy("resident_id").orderBy("admit_date"))
+    returns = stays.dropna(subset=["resident_id", "admit_date"]).select(
+        "resident_id",
+        previous_end.alias("discharge_date"),
+        F.col("admit_date").alias("readmit_date"),
+        F.datediff("admit_date", previous_end).alias("days_away"),
+    )
+    return returns.where(F.col("days_away") >= 0).withColumn("is_early", F.col("days_away") <= soon_days)
+
+
 def resident_sketches(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:
     """One row per community and month: its snapshot rows and a HyperLogLog sketch of its residents."""
     snapshots = star.columns("fact_resident_month", "resident_id", "community_id", "snapshot_date")
@@ -128,6 +142,14 @@ def census_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_forward(open_star(spark, data_dir).with_repeats("fact_resident_month"))
 
 
+def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The residents who came back after a discharge, and whether within 30 days.
+
+    `dim_resident` keeps one stay per resident, so these are the people whose resident-days it gets wrong.
+    """
+    return returns_after_discharge(open_silver(spark, data_dir).with_repeats(RESIDENTS))
+
+
 def approx_distinct_residents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct residents for any place and range of months, estimated from small stored sketches."""
     summaries = TableFolder(spark, output_dir or new_work_folder(spark, "sketches"))

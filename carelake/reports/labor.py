@@ -109,6 +109,19 @@ def overtime_weeks(shifts: DataFrame, limit: float = FULL_WEEK_HOURS) -> DataFra
     )
 
 
+def runs_without_rest(shifts: DataFrame, min_days: int = 7) -> DataFrame:
+    """Each employee's runs of at least `min_days` consecutive days with hours worked, in any community."""
+    days = shifts.groupBy("employee_id", "shift_date").agg(F.max("hours_worked").alias("longest"))
+    position = F.row_number().over(Window.partitionBy("employee_id").orderBy("shift_date"))
+    runs = (
+        days.dropna().where(F.col("longest") > 0)
+        .withColumn("run", F.date_sub("shift_date", position))
+        .groupBy("employee_id", "run")
+        .agg(F.min("shift_date").alias("first_day"), F.max("shift_date").alias("last_day"), F.count("*").alias("days"))
+    )
+    return runs.where(F.col("days") >= min_days).drop("run")
+
+
 def spells_without_nurse(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Each community's runs of days without a registered nurse, and the practical nurses' hours in them."""
     role, was_worked = F.col("role"), F.col("hours_worked") > 0
@@ -184,7 +197,12 @@ def labor_per_resident_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overtime_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee-weeks above 40 hours across all communities. A shift exported twice counts once."""
-    return overtime_weeks(open_star(spark, data_dir).with_repeats("fact_shift").distinct())
+    return overtime_weeks(open_star(spark, data_dir).distinct_rows("fact_shift"))
+
+
+def work_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which an employee worked seven or more days in a row, a risk of fatigue and of premium pay."""
+    return runs_without_rest(open_star(spark, data_dir).with_repeats("fact_shift"))
 
 
 def nurse_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,9 @@ def reputation(reviews: DataFrame, period: Period = CALENDAR) -> DataFrame:
 
 def lead_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales funnel by community and channel, with the time to move in and the main reason for losses."""
-    return funnel(open_star(spark, data_dir).with_repeats("fact_lead").distinct())
+    return funnel(open_star(spark, data_dir).distinct_rows("fact_lead"))
 
 
 def review_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly reputation of each community: ratings, their trend and how reviews are answered."""
-    return reputation(open_star(spark, data_dir).with_repeats("fact_review").distinct())
+    return reputation(open_star(spark, data_dir).distinct_rows("fact_review"))

@@ -84,7 +84,7 @@ def trailing_moveout_rate(spark: SparkSession, data_dir: str, period: Period = R
 
 def incidents_before_moveout(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each community and move-out reason, how often incidents came in the last 30 days of the stay."""
-    incidents = open_star(spark, data_dir).with_repeats("fact_incident").distinct()
+    incidents = open_star(spark, data_dir).distinct_rows("fact_incident")
     return incidents_in_last_days(open_current_leases(spark, data_dir), incidents)
 
 

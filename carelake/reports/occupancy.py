@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import CARE_LEVELS, REPORTING_PERIOD, Period
+from carelake.functions.dates import month_start
 from carelake.functions.numbers import per_hundred
+from carelake.functions.text import normalize_care_level
 from carelake.operators.frames import side_by_side
 from carelake.plans.gold import open_star
 from carelake.plans.layout import Layer
@@ -63,6 +65,23 @@ def occupancy_by_region_and_level(star: Layer, period: Period = REPORTING_PERIOD
     )
 
 
+def fit_to_unit_types(star: Layer) -> DataFrame:
+    """By community, month and care level: the residents at that level against the units built for it."""
+    keys = ["community_id", "month_start", "care_level"]
+
+    def count(fact: str, level: Column, id_column: str, name: str) -> DataFrame:
+        rows = star.with_repeats(fact).withColumns({"care_level": level, "month_start": month_start("snapshot_date")})
+        return rows.groupBy(*keys).agg(F.count_distinct(id_column).alias(name))
+
+    residents = count("fact_resident_month", F.col("care_level"), "resident_id", "residents")
+    units = count("fact_unit_snapshot", normalize_care_level(F.col("unit_type")), "unit_id", "units")
+    cells = side_by_side([residents, units], keys).dropna(subset=keys).where(F.col("care_level").isin(*CARE_LEVELS))
+    return cells.fillna(0).withColumns({
+        "spare_units": F.col("units") - F.col("residents"),
+        "occupancy_rate_pct": per_hundred("residents", "units"),
+    })
+
+
 def monthly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly occupancy rate of each community: distinct residents per 100 distinct units."""
     rates = occupancy_by_month(open_star(spark, data_dir))
@@ -90,3 +109,8 @@ def occupancy_by_care_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def occupancy_mom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's monthly occupancy and its difference from the calendar month before."""
     return measures.occupancy_change(open_star(spark, data_dir), ["community_id", "month_start"])
+
+
+def occupancy_by_unit_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each community has the right kind of units: residents and units of the same care level."""
+    return fit_to_unit_types(open_star(spark, data_dir))

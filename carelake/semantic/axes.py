@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.domain import CALENDAR, CARE_LEVELS, COMMUNITY_IDS, REGIONS, Period
-from carelake.functions.dates import month_start, within
+from carelake.domain import CARE_LEVELS, COMMUNITY_IDS, REGIONS, Period
+from carelake.functions.dates import month_start
 from carelake.functions.places import region_of, state_of
 from carelake.operators.skew import lookup
 from carelake.plans.layout import Layer
@@ -80,17 +80,19 @@ def names_of(axes: Sequence[Axis]) -> list[str]:
 
 
 def label(rows: DataFrame, keys: dict[str, str], axes: Sequence[Axis], star: Layer) -> DataFrame:
-    """Add each axis's column to rows that refer to dimensions by `keys`. Rows in no group are dropped."""
+    """Add each axis's column to rows that refer to dimensions by `keys`. Rows in no group are dropped.
+
+    For a date axis, the rows must already be restricted to the calendar.
+    """
     for axis in axes:
         if axis.dimension not in keys:
             raise ValueError(f"This measure cannot be grouped by {axis.name}: {axis.dimension} does not reach it")
         key = keys[axis.dimension]
-        if axis.dimension == "dim_date":
-            rows = rows.where(within(key, CALENDAR))
         if axis.of_key is None:
             rows = lookup(rows.drop(axis.name), star.table(axis.dimension).select(key, axis.name), [key])
         else:
             groups = axis.of_key(F.col(key))
             rows = rows.withColumn(axis.name, F.explode(groups) if axis.overlapping else groups)
-        rows = rows.where(F.col(axis.name).isNotNull())
+        if axis.overlapping or axis.dimension != "dim_date":
+            rows = rows.where(F.col(axis.name).isNotNull())
     return rows

@@ -54,6 +54,18 @@ def headlines_for_all_filters(star: Layer, period: Period = REPORTING_PERIOD) ->
     return lined_up.select("scope_name", "period_start", "period_end", *HEADLINES)
 
 
+def all_measures(star: Layer, by: measures.By = (), selection: Selection = DEFAULT_VIEW) -> DataFrame:
+    """Every measure of the model side by side."""
+    keys = names_of(resolve(by))
+    figures = [
+        headline_figures(star, by, selection),
+        measures.move_outs(star, by, selection),
+        measures.avg_occupied_residents(star, by, selection),
+        measures.occupancy_change(star, by, selection).select(*keys, "occupancy_mom"),
+    ]
+    return side_by_side(figures, keys)
+
+
 def leading_reasons(star: Layer, selection: Selection = DEFAULT_VIEW, count: int = 3) -> DataFrame:
     """The move-out reasons with the most distinct residents; ties go by name, with no reason last."""
     reasons = measures.move_outs(star, selection=selection, by_reason=True)
@@ -105,3 +117,8 @@ def top_reasons_overall(spark: SparkSession, data_dir: str, selection: Selection
 def incident_rate_by_level(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """Incidents per 100 resident-days for each care level."""
     return measures.incident_rate(open_star(spark, data_dir), ["care_level"], selection)
+
+
+def regional_measures(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
+    """All ten measures for each region and month, as a table that other reporting tools can load."""
+    return all_measures(open_star(spark, data_dir), ["region", "month_start"], selection)

@@ -48,7 +48,8 @@ def occupancy(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> Da
 def avg_occupied_residents(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> DataFrame:
     """The mean of the monthly `occupied_residents`, over the months that have any."""
     axes = resolve(by)
-    return _mean_census(_labelled(selection.apply(star), "fact_resident_month", axes), names_of(axes))
+    dated = replace(selection, period=selection.period or CALENDAR).apply(star)
+    return _mean_census(_labelled(dated, "fact_resident_month", axes), names_of(axes))
 
 
 def move_outs(
@@ -70,8 +71,8 @@ def incident_rate(star: Layer, by: By = (), selection: Selection = EVERYTHING) -
     excluding, the discharge day. An incident counts in a group if its resident has a snapshot there.
     That is how a care level reaches incidents, and it counts a resident who changed level under both.
     """
-    axes, selected = resolve(by), selection.apply(star)
-    keys = names_of(axes)
+    axes = resolve(by)
+    keys, selected = names_of(axes), _select(star, axes, selection)
 
     def tally(fact: str, fact_axes: Sequence[Axis]) -> DataFrame:
         relationships = FACTS[fact].relationships
@@ -162,6 +163,13 @@ def occupancy_change(star: Layer, by: By = (), selection: Selection = EVERYTHING
     return ratios.select(*keys, "occupancy_ratio", "previous_ratio", change.alias("occupancy_mom"))
 
 
+def _select(star: Layer, axes: Sequence[Axis], selection: Selection) -> Layer:
+    """Apply the selection. Grouping by a date axis also leaves out the days that the calendar lacks."""
+    if selection.period is None and any(axis.dimension == "dim_date" for axis in axes):
+        selection = replace(selection, period=CALENDAR)
+    return selection.apply(star)
+
+
 def _labelled(star: Layer, fact: str, axes: Sequence[Axis]) -> DataFrame:
     return label(star.with_repeats(fact), FACTS[fact].relationships, axes, star)
 
@@ -188,7 +196,7 @@ def _count_distinct(
     axes = resolve(by)
     has_level = "dim_care_level" in FACTS[fact].relationships
     reached = axes if has_level else _without_level(axes)
-    rows = _labelled(selection.apply(star), fact, reached)
+    rows = _labelled(_select(star, axes, selection), fact, reached)
     counts = _distinct_ids(rows, [*names_of(reached), *own_keys], id_column, name)
     if not has_level:
         counts = _under_every_level(counts, axes, selection)
@@ -196,8 +204,7 @@ def _count_distinct(
 
 
 def _mean_census(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    dated = snapshots.where(within("snapshot_date", CALENDAR))
-    monthly = _distinct_ids(dated, [*keys, "snapshot_date"], "resident_id", "residents")
+    monthly = _distinct_ids(snapshots, [*keys, "snapshot_date"], "resident_id", "residents")
     return monthly.groupBy(*keys).agg(F.avg("residents").alias("avg_occupied_residents"))
 
 

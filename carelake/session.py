@@ -1,4 +1,4 @@
-"""The Spark session and what jobs need from it: shared storage, checkpoints and concurrent actions."""
+"""The Spark session and what jobs need from it: shared storage and concurrent actions."""
 
 from __future__ import annotations
 
@@ -21,12 +21,14 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 12
 
-# No result depends on these settings.
+# No result depends on these settings. The last three cut the fixed cost of the many small plans in a run.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -72,12 +74,16 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and cut its lineage, in a way that survives the loss of executors."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` now and cut its lineage, in a way that survives the loss of executors.
+
+    It is written as Parquet in the shared folder. Unlike an RDD checkpoint, that is compressed, can be
+    read by column, and tells the planner its true size.
+    """
+    spark = frame.sparkSession
+    path = new_work_folder(spark, "intermediate")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager

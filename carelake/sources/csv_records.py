@@ -1,7 +1,7 @@
 """Cutting CSV files into records without giving up parallelism.
 
 Spark's CSV reader can either split a file among tasks or allow line breaks inside quotes, not both.
-A month of one source is a single file, so here files are always read as splittable lines, and the
+A month of one source is a single file, so here a large file is always read as splittable lines, and the
 lines of a record are put together again afterwards. The quoting state at the start of each split comes
 from a first pass, as in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
 (2019). Fields are left to Spark's parser.
@@ -14,16 +14,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from carelake.sources.filesystem import literal_path
+from carelake.sources.filesystem import decoded_path, literal_path
 
+_QUOTED_REST = r'[^"]*(?:""[^"]*)*+"'
 # A quote opens a field only at its start; elsewhere, as in `5" pipe`, it is an ordinary character.
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*(?:""[^"]*)*+"'
+_QUOTED_FIELD = rf'"(?<![^,]"){_QUOTED_REST}'
+_FIELD = rf'(?:"{_QUOTED_REST})?+[^,\n]*'
+_RECORD = rf"(?![ \t]*\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a row was read from. Spark reports it percent-encoded."""
-    name = F.col("_metadata.file_name")
-    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    """The name of the file that a row was read from."""
+    return decoded_path(F.col("_metadata.file_name"))
 
 
 def is_blank(text: Column) -> Column:
@@ -53,8 +55,17 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return named.where(~is_blank(F.col("text")))
 
 
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The non-blank records of the files: (`source_file`, `text`, `is_header`).
+def read_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-blank records of files that each fit in a task: (`source_file`, `text`, `is_header`)."""
+    files = spark.read.text([literal_path(path) for path in paths], wholetext=True)
+    records = F.regexp_extract_all(F.ltrim("value", F.lit("\ufeff")), F.lit(_RECORD), 0)
+    return files.select(scanned_file_name().alias("source_file"), F.posexplode(records)).select(
+        "source_file", F.rtrim("col", F.lit("\r")).alias("text"), (F.col("pos") == 0).alias("is_header")
+    )
+
+
+def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The same records as from `read_small_files`, for files of any size.
 
     No task holds more than one split, or two pieces per split of a file. A file that ends inside
     quotes gives no rows at all, since its last record would be the whole rest of it.

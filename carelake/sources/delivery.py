@@ -12,9 +12,10 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import chain, count, dropwhile
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import LINEAGE_COLUMNS, NULL_TOKENS
@@ -27,6 +28,9 @@ from carelake.sources.filesystem import Folder, literal_path
 _FILE_NAME = re.compile(r"(?P<source>.*?)(?:_(?P<period>[0-9]{4}_[0-9]{2}))?\.csv", re.DOTALL)
 _CSV_DIALECT = {"escape": '"'}
 
+# A file with line breaks inside quotes is read by one task up to this size, and by splits beyond it.
+SMALL_FILE_BYTES = 16 << 20
+
 # Why a file is rejected as a whole.
 PROBLEMS = {
     "empty": "The file has no header",
@@ -42,6 +46,7 @@ class ExportFile:
 
     name: str
     path: str
+    size: int = 0
     header: tuple[str, ...] = ()
     record_count: int = 0
     overlong_records: int = 0
@@ -76,8 +81,9 @@ def _with_header(folder: Folder, name: str) -> ExportFile:
     if name.startswith(("_", ".")):
         return replace(file, problem="unreadable")
     try:
+        file = replace(file, size=folder.size(name))
         with folder.open_lines(name) as lines:
-            unmarked = (line.removeprefix("﻿") + "\n" for line in lines)
+            unmarked = (line.removeprefix("\ufeff") + "\n" for line in lines)
             header = next(csv.reader(dropwhile(lambda line: not line.strip(" \t\n"), unmarked)), None)
     except (Py4JJavaError, csv.Error):
         return replace(file, problem="unreadable")
@@ -95,7 +101,7 @@ def inspect_exports(spark: SparkSession, files: Sequence[ExportFile]) -> list[Ex
         return list(files)
     by_line = _measure(csv_records.read_lines(spark, [file.path for file in readable]), readable)
     broken = [file for file in readable if file.name in by_line and by_line[file.name].has_open_quote]
-    by_record = _measure(csv_records.read_records(spark, [f.path for f in broken]), broken) if broken else {}
+    by_record = _measure(_read_records(spark, broken), broken) if broken else {}
 
     inspected = {file.name: _judge(file, by_line.get(file.name)) for file in readable}
     for file in broken:
@@ -103,32 +109,50 @@ def inspect_exports(spark: SparkSession, files: Sequence[ExportFile]) -> list[Ex
     return [inspected.get(file.name, file) for file in files]
 
 
-def _measure(records: DataFrame, files: Sequence[ExportFile]) -> dict[str, Row]:
-    """One row of counts per file. The header is counted as a record."""
+class _Shape(NamedTuple):
+    """What a scan found in one file. The header is counted as a record."""
+
+    records: int
+    overlong: int
+    has_open_quote: bool
+    is_utf8: bool
+
+
+def _measure(records: DataFrame, files: Sequence[ExportFile]) -> dict[str, _Shape]:
+    """Tally the records by file and number of fields, which leaves a few rows per file to add up."""
     masked = records.withColumn("masked", csv_records.mask_quoted_fields(F.col("text")))
-    shapes = masked.groupBy(
-        "source_file",
-        csv_records.field_count(F.col("masked")).alias("fields"),
-        csv_records.leaves_quote_open(F.col("masked")).alias("is_open"),
-        F.is_valid_utf8("text").alias("is_utf8"),
-    ).count()
-    widths = local_table(
-        records.sparkSession, [(file.name, len(file.header)) for file in files], "source_file string, width int"
+    tallies = masked.groupBy("source_file", csv_records.field_count(F.col("masked")).alias("fields")).agg(
+        F.count("*").alias("records"),
+        F.bool_or(csv_records.leaves_quote_open(F.col("masked"))).alias("is_open"),
+        F.bool_and(F.is_valid_utf8("text")).alias("is_utf8"),
     )
-    per_file = shapes.join(widths, "source_file").groupBy("source_file").agg(
-        F.sum("count").alias("records"),
-        F.sum(F.when(F.col("fields") > F.col("width"), F.col("count")).otherwise(0)).alias("overlong"),
-        F.bool_or("is_open").alias("has_open_quote"),
-        F.bool_and("is_utf8").alias("is_utf8"),
-    )
-    return {row.source_file: row for row in per_file.collect()}
+    by_file = defaultdict(list)
+    for tally in tallies.collect():
+        by_file[tally.source_file].append(tally)
+    return {
+        file.name: _Shape(
+            records=sum(tally.records for tally in found),
+            overlong=sum(tally.records for tally in found if tally.fields > len(file.header)),
+            has_open_quote=any(tally.is_open for tally in found),
+            is_utf8=all(tally.is_utf8 for tally in found),
+        )
+        for file in files
+        if (found := by_file[file.name])
+    }
+
+
+def _judge(file: ExportFile, shape: _Shape | None) -> ExportFile:
+    if shape is None or shape.has_open_quote:
+        return replace(file, problem="unreadable")
+    problem = "encoding" if not shape.is_utf8 else "overlong" if shape.overlong else None
+    return replace(file, record_count=shape.records - 1, overlong_records=shape.overlong, problem=problem)
 
 
-def _judge(file: ExportFile, counts: Row | None) -> ExportFile:
-    if counts is None:
-        return replace(file, problem="unreadable")
-    problem = "encoding" if not counts.is_utf8 else "overlong" if counts.overlong else None
-    return replace(file, record_count=counts.records - 1, overlong_records=counts.overlong, problem=problem)
+def _read_records(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
+    small = [file.path for file in files if file.size <= SMALL_FILE_BYTES]
+    large = [file.path for file in files if file.size > SMALL_FILE_BYTES]
+    readers = ((csv_records.read_small_files, small), (csv_records.read_large_files, large))
+    return union_all(read(spark, paths) for read, paths in readers if paths)
 
 
 def read_exports(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
@@ -140,24 +164,23 @@ def read_exports(spark: SparkSession, files: Sequence[ExportFile]) -> DataFrame:
     names = _column_names(file.header for file in files)
     versions = defaultdict(list)
     for file in files:
-        versions[file.header, file.has_line_breaks].append(file.path)
+        versions[file.header, file.has_line_breaks].append(file)
     table = union_all(
-        _read_fields(spark, paths, len(header), has_line_breaks).toDF(*names[header], "source_file")
-        for (header, has_line_breaks), paths in versions.items()
+        _read_fields(spark, alike).toDF(*names[header], "source_file") for (header, _), alike in versions.items()
     )
     return table.select(*map(column_named, dict.fromkeys(chain(*names.values()))), "source_file")
 
 
-def _read_fields(spark: SparkSession, paths: Sequence[str], width: int, has_line_breaks: bool) -> DataFrame:
-    fields = [f"field_{position}" for position in range(width)]
+def _read_fields(spark: SparkSession, alike: Sequence[ExportFile]) -> DataFrame:
+    fields = [f"field_{position}" for position in range(len(alike[0].header))]
     schema = ", ".join(f"{field} string" for field in fields)
-    if has_line_breaks:
-        records = csv_records.read_records(spark, paths).where(~F.col("is_header"))
+    if alike[0].has_line_breaks:
+        records = _read_records(spark, alike).where(~F.col("is_header"))
         parsed = records.withColumn("parsed", F.from_csv("text", schema, _CSV_DIALECT))
         rows = parsed.select("parsed.*", "source_file")
     else:
         reader = spark.read.schema(schema).options(header=True, **_CSV_DIALECT)
-        rows = reader.csv([literal_path(path) for path in paths])
+        rows = reader.csv([literal_path(file.path) for file in alike])
         rows = rows.withColumn("source_file", csv_records.scanned_file_name())
     return rows.replace(list(NULL_TOKENS), None, subset=fields)
 

@@ -6,7 +6,8 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +15,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decoded_path(path: Column) -> Column:
+    """A path or name from a scan's `_metadata`, which Spark reports percent-encoded."""
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. It need not exist yet."""
 
@@ -31,6 +37,14 @@ class Folder:
         """Whether an entry of this name exists."""
         return self._system.exists(self._entry(name))
 
+    def ensure(self) -> None:
+        """Make the folder if it does not exist."""
+        self._system.mkdirs(self._hadoop_path(self.path))
+
+    def size(self, name: str) -> int:
+        """A file's length in bytes."""
+        return self._system.getFileStatus(self._entry(name)).getLen()
+
     def file_names(self) -> list[str]:
         """The files directly in the folder, sorted. Unlike Spark's own listing, it has the empty ones."""
         return sorted(status.getPath().getName() for status in self._listing() if status.isFile())

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.domain import FEED_COLUMNS
-from carelake.operators.frames import union_all
-from carelake.sources.filesystem import Folder, literal_path
+from carelake.operators.frames import local_table
+from carelake.sources.filesystem import Folder, decoded_path, literal_path
 
 _SUFFIX = ".parquet"
 
@@ -52,11 +52,14 @@ class TableFolder:
         rows.write.mode("overwrite").parquet(self.location(name))
         self._schemas[name] = rows.schema
 
-    def row_counts(self, names: Iterable[str]) -> DataFrame:
-        """`table_name` and `row_count` of one or more tables. Parquet answers this from its footers."""
-        return union_all(
-            self.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in names
+    def row_counts(self, names: Sequence[str]) -> DataFrame:
+        """`table_name` and `row_count` of one or more tables, from a single scan that reads no column."""
+        paths = [literal_path(self.location(name)) for name in names]
+        files = self.spark.read.schema(StructType()).parquet(*paths).groupBy("_metadata.file_path").count()
+        table_name = F.regexp_extract(decoded_path(F.col("file_path")), rf"([^/]*)\{_SUFFIX}/[^/]*\z", 1)
+        listed = local_table(self.spark, [(name, 0) for name in names], "table_name string, count long")
+        return listed.union(files.select(table_name, "count")).groupBy("table_name").agg(
+            F.sum("count").alias("row_count")
         )
 
     def empty_others(self, current: Iterable[str]) -> None:

@@ -73,7 +73,8 @@ class ExportIngestStream(StreamingJob):
                 store_cleaned(bronze.read(load.source), load.source, silver, quarantine.replace)
             return load.log_entries()
 
-        arrived = list_exports(self.spark, self.inbox_dir, (row.name for row in names.collect()))
+        # The file source lists a batch's files more than once if any name has a pattern character in it.
+        arrived = list_exports(self.spark, self.inbox_dir, {row.name for row in names.collect()})
         sources = list(files_by_source(inspect_exports(self.spark, arrived)).values())
         lines = [
             (file.name, file.source, entry.status, entry.message, bool(file.header))

@@ -18,7 +18,7 @@ from carelake.operators.dedup import FINGERPRINT, with_fingerprint
 from carelake.plans.cleaning import clean
 from carelake.plans.gold import FACTS, to_fact
 from carelake.sources.commits import VersionedTable
-from carelake.sources.filesystem import literal_path
+from carelake.sources.filesystem import Folder, literal_path
 from carelake.sources.tables import feed_schema
 
 _STATE_DEFAULTS = {
@@ -71,8 +71,10 @@ class StreamingJob(ABC):
 
     def read_feed(self, feed: str) -> DataFrame:
         """The raw rows of the Parquet files that arrive anywhere under `{inbox_dir}/{feed}`."""
+        folder = Folder(self.spark, f"{self.inbox_dir}/{feed}")
+        folder.ensure()
         reader = self.spark.readStream.schema(feed_schema(feed)).option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(literal_path(f"{self.inbox_dir}/{feed}"), recursiveFileLookup=True)
+        return reader.parquet(literal_path(folder.path), recursiveFileLookup=True)
 
     def read_fact(self, name: str, fingerprinted: bool = False) -> DataFrame:
         """A fact as a stream, repeats included; if `fingerprinted`, with the fingerprint of each raw row."""

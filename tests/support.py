@@ -47,6 +47,22 @@ def write_feeds(folder: Path, **feeds: Iterable[Mapping[str, str | None]]) -> st
     return str(folder)
 
 
+def write_access_lists(folder: Path, regional: Sequence[tuple], community: Sequence[tuple]) -> None:
+    """Write the two lists of (email, scope) pairs."""
+    for name, scope, pairs in (("security_regional", "region", regional), ("security_community", "community_id", community)):
+        schema = pa.schema([("email", pa.string()), (scope, pa.string())])
+        table = pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
+
+
+def write_files(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files, byte for byte, at paths within a folder."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or some of their columns, as sorted tuples."""
     return _in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
