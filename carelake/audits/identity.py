@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carelake.domain import RESIDENTS, UNKNOWN_BIRTH_DATE
 from carelake.functions.text import strip_lower
 from carelake.operators.components import connected_components, link_members
-from carelake.operators.skew import lookup
+from carelake.operators.skew import salted_join
 from carelake.plans.silver import open_silver
 
 _TRAITS = ("first_name", "last_name", "dob", "admit_date")
@@ -42,7 +42,7 @@ def people(residents: DataFrame) -> DataFrame:
     """Every resident id with the least id of its person and the number of ids that person has."""
     aliases = connected_components(identity_links(residents)).toDF("resident_id", "person_id")
     sizes = aliases.groupBy("person_id").agg((F.count("*") + 1).alias("id_count"))
-    linked = lookup(aliases, sizes, ["person_id"]).unionByName(sizes.withColumn("resident_id", F.col("person_id")))
+    linked = salted_join(aliases, sizes, ["person_id"]).unionByName(sizes.withColumn("resident_id", F.col("person_id")))
     return residents.select("resident_id").dropna().distinct().join(linked, "resident_id", "left").select(
         "resident_id",
         F.coalesce("person_id", "resident_id").alias("person_id"),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelake.domain import Period
+from carelake.domain import CALENDAR, Period
 
 
 def month_start(day: Column | str) -> Column:
@@ -43,16 +45,16 @@ def days_in_month(start: str, end: str, month: str) -> Column:
     return F.when(F.col(month).isNotNull(), F.greatest(days, F.lit(0)))
 
 
-def file_period(file_name: Column | str = "source_file") -> Column:
-    """The first `_YYYY_MM` of a file name, without the leading underscore, if it is a real month."""
-    return F.when(file_month(file_name).isNotNull(), _period_text(file_name))
-
-
 def file_month(file_name: Column | str = "source_file") -> Column:
     """The first day of the month named by the first `_YYYY_MM` of a file name, else null."""
-    return F.replace(_period_text(file_name), F.lit("_"), F.lit("-")).try_cast("date")
+    # Spark has a year 0 but the civil calendar has none, so that case captures nothing.
+    period = F.regexp_extract(file_name, r"_(?:0000_\d\d|(\d{4}_\d\d))", 1)
+    return F.replace(period, F.lit("_"), F.lit("-")).try_cast("date")
 
 
-def _period_text(file_name: Column | str) -> Column:
-    # Spark has a year 0 but the civil calendar has none, so that case captures nothing.
-    return F.regexp_extract(file_name, r"_(?:0000_\d\d|(\d{4}_\d\d))", 1)
+@cache
+def feed_month(feed: str) -> Column:
+    """The `file_month` of a feed's rows. Regularly named files are looked up, which saves matching every row."""
+    months = [month.start for month in CALENDAR.months()]
+    regular = F.map_from_arrays(F.lit([f"{feed}_{month:%Y_%m}.csv" for month in months]), F.lit(months))
+    return F.coalesce(F.try_element_at(regular, "source_file"), file_month())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import INCIDENTS, LEASES, REPORTING_PERIOD, RESIDENTS, SEVERE_RANGE, UNKNOWN_BIRTH_DATE, Period
-from carelake.functions.dates import file_month, months_apart
+from carelake.functions.dates import feed_month, months_apart
 from carelake.functions.text import care_rank
 from carelake.models.training import predict_probability
 from carelake.operators.frames import union_all
@@ -36,7 +36,7 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
     """
     snapshots = silver.with_repeats(RESIDENTS).select(
         "resident_id",
-        file_month().alias("listed"),
+        feed_month(RESIDENTS).alias("listed"),
         "acuity_score",
         care_rank("care_level").alias("level"),
         F.nullif("dob", F.lit(UNKNOWN_BIRTH_DATE)).alias("dob"),
@@ -44,7 +44,7 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
     incidents = silver.columns(
         INCIDENTS,
         "resident_id",
-        file_month().alias("reported"),
+        feed_month(INCIDENTS).alias("reported"),
         (F.col("incident_type") == "Fall").alias("is_fall"),
         F.col("severity").between(*SEVERE_RANGE).alias("is_severe"),
         "incident_date",
@@ -53,22 +53,24 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
     is_listed = F.col("listed") <= cohort
     # A misdated incident must not reach back from the future, whichever file it came in.
     is_known = (F.col("reported") <= cohort) & (F.coalesce("incident_date", "reported") <= F.last_day(cohort))
+    is_outcome = (F.col("outcome_date") > F.last_day(cohort)) & (F.col("outcome_date") < F.add_months(cohort, horizon + 1))
     histories = (
         union_all([snapshots, incidents, outcomes])
         .where(F.col("resident_id").isNotNull())
         .withColumn("cohort", F.explode(F.lit(list(cohorts))))
+        .where(is_listed | is_known | is_outcome)
         .groupBy("resident_id", "cohort")
         .agg(
             F.bool_or(F.col("listed") == cohort).alias("is_member"),
-            (F.count_if(months_apart(cohort, "outcome_date").between(1, horizon)) > 0).alias("label"),
+            (F.count("outcome_date") > 0).alias("label"),
             F.max(F.when(F.col("listed") == cohort, F.col("acuity_score"))).alias("acuity"),
-            F.max(F.when(is_listed, F.col("acuity_score"))).alias("peak_acuity"),
-            F.max(F.when(is_listed, F.col("level"))).alias("level"),
-            F.max(F.when(is_listed, F.col("dob"))).alias("dob"),
+            F.max("acuity_score").alias("peak_acuity"),
+            F.max("level").alias("level"),
+            F.max("dob").alias("dob"),
             F.min("listed").alias("first_listed"),
-            F.count_if(is_known).alias("incidents"),
-            F.count_if(is_known & F.col("is_fall")).alias("falls"),
-            F.count_if(is_known & F.col("is_severe")).alias("severe_incidents"),
+            F.count("reported").alias("incidents"),
+            F.count_if("is_fall").alias("falls"),
+            F.count_if("is_severe").alias("severe_incidents"),
         )
     )
     return histories.where("is_member").select("resident_id", "cohort", "label", _features().alias("features"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.operators.skew import SALT, lookup, salt
+from carelake.operators.skew import SALT, salt, salted_join
 from carelake.session import materialize
 
 
@@ -51,14 +51,14 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its parent on to that parent's own least parent."""
-    onward = lookup(edges, _least_parents(edges).withColumnRenamed("node", "parent"), ["parent"])
+    onward = salted_join(edges, _least_parents(edges).withColumnRenamed("node", "parent"), ["parent"])
     return onward.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node with its least parent only, and hang its other parents under that one."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    rehung = lookup(edges, _least_parents(edges), ["node"])
+    rehung = salted_join(edges, _least_parents(edges), ["node"])
     return rehung.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

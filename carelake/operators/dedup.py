@@ -73,3 +73,18 @@ def collapse_across_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:
         "copies",
         F.size("files").cast("long").alias("file_count"),
     )
+
+
+def merge_lookalikes(rows: DataFrame, id_column: str, cell: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+    """Let one stand-in id take the place of all ids that occur in exactly the same cells.
+
+    Returns a row per stand-in and cell, with the number of `ids` it stands for and the `sums` added up;
+    for those, `rows` must have one row per id and cell. A distinct count over any set of cells is then a
+    sum of `ids`. Cells should come from small dimensions, such as community and month: that bounds the
+    set of one id, and most ids share theirs with many others.
+    """
+    entry = F.struct(F.struct(*cell).alias("cell"), *sums)
+    ids = rows.groupBy(id_column).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
+    stand_ins = ids.select(F.sha2(F.to_json("entries.cell"), 256).alias(id_column), "entries")
+    merged = stand_ins.select(id_column, F.inline("entries")).groupBy(id_column, *(f"cell.{name}" for name in cell))
+    return merged.agg(F.count("*").alias("ids"), *(F.sum(name).alias(name) for name in sums))

@@ -27,12 +27,12 @@ def with_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SALT, salt(rows, *rows.columns))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key and may be too large to broadcast.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join `rows`, in which a key may be very frequent, to a `table` that may be too large to broadcast.
 
-    `how` is "left", "inner", "left_semi" or "left_anti".
+    `table` should have few rows per key. `how` is "left", "inner", "left_semi" or "left_anti".
     """
-    part = "_lookup_salt"
+    part = "_join_salt"
     salted = rows.withColumn(part, salt(rows, *rows.columns))
     copies = salted.select(*keys, part).distinct().join(table, list(keys))
     joined = salted.join(copies, [*keys, part], how)

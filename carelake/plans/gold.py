@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake import domain
 from carelake.domain import CALENDAR, FEED_COLUMNS, Period
-from carelake.functions.dates import days_of, file_month, file_period, month_start
+from carelake.functions.dates import days_of, feed_month, month_start
 from carelake.functions.places import region_of, state_of
 from carelake.operators.dedup import fingerprint_of
 from carelake.plans.layout import Layer, Repeats, Warehouse
@@ -74,7 +74,8 @@ def to_fact(name: str, cleaned: DataFrame, *extra_columns: str) -> DataFrame:
     rows = _with_documented_columns(cleaned, fact.source)
     if "snapshot_month" in fact.columns:
         # Resident exports carry no date of their own; the month is only in the file's name.
-        rows = rows.withColumns({"snapshot_month": file_period(), "snapshot_date": file_month()})
+        rows = rows.withColumn("snapshot_date", feed_month(fact.source))
+        rows = rows.withColumn("snapshot_month", F.expr("replace(left(string(snapshot_date), 7), '-', '_')"))
     if "labor_cost" in fact.columns:
         rows = rows.withColumn("labor_cost", F.col("hours_worked") * F.col("hourly_rate"))
     return rows.select(*fact.columns, *extra_columns, *fingerprint_of(cleaned))

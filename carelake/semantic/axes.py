@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.domain import CARE_LEVELS, COMMUNITY_IDS, REGIONS, Period
 from carelake.functions.dates import month_start
 from carelake.functions.places import region_of, state_of
-from carelake.operators.skew import lookup
+from carelake.operators.skew import salted_join
 from carelake.plans.layout import Layer
 
 WHOLE_PORTFOLIO = "All"
@@ -89,7 +89,7 @@ def label(rows: DataFrame, keys: dict[str, str], axes: Sequence[Axis], star: Lay
             raise ValueError(f"This measure cannot be grouped by {axis.name}: {axis.dimension} does not reach it")
         key = keys[axis.dimension]
         if axis.of_key is None:
-            rows = lookup(rows.drop(axis.name), star.table(axis.dimension).select(key, axis.name), [key])
+            rows = salted_join(rows.drop(axis.name), star.table(axis.dimension).select(key, axis.name), [key])
         else:
             groups = axis.of_key(F.col(key))
             rows = rows.withColumn(axis.name, F.explode(groups) if axis.overlapping else groups)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carelake.domain import REPORTING_PERIOD, Period
 from carelake.operators.frames import local_table, side_by_side
-from carelake.operators.ranking import top_per_group
 from carelake.plans.gold import open_star, store_star
 from carelake.plans.layout import Layer, Warehouse
 from carelake.semantic import measures
@@ -69,9 +68,11 @@ def all_measures(star: Layer, by: measures.By = (), selection: Selection = DEFAU
 def leading_reasons(star: Layer, selection: Selection = DEFAULT_VIEW, count: int = 3) -> DataFrame:
     """The move-out reasons with the most distinct residents; ties go by name, with no reason last."""
     reasons = measures.move_outs(star, selection=selection, by_reason=True)
-    order = [F.desc("move_outs"), F.asc_nulls_last("move_out_reason")]
-    ranked = top_per_group(reasons, [], order, count, "reason_rank")
-    return ranked.select("reason_rank", "move_out_reason", "move_outs")
+    standing = F.struct(-F.col("move_outs"), F.isnull("move_out_reason"), "move_out_reason", "move_outs")
+    leaders = reasons.orderBy(standing).limit(count).agg(F.sort_array(F.collect_list(standing)).alias("leaders"))
+    return leaders.select(F.posexplode("leaders").alias("index", "leader")).select(
+        (F.col("index") + 1).alias("reason_rank"), "leader.move_out_reason", "leader.move_outs"
+    )
 
 
 def refresh_dashboard(star: Layer, output: TableFolder, period: Period = REPORTING_PERIOD) -> DataFrame:

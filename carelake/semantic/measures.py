@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import CALENDAR, Period
 from carelake.functions.dates import days_in_month, within
+from carelake.operators.dedup import merge_lookalikes
 from carelake.operators.frames import side_by_side, union_all
 from carelake.plans.gold import FACTS
 from carelake.plans.layout import Layer
@@ -47,9 +48,8 @@ def occupancy(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> Da
 
 def avg_occupied_residents(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> DataFrame:
     """The mean of the monthly `occupied_residents`, over the months that have any."""
-    axes = resolve(by)
-    dated = replace(selection, period=selection.period or CALENDAR).apply(star)
-    return _mean_census(_labelled(dated, "fact_resident_month", axes), names_of(axes))
+    monthly = _monthly_residents(star, by, replace(selection, period=selection.period or CALENDAR))
+    return monthly.groupBy(*names_of(resolve(by))).agg(F.avg("residents").alias("avg_occupied_residents"))
 
 
 def move_outs(
@@ -73,28 +73,35 @@ def incident_rate(star: Layer, by: By = (), selection: Selection = EVERYTHING) -
     """
     axes = resolve(by)
     keys, selected = names_of(axes), _select(star, axes, selection)
-
-    def tally(fact: str, fact_axes: Sequence[Axis]) -> DataFrame:
-        relationships = FACTS[fact].relationships
-        dimensions = dict.fromkeys(["dim_resident", "dim_date", *(axis.dimension for axis in fact_axes)])
-        rows = selected.columns(fact, *(relationships[dimension] for dimension in dimensions))
-        return label(rows, relationships, fact_axes, star)
-
-    snapshots = tally("fact_resident_month", axes).select(*keys, "resident_id", "snapshot_date", F.lit(1).alias("rows"))
-    incidents = _under_every_level(tally("fact_incident", _without_level(axes)), axes, selection)
-    # From here on a resident has a bounded number of rows, however frequent the id is.
-    activity = (
-        union_all([snapshots, incidents.select(*keys, "resident_id", F.lit(1).alias("incidents"))])
-        .groupBy(*keys, "resident_id", "snapshot_date")
-        .agg(F.sum("rows").alias("rows"), F.sum("incidents").alias("incidents"))
-    )
+    plain, overlapping = _split(axes)
+    cell = [*names_of(plain), *_key_columns(overlapping).values()]
+
+    def rows_of(fact: str, fact_axes: Sequence[Axis]) -> DataFrame:
+        related = FACTS[fact].relationships
+        dimensions = ["dim_resident", "dim_date", *(axis.dimension for axis in (*fact_axes, *overlapping))]
+        rows = selected.columns(fact, *(related[dimension] for dimension in dict.fromkeys(dimensions)))
+        return _with_keys(label(rows, related, fact_axes, star), fact, overlapping)
+
+    snapshots = rows_of("fact_resident_month", plain).select("resident_id", *cell, "snapshot_date")
+    incidents = _under_every_level(rows_of("fact_incident", _without_level(plain)), axes, selection)
+    both = union_all([
+        snapshots.withColumn("is_snapshot", F.lit(True)),
+        incidents.dropna(subset=["resident_id"]).select("resident_id", *cell, F.lit(False).alias("is_snapshot")),
+    ])
+    # Once its rows are counted by month, a resident has a bounded number of them, however frequent the id is.
     stays = star.table("dim_resident").select("resident_id", "admit_date", "discharge_date")
-    residents = activity.join(stays, "resident_id", "left").groupBy(*keys, "resident_id").agg(
-        F.count("rows").alias("months"),
-        F.sum(F.col("rows") * days_in_month("admit_date", "discharge_date", "snapshot_date")).alias("days"),
-        F.sum(F.when(F.col("resident_id").isNotNull(), F.col("incidents"))).alias("incidents"),
+    days = F.col("count") * days_in_month("admit_date", "discharge_date", "snapshot_date")
+    activity = both.groupBy(*both.columns).count().join(stays, "resident_id", "left").withColumn("days", days)
+    if overlapping:
+        merged = merge_lookalikes(activity, "resident_id", both.columns[1:], sums=["days", "count"])
+        activity = label(merged, _key_columns(overlapping), overlapping, star)
+
+    residents = activity.groupBy(*keys, "resident_id").agg(
+        F.bool_or("is_snapshot").alias("is_listed"),
+        F.sum("days").alias("days"),
+        F.sum(F.when(~F.col("is_snapshot"), F.col("count"))).alias("incidents"),
     )
-    totals = residents.where(F.col("months") > 0).groupBy(*keys).agg(
+    totals = residents.where("is_listed").groupBy(*keys).agg(
         F.sum("days").alias("resident_days"), F.sum("incidents").alias("incident_count")
     )
     return totals.withColumn("incident_rate", F.try_divide(F.col("incident_count") * 100.0, "resident_days"))
@@ -122,15 +129,19 @@ def moveout_rate(
 
     # At most scopes x calendar days x window length rows, whatever the size of the facts.
     window_days = F.broadcast(_window_days(star, time_axes, resolve(data_end_by), selection, days))
-    undated = replace(selection, period=None).apply(star)
-
-    def in_windows(fact: str, fact_axes: Sequence[Axis]) -> DataFrame:
-        rows = _labelled(undated, fact, fact_axes).withColumn("_day", F.col(FACTS[fact].calendar_date))
-        return rows.join(window_days, [*end_keys, "_day"])
-
-    leases = _under_every_level(in_windows("fact_lease", _without_level(other_axes)), axes, selection)
-    census = _mean_census(in_windows("fact_resident_month", other_axes), keys)
-    both = side_by_side([_distinct_ids(leases, keys, "resident_id", "move_outs"), census], keys)
+    undated = replace(selection, period=None)
+
+    def in_windows(rows: DataFrame, day: str) -> GroupedData:
+        return rows.withColumnRenamed(day, "_day").join(window_days, [*end_keys, "_day"]).groupBy(*keys)
+
+    leases = _labelled(undated.apply(star), "fact_lease", _without_level(other_axes)).dropna(subset=["resident_id"])
+    leavers = in_windows(_under_every_level(leases, axes, selection), "move_out_date")
+    months = in_windows(_monthly_residents(star, other_axes, undated), "snapshot_date")
+    figures = [
+        leavers.agg(F.count_distinct("resident_id").alias("move_outs")),
+        months.agg(F.avg("residents").alias("avg_occupied_residents")),
+    ]
+    both = side_by_side(figures, keys)
     return both.withColumn("moveout_rate", F.try_divide("move_outs", "avg_occupied_residents"))
 
 
@@ -185,27 +196,49 @@ def _under_every_level(rows: DataFrame, axes: Sequence[Axis], selection: Selecti
     return rows.withColumn("care_level", F.explode(F.lit(selection.levels()).cast("array<string>")))
 
 
-def _distinct_ids(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    identified = rows.where(F.col(id_column).isNotNull())
-    return identified.groupBy(*keys).agg(F.nullifzero(F.count_distinct(id_column)).alias(name))
+def _split(axes: Sequence[Axis]) -> tuple[list[Axis], list[Axis]]:
+    """The plain axes, and the overlapping ones.
+
+    Overlapping axes multiply rows, so they are applied last, after the ids that occur in the same
+    communities and on the same dates have been merged.
+    """
+    return [axis for axis in axes if not axis.overlapping], [axis for axis in axes if axis.overlapping]
+
+
+def _key_columns(axes: Sequence[Axis]) -> dict[str, str]:
+    """The columns in which rows carry the keys that these axes will need."""
+    return {axis.dimension: f"{axis.dimension}_key" for axis in axes}
+
+
+def _with_keys(rows: DataFrame, fact: str, axes: Sequence[Axis]) -> DataFrame:
+    related = FACTS[fact].relationships
+    return rows.withColumns({column: F.col(related[dimension]) for dimension, column in _key_columns(axes).items()})
 
 
 def _count_distinct(
     star: Layer, fact: str, id_column: str, name: str, by: By, selection: Selection, own_keys: Sequence[str] = ()
 ) -> DataFrame:
+    """Count a fact's distinct ids by some axes and, beyond those, by `own_keys` among its columns."""
     axes = resolve(by)
     has_level = "dim_care_level" in FACTS[fact].relationships
-    reached = axes if has_level else _without_level(axes)
-    rows = _labelled(_select(star, axes, selection), fact, reached)
-    counts = _distinct_ids(rows, [*names_of(reached), *own_keys], id_column, name)
+    plain, overlapping = _split(axes if has_level else _without_level(axes))
+    keys = [*names_of(plain), *own_keys]
+    rows = _labelled(_select(star, axes, selection), fact, plain).dropna(subset=[id_column])
+    if overlapping:
+        carried = _key_columns(overlapping)
+        merged = merge_lookalikes(_with_keys(rows, fact, overlapping), id_column, [*keys, *carried.values()])
+        keys += names_of(overlapping)
+        stand_ins = label(merged, carried, overlapping, star).select(*keys, id_column, "ids").distinct()
+        counts = stand_ins.groupBy(*keys).agg(F.sum("ids").alias(name))
+    else:
+        counts = rows.groupBy(*keys).agg(F.nullifzero(F.count_distinct(id_column)).alias(name))
     if not has_level:
         counts = _under_every_level(counts, axes, selection)
     return counts.select(*names_of(axes), *own_keys, name)
 
 
-def _mean_census(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    monthly = _distinct_ids(snapshots, [*keys, "snapshot_date"], "resident_id", "residents")
-    return monthly.groupBy(*keys).agg(F.avg("residents").alias("avg_occupied_residents"))
+def _monthly_residents(star: Layer, by: By, selection: Selection) -> DataFrame:
+    return _count_distinct(star, "fact_resident_month", "resident_id", "residents", by, selection, ["snapshot_date"])
 
 
 def _window_days(

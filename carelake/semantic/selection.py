@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CALENDAR, CARE_LEVELS, REGIONS, Period
 from carelake.functions.dates import month_start, within
-from carelake.operators.skew import lookup
+from carelake.operators.skew import salted_join
 from carelake.plans.gold import FACTS, open_star
 from carelake.plans.layout import Layer
 
@@ -73,7 +73,7 @@ class Selection:
             for dimension, condition in (("dim_resident", self.residents), ("dim_unit", self.units)):
                 if condition is not None and dimension in keys:
                     members = star.table(dimension).where(condition).select(keys[dimension])
-                    rows = lookup(rows, members, [keys[dimension]], "left_semi")
+                    rows = salted_join(rows, members, [keys[dimension]], "left_semi")
             return rows
 
         return star.restrict(restrict)

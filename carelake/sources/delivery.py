@@ -182,7 +182,9 @@ def _read_fields(spark: SparkSession, alike: Sequence[ExportFile]) -> DataFrame:
         reader = spark.read.schema(schema).options(header=True, **_CSV_DIALECT)
         rows = reader.csv([literal_path(file.path) for file in alike])
         rows = rows.withColumn("source_file", csv_records.scanned_file_name())
-    return rows.replace(list(NULL_TOKENS), None, subset=fields)
+    # `DataFrame.replace` would compare with each token in turn, in a method too long for the JIT compiler.
+    tokens = ", ".join(f"'{token}'" for token in NULL_TOKENS)
+    return rows.selectExpr(*(f"if({field} IN ({tokens}), NULL, {field}) AS {field}" for field in fields), "source_file")
 
 
 def _column_names(headers: Iterable[tuple[str, ...]]) -> dict[tuple[str, ...], list[str]]:

@@ -13,6 +13,7 @@ from carelake.functions.dates import month_start
 from carelake.functions.numbers import on_scale
 from carelake.operators.dedup import with_fingerprint
 from carelake.operators.frames import union_all
+from carelake.operators.skew import salted_join
 from carelake.sources.commits import AppendTable, VersionedTable
 from carelake.streaming.jobs import StreamingJob, drain, first_arrivals, publish_aggregate
 
@@ -20,6 +21,7 @@ WINDOW_DAYS = 7
 EPISODE_GAP_DAYS = 14
 
 _SECONDS_PER_DAY = 86_400
+_MATCH_KEYS = ["resident_id", "community_id", "snapshot_date"]
 
 
 def sliding_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
@@ -97,7 +99,7 @@ class IncidentCareLevelStream(StreamingJob):
 
     Either side may come first, by any margin. A stream-to-stream join would keep all rows of the
     placeholder resident in the state of a few tasks. Here the arrivals are stored as Parquet instead, and
-    each batch is joined with the months it touches, where Spark can split a frequent key.
+    each batch meets the months it touches in a salted join.
     """
 
     @cached_property
@@ -141,11 +143,8 @@ class IncidentCareLevelStream(StreamingJob):
         return self.matches.read()
 
 
-_MATCH_KEYS = ["resident_id", "community_id", "snapshot_date"]
-
-
 def _pairs(with_incidents: DataFrame, with_snapshots: DataFrame) -> DataFrame:
     is_incident = F.col("incident_date").isNotNull()
     incidents = with_incidents.where(is_incident).select(*_MATCH_KEYS, "incident_id", "incident_date", "severity")
     snapshots = with_snapshots.where(~is_incident).select(*_MATCH_KEYS, "care_level", "acuity_score")
-    return incidents.join(snapshots, _MATCH_KEYS)
+    return salted_join(incidents, snapshots, _MATCH_KEYS, "inner")

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from carelake.domain import Period
-from carelake.functions.dates import days_in_month, file_month, file_period
+from carelake.functions.dates import days_in_month, feed_month, file_month
 from carelake.functions.numbers import per_hundred
 from carelake.functions.parsing import parse_date, parse_hourly_rate, parse_number
 from carelake.functions.text import normalize_care_level, sentences, words
@@ -83,9 +83,10 @@ def test_rates_come_back_from_any_printed_dictionary(spark):
 
 
 def test_the_file_month_is_the_first_one_in_the_name(spark):
-    expected = {"a_2025_03.csv": ("2025_03", date(2025, 3, 1)), "a_2024_12_b_2025_01": ("2024_12", date(2024, 12, 1))}
-    expected |= dict.fromkeys(["a_2025_13_2025_01.csv", "a_0000_01.csv", "a2025_01.csv", "a.csv"], (None, None))
-    assert evaluate(spark, F.struct(file_period("text"), file_month("text")), expected) == expected
+    expected = {"a_2025_03.csv": date(2025, 3, 1), "a_2031_03.csv": date(2031, 3, 1), "a_2024_12_2025_01": date(2024, 12, 1)}
+    expected |= dict.fromkeys(["a_2025_13_2025_01.csv", "a_0000_01.csv", "a2025_01.csv", "a.csv"])
+    for month in (file_month(), feed_month("a")):
+        assert evaluate(spark, month, expected, "source_file string") == expected
 
 
 def test_percentages_go_up_on_an_exact_half(spark):

@@ -15,7 +15,7 @@ from carelake.operators.dedup import select_once, with_fingerprint
 from carelake.operators.frames import local_table, side_by_side
 from carelake.operators.frequency import frequent_values
 from carelake.operators.ranking import with_median
-from carelake.operators.skew import lookup
+from carelake.operators.skew import salted_join
 from carelake.operators.timelines import asof_join, count_overlaps, trailing_sums, validity_periods
 from tests.support import assert_same_rows, rows_of
 
@@ -91,7 +91,7 @@ def test_a_return_to_an_older_value_starts_a_new_period(spark):
 def test_a_salted_lookup_equals_a_plain_join(spark, events, how):
     rows = local_table(spark, events + events[:20], "id int, key string, day date").select("key", "id", "day")
     table = local_table(spark, [("hot", 1), ("a", 2), ("unused", 3), (None, 4)], "key string, value int")
-    assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
+    assert rows_of(salted_join(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_a_hot_key_is_spread_over_all_tasks(spark, settings):
@@ -103,7 +103,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, settings):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     rows = spark.range(30_000).select("id", key, F.lit(day(1)).alias("day"))
     table = spark.range(30_000).select(F.col("id").alias("key"), F.lit(day(0)).alias("since"), F.lit(1).alias("value"))
-    for joined in (lookup(rows, table, ["key"]), asof_join(rows, table, "key", "day", "since")):
+    for joined in (salted_join(rows, table, ["key"]), asof_join(rows, table, "key", "day", "since")):
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.sum("value").alias("matches"))
         sizes = [task.matches for task in tasks.collect()]
         assert sum(sizes) == 30_000 and max(sizes) < 3_000
