@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import FEED_COLUMNS, INCIDENTS, LEASES, LINEAGE_COLUMNS, RESIDENTS, SHIFTS
+from carelake.functions.numbers import distinct_sketch, sum_where
 from carelake.functions.parsing import parse_date
 from carelake.functions.text import column_named
 from carelake.operators.frames import union_all
@@ -23,24 +24,19 @@ SHARED_ID_COLUMNS = (
 )
 IMPLAUSIBLE_SHARE = 0.005
 
-# Sketches of 2^14 buckets have a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def typing_losses(raw: DataFrame, source: str) -> DataFrame:
     """Per file and typed column: how many filled values typing turns into null, and the least of them."""
     typed = typed_columns(raw, source)
-    outcomes = raw.select(
-        "source_file",
-        *(
-            F.struct(F.col(name).isNotNull().alias("is_filled"), F.when(value.isNull(), F.col(name)).alias("lost")).alias(name)
-            for name, value in typed.items()
-        ),
-    ).unpivot("source_file", list(typed), "column_name", "outcome")
+
+    def outcome(name: str) -> Column:
+        lost = F.when(typed[name].isNull(), F.col(name))
+        return F.struct(F.isnotnull(name).alias("is_filled"), lost.alias("lost")).alias(name)
+
+    outcomes = raw.select("source_file", *map(outcome, typed)).unpivot("source_file", None, "column_name", "outcome")
     # Spark sorts its input to take the minimum of a text, so the rows are tallied first.
     tallies = outcomes.groupBy("source_file", "column_name", "outcome.is_filled", "outcome.lost").count()
-    filled = F.sum(F.when(F.col("is_filled"), F.col("count")).otherwise(0))
-    lost = F.sum(F.when(F.col("lost").isNotNull(), F.col("count")).otherwise(0))
+    filled, lost = sum_where(F.col("is_filled"), "count"), sum_where(F.isnotnull("lost"), "count")
     return tallies.groupBy("source_file", "column_name").agg(
         F.sum("count").alias("row_count"),
         filled.alias("filled_values"),
@@ -52,19 +48,20 @@ def typing_losses(raw: DataFrame, source: str) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per file and column: nulls, the range of lengths and an estimate of the distinct values, in one scan."""
-    profiles = (
-        F.struct(
+
+    def profile(name: str) -> Column:
+        value = column_named(name)
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(column_named(name).isNull()).alias("null_count"),
-            F.min(F.length(column_named(name))).alias("min_length"),
-            F.max(F.length(column_named(name))).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(column_named(name).cast("binary"), _SKETCH_BITS)).alias("approx_distinct"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.min(F.length(value)).alias("min_length"),
+            F.max(F.length(value)).alias("max_length"),
+            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
-        for name in raw.columns
-        if name not in LINEAGE_COLUMNS
-    )
-    return raw.groupBy("source_file").agg(F.array(*profiles).alias("columns")).select("source_file", F.inline("columns"))
+
+    profiles = F.array(*(profile(name) for name in raw.columns if name not in LINEAGE_COLUMNS))
+    return raw.groupBy("source_file").agg(profiles.alias("columns")).select("source_file", F.inline("columns"))
 
 
 def recovered_stay_dates(raw_residents: DataFrame) -> DataFrame:

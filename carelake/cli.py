@@ -61,9 +61,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _measures(spark: SparkSession, args: argparse.Namespace) -> int:
-    selection = Selection(
-        regions=args.region, communities=args.community, care_levels=args.care_level, period=Period(args.start, args.end)
-    )
+    period = Period(args.start, args.end)
+    selection = Selection(regions=args.region, communities=args.community, care_levels=args.care_level, period=period)
     figures = all_measures(_visible_star(spark, args), args.by, selection)
     return _emit(figures.orderBy(*args.by) if args.by else figures, args)
 

@@ -1,4 +1,4 @@
-"""Ratios and scales."""
+"""Ratios, scales and aggregates."""
 
 from __future__ import annotations
 
@@ -24,3 +24,12 @@ def on_scale(column: str, scale: tuple[int, int]) -> Column:
 def sum_where(condition: Column, value: str) -> Column:
     """An aggregate: the sum of `value` over the rows that meet `condition`, 0 if there are none."""
     return F.zeroifnull(F.sum(F.when(condition, F.col(value))))
+
+
+def distinct_sketch(value: Column) -> Column:
+    """An aggregate: a mergeable HyperLogLog sketch of the non-null values.
+
+    Its 2^14 buckets take at most 16 KB and give a standard error of 0.8%. Values are hashed first,
+    because the sketch would skip an empty text.
+    """
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,21 @@ HALF_LIFE_DAYS = 28
 OWN_PATTERN_WEIGHT = 0.5
 
 
+def daily_hours(shifts: DataFrame, period: Period, first_forecast: date) -> DataFrame:
+    """The hours on every day of `period`, 0 without shifts, for each community with a shift before the forecast."""
+    daily = shifts.groupBy("community_id", "shift_date").agg(F.sum("hours_worked").alias("hours"))
+    series = F.map_from_entries(F.collect_list(F.struct("shift_date", "hours")))
+    return (
+        daily.where(F.col("community_id").isNotNull() & within("shift_date", period))
+        .groupBy("community_id")
+        .agg(series.alias("series"), F.min("shift_date").alias("first_day"))
+        .where(F.col("first_day") < first_forecast)
+        .withColumn("shift_date", F.explode(days_of(period)))
+        .withColumn("actual_hours", F.zeroifnull(F.try_element_at("series", "shift_date")))
+        .select("community_id", "shift_date", "actual_hours")
+    )
+
+
 def forecast_hours(shifts: DataFrame, period: Period = REPORTING_PERIOD) -> DataFrame:
     """Forecast the last month of `period` from the days before it, beside the hours really worked.
 
@@ -23,31 +40,28 @@ def forecast_hours(shifts: DataFrame, period: Period = REPORTING_PERIOD) -> Data
     """
     first_forecast = period.months()[-1].start
     is_past = F.col("shift_date") < first_forecast
-    daily = shifts.groupBy("community_id", "shift_date").agg(F.sum("hours_worked").alias("hours"))
-    # Days without shifts are real zeros, so each community's series is filled out to the calendar.
-    days = (
-        daily.where(F.col("community_id").isNotNull() & within("shift_date", period))
-        .groupBy("community_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("shift_date", "hours"))).alias("series"), F.bool_or(is_past).alias("has_past"))
-        .where("has_past")
-        .withColumn("shift_date", F.explode(days_of(period)))
-        .select("community_id", "shift_date", F.zeroifnull(F.try_element_at("series", "shift_date")).alias("actual_hours"))
-        .withColumns({"past_hours": F.when(is_past, F.col("actual_hours")), "weekday": F.weekday("shift_date")})
-    )
-
+    past_hours = F.when(is_past, F.col("actual_hours"))
     community, weekday = Window.partitionBy("community_id"), Window.partitionBy("weekday")
-    own = F.try_divide(F.avg("past_hours").over(Window.partitionBy("community_id", "weekday")), "usual_hours")
-    pooled = F.coalesce(F.try_divide(F.avg("past_hours").over(weekday), F.avg("usual_hours").over(weekday)), F.lit(1.0))
-    patterned = days.withColumn("usual_hours", F.avg("past_hours").over(community)).withColumn(
-        "factor", OWN_PATTERN_WEIGHT * F.coalesce(own, pooled) + (1 - OWN_PATTERN_WEIGHT) * pooled
-    )
+    days = daily_hours(shifts, period, first_forecast).withColumns({
+        "weekday": F.weekday("shift_date"),
+        "usual_hours": F.avg(past_hours).over(community),
+    })
+
+    own = F.try_divide(F.avg(past_hours).over(Window.partitionBy("community_id", "weekday")), "usual_hours")
+    pooled = F.coalesce(F.try_divide(F.avg(past_hours).over(weekday), F.avg("usual_hours").over(weekday)), F.lit(1.0))
+    factor = OWN_PATTERN_WEIGHT * F.coalesce(own, pooled) + (1 - OWN_PATTERN_WEIGHT) * pooled
 
     recency = F.when(is_past, F.pow(0.5, F.datediff(F.lit(first_forecast), "shift_date") / HALF_LIFE_DAYS))
-    level = F.try_divide(F.sum(recency * F.col("past_hours")).over(community), F.sum(recency * F.col("factor")).over(community))
+    level = F.try_divide(F.sum(recency * past_hours).over(community), F.sum(recency * F.col("factor")).over(community))
     forecast = F.greatest(level * F.col("factor"), F.lit(0.0))
-    return patterned.select("community_id", "shift_date", "actual_hours", forecast.alias("forecast_hours")).where(~is_past)
+    return (
+        days.withColumn("factor", factor)
+        .select("community_id", "shift_date", "actual_hours", forecast.alias("forecast_hours"))
+        .where(~is_past)
+    )
 
 
 def labor_hours_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community's daily labor hours forecast for the last month, compared with what was worked."""
-    return forecast_hours(open_star(spark, data_dir).columns("fact_shift", "community_id", "shift_date", "hours_worked"))
+    shifts = open_star(spark, data_dir).columns("fact_shift", "community_id", "shift_date", "hours_worked")
+    return forecast_hours(shifts)

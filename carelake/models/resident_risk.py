@@ -53,7 +53,7 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
     is_listed = F.col("listed") <= cohort
     # A misdated incident must not reach back from the future, whichever file it came in.
     is_known = (F.col("reported") <= cohort) & (F.coalesce("incident_date", "reported") <= F.last_day(cohort))
-    is_outcome = (F.col("outcome_date") > F.last_day(cohort)) & (F.col("outcome_date") < F.add_months(cohort, horizon + 1))
+    is_outcome = months_apart(cohort, "outcome_date").between(1, horizon)
     histories = (
         union_all([snapshots, incidents, outcomes])
         .where(F.col("resident_id").isNotNull())

@@ -26,7 +26,10 @@ def predict_ratings(reviews: DataFrame, since: date = RECENT_SINCE) -> DataFrame
     short one. Words are hashed: there is no vocabulary to collect, and unseen ones weigh nothing.
     """
     texts = reviews.dropna(subset=["review_text"]).select(
-        "review_id", "review_date", on_scale("rating", RATING_RANGE).alias("rating"), words("review_text").alias("words")
+        "review_id",
+        "review_date",
+        on_scale("rating", RATING_RANGE).alias("rating"),
+        words("review_text").alias("words"),
     )
     counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_HASHED_WORDS).transform(texts)
     examples = Normalizer(inputCol="counts", outputCol="features", p=1.0).transform(counted)

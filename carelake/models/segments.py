@@ -45,8 +45,9 @@ def assign_segments(traits: DataFrame, count: int = SEGMENT_COUNT) -> DataFrame:
 
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(_TRAITS, moments)]
     points = traits.withColumn("features", array_to_vector(F.array(*scaled)))
+    starts = [KMeans(k=count, seed=seed, tol=0.01, solver="row") for seed in _SEEDS]
     with cached(points.select("features")) as features:
-        models = map_concurrently(traits.sparkSession, lambda seed: KMeans(k=count, seed=seed, tol=0.01, solver="row").fit(features), _SEEDS)
+        models = map_concurrently(traits.sparkSession, lambda start: start.fit(features), starts)
     clustered = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     acuities = clustered.groupBy("prediction").agg(F.avg("avg_acuity").alias("acuity")).collect()

@@ -11,8 +11,8 @@ from carelake.functions.text import column_named, quote_name
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
-# Spark gives a table of up to this size only a few scan tasks, however many rows it unpacks to.
-SMALL_TABLE_BYTES = 32 << 20
+# Spark gives a table of up to this size at most two scan tasks, however many rows it unpacks to.
+SMALL_TABLE_BYTES = 8 << 20
 
 
 def fingerprint(columns: Sequence[str], names: Sequence[str] = FINGERPRINT) -> list[Column]:

@@ -63,7 +63,7 @@ def store_source(folder: TableFolder, files: Sequence[ExportFile], run_timestamp
 
 
 def load_bronze(warehouse: Warehouse, delivery_dir: str, run_timestamp: str) -> list[BronzeLoad]:
-    """Replace the Bronze layer with a delivery. New sources and columns need no change of code."""
+    """Replace the Bronze table of each source in a delivery. New sources and columns need no change of code."""
     spark = warehouse.spark
 
     def load(files: list[ExportFile]) -> BronzeLoad:
@@ -75,7 +75,8 @@ def load_bronze(warehouse: Warehouse, delivery_dir: str, run_timestamp: str) ->
 
     sources = files_by_source(inspect_exports(spark, list_exports(spark, delivery_dir)))
     loads = map_concurrently(spark, load, sources.values())
-    warehouse.bronze.empty_others(load.source for load in loads if load.is_stored)
+    for source in sorted(set(warehouse.bronze.names()) - {load.source for load in loads if load.is_stored}):
+        logger.warning("Nothing was loaded for %s; its tables are those of an earlier run", source)
     return loads
 
 

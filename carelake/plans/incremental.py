@@ -61,23 +61,25 @@ class ShiftLoader:
     def load(self, offered: DataFrame) -> list[str]:
         """Add the offered raw shifts of files not loaded before, and return the names of those files."""
         staged = self.stage(offered)
-        self.fact.commit(staged.number, staged.files)
+        if staged.files:
+            self.fact.commit(staged.number, staged.files)
         return staged.files
 
     def stage(self, offered: DataFrame) -> StagedLoad:
         """The first half of a load: store the new files' rows without recording the files as loaded."""
-        number, loaded = self.fact.next_step(), self.fact.recorded_files()
-        # Naming the loaded files in a filter lets the scan skip them by Parquet's statistics.
-        files = file_names(offered.where(~F.col("source_file").isin(*loaded)))
-        typed = apply_types(without_repeats(offered.where(F.col("source_file").isin(*files))), SHIFTS)
-        typed = typed.withColumn("load_number", F.lit(number))
-        shifts = to_fact("fact_shift", valid_rows(typed, SHIFTS), "source_file", "load_number")
-        run_concurrently(
-            offered.sparkSession,
-            lambda: self.fact.stage(number, shifts),
-            lambda: self._quarantine.stage(number, offending_rows(typed, SHIFTS, COMMUNITY_RULE)),
-        )
-        return StagedLoad(number, files)
+        # Naming files in a filter lets the scan skip the others by Parquet's statistics.
+        is_loaded = F.col("source_file").isin(*self.fact.recorded_files())
+        staged = StagedLoad(self.fact.next_step(), file_names(offered.where(~is_loaded)))
+        if staged.files:
+            raw = without_repeats(offered.where(F.col("source_file").isin(*staged.files)))
+            typed = apply_types(raw, SHIFTS).withColumn("load_number", F.lit(staged.number))
+            shifts = to_fact("fact_shift", valid_rows(typed, SHIFTS), "source_file", "load_number")
+            run_concurrently(
+                offered.sparkSession,
+                lambda: self.fact.stage(staged.number, shifts),
+                lambda: self._quarantine.stage(staged.number, offending_rows(typed, SHIFTS, COMMUNITY_RULE)),
+            )
+        return staged
 
     def quarantined(self) -> DataFrame:
         """The shifts of invalid communities. They become visible with the fact's own commit."""

@@ -86,6 +86,5 @@ class Layer:
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """`table_name` and `row_count` of the named tables."""
-        return self.stack(
-            names, lambda name: self.columns(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        )
+        counted = F.count("*").alias("row_count")
+        return self.stack(names, lambda name: self.columns(name).select(F.lit(name).alias("table_name"), counted))

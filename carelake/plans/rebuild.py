@@ -80,8 +80,9 @@ def rebuild_warehouse(
 
     Every table is replaced and nothing is read from earlier runs. So a rerun picks up late files without
     accumulating rows, and a stopped run needs no clean-up before it is started again. A bad file or
-    table is logged and the others go on, but if a source that Gold needs is lost, the previous star is
-    left as it is. The logs are written even if the run fails. `month_first` also accepts `M/d/yyyy` dates.
+    table is logged and the others go on. A source that is no longer delivered keeps its last tables, but
+    they are neither counted nor used; if Gold needs it, the previous star is left as it is. The logs are
+    written even if the run fails. `month_first` also accepts `M/d/yyyy` dates.
     """
     if last_layer not in LAYERS:
         raise ValueError(f"last_layer must be one of {LAYERS}, not {last_layer!r}")

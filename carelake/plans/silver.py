@@ -32,10 +32,11 @@ from carelake.plans.logs import (
     RunEntry,
     describe_error,
     store_quarantine_log,
+    store_run_log,
 )
 from carelake.session import map_concurrently, materialize, new_work_folder
 from carelake.sources.filesystem import Folder
-from carelake.sources.tables import TableFolder, feed_schema, no_rows, replace_csv
+from carelake.sources.tables import TableFolder, feed_schema, replace_csv
 
 logger = logging.getLogger(__name__)
 
@@ -126,7 +127,7 @@ def store_cleaned(
 def load_silver(
     bronze: TableFolder, sources: Iterable[str], warehouse: Warehouse, month_first: bool = False
 ) -> list[SilverLoad]:
-    """Replace the Silver layer and the quarantine. A table that fails is reported and the others go on."""
+    """Replace the sources' Silver tables and the quarantine. If one fails, the others go on."""
     replaced = set()
 
     def quarantine(name: str, rows: DataFrame) -> None:
@@ -141,10 +142,10 @@ def load_silver(
             return SilverLoad(source, error=describe_error(error))
 
     loads = map_concurrently(warehouse.spark, load, sources)
-    warehouse.silver.empty_others(load.source for load in loads if load.error is None)
+    # Rows that an earlier run set aside must not pass for this run's, even if their source has gone.
     for name in set(Folder(warehouse.spark, warehouse.quarantine_dir).names()) - replaced:
         if name.endswith(tuple(rule.quarantine_name("") for rule in RULES)):
-            quarantine(name, no_rows(warehouse.spark))
+            quarantine(name, local_table(warehouse.spark, [], "source_file string"))
     return loads
 
 
@@ -158,10 +159,19 @@ def _store_offenders(bronze: TableFolder, source: str, rule: Rule, warehouse: Wa
     return offenders
 
 
-def silver_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store Silver and quarantine for the eight feeds, and account for every input row of each."""
+def silver_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_timestamp: str = CLOSING_RUN_TIMESTAMP,
+) -> DataFrame:
+    """Store Silver and quarantine for the eight feeds, and account for every input row of each.
+
+    A feed that cannot be cleaned has no account; the run log says why.
+    """
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "silver"))
     loads = load_silver(open_bronze(spark, data_dir), FEED_COLUMNS, warehouse)
+    store_run_log(warehouse, run_timestamp, [load.log_entry() for load in loads])
     accounts = [
         (
             load.source,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import COMMUNITY_IDS, REPORTING_PERIOD, RESIDENTS, Period
 from carelake.functions.dates import days_in_month, within
-from carelake.functions.numbers import sum_where
+from carelake.functions.numbers import distinct_sketch, sum_where
 from carelake.functions.places import community_bit
 from carelake.plans.gold import open_star
 from carelake.plans.layout import Layer
@@ -18,9 +18,6 @@ from carelake.semantic.axes import scopes_of
 from carelake.session import new_work_folder
 from carelake.sources.tables import TableFolder
 
-# Sketches of 2^14 buckets take at most 16 KB and have a standard error of 0.8%.
-SKETCH_BITS = 14
-
 
 def monthly_stays(star: Layer) -> DataFrame:
     """For each resident, community and snapshot month: the `first_day` in house and the number of `days`.
@@ -29,7 +26,7 @@ def monthly_stays(star: Layer) -> DataFrame:
     """
     listed = star.with_repeats("fact_resident_month").select("resident_id", "community_id", "snapshot_date")
     admitted = star.table("dim_resident").select("resident_id", "admit_date", "discharge_date")
-    stays = listed.dropna(subset=["community_id"]).distinct().join(admitted.dropna(subset=["admit_date"]), "resident_id")
+    stays = listed.distinct().join(admitted, "resident_id").dropna(subset=["community_id", "admit_date"])
     return stays.select(
         "community_id",
         F.col("snapshot_date").alias("month_start"),
@@ -107,7 +104,7 @@ def resident_sketches(star: Layer, period: Period = REPORTING_PERIOD) -> DataFra
     identified = snapshots.dropna(subset=["resident_id", "community_id"]).where(within("snapshot_date", period))
     return identified.groupBy("community_id", "snapshot_date").agg(
         F.count("*").alias("snapshot_rows"),
-        F.hll_sketch_agg(F.xxhash64("resident_id"), SKETCH_BITS).alias("residents"),
+        distinct_sketch(F.col("resident_id")).alias("residents"),
     )
 
 

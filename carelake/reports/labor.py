@@ -6,7 +6,7 @@ reduces them to a grain that the calendar bounds, and only then looks along an e
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import CALENDAR, CARE_ROLES, REPORTING_PERIOD, Period
@@ -50,7 +50,7 @@ def cost_subtotals(star: Layer, period: Period = CALENDAR) -> DataFrame:
     )
 
 
-def shift_totals() -> list:
+def shift_totals() -> list[Column]:
     """The additive aggregates of shifts."""
     return [
         F.count("*").alias("shifts"),
@@ -163,10 +163,13 @@ def retention_by_cohort(shifts: DataFrame, period: Period = REPORTING_PERIOD) ->
     employees = visits.groupBy("employee_id").agg(
         F.min(F.struct("first_day", "community_id", "month")).alias("first"), F.collect_set("month").alias("months")
     )
-    followed = employees.select(
-        "first.community_id", F.col("first.month").alias("cohort_month"), "months", F.explode(months_of(period)).alias("month")
-    ).where(F.col("month") >= F.col("cohort_month"))
-    cohorts = followed.groupBy("community_id", "cohort_month", months_apart("cohort_month", "month").alias("months_since")).agg(
+    followed = (
+        employees.select("first.community_id", F.col("first.month").alias("cohort_month"), "months")
+        .withColumn("month", F.explode(months_of(period)))
+        .withColumn("months_since", months_apart("cohort_month", "month"))
+        .where(F.col("months_since") >= 0)
+    )
+    cohorts = followed.groupBy("community_id", "cohort_month", "months_since").agg(
         F.count("*").alias("cohort_size"),
         F.count_if(F.array_contains("months", F.col("month"))).alias("active_employees"),
     )

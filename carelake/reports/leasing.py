@@ -60,8 +60,9 @@ def rates_against_list(leases: DataFrame, units: DataFrame) -> DataFrame:
 def next_leases(leases: DataFrame) -> DataFrame:
     """For each ended lease, the first other lease to begin on its unit on or after the move-out."""
     housed = leases.dropna(subset=["unit_id"])
+    begun = housed.dropna(subset=["move_in_date"])
     # A lease cannot follow itself, so each day offers its first move-in and the one after that.
-    move_ins = top_per_group(housed.dropna(subset=["move_in_date"]), ["unit_id", "move_in_date"], ["lease_id"], 2, "rank")
+    move_ins = top_per_group(begun, ["unit_id", "move_in_date"], ["lease_id"], 2, "rank")
     lease = F.struct("lease_id", "move_in_date", "monthly_rate")
     runner_up = F.lead(lease).over(Window.partitionBy("unit_id").orderBy("move_in_date", "rank"))
     offers = (

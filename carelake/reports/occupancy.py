@@ -17,7 +17,7 @@ from carelake.semantic.selection import Selection
 
 
 def sightings(residents: DataFrame, units: DataFrame) -> DataFrame:
-    """The distinct residents and units seen in each community on each snapshot date, as batch or stream."""
+    """The residents and units seen in each community on each snapshot date, as batch or stream, with repeats."""
 
     def seen(snapshots: DataFrame, id_column: str) -> DataFrame:
         return snapshots.select(
@@ -27,11 +27,11 @@ def sightings(residents: DataFrame, units: DataFrame) -> DataFrame:
             F.col(id_column).alias("id"),
         )
 
-    return seen(residents, "resident_id").union(seen(units, "unit_id")).distinct()
+    return seen(residents, "resident_id").union(seen(units, "unit_id"))
 
 
 def count_sightings(seen: DataFrame) -> DataFrame:
-    """Residents, units and unit listings per community and date. The counts of disjoint sightings add up."""
+    """Residents, units and unit listings per community and date, from distinct sightings."""
     is_unit, has_id = F.col("is_unit"), F.col("id").isNotNull()
     is_placed = F.col("community_id").isNotNull() & F.col("month_start").isNotNull()
     return seen.groupBy("community_id", "month_start").agg(
@@ -50,7 +50,7 @@ def occupancy_rates(counts: DataFrame) -> DataFrame:
 def occupancy_by_month(star: Layer) -> DataFrame:
     """The occupancy rate of each community on each unit snapshot date."""
     seen = sightings(star.with_repeats("fact_resident_month"), star.with_repeats("fact_unit_snapshot"))
-    return occupancy_rates(count_sightings(seen))
+    return occupancy_rates(count_sightings(seen.distinct()))
 
 
 def occupancy_by_region_and_level(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:

@@ -37,7 +37,7 @@ def monthly_lines(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:
         inputs, figure = over_rows[name]
         return star.columns(name, "community_id", month, *inputs).groupBy(*_KEYS).agg(figure)
 
-    grid = star.table("dim_community").select("community_id", "region", F.explode(months_of(period)).alias("month_start"))
+    grid = star.table("dim_community").withColumn("month_start", F.explode(months_of(period)))
     lines = (
         side_by_side([grid, star.stack(FACTS, summarise)], _KEYS)
         .dropna(subset=["region"])

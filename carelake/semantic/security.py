@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.places import region_of
@@ -114,9 +114,8 @@ def rls_region(spark: SparkSession, data_dir: str, outsider: str = "nobody@homes
     role = REGIONAL_DIRECTOR
     listed = open_bronze(spark, data_dir).read(role.list_name)
     users = user_scopes(union_all([listed, spark.range(1).select(F.lit(outsider).alias("email"))]), role)
-    reviews = users.select(
-        "email", "status", F.col("scope_name").alias("region"), F.explode(F.lit(list(SECURED_TABLES))).alias("table_name")
-    )
+    tables = F.explode(F.lit(list(SECURED_TABLES)))
+    reviews = users.withColumnRenamed("scope_name", "region").withColumn("table_name", tables)
     return reviews.join(rows_by_region(open_star(spark, data_dir)), ["region", "table_name"], "left").select(
         "email", "table_name", "status", F.zeroifnull("visible_rows").alias("visible_rows")
     )
@@ -148,7 +147,7 @@ def secured_kpis(spark: SparkSession, data_dir: str, selection: Selection = DEFA
     name in the list of community directors opens nothing.
     """
 
-    def grants_of(community_id):
+    def grants_of(community_id: Column) -> Column:
         return F.array(
             F.concat(F.lit(f"{REGIONAL_DIRECTOR.name}:"), region_of(community_id)),
             F.concat(F.lit(f"{COMMUNITY_DIRECTOR.name}:"), community_id),

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.domain import LEASES
 from carelake.functions.numbers import sum_where
+from carelake.operators.dedup import with_fingerprint
 from carelake.plans.cleaning import clean
 from carelake.plans.incremental import current_leases
 from carelake.reports.occupancy import count_sightings, occupancy_rates, sightings
 from carelake.sources.commits import VersionedTable
-from carelake.streaming.jobs import StreamingJob, publish_aggregate
+from carelake.streaming.jobs import StreamingJob, first_arrivals, publish_aggregate
 
 
 class OccupancyStream(StreamingJob):
@@ -31,7 +32,8 @@ class OccupancyStream(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         seen = sightings(self.read_fact("fact_resident_month"), self.read_fact("fact_unit_snapshot"))
-        return {"monthly_occupancy": publish_aggregate(count_sightings(seen), self.occupancy, occupancy_rates)}
+        counts = count_sightings(first_arrivals(with_fingerprint(seen), *seen.columns))
+        return {"monthly_occupancy": publish_aggregate(counts, self.occupancy, occupancy_rates)}
 
     def result(self) -> DataFrame:
         return self.occupancy.read()

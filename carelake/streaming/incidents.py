@@ -26,10 +26,12 @@ _MATCH_KEYS = ["resident_id", "community_id", "snapshot_date"]
 
 def sliding_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Add daily incident counts up into windows of `days` days, one starting on every day."""
-    spread = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    return spread.groupBy("community_id", "incident_type", F.date_sub("incident_date", "age").alias("window_start")).agg(
-        F.sum("incidents").alias("incidents"), F.sum("severe_incidents").alias("severe_incidents")
-    ).withColumn("window_end", F.date_add("window_start", days - 1))
+    return (
+        daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy("community_id", "incident_type", F.date_sub("incident_date", "age").alias("window_start"))
+        .agg(F.sum("incidents").alias("incidents"), F.sum("severe_incidents").alias("severe_incidents"))
+        .withColumn("window_end", F.date_add("window_start", days - 1))
+    )
 
 
 class IncidentWindowStream(StreamingJob):
@@ -75,10 +77,9 @@ class FallEpisodeStream(StreamingJob):
         return VersionedTable(self.spark, f"{self.root}/fall_episodes", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        incidents = self.read_fact("fact_incident").dropna(subset=["resident_id", "incident_date"])
-        falls = first_arrivals(
-            with_fingerprint(incidents.where(F.col("incident_type") == "Fall")), "resident_id", "incident_date", "severity"
-        )
+        reported = self.read_fact("fact_incident").where(F.col("incident_type") == "Fall")
+        placed = reported.dropna(subset=["resident_id", "incident_date"])
+        falls = first_arrivals(with_fingerprint(placed), "resident_id", "incident_date", "severity")
         # Counting from the epoch keeps time zones out, and the extra hour takes in a gap of exactly 14 days.
         moment = F.timestamp_seconds(F.unix_date("incident_date").cast("long") * _SECONDS_PER_DAY)
         episode = F.session_window("moment", f"{EPISODE_GAP_DAYS * 24 + 1} hours")

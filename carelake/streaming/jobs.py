@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -84,8 +85,19 @@ class StreamingJob(ABC):
 
 
 def first_arrivals(fingerprinted: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each row, the first time that its fingerprint arrives in any batch."""
-    return fingerprinted.select(*columns, *FINGERPRINT).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+    """Some columns of each row, the first time that its fingerprint arrives in any batch.
+
+    On a stream, `dropDuplicates` shuffles every copy of a row to one task. So copies are first combined
+    within each Arrow batch of the scan, as a batch job's partial aggregation would.
+    """
+
+    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            different = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from different.cast(batch.schema).to_batches()
+
+    narrow = fingerprinted.select(*columns, *FINGERPRINT)
+    return narrow.mapInArrow(combine_copies, narrow.schema).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
 
 
 def publish_aggregate(

@@ -49,7 +49,8 @@ def write_feeds(folder: Path, **feeds: Iterable[Mapping[str, str | None]]) -> st
 
 def write_access_lists(folder: Path, regional: Sequence[tuple], community: Sequence[tuple]) -> None:
     """Write the two lists of (email, scope) pairs."""
-    for name, scope, pairs in (("security_regional", "region", regional), ("security_community", "community_id", community)):
+    lists = (("security_regional", "region", regional), ("security_community", "community_id", community))
+    for name, scope, pairs in lists:
         schema = pa.schema([("email", pa.string()), (scope, pa.string())])
         table = pa.Table.from_pylist([dict(zip(schema.names, pair)) for pair in pairs], schema)
         pq.write_table(table, folder / f"{name}.parquet")

@@ -62,7 +62,7 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, se
     settings({"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.enabled": "false"})
     folder = write_files(tmp_path, {"t.csv": "id,text\n" + "".join(f'{n},"a\nb"\n' for n in range(3000))})
     records = csv_records.read_large_files(spark, [f"{folder}/t.csv"])
-    sizes = [task["count"] for task in records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    sizes = [size for _, size in records.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 3001 and max(sizes) < 1500
 
 

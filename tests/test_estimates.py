@@ -30,7 +30,8 @@ def test_distinct_residents_of_every_scope_and_range(spark, data_dir):
     regions = {community: region.name for region in REGIONS for community in region.communities}
     ranges = [(first.start, last.start) for first, last in combinations_with_replacement(REPORTING_PERIOD.months(), 2)]
     exact = defaultdict(list)
-    for row in fact_resident_month(spark, data_dir).select("resident_id", "community_id", "snapshot_date").dropna().collect():
+    snapshots = fact_resident_month(spark, data_dir).select("resident_id", "community_id", "snapshot_date")
+    for row in snapshots.dropna().collect():
         for first, last in ranges:
             if first <= row.snapshot_date <= last:
                 for scope in ("All", regions[row.community_id], row.community_id):

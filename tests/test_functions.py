@@ -83,7 +83,8 @@ def test_rates_come_back_from_any_printed_dictionary(spark):
 
 
 def test_the_file_month_is_the_first_one_in_the_name(spark):
-    expected = {"a_2025_03.csv": date(2025, 3, 1), "a_2031_03.csv": date(2031, 3, 1), "a_2024_12_2025_01": date(2024, 12, 1)}
+    expected = {"a_2025_03.csv": date(2025, 3, 1), "a_2031_03.csv": date(2031, 3, 1)}
+    expected["a_2024_12_2025_01"] = date(2024, 12, 1)
     expected |= dict.fromkeys(["a_2025_13_2025_01.csv", "a_0000_01.csv", "a2025_01.csv", "a.csv"])
     for month in (file_month(), feed_month("a")):
         assert evaluate(spark, month, expected, "source_file string") == expected

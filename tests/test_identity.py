@@ -15,10 +15,13 @@ def compare_all_pairs(residents) -> list[tuple]:
     def name(text):
         return (text or "").strip().lower() or None
 
+    def birth(day):
+        return None if day == UNKNOWN_BIRTH_DATE else day
+
     records = {
-        (r.resident_id, name(r.first_name), name(r.last_name), r.dob if r.dob != UNKNOWN_BIRTH_DATE else None, r.admit_date)
-        for r in residents
-        if r.resident_id is not None
+        (row.resident_id, name(row.first_name), name(row.last_name), birth(row.dob), row.admit_date)
+        for row in residents
+        if row.resident_id is not None
     }
     person = {record[0]: record[0] for record in records}
     for one, other in combinations(records, 2):

@@ -85,9 +85,8 @@ def test_the_latest_move_out_ignores_the_selection(star):
 
 def test_a_month_after_a_gap_has_no_previous_ratio(star):
     changes = measures.occupancy_change(star, ["month_start"]).select("month_start", "occupancy_mom")
-    assert_same_rows(
-        changes.collect(), [(month(1).start, None), (month(4).start, None), (month(5).start, -0.6), (month(6).start, 0.0)]
-    )
+    expected = {1: None, 4: None, 5: -0.6, 6: 0.0}
+    assert_same_rows(changes.collect(), [(month(number).start, change) for number, change in expected.items()])
 
 
 @pytest.mark.parametrize("by", [[], ["month_start"]])

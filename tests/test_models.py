@@ -85,10 +85,13 @@ def test_segments_are_tight_and_ordered_by_acuity(spark):
 
 
 def test_move_out_risk_ignores_later_files_discharges_and_outcomes(spark, tmp_path):
+    def after_april(row, change):
+        return change if row["source_file"].endswith(("_05.csv", "_06.csv")) else {}
+
     altered = altered_sample(tmp_path, **{
         LEASES: lambda row: {"move_out_date": "2025-06-15"} if row["move_out_date"] is None else {},
-        RESIDENTS: lambda row: {"discharge_date": None} | ({"acuity_score": "9"} if row["source_file"] > "pcc_residents_2025_05" else {}),
-        INCIDENTS: lambda row: {"incident_date": "2025-01-15"} if row["source_file"] > "pcc_incidents_2025_05" else {},
+        RESIDENTS: lambda row: {"discharge_date": None} | after_april(row, {"acuity_score": "9"}),
+        INCIDENTS: lambda row: after_april(row, {"incident_date": "2025-01-15"}),
     })
     assert_same_predictions(spark, moveout_risk_model, altered, "moved_out")
 
@@ -118,7 +121,7 @@ def test_scored_rows_do_not_influence_their_own_predictions(spark, tmp_path, mod
     ("model", "cohort", "fact", "happened"),
     [
         (moveout_risk_model, "2025_04", gold.fact_lease, "move_out_date BETWEEN '2025-05-01' AND '2025-06-30'"),
-        (fall_risk_model, "2025_05", gold.fact_incident, "incident_type = 'Fall' AND last_day(incident_date) = '2025-06-30'"),
+        (fall_risk_model, "2025_05", gold.fact_incident, "incident_type = 'Fall' AND incident_date LIKE '2025-06-%'"),
     ],
 )
 def test_every_cohort_member_gets_a_risk_and_the_true_outcome(spark, messy_dir, model, cohort, fact, happened):
@@ -187,19 +190,23 @@ def test_nothing_to_learn_from_gives_flat_predictions(spark, tmp_path):
 
 def test_a_steady_weekly_pattern_is_forecast_exactly(spark, tmp_path):
     days = [date(2025, 1, 1) + timedelta(offset) for offset in range(151)]
-    shifts = [{"community_id": "C001", "shift_date": str(day), "hours_worked": "8"} for day in days if day.weekday() < 5]
+    workdays = [day for day in days if day.weekday() < 5]
+    shifts = [{"community_id": "C001", "shift_date": str(day), "hours_worked": "8"} for day in workdays]
     shifts += [
         {"community_id": "C002", "shift_date": "2025-02-03"},
         {"community_id": "C003", "shift_date": "2025-06-03", "hours_worked": "8"},
     ]
     june = [date(2025, 6, number) for number in range(1, 31)]
-    expected = [("C001", day, 0.0, 8.0 * (day.weekday() < 5)) for day in june] + [("C002", day, 0.0, 0.0) for day in june]
+    expected = [("C001", day, 0.0, 8.0 * (day.weekday() < 5)) for day in june]
+    expected += [("C002", day, 0.0, 0.0) for day in june]
     assert_same_rows(labor_hours_forecast(spark, write_feeds(tmp_path, adp_shifts=shifts)).collect(), expected)
 
 
 def test_planted_themes_are_recovered_and_blamed_in_the_right_community(spark, tmp_path):
     # The reviews are made up: each sentence is drawn from the words of one theme.
-    themes = [{"soup", "lunch", "menu", "chef"}, {"bill", "fee", "invoice", "refund"}, {"nurse", "aide", "bell", "pills"}]
+    themes = [
+        {"soup", "lunch", "menu", "chef"}, {"bill", "fee", "invoice", "refund"}, {"nurse", "aide", "bell", "pills"},
+    ]
     trouble = {"C001": themes[0], "C002": themes[1]}
     draw, reviews = random.Random(8), []
     for number in range(400):

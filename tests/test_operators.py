@@ -69,7 +69,7 @@ def test_trailing_sums_include_both_ends_of_the_span(spark, events, timeline):
 def test_overlaps_are_counted_without_the_span_itself(spark):
     draw = random.Random(4)
     starts = [draw.randrange(60) for _ in range(200)]
-    spans = [(draw.choice(KEYS[:-1]), day(start), draw.choice([None, day(start + 1), day(start + 9)])) for start in starts]
+    spans = [(draw.choice(KEYS[:-1]), day(n), draw.choice([None, day(n + 1), day(n + 9)])) for n in starts]
     expected = [
         (key, start, end, sum(k == key and s < (end or date.max) and start < (e or date.max) for k, s, e in spans) - 1)
         for key, start, end in spans

@@ -32,7 +32,8 @@ def plan_of(capsys, settings, monkeypatch):
     "name", [name for name, query in QUERIES.items() if query.__module__.split(".")[1] not in ("plans", "models")]
 )
 def test_reports_use_neither_python_workers_nor_cross_joins(spark, plan_of, messy_dir, name):
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan_of(QUERIES[name](spark, messy_dir)))
+    plan = plan_of(QUERIES[name](spark, messy_dir))
+    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
 
 
 def test_distinct_counts_read_only_their_columns(spark, plan_of, messy_dir):

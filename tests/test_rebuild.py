@@ -89,7 +89,7 @@ def test_the_logs_account_for_files_tables_and_rules(built):
     ]
 
 
-def test_a_rerun_after_a_stop_leaves_nothing_of_earlier_runs_but_their_logs(spark, tmp_path, built, monkeypatch):
+def test_a_rerun_after_a_stop_equals_a_fresh_run_and_spares_tables_it_does_not_build(spark, tmp_path, built, monkeypatch):
     output = str(tmp_path / "out")
     earlier = DELIVERY | {"adp_shifts_2024_12.csv": "community_id\nC001\nC777\n", "gone.csv": "community_id\nX\nC001\n"}
     rebuild_warehouse(spark, write_files(tmp_path / "june", earlier), output, JUNE)
@@ -102,7 +102,7 @@ def test_a_rerun_after_a_stop_leaves_nothing_of_earlier_runs_but_their_logs(spar
 
     rerun = rebuild_warehouse(spark, july, output, JULY)
     assert rows_of(rerun.inventory()) == rows_of(built.inventory())
-    assert rerun.warehouse.bronze.read("gone").isEmpty() and rerun.warehouse.silver.read("gone").isEmpty()
+    assert rows_of(rerun.warehouse.silver.read("gone")) == [("C001", "gone.csv", JUNE)]
     for name in ("gone_invalid_community", "adp_shifts_invalid_community"):
         assert read_csv_folder(tmp_path / "out/quarantine" / name) == []
     assert len(list((tmp_path / "out/logs").iterdir())) == 4
@@ -148,7 +148,8 @@ def test_reports_give_the_same_on_stored_layers_as_on_raw_feeds(spark, tmp_path,
     gold_build(spark, warehouse, warehouse)
     assert spark.sql("SELECT count(*) FROM fact_shift").first()[0] == QUERIES["fact_shift"](spark, messy_dir).count()
 
-    for name in ("community_scorecard", "incident_care_level_asof", "unit_turnaround", "overtime_weekly", "late_row_audit"):
+    names = ("community_scorecard", "incident_care_level_asof", "unit_turnaround", "overtime_weekly", "late_row_audit")
+    for name in names:
         stored = QUERIES[name](spark, warehouse)
         assert not any("/bronze/" in path for path in stored.inputFiles())
         assert_same_rows(stored.collect(), QUERIES[name](spark, messy_dir).collect())

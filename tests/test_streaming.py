@@ -138,7 +138,7 @@ def test_incidents_meet_their_snapshots_exactly_once(spark, harness, messy_dir,
 
 def test_arriving_exports_reach_silver_exactly_once(harness):
     stream = harness(ExportIngestStream)
-    write_files(stream.inbox, {"bad.csv": "a\n1,2\n", "zero.csv": "", "old/units_2024_01.csv": "a\n1\n", "a.txt": "a\n"})
+    write_files(stream.inbox, {"bad.csv": "a\n1,2\n", "zero.csv": "", "old/units.csv": "a\n1\n", "a.txt": "a\n"})
     assert rows_of(stream.run()) == [("bad.csv", "bad", "REJECTED", 0, 0, 0)]
 
     write_files(stream.inbox, {"units_2025_02.csv": "unit_id,community_id\nU1,C001\nU1,C001\nU2,HQ\nU2,HQ\n"})
