@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import column_named, quote_name
+from carelake.operators.frames import estimated_bytes
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
@@ -42,8 +43,7 @@ def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Hashing and parsing then run on all cores instead of in the one or two scan tasks. A larger table
     has scan tasks enough and is left alone, so that its copies are combined before they are shuffled.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(*map(column_named, keys)) if int(str(size)) <= SMALL_TABLE_BYTES else rows
+    return rows.repartition(*map(column_named, keys)) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ways to make and combine DataFrames."""
+"""Ways to make, size up and combine DataFrames."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate of a frame's size, from the sizes of its files. Nothing is run."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

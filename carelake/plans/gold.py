@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,15 @@ from carelake.domain import CALENDAR, FEED_COLUMNS, Period
 from carelake.functions.dates import days_of, feed_month, month_start
 from carelake.functions.places import region_of, state_of
 from carelake.operators.dedup import fingerprint_of
-from carelake.plans.layout import Layer, Repeats, Warehouse
+from carelake.operators.frames import estimated_bytes
+from carelake.plans.layout import PARTITION_MONTH, Layer, Repeats, Warehouse
 from carelake.plans.silver import open_silver
 from carelake.session import map_concurrently, new_work_folder
 from carelake.sources.tables import TableFolder
 
+# Below this size, a folder per month would only make the files too small.
+PARTITIONED_FACT_BYTES = 1 << 30
+
 DIMENSION_KEYS = {
     "dim_community": "community_id",
     "dim_date": "date",
@@ -147,6 +152,7 @@ def derive_star(silver: Layer, calendar: Period = CALENDAR) -> Layer:
         "dim_care_level": lambda: care_level_dimension(silver.spark),
     }
 
+    @cache
     def load(name: str, repeats: Repeats) -> DataFrame:
         return to_fact(name, silver.load(FACTS[name].source, repeats)) if name in FACTS else dimensions[name]()
 
@@ -164,13 +170,20 @@ def open_star(spark: SparkSession, data_dir: str) -> Layer:
 def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLES) -> Layer:
     """Replace the named Gold tables and return the stored star.
 
-    Each file of a fact is sorted by date, so that Parquet's statistics let a report on one period skip
-    the others. That takes no shuffle and, unlike partition folders, adds no column.
+    A large fact is partitioned by month, and every fact's files are sorted by date, so that a report on
+    one period skips the others by folder and by Parquet's statistics. Neither takes a shuffle.
     """
 
     def store(name: str) -> None:
         table = star.table(name)
-        gold.replace(name, table.sortWithinPartitions(FACTS[name].calendar_date) if name in FACTS else table)
+        if name not in FACTS:
+            gold.replace(name, table)
+        elif estimated_bytes(table) < PARTITIONED_FACT_BYTES:
+            gold.replace(name, table.sortWithinPartitions(FACTS[name].calendar_date))
+        else:
+            day = FACTS[name].calendar_date
+            by_month = table.withColumn(PARTITION_MONTH, month_start(day)).sortWithinPartitions(PARTITION_MONTH, day)
+            gold.replace(name, by_month, PARTITION_MONTH)
 
     map_concurrently(star.spark, store, names)
     return Layer.stored(gold)

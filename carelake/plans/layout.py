@@ -15,6 +15,9 @@ from carelake.session import map_concurrently
 from carelake.sources.filesystem import Folder
 from carelake.sources.tables import TableFolder
 
+# The column by which large stored facts are partitioned. Restrictions can use it; readers never see it.
+PARTITION_MONTH = "calendar_month"
+
 
 class Warehouse:
     """The folders under a warehouse's root."""
@@ -62,7 +65,7 @@ class Layer:
 
     def table(self, name: str) -> DataFrame:
         """The table, row for row."""
-        return self.load(name, Repeats.REMOVED)
+        return self.load(name, Repeats.REMOVED).drop(PARTITION_MONTH)
 
     def columns(self, name: str, *columns: Column | str) -> DataFrame:
         """Some columns of the table, row for row. Only those columns are shuffled."""
@@ -70,11 +73,11 @@ class Layer:
 
     def distinct_rows(self, name: str) -> DataFrame:
         """The table's different rows, so that an event exported in two files counts once. One shuffle."""
-        return self.load(name, Repeats.MARKED).drop(*FINGERPRINT).distinct()
+        return self.load(name, Repeats.MARKED).drop(*FINGERPRINT, PARTITION_MONTH).distinct()
 
     def with_repeats(self, name: str) -> DataFrame:
         """The table's rows, some maybe more than once, without any shuffle: for distinct counts and extremes."""
-        return self.load(name, Repeats.KEPT)
+        return self.load(name, Repeats.KEPT).drop(PARTITION_MONTH)
 
     def restrict(self, restriction: Callable[[str, DataFrame], DataFrame]) -> Layer:
         """The layer with a row filter applied to each table."""

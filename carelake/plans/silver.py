@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ logger = logging.getLogger(__name__)
 def derive_silver(bronze: TableFolder) -> Layer:
     """Silver as a view over Bronze tables: nothing is stored, and only the columns in use are cleaned."""
 
+    @cache
     def load(source: str, repeats: Repeats) -> DataFrame:
         if repeats is Repeats.KEPT:
             # Undocumented columns matter only for telling repeats apart.

@@ -12,7 +12,7 @@ from carelake.plans.layout import Layer, Warehouse
 from carelake.semantic import measures
 from carelake.semantic.axes import SCOPE_NAMES, names_of, period_axis, resolve
 from carelake.semantic.selection import Selection
-from carelake.session import map_concurrently, new_work_folder
+from carelake.session import map_concurrently, new_work_folder, run_concurrently
 from carelake.sources.tables import TableFolder
 
 DEFAULT_VIEW = Selection(period=REPORTING_PERIOD)
@@ -27,13 +27,14 @@ def headline_figures(
 ) -> DataFrame:
     """Occupancy, the incident rate and the trailing move-out rate, with the counts behind the first two."""
     keys = names_of(resolve(by))
-    trailing = measures.moveout_rate(star, by, selection, data_end_by=data_end_by)
-    figures = [
-        measures.occupancy(star, by, selection),
-        measures.incident_rate(star, by, selection),
-        trailing.select(*keys, F.col("moveout_rate").alias("trailing_moveout_rate")),
-    ]
-    return side_by_side(figures, keys)
+    occupancy, incidents, move_outs = run_concurrently(
+        star.spark,
+        lambda: measures.occupancy(star, by, selection),
+        lambda: measures.incident_rate(star, by, selection),
+        lambda: measures.moveout_rate(star, by, selection, data_end_by=data_end_by),
+    )
+    trailing = move_outs.select(*keys, F.col("moveout_rate").alias("trailing_moveout_rate"))
+    return side_by_side([occupancy, incidents, trailing], keys)
 
 
 def headlines_for_all_filters(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:

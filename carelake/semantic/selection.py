@@ -13,7 +13,7 @@ from carelake.domain import CALENDAR, CARE_LEVELS, REGIONS, Period
 from carelake.functions.dates import month_start, within
 from carelake.operators.skew import salted_join
 from carelake.plans.gold import FACTS, open_star
-from carelake.plans.layout import Layer
+from carelake.plans.layout import PARTITION_MONTH, Layer
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,6 +68,8 @@ class Selection:
                 rows = rows.where(F.col("community_id").isin(*communities))
             if self.period is not None:
                 rows = rows.where(self.covers(keys["dim_date"]))
+            if self.period is not None and PARTITION_MONTH in rows.columns:
+                rows = rows.where(within(PARTITION_MONTH, Period(self.period.start.replace(day=1), self.period.end)))
             if self.care_levels is not None and "dim_care_level" in keys:
                 rows = rows.where(F.col("care_level").isin(*self.levels()))
             for dimension, condition in (("dim_resident", self.residents), ("dim_unit", self.units)):

@@ -1,9 +1,9 @@
 """Cutting CSV files into records without giving up parallelism.
 
 Spark's CSV reader can either split a file among tasks or allow line breaks inside quotes, not both.
-A month of one source is a single file, so here a large file is always read as splittable lines, and the
-lines of a record are put together again afterwards. The quoting state at the start of each split comes
-from a first pass, as in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
+A month of one source is a single file, so here a large file is read as splittable lines, in chunks. Each
+chunk is tried both as if it began inside quotes and as if not, and the outcomes are chained to find how
+it really begins, as in Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics"
 (2019). Fields are left to Spark's parser.
 """
 
@@ -11,16 +11,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.sources.filesystem import decoded_path, literal_path
 
-_QUOTED_REST = r'[^"]*(?:""[^"]*)*+"'
+CHUNK_LINES = 5000
+
 # A quote opens a field only at its start; elsewhere, as in `5" pipe`, it is an ordinary character.
-_QUOTED_FIELD = rf'"(?<![^,]"){_QUOTED_REST}'
-_FIELD = rf'(?:"{_QUOTED_REST})?+[^,\n]*'
-_RECORD = rf"(?![ \t]*\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_OPENING_QUOTE = r'"(?<![^,\n]")'
+_ORDINARY_QUOTE = r'"(?<=[^,\n]")'
+_QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
+_ALL_QUOTES_CLOSED = rf'\A(?>[^"]*)(?:(?:{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_ORDINARY_QUOTE})[^"]*)*+\z'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*'
+_NON_BLANK_RECORD = rf"(?![ \t]*\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+
+_CHUNK_KEY = ["chunk", "split", "source_file"]
 
 
 def scanned_file_name() -> Column:
@@ -28,14 +34,9 @@ def scanned_file_name() -> Column:
     return decoded_path(F.col("_metadata.file_name"))
 
 
-def is_blank(text: Column) -> Column:
-    """Whether a line has nothing but spaces, tabs and its line end."""
-    return text.rlike(r"\A[ \t]*\r?\z")
-
-
 def mask_quoted_fields(text: Column) -> Column:
     """Replace every complete quoted field by a letter, which leaves only the commas that part fields."""
-    return F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "q")).otherwise(text)
+    return F.when(text.contains('"'), F.regexp_replace(text, f'{_OPENING_QUOTE}{_QUOTED_TEXT}"', "q")).otherwise(text)
 
 
 def field_count(masked: Column) -> Column:
@@ -44,121 +45,118 @@ def field_count(masked: Column) -> Column:
 
 
 def leaves_quote_open(masked: Column) -> Column:
-    """Whether a masked line ends inside a quoted field."""
+    """Whether a masked record ends inside a quoted field."""
     return masked.startswith('"') | masked.contains(',"')
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-blank lines of the files, headers included: (`source_file`, `text`)."""
-    lines = spark.read.text([literal_path(path) for path in paths])
-    named = lines.select(scanned_file_name().alias("source_file"), F.col("value").alias("text"))
-    return named.where(~is_blank(F.col("text")))
+    return _read_text(spark, paths).where(~F.col("text").rlike(r"\A[ \t]*\z")).drop("split")
 
 
 def read_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-blank records of files that each fit in a task: (`source_file`, `text`, `is_header`)."""
-    files = spark.read.text([literal_path(path) for path in paths], wholetext=True)
-    records = F.regexp_extract_all(F.ltrim("value", F.lit("\ufeff")), F.lit(_RECORD), 0)
-    return files.select(scanned_file_name().alias("source_file"), F.posexplode(records)).select(
-        "source_file", F.rtrim("col", F.lit("\r")).alias("text"), (F.col("pos") == 0).alias("is_header")
-    )
+    records = _records_in(F.ltrim("text", F.lit("\ufeff")))
+    cut = _read_text(spark, paths, wholetext=True).select("source_file", F.posexplode(records).alias("index", "text"))
+    return _finished(cut.withColumn("is_header", F.col("index") == 0))
 
 
 def read_large_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The same records as from `read_small_files`, for files of any size.
 
-    No task holds more than one split, or two pieces per split of a file. A file that ends inside
-    quotes gives no rows at all, since its last record would be the whole rest of it.
+    A file that ends inside quotes gives no rows at all, since its last record could be the whole rest of it.
     """
-    lines = _lines_with_quote_effects(spark, paths)
-    in_split = Window.partitionBy("source_file", "split").orderBy("position")
-    placed = lines.join(_split_start_states(lines, in_split), ["source_file", "split"])
-    states = _accumulate_effects(placed, in_split).withColumn(
-        "ends_inside", _end_state(F.col("split_starts_inside"))
-    )
-    filled_so_far = F.count_if(~is_blank(F.col("text"))).over(_running(in_split))
-    states = states.withColumns({
-        "starts_inside": F.coalesce(F.lag("ends_inside").over(in_split), F.col("split_starts_inside")),
-        "is_header": (F.col("split") == 0) & (filled_so_far == 1),
-    })
-
-    pieces = _join_pieces(states, ["source_file", "split"], ["position"])
-    is_whole = (F.col("starts_inside") == 0) & (F.col("ends_inside") == 0)
-    across_splits = _join_pieces(pieces.where(~is_whole), ["source_file"], ["split", "record"])
-    return (
-        pieces.where(is_whole)
-        .unionByName(across_splits, allowMissingColumns=True)
-        .where(~is_blank(F.col("text")))
-        .select("source_file", F.rtrim("text", F.lit("\r")).alias("text"), "is_header")
+    chunks = _read_chunks(spark, paths)
+    placed = chunks.join(_quoting_states(chunks), _CHUNK_KEY)
+    is_cut = F.col("starts_inside") | F.col("ends_inside")
+    whole = _pieces(placed).where(~is_cut)
+    mended = _mend(_pieces(placed.where(is_cut)).where(is_cut))
+    return _finished(whole).union(_finished(mended))
+
+
+def _read_text(spark: SparkSession, paths: Sequence[str], **options: object) -> DataFrame:
+    return spark.read.text([literal_path(path) for path in paths], **options).select(
+        scanned_file_name().alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("text"),
     )
 
 
-def _lines_with_quote_effects(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Lines with what each does to the state "inside quotes" (1) or "outside" (0).
+def _read_chunks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `text` of each run of up to `CHUNK_LINES` lines. A retried scan task numbers its lines the same way."""
+    lines = _read_text(spark, paths, lineSep="\n").withColumn("line", F.monotonically_increasing_id())
+    chunked = lines.withColumn("chunk", F.expr(f"line div {CHUNK_LINES}"))
+    return chunked.groupBy(*_CHUNK_KEY).agg(_joined_text("line"))
+
+
+def _quoting_states(chunks: DataFrame) -> DataFrame:
+    """Whether each chunk `starts_inside` and `ends_inside` quotes, and whether it `has_header`.
 
-    A line either `sets` the state whatever it was before, or `flips` it, or leaves it alone.
+    A chunk either sets the state whatever it was before, or flips it, or leaves it alone. So the state
+    after it is the last one that was set, flipped as often as it has been since.
     """
-    text = F.col("value")
-    lines = spark.read.text([literal_path(path) for path in paths], lineSep="\n").select(
-        scanned_file_name().alias("source_file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        text.alias("text"),
-        leaves_quote_open(mask_quoted_fields(text)).alias("from_outside"),
-        leaves_quote_open(mask_quoted_fields(F.concat(F.lit('"'), text))).alias("from_inside"),
+    trials = chunks.select(
+        *_CHUNK_KEY,
+        (~F.col("text").rlike(_ALL_QUOTES_CLOSED)).alias("from_outside"),
+        (~_as_if_inside("text").rlike(_ALL_QUOTES_CLOSED)).alias("from_inside"),
+        F.col("text").rlike(r"[^ \t\r\n]").alias("is_filled"),
     )
     from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
-    return lines.withColumns({
-        "sets": F.when(from_outside == from_inside, from_outside.cast("int")),
-        "flips": (from_outside & ~from_inside).cast("int"),
-    })
-
-
-def _split_start_states(lines: DataFrame, in_split: WindowSpec) -> DataFrame:
-    """Whether each split starts inside quotes. A split acts on the state just as a single line does."""
-    splits = (
-        _accumulate_effects(lines, in_split)
-        .groupBy("source_file", "split")
-        .agg(F.max_by(_end_state(F.lit(None)), "position").alias("sets"), F.sum("flips").alias("flips"))
+    in_order = Window.partitionBy("source_file").orderBy("split", "chunk")
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_set = F.last(F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips")), ignorenulls=True)
+    states = (
+        trials.withColumn("flips", F.count_if(from_outside & ~from_inside).over(in_order))
+        .withColumn("ends_inside", (F.zeroifnull(last_set.over(in_order)) + F.col("flips")) % 2 == 1)
+        .withColumns({
+            "starts_inside": F.lag("ends_inside", default=False).over(in_order),
+            "has_header": F.count_if("is_filled").over(in_order) == 1,
+            "is_unclosed": F.last("ends_inside").over(whole_file),
+        })
     )
-    in_file = Window.partitionBy("source_file").orderBy("split")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    states = _accumulate_effects(splits, in_file).select(
-        "source_file",
-        "split",
-        F.lag(_end_state(F.lit(0)), default=0).over(in_file).alias("split_starts_inside"),
-        F.last(_end_state(F.lit(0))).over(whole_file).alias("file_ends_inside"),
+    return states.where(~F.col("is_unclosed")).select(*_CHUNK_KEY, "starts_inside", "ends_inside", "has_header")
+
+
+def _pieces(chunks: DataFrame) -> DataFrame:
+    """The records of each chunk. Its first may lack a beginning, and its last an end."""
+    text = F.when(F.col("starts_inside"), _as_if_inside("text")).otherwise(F.col("text"))
+    is_first = F.col("index") == 0
+    return (
+        chunks.withColumn("records", _records_in(text))
+        .withColumn("last_index", F.size("records") - 1)
+        .select("*", F.posexplode_outer("records").alias("index", "record"))
+        .withColumns({
+            "text": F.when(is_first & F.col("starts_inside"), F.substr("record", F.lit(2))).otherwise(F.col("record")),
+            "starts_inside": is_first & F.col("starts_inside"),
+            "ends_inside": (F.col("index") == F.col("last_index")) & F.col("ends_inside"),
+            "is_header": is_first & F.col("has_header"),
+        })
+        .where(F.col("index").isNotNull())
     )
-    return states.where(F.col("file_ends_inside") == 0).drop("file_ends_inside")
-
-
-def _accumulate_effects(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add the flips so far, and the start state that would explain the latest state that was set."""
-    flipped = steps.withColumn("flips_so_far", F.sum("flips").over(_running(order)))
-    implied = F.last(F.col("sets") + F.col("flips_so_far"), ignorenulls=True)
-    return flipped.withColumn("implied_start", implied.over(_running(order)))
-
-
-def _end_state(start: Column) -> Column:
-    return (F.coalesce("implied_start", start) + F.col("flips_so_far")) % 2
-
-
-def _join_pieces(pieces: DataFrame, within: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Append each piece that starts inside quotes to the piece before it."""
-    starts = F.count_if(F.col("starts_inside") == 0).over(_running(Window.partitionBy(*within).orderBy(*order)))
-    part = F.struct(*order, "text", "starts_inside", "ends_inside", "is_header")
-    numbered = pieces.select(*within, part.alias("part"), starts.alias("record"))
-    records = numbered.groupBy(*within, "record").agg(F.sort_array(F.collect_list("part")).alias("parts"))
-    first, last = F.element_at("parts", 1), F.element_at("parts", -1)
-    return records.select(
-        *within,
-        "record",
-        F.array_join("parts.text", "\n").alias("text"),
-        first["starts_inside"].alias("starts_inside"),
-        last["ends_inside"].alias("ends_inside"),
-        first["is_header"].alias("is_header"),
+
+
+def _mend(pieces: DataFrame) -> DataFrame:
+    """Append each piece that starts inside quotes to the one before it. A chunk has at most two such pieces."""
+    order = ["split", "chunk", "index"]
+    beginnings = F.count_if(~F.col("starts_inside")).over(Window.partitionBy("source_file").orderBy(*order))
+    return pieces.withColumn("beginning", beginnings).groupBy("source_file", "beginning").agg(
+        _joined_text(*order), F.bool_or("is_header").alias("is_header")
     )
 
 
-def _running(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _records_in(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_NON_BLANK_RECORD), 0)
+
+
+def _as_if_inside(text: str) -> Column:
+    return F.concat(F.lit('"'), text)
+
+
+def _joined_text(*order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n").alias("text")
+
+
+def _finished(records: DataFrame) -> DataFrame:
+    text = F.col("text")
+    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select("source_file", unterminated.alias("text"), "is_header")

@@ -47,16 +47,17 @@ class TableFolder:
         self._schemas[name] = table.schema
         return table
 
-    def replace(self, name: str, rows: DataFrame) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store `rows` as the table's whole content."""
-        rows.write.mode("overwrite").parquet(self.location(name))
+        rows.write.parquet(self.location(name), mode="overwrite", partitionBy=partition_by)
         self._schemas[name] = rows.schema
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """`table_name` and `row_count` of one or more tables, from a single scan that reads no column."""
         paths = [literal_path(self.location(name)) for name in names]
-        files = self.spark.read.schema(StructType()).parquet(*paths).groupBy("_metadata.file_path").count()
-        table_name = F.regexp_extract(decoded_path(F.col("file_path")), rf"([^/]*)\{_SUFFIX}/[^/]*\z", 1)
+        rows = self.spark.read.schema(StructType()).parquet(*paths, recursiveFileLookup=True)
+        files = rows.groupBy("_metadata.file_path").count()
+        table_name = F.regexp_extract(decoded_path(F.col("file_path")), rf".*/([^/]*)\{_SUFFIX}/", 1)
         listed = local_table(self.spark, [(name, 0) for name in names], "table_name string, count long")
         return listed.union(files.select(table_name, "count")).groupBy("table_name").agg(
             F.sum("count").alias("row_count")

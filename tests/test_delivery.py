@@ -14,9 +14,10 @@ from tests.support import assert_same_rows, rows_of, write_files
 
 @pytest.fixture(params=["small", "large"])
 def file_size(request, settings, monkeypatch):
-    """Run a test as it is, and again with every file counted as large and cut into splits of a few lines."""
+    """Run a test as it is, and again with every file counted as large and cut into tiny splits and chunks."""
     if request.param == "large":
         monkeypatch.setattr("carelake.sources.delivery.SMALL_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_records, "CHUNK_LINES", 3)
         settings({"spark.sql.files.maxPartitionBytes": "97"})
 
 
@@ -36,7 +37,7 @@ def test_files_are_aligned_by_their_own_headers(spark, tmp_path):
 
 @pytest.mark.parametrize("last", ["plain", "two\nlines"])
 def test_fields_are_kept_as_they_are_except_null_tokens(spark, tmp_path, file_size, last):
-    lines = ["﻿a,b", "", " x ,\ty", " \t", "short", "a,b", ",", '"  "', '5" pipe,#1\\', '"x,""y""",é祖']
+    lines = ["\ufeffa,b", "", " x ,\ty", " \t", "short", "a,b", ",", '"  "', '5" pipe,#1\\', '"x,""y""",é祖']
     lines += [f'{token},"{token}"' for token in NULL_TOKENS] + [f' NA,"{last}"']
     expected = [(" x ", "\ty"), ("short", None), ("a", "b"), ("  ", None), ('5" pipe', "#1\\"), ('x,"y"', "é祖")]
     expected += [(None, None)] * (len(NULL_TOKENS) + 1) + [(" NA", last)]
