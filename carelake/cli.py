@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.catalog import QUERIES, STREAMS
@@ -17,7 +19,7 @@ from carelake.plans.layout import Layer
 from carelake.plans.rebuild import LAYERS, rebuild_warehouse
 from carelake.semantic.axes import AXES
 from carelake.semantic.dashboard import all_measures, dashboard_refresh
-from carelake.semantic.security import ROLES, read_users, secure_star
+from carelake.semantic.security import ROLES, ConflictingAccessError, read_users, secure_star
 from carelake.semantic.selection import Selection
 from carelake.session import build_session, local_session
 from carelake.sources.delivery import schema_drift_report, source_catalog
@@ -34,7 +36,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("carelake").setLevel(logging.INFO)
-    return args.run(local_session(args.cores) if args.cores else build_session(), args)
+    spark = local_session(args.cores) if args.cores else build_session()
+    try:
+        return args.run(spark, args)
+    except (AnalysisException, ConflictingAccessError, FileNotFoundError, ValueError) as error:
+        print(f"carelake: {error}", file=sys.stderr)
+        return 1
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:

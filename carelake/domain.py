@@ -123,13 +123,6 @@ class Period:
         count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
         return [Period.month_of(self.start, offset) for offset in range(count)]
 
-    def month_earlier(self) -> Period:
-        """The same days one month before. A period that runs to a month's end still does."""
-        first, last = Period.month_of(self.start, -1).end, Period.month_of(self.end, -1).end
-        if self.end != Period.month_of(self.end).end:
-            last = last.replace(day=min(self.end.day, last.day))
-        return Period(first.replace(day=min(self.start.day, first.day)), last)
-
 
 CALENDAR = Period(date(2025, 1, 1), date(2025, 12, 31))
 REPORTING_PERIOD = Period(date(2025, 1, 1), date(2025, 6, 30))

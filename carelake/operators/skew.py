@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+MAX_SALTS = 1024
 MAX_BROADCAST_ROWS = 100_000
 
 
 def salt(rows: DataFrame, *columns: str) -> Column:
-    """A number below the count of shuffle partitions. A retried task derives the same one again."""
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """One of as many numbers as there are shuffle partitions, up to a limit. A retried task derives the same."""
+    buckets = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 

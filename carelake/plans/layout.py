@@ -80,7 +80,7 @@ class Layer:
         return self.load(name, Repeats.KEPT).drop(PARTITION_MONTH)
 
     def restrict(self, restriction: Callable[[str, DataFrame], DataFrame]) -> Layer:
-        """The layer with a row filter applied to each table."""
+        """The layer with a filter, or another step that works row by row, applied to each table."""
         return Layer(self.spark, lambda name, repeats: restriction(name, self.load(name, repeats)))
 
     def stack(self, names: Iterable[str], summary: Callable[[str], DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from carelake.functions.dates import days_in_month, within
 from carelake.operators.dedup import merge_lookalikes
 from carelake.operators.frames import side_by_side, union_all
 from carelake.plans.gold import FACTS
-from carelake.plans.layout import Layer
+from carelake.plans.layout import PARTITION_MONTH, Layer
 from carelake.semantic.axes import Axis, label, names_of, resolve
 from carelake.semantic.selection import Selection
 
@@ -148,32 +148,39 @@ def moveout_rate(
 def occupancy_change(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> DataFrame:
     """`occupancy_ratio`, the `previous_ratio` one month earlier, and their difference, `occupancy_mom`.
 
-    By `month_start`, whole months are compared and a month after a gap has no previous ratio. Without a
-    date axis, the selected period is compared with itself moved back by a month.
+    Each group's selected days are compared with the same days a month before, even if those lie outside
+    the selection. By `month_start`, whole months are compared. A month after a gap has no previous ratio.
     """
     axes = resolve(by)
     keys = names_of(axes)
     period = selection.period or CALENDAR
-    time_keys = [axis.name for axis in axes if axis.dimension == "dim_date"]
-    if time_keys == ["month_start"]:
+    if [axis.name for axis in axes if axis.dimension == "dim_date"] == ["month_start"]:
+        # Each month is the next one's previous month, so one evaluation serves for both.
         months = Period(Period.month_of(period.start, -1).start, Period.month_of(period.end).end)
-        order = Window.partitionBy(*(key for key in keys if key not in time_keys)).orderBy("month_start")
+        order = Window.partitionBy(*(key for key in keys if key != "month_start")).orderBy("month_start")
         follows = F.lag("month_start").over(order) == F.add_months("month_start", -1)
         ratios = (
             occupancy(star, by, replace(selection, period=months))
             .withColumn("previous_ratio", F.when(follows, F.lag("occupancy_ratio").over(order)))
             .where(F.col("month_start") > months.start)
         )
-    elif not time_keys:
-        earlier = occupancy(star, by, replace(selection, period=period.month_earlier()))
+    else:
+        earlier = occupancy(star.restrict(_dated_a_month_later), by, replace(selection, period=period))
         previous = earlier.select(*keys, F.col("occupancy_ratio").alias("previous_ratio"))
         ratios = side_by_side([occupancy(star, by, selection), previous], keys)
-    else:
-        raise ValueError("The only date axis of a month-over-month change is month_start")
+        if keys:
+            ratios = ratios.dropna("all", subset=["occupied_residents", "total_units"])
     change = F.col("occupancy_ratio") - F.col("previous_ratio")
     return ratios.select(*keys, "occupancy_ratio", "previous_ratio", change.alias("occupancy_mom"))
 
 
+def _dated_a_month_later(name: str, rows: DataFrame) -> DataFrame:
+    if name not in FACTS:
+        return rows
+    day = FACTS[name].calendar_date
+    return rows.where(within(day, CALENDAR)).withColumn(day, F.add_months(day, 1)).drop(PARTITION_MONTH)
+
+
 def _select(star: Layer, axes: Sequence[Axis], selection: Selection) -> Layer:
     """Apply the selection. Grouping by a date axis also leaves out the days that the calendar lacks."""
     if selection.period is None and any(axis.dimension == "dim_date" for axis in axes):

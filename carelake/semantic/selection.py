@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CALENDAR, CARE_LEVELS, REGIONS, Period
 from carelake.functions.dates import month_start, within
+from carelake.operators.dedup import select_once
 from carelake.operators.skew import salted_join
-from carelake.plans.gold import FACTS, open_star
+from carelake.plans.gold import FACTS, Fact, open_star
 from carelake.plans.layout import PARTITION_MONTH, Layer
 
 
@@ -59,26 +60,24 @@ class Selection:
         Communities, dates and care levels are fixed lists, so their filters become predicates on the
         facts' own keys and reach the scans. Only residents and units, which grow, take a semi-join.
         """
-
-        def restrict(name: str, rows: DataFrame) -> DataFrame:
-            if name not in FACTS:
-                return rows
-            keys = FACTS[name].relationships
-            if (communities := self.community_ids()) is not None:
-                rows = rows.where(F.col("community_id").isin(*communities))
-            if self.period is not None:
-                rows = rows.where(self.covers(keys["dim_date"]))
-            if self.period is not None and PARTITION_MONTH in rows.columns:
+        return star.restrict(lambda name, rows: self._filter(FACTS[name], rows, star) if name in FACTS else rows)
+
+    def _filter(self, fact: Fact, rows: DataFrame, star: Layer) -> DataFrame:
+        keys = fact.relationships
+        if (communities := self.community_ids()) is not None:
+            rows = rows.where(F.col("community_id").isin(*communities))
+        if self.period is not None:
+            rows = rows.where(self.covers(fact.calendar_date))
+            if PARTITION_MONTH in rows.columns:
                 rows = rows.where(within(PARTITION_MONTH, Period(self.period.start.replace(day=1), self.period.end)))
-            if self.care_levels is not None and "dim_care_level" in keys:
-                rows = rows.where(F.col("care_level").isin(*self.levels()))
-            for dimension, condition in (("dim_resident", self.residents), ("dim_unit", self.units)):
-                if condition is not None and dimension in keys:
-                    members = star.table(dimension).where(condition).select(keys[dimension])
-                    rows = salted_join(rows, members, [keys[dimension]], "left_semi")
-            return rows
-
-        return star.restrict(restrict)
+        if self.care_levels is not None and "dim_care_level" in keys:
+            rows = rows.where(F.col("care_level").isin(*self.levels()))
+        for dimension, condition in (("dim_resident", self.residents), ("dim_unit", self.units)):
+            if condition is not None and dimension in keys:
+                members = star.table(dimension).where(condition).select(keys[dimension])
+                # Copies of a row would all get the same salt, so they are removed first.
+                rows = salted_join(select_once(rows, *fact.columns), members, [keys[dimension]], "left_semi")
+        return rows
 
     def levels(self) -> list[str]:
         """The selected canonical care levels."""

@@ -59,6 +59,11 @@ def test_a_rebuild_without_gold_fails(spark, tmp_path):
     assert main(["rebuild", write_files(tmp_path / "in", {"t.csv": "a\n1\n"}), str(tmp_path / "out")]) == 1
 
 
+def test_a_mistake_is_reported_in_one_line(spark, tmp_path, capsys):
+    assert main(["catalog", str(tmp_path / "missing")]) == 1
+    assert capsys.readouterr().err == f"carelake: No delivery folder at {tmp_path / 'missing'}\n"
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(QUERIES) + len(STREAMS)

@@ -123,7 +123,6 @@ def test_the_months_of_a_period_cover_it_without_gaps(start, length):
     months = period.months()
     assert months[0].start <= period.start <= months[0].end and months[-1].start <= period.end <= months[-1].end
     assert all(earlier.end + timedelta(1) == later.start for earlier, later in zip(months, months[1:]))
-    assert period.month_earlier().months() == [month.month_earlier() for month in months]
 
 
 def test_a_period_cannot_run_backwards():

@@ -89,7 +89,7 @@ def test_a_month_after_a_gap_has_no_previous_ratio(star):
     assert_same_rows(changes.collect(), [(month(number).start, change) for number, change in expected.items()])
 
 
-@pytest.mark.parametrize("by", [[], ["month_start"]])
+@pytest.mark.parametrize("by", [[], ["month_start"], ["month_name"], ["year", "date"]])
 def test_the_previous_month_may_lie_outside_the_selection(star, by):
     change = measures.occupancy_change(star, by, Selection(period=month(5)))
     assert_same_rows(change.drop(*by).collect(), [(0.2, 0.8, -0.6)])

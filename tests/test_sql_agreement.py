@@ -7,6 +7,7 @@ from importlib.resources import files
 import pytest
 
 from carelake.catalog import QUERIES
+from carelake.session import map_concurrently
 from carelake.sql import statement
 from tests.support import assert_matches_sql, connect, sample_dir
 
@@ -24,9 +25,8 @@ def check(spark, name: str, data_dir: str) -> int:
 
 @pytest.mark.parametrize("name", sorted(STATED))
 def test_query_agrees_on_sample_messy_and_empty_tables(spark, name, messy_dir, empty_dir):
-    rows = check(spark, name, sample_dir("sf0.001")) + check(spark, name, messy_dir)
-    assert rows > 0
-    check(spark, name, empty_dir)
+    folders = [sample_dir("sf0.001"), messy_dir, empty_dir]
+    assert sum(map_concurrently(spark, lambda folder: check(spark, name, folder), folders)) > 0
 
 
 @pytest.mark.parametrize("name", ["fact_shift", "fact_resident_month", "monthly_occupancy", "date_format_recovery"])
