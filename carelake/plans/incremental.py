@@ -173,7 +173,7 @@ def _latest_value(name: str) -> Column:
 
 def lease_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the lease change feed, file by file, into a stored table with one current row per lease."""
-    leases = open_silver(spark, data_dir).table(LEASES)
+    leases = open_silver(spark, data_dir).with_repeats(LEASES)
     return merge_leases(leases, output_dir or new_work_folder(spark, "leases"))
 
 

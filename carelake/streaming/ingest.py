@@ -49,13 +49,8 @@ class ExportIngestStream(StreamingJob):
         return AppendTable(self.spark, f"{self.root}/file_log", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        listing = self.spark.readStream.load(
-            literal_path(self.inbox_dir),
-            format="binaryFile",
-            schema=_LISTING_SCHEMA,
-            pathGlobFilter="*.csv",
-            maxFilesPerTrigger=self.max_files_per_batch,
-        )
+        reader = self.file_reader(_LISTING_SCHEMA)
+        listing = reader.load(literal_path(self.inbox_dir), format="binaryFile", pathGlobFilter="*.csv")
         names = listing.select(F.substring_index("path", "/", -1).alias("name"))
         return {"export_ingest": names.writeStream.foreachBatch(self._take_batch)}
 

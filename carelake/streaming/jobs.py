@@ -13,7 +13,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from carelake.operators.dedup import FINGERPRINT, with_fingerprint
 from carelake.plans.cleaning import clean
@@ -34,7 +34,8 @@ _STATE_DEFAULTS = {
 class StreamingJob(ABC):
     """A job that reads what arrives under `inbox_dir` and keeps its tables and checkpoints under `root`.
 
-    A job made again with the same two folders resumes where the last one stopped.
+    A job made again with the same two folders resumes where the last one stopped. The tables' steps are
+    numbered after the checkpoint's batches, so to start over, use a new `root`.
     """
 
     def __init__(self, spark: SparkSession, inbox_dir: str, root: str, max_files_per_batch: int = 1000) -> None:
@@ -70,12 +71,16 @@ class StreamingJob(ABC):
             for query in queries:
                 query.stop()
 
+    def file_reader(self, schema: str) -> DataStreamReader:
+        """A reader of arriving files. By default Spark would skip one that is a week older than the newest."""
+        reader = self.spark.readStream.schema(schema)
+        return reader.options(maxFilesPerTrigger=self.max_files_per_batch, maxFileAge="36500d")
+
     def read_feed(self, feed: str) -> DataFrame:
         """The raw rows of the Parquet files that arrive anywhere under `{inbox_dir}/{feed}`."""
         folder = Folder(self.spark, f"{self.inbox_dir}/{feed}")
         folder.ensure()
-        reader = self.spark.readStream.schema(feed_schema(feed)).option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(literal_path(folder.path), recursiveFileLookup=True)
+        return self.file_reader(feed_schema(feed)).parquet(literal_path(folder.path), recursiveFileLookup=True)
 
     def read_fact(self, name: str, fingerprinted: bool = False) -> DataFrame:
         """A fact as a stream, repeats included; if `fingerprinted`, with the fingerprint of each raw row."""

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -29,8 +31,12 @@ class Harness:
         self._files = 0
 
     def arrive(self, feed, rows):
+        """Each file arrives with an older modification time than the one before, as a late export may."""
         self._files += 1
-        write_feed(self.inbox / feed / f"{self._files}.parquet", feed, rows)
+        path = self.inbox / feed / f"{self._files}.parquet"
+        write_feed(path, feed, rows)
+        modified = time.time() - self._files * 30 * 86_400
+        os.utime(path, (modified, modified))
         return self
 
     def run(self):
