@@ -25,9 +25,8 @@ def identity_links(residents: DataFrame) -> DataFrame:
         "first_name": _name("first_name"),
         "last_name": _name("last_name"),
         "dob": F.nullif("dob", F.lit(UNKNOWN_BIRTH_DATE)),
-        "blanked": F.explode(F.lit(list(range(len(_TRAITS))))),
     })
-    triples = traits.select(
+    triples = traits.withColumn("blanked", F.explode(F.lit(list(range(len(_TRAITS)))))).select(
         "resident_id",
         *(F.when(F.col("blanked") != index, F.col(trait)).alias(trait) for index, trait in enumerate(_TRAITS)),
     )

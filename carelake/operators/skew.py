@@ -17,9 +17,9 @@ MAX_SALTS = 1024
 MAX_BROADCAST_ROWS = 100_000
 
 
-def salt(rows: DataFrame, *columns: str) -> Column:
-    """One of as many numbers as there are shuffle partitions, up to a limit. A retried task derives the same."""
-    buckets = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+def salt(rows: DataFrame, *columns: str, per_task: int = 1) -> Column:
+    """One of `per_task` numbers per shuffle partition, up to a limit. A retried task derives the same one."""
+    buckets = min(per_task * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
@@ -34,7 +34,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     `table` should have few rows per key. `how` is "left", "inner", "left_semi" or "left_anti".
     """
     part = "_join_salt"
-    salted = rows.withColumn(part, salt(rows, *rows.columns))
+    # Salts land on tasks at random, so it takes several per task to even them out.
+    salted = rows.withColumn(part, salt(rows, *rows.columns, per_task=8))
     copies = salted.select(*keys, part).distinct().join(table, list(keys))
     joined = salted.join(copies, [*keys, part], how)
     return joined.select(*rows.columns, *(name for name in joined.columns if name not in salted.columns))

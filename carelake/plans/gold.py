@@ -142,11 +142,11 @@ def unit_dimension(units: DataFrame) -> DataFrame:
     )
 
 
-def derive_star(silver: Layer, calendar: Period = CALENDAR) -> Layer:
+def derive_star(silver: Layer) -> Layer:
     """The star as a view over a Silver layer."""
     dimensions = {
         "dim_community": lambda: community_dimension(silver),
-        "dim_date": lambda: date_dimension(silver.spark, calendar),
+        "dim_date": lambda: date_dimension(silver.spark),
         "dim_resident": lambda: resident_dimension(silver.with_repeats(domain.RESIDENTS)),
         "dim_unit": lambda: unit_dimension(silver.with_repeats(domain.UNITS)),
         "dim_care_level": lambda: care_level_dimension(silver.spark),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.domain import CARE_LEVELS, REPORTING_PERIOD, Period
 from carelake.functions.dates import month_start
 from carelake.functions.numbers import per_hundred
+from carelake.functions.places import region_of
 from carelake.functions.text import normalize_care_level
 from carelake.operators.frames import side_by_side
 from carelake.plans.gold import open_star
@@ -57,8 +58,9 @@ def occupancy_by_region_and_level(star: Layer, period: Period = REPORTING_PERIOD
     """Distinct and mean monthly residents of each region and level, against all the region's units."""
     by, selection = ["region", "care_level"], Selection(period=period)
     # A region has its three rows even if it has no units and no resident at a canonical level.
-    regions = measures.occupied_residents(star, ["region"], selection)
-    cells = regions.select("region", F.explode(F.lit(list(CARE_LEVELS))).alias("care_level"))
+    listed = selection.apply(star).with_repeats("fact_resident_month").dropna(subset=["resident_id", "community_id"])
+    regions = listed.select(region_of(F.col("community_id")).alias("region")).distinct()
+    cells = regions.withColumn("care_level", F.explode(F.lit(list(CARE_LEVELS))))
     figures = [cells, measures.occupancy(star, by, selection), measures.avg_occupied_residents(star, by, selection)]
     return side_by_side(figures, by).select(
         *by, "occupied_residents", "avg_occupied_residents", "total_units", "occupancy_ratio"

@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, rows_of, write_feeds, write_files
 
 JUNE, JULY = "2025-06-01T06:00:00", "2025-07-01T06:00:00"
 
+# A made-up delivery with one of each kind of defect.
 DELIVERY = {
     "pcc_residents_2025_01.csv": (
         "resident_id,community_id,care_level,acuity_score,admit_date\n"

@@ -33,10 +33,11 @@ class Harness:
     def arrive(self, feed, rows):
         """Each file arrives with an older modification time than the one before, as a late export may."""
         self._files += 1
-        path = self.inbox / feed / f"{self._files}.parquet"
-        write_feed(path, feed, rows)
+        hidden = self.inbox / feed / ".upload"
+        write_feed(hidden, feed, rows)
         modified = time.time() - self._files * 30 * 86_400
-        os.utime(path, (modified, modified))
+        os.utime(hidden, (modified, modified))
+        hidden.rename(hidden.with_name(f"{self._files}.parquet"))
         return self
 
     def run(self):
@@ -166,6 +167,29 @@ def test_arriving_exports_reach_silver_exactly_once(harness):
     ]
 
 
+def test_a_polling_job_takes_files_as_they_come(harness):
+    stream = harness(LeaseStatusStream)
+    (query,) = stream.job().start("100 milliseconds")
+    try:
+        for count in (1, 2):
+            stream.arrive(LEASES, [{"lease_id": f"L{count}", "community_id": "C001"}])
+            deadline = time.monotonic() + 60
+            while len(stream.job().totals.steps()) < count and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert rows_of(stream.job().result(), "running_leases") == [(count,)]
+    finally:
+        query.stop()
+
+
+def test_copies_of_a_row_are_combined_before_they_reach_the_state(harness):
+    stream = harness(IncidentWindowStream).arrive(INCIDENTS, [incident("I1", "2025-03-09")] * 30_000)
+    (query,) = stream.job().start()
+    query.awaitTermination()
+    (dedupe,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(stream.job().result(), "incidents") == [(1,)] * 7
+
+
 def test_a_job_leaves_the_session_settings_as_it_found_them(spark, harness):
     before = spark.conf.getAll
     assert harness(LeaseStatusStream).run().isEmpty()
