@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelake.domain import RATING_RANGE, REPORTING_PERIOD, Period
 from carelake.functions.dates import month_start, months_of
 from carelake.functions.numbers import on_scale
+from carelake.functions.places import region_of
 from carelake.operators.frames import side_by_side
 from carelake.plans.gold import FACTS, open_star
 from carelake.plans.layout import Layer
@@ -37,10 +38,17 @@ def monthly_lines(star: Layer, period: Period = REPORTING_PERIOD) -> DataFrame:
         inputs, figure = over_rows[name]
         return star.columns(name, "community_id", month, *inputs).groupBy(*_KEYS).agg(figure)
 
-    grid = star.table("dim_community").withColumn("month_start", F.explode(months_of(period)))
+    # Each community that any fact names gets every month of the period, with or without figures.
+    figures = side_by_side([star.stack(FACTS, summarise)], _KEYS).dropna(subset=["community_id"])
+    entry = F.struct("month_start", F.struct(*(name for name in figures.columns if name not in _KEYS)))
+    is_reported = F.array_contains(months_of(period), F.col("month_start"))
+    by_month = F.map_from_entries(F.collect_list(F.when(is_reported, entry)))
     lines = (
-        side_by_side([grid, star.stack(FACTS, summarise)], _KEYS)
-        .dropna(subset=["region"])
+        figures.groupBy("community_id")
+        .agg(by_month.alias("by_month"))
+        .withColumn("month_start", F.explode(months_of(period)))
+        .withColumn("line", F.try_element_at("by_month", "month_start"))
+        .select(*_KEYS, region_of(F.col("community_id")).alias("region"), "line.*")
         .fillna(0, subset=list(_COUNTS))
         .withColumn("occupancy_ratio", F.try_divide("occupied_residents", "total_units"))
     )

@@ -76,33 +76,41 @@ def secure_star(star: Layer, users: DataFrame, role: AccessRole, email: str) ->
         if name == "dim_community":
             return rows.where(F.col("community_id").isin(*selection.community_ids()))
         if name in PERSONAL_DIMENSIONS:
-            key = DIMENSION_KEYS[name]
-            return rows.join(_mentions(visible, name).select(key).distinct(), key, "left_semi")
+            return rows.join(_ids_in_facts(visible, name), DIMENSION_KEYS[name], "left_semi")
         return rows
 
     return visible.restrict(restrict_dimension)
 
 
-def _mentions(star: Layer, dimension: str) -> DataFrame:
-    """The dimension's key and the community of every fact row that refers to it."""
-    key = DIMENSION_KEYS[dimension]
+def _ids_in_facts(star: Layer, dimension: str) -> DataFrame:
+    """The dimension's keys that any fact row refers to."""
     facts = [name for name, fact in FACTS.items() if dimension in fact.relationships]
-    return star.stack(facts, lambda name: star.with_repeats(name).select(key, "community_id")).dropna()
+    return star.stack(facts, lambda name: star.with_repeats(name).select(DIMENSION_KEYS[dimension])).distinct()
 
 
 def rows_by_region(star: Layer) -> DataFrame:
-    """How many rows of each secured table a director of each region sees."""
-    region = region_of(F.col("community_id")).alias("region")
+    """How many rows of each secured table a director of each region sees, from one scan of each fact.
 
-    def regions(name: str) -> DataFrame:
-        if name in PERSONAL_DIMENSIONS:
-            key = DIMENSION_KEYS[name]
-            rows = _mentions(star, name).select(key, region).distinct().join(star.table(name), key, "left_semi")
-        else:
-            rows = star.columns(name, "community_id").select(region)
-        return rows.select("region", F.lit(name).alias("table_name"))
+    A fact row shows itself and the dimension rows that it refers to. Those references are counted by id
+    before they meet the dimensions, so a placeholder id is looked up once per region.
+    """
 
-    return star.stack(SECURED_TABLES, regions).groupBy("region", "table_name").agg(F.count("*").alias("visible_rows"))
+    def shown_by(name: str) -> DataFrame:
+        keys = {table: key for table, key in FACTS[name].relationships.items() if table in SECURED_TABLES}
+        shown = F.map_from_arrays(F.lit([name, *keys]), F.array(F.lit(None), *keys.values()))
+        rows = star.columns(name, *keys.values()).withColumn("region", region_of(F.col("community_id")))
+        return rows.select("region", F.explode(shown).alias("table_name", "id"))
+
+    def members(name: str) -> DataFrame:
+        return star.table(name).select(F.lit(name).alias("table_name"), F.col(DIMENSION_KEYS[name]).alias("id"))
+
+    known = star.stack(PERSONAL_DIMENSIONS, members).withColumn("is_known", F.lit(True))
+    references = star.stack(FACTS, shown_by).groupBy("region", "table_name", "id").count()
+    # The community dimension is made from the facts, so it has every community that they name.
+    is_member = F.col("is_known") | (F.col("table_name") == "dim_community")
+    rows = F.when(F.col("table_name").isin(*FACTS), F.col("count")).when(is_member, 1)
+    checked = references.join(known, ["table_name", "id"], "left")
+    return checked.groupBy("region", "table_name").agg(F.sum(rows).alias("visible_rows"))
 
 
 def rls_region(spark: SparkSession, data_dir: str, outsider: str = "nobody@homes.example") -> DataFrame:

@@ -90,7 +90,7 @@ def test_the_logs_account_for_files_tables_and_rules(built):
     ]
 
 
-def test_a_rerun_after_a_stop_equals_a_fresh_run_and_spares_tables_it_does_not_build(spark, tmp_path, built, monkeypatch):
+def test_a_rerun_after_a_stop_equals_a_fresh_run_and_spares_other_tables(spark, tmp_path, built, monkeypatch):
     output = str(tmp_path / "out")
     earlier = DELIVERY | {"adp_shifts_2024_12.csv": "community_id\nC001\nC777\n", "gone.csv": "community_id\nX\nC001\n"}
     rebuild_warehouse(spark, write_files(tmp_path / "june", earlier), output, JUNE)
