@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from carelake.operators.dedup import FINGERPRINT, with_fingerprint
 from carelake.plans.cleaning import clean
 from carelake.plans.gold import FACTS, to_fact
+from carelake.session import is_local
 from carelake.sources.commits import VersionedTable
 from carelake.sources.filesystem import Folder, literal_path
 from carelake.sources.tables import feed_schema
@@ -55,7 +56,11 @@ class StreamingJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Start the queries. They poll every `interval`, such as "5 minutes", or else stop once caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.spark, _STATE_DEFAULTS):
+        defaults = dict(_STATE_DEFAULTS)
+        if is_local(self.spark):
+            # Every shuffle partition opens a state store, and Spark's default of 200 swamps one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _default_settings(self.spark, defaults):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.root}/checkpoints/{name}")
                 for name, writer in self.writers().items()
