@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ def ngram_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return scramble(hashes)
 
 
+def by_text(ngrams: np.ndarray, offsets: np.ndarray, width: int) -> list[np.ndarray]:
+    """Of the n-grams over texts that lie end to end, those wholly inside each text."""
+    return [ngrams[start : max(start, stop - width + 1)] for start, stop in pairwise(offsets.tolist())]
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive stretches starts, and last where they all end."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -33,10 +33,21 @@ def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return pc.binary_length(batch["text"]).fill_null(0).to_numpy()
 
 
+def parcel_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    """The compressed length of each row's `parcel`."""
+    parts = pc.binary_length(pc.list_flatten(batch["parcel"]))
+    return np.bincount(pc.list_parent_indices(batch["parcel"]), parts, len(batch)).astype(int)
+
+
+def weightless(batch: pa.RecordBatch) -> np.ndarray:
+    """Weights under which `regroup` just counts rows."""
+    return np.zeros(len(batch), int)
+
+
 def regroup(
     batches: Iterable[pa.RecordBatch], limit: int, weigh: Callable[[pa.RecordBatch], np.ndarray] = text_bytes
 ) -> Iterator[pa.Table]:
-    """The same rows in the same order, in tables that weigh at most one row more than `limit`."""
+    """The rows in order, in tables that exceed `limit` by at most a row. A row counts 1 plus its weight."""
     held, room = [], limit
     for batch in batches:
         totals, start = offsets_of(weigh(batch) + 1), 0

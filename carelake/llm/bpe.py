@@ -24,7 +24,7 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from carelake.llm.arrays import flat_bytes, offsets_of
 from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
-from carelake.llm.corpus import doc_id, other_columns, share_package, whole_text
+from carelake.llm.corpus import doc_id, share_package, unwrap, whole_text, wrapped
 from carelake.llm.storage import shuffle_partitions, store_bucketed
 from carelake.llm.vocabulary import Vocabulary, spell, unspell
 from carelake.operators.frames import local_table
@@ -71,12 +71,11 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spelled |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
     pieces = local_table(rows.sparkSession, spelled.items(), "id int, piece binary")
 
-    row = F.struct(*other_columns(rows, "token_ids", "text"), F.lit(True).alias("text"))
-    tokens = rows.select(row.alias("row"), F.posexplode_outer("token_ids").alias("position", "id"))
+    tokens = rows.select(wrapped(rows, "token_ids", "text"), F.posexplode_outer("token_ids").alias("position", "id"))
     opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
     joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening.alias("row"), "piece")
     texts = joined.mapInArrow(_concatenate, StructType([joined.schema["row"]]).add("text", "string"))
-    return texts.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return unwrap(texts, "text").drop("token_ids")
 
 
 def split_words(text: Column, vocabulary: Vocabulary) -> Column:

@@ -7,6 +7,7 @@ there may be further columns of any name.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +45,26 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def other_columns(rows: DataFrame, *names: str) -> list[Column]:
-    """All columns but the named ones. Wrapped in a struct, they pass through a job whatever they are called."""
-    return [column_named(name) for name in rows.columns if name.lower() not in names]
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once for `body`. Written inside a lambda, it would be evaluated for every element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def wrapped(rows: DataFrame, *blank: str) -> Column:
+    """A whole row as the struct `row`, in which columns of any name pass through a job.
+
+    The `blank` columns only keep their place, for values that `unwrap` puts in.
+    """
+    fields = (F.lit(False).alias(name) if name.lower() in blank else column_named(name) for name in rows.columns)
+    return F.struct(*fields).alias("row")
+
+
+def unwrap(rows: DataFrame, *results: str) -> DataFrame:
+    """The columns inside `row`, and the columns `results`, which replace any of the same name."""
+    row = F.col("row")
+    for name in results:
+        row = row.withField(name, F.col(name))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def share_package(spark: SparkSession) -> None:
