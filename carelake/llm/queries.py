@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
+from itertools import cycle
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe
-from carelake.llm.corpus import read_table, tokenizer_file
+from carelake.llm import bpe, quality
+from carelake.llm.corpus import read_table, tokenizer_file, whole_text
+from carelake.llm.mixing import Source, plan_mix
+from carelake.llm.near_duplicates import near_duplicates
+from carelake.llm.repeats import remove_repeats
+from carelake.llm.search import quantize, top_k
+from carelake.llm.sharding import assign_shards, document_size
 from carelake.llm.token_counts import count_tokens
+from carelake.llm.training_shards import write_training_shards
 from carelake.llm.vocabulary import Vocabulary
+from carelake.session import new_work_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -35,6 +45,66 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near-duplicates, at 80% similarity of four-word shingles."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, from a model that has not seen the labels of the `held_out` fifth."""
+    documents = read_table(spark, data_dir, "documents")
+    model = quality.train(documents, read_table(spark, data_dir, "labels").where(~held_out()))
+    return quality.score(documents, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place among 24 shards of nearly equal bytes, in which equal texts lie side by side."""
+    described = read_table(spark, data_dir, "documents").select(
+        "doc_id",
+        document_size().alias("size"),
+        F.crc32(whole_text()).alias("text_crc32"),
+        F.xxhash64(whole_text()).alias("text_hash"),
+    )
+    sharded = assign_shards(described, 24, F.col("size"), F.col("text_hash"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat 13 words of an earlier one, with a digest of the words left."""
+    kept = F.trim(F.regexp_replace(whole_text(), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix by `rotating_weights` takes of each document."""
+    return plan_mix(read_table(spark, data_dir, "documents"), rotating_weights).usage()
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in fixed point."""
+    vector = quantize(F.col("embedding"), 1024).alias("vector")
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", vector)
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, 10)
+
+
+def training_order(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the corpus as binary shards in the shared folder, and list what each slot holds."""
+    ranks, folder = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir), new_work_folder(spark, "training-shards")
+    return write_training_shards(read_table(spark, data_dir, "documents"), ranks, folder)
+
+
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for judging a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
+    """The weights 1, 2, 3, 1, 2, 3 and so on."""
+    return dict(zip(sources, cycle((1, 2, 3))))
+
+
 def _digest_ids(token_ids: pa.Array) -> pa.Array:
     digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]
     return pa.array(digests, pa.string())
