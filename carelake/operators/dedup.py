@@ -7,14 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.text import column_named, quote_name
-from carelake.operators.frames import estimated_bytes
+from carelake.functions.text import quote_name
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
-# Spark gives a table of up to this size at most two scan tasks, however many rows it unpacks to.
-SMALL_TABLE_BYTES = 8 << 20
-
 
 def fingerprint(columns: Sequence[str], names: Sequence[str] = FINGERPRINT) -> list[Column]:
     """A 128-bit hash of the columns, as two long columns.
@@ -37,20 +33,6 @@ def fingerprint_of(rows: DataFrame) -> list[str]:
     return [name for name in FINGERPRINT if name in rows.columns]
 
 
-def spread_if_small(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring forward the shuffle of a grouping by `keys`, if the table is known to be small.
-
-    Hashing and parsing then run on all cores instead of in the one or two scan tasks. A larger table
-    has scan tasks enough and is left alone, so that its copies are combined before they are shuffled.
-    """
-    return rows.repartition(*map(column_named, keys)) if estimated_bytes(rows) <= SMALL_TABLE_BYTES else rows
-
-
-def without_repeats(rows: DataFrame) -> DataFrame:
-    """The rows that differ in any column, with nulls equal."""
-    return spread_if_small(rows, rows.columns).distinct()
-
-
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Select columns, counting the copies of a fingerprinted row once.
 
@@ -64,7 +46,7 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def collapse_across_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """One row per distinct `content`, with `first_file`, its `copies` and the `file_count` they lie in."""
     # The set has at most one entry per file, and it saves the second shuffle of a distinct count.
-    copies = spread_if_small(rows, content).groupBy(*content).agg(
+    copies = rows.groupBy(*content).agg(
         F.collect_set("source_file").alias("files"), F.count("*").alias("copies")
     )
     return copies.select(

@@ -14,15 +14,11 @@ from carelake.domain import CALENDAR, FEED_COLUMNS, Period
 from carelake.functions.dates import days_of, feed_month, month_start
 from carelake.functions.places import region_of, state_of
 from carelake.operators.dedup import fingerprint_of
-from carelake.operators.frames import estimated_bytes
-from carelake.plans.layout import PARTITION_MONTH, Layer, Repeats, Warehouse
+from carelake.plans.layout import Layer, Repeats, Warehouse
 from carelake.plans.silver import open_silver
 from carelake.session import map_concurrently, new_work_folder
 from carelake.sources.tables import TableFolder
 
-# Below this size, a folder per month would only make the files too small.
-PARTITIONED_FACT_BYTES = 1 << 30
-
 DIMENSION_KEYS = {
     "dim_community": "community_id",
     "dim_date": "date",
@@ -170,20 +166,13 @@ def open_star(spark: SparkSession, data_dir: str) -> Layer:
 def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLES) -> Layer:
     """Replace the named Gold tables and return the stored star.
 
-    A large fact is partitioned by month, and every fact's files are sorted by date, so that a report on
-    one period skips the others by folder and by Parquet's statistics. Neither takes a shuffle.
+    Every fact's files are sorted by date, which takes no shuffle, so that a report on one period skips the
+    others by Parquet's statistics.
     """
 
     def store(name: str) -> None:
         table = star.table(name)
-        if name not in FACTS:
-            gold.replace(name, table)
-        elif estimated_bytes(table) < PARTITIONED_FACT_BYTES:
-            gold.replace(name, table.sortWithinPartitions(FACTS[name].calendar_date))
-        else:
-            day = FACTS[name].calendar_date
-            by_month = table.withColumn(PARTITION_MONTH, month_start(day)).sortWithinPartitions(PARTITION_MONTH, day)
-            gold.replace(name, by_month, PARTITION_MONTH)
+        gold.replace(name, table.sortWithinPartitions(FACTS[name].calendar_date) if name in FACTS else table)
 
     map_concurrently(star.spark, store, names)
     return Layer.stored(gold)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import FEED_COLUMNS, LEASES, RESIDENTS, SHIFTS
-from carelake.operators.dedup import without_repeats
 from carelake.plans.cleaning import COMMUNITY_RULE, apply_types, offending_rows, valid_rows
 from carelake.plans.gold import to_fact
 from carelake.plans.silver import open_silver
@@ -71,7 +70,7 @@ class ShiftLoader:
         is_loaded = F.col("source_file").isin(*self.fact.recorded_files())
         staged = StagedLoad(self.fact.next_step(), file_names(offered.where(~is_loaded)))
         if staged.files:
-            raw = without_repeats(offered.where(F.col("source_file").isin(*staged.files)))
+            raw = offered.where(F.col("source_file").isin(*staged.files)).distinct()
             typed = apply_types(raw, SHIFTS).withColumn("load_number", F.lit(staged.number))
             shifts = to_fact("fact_shift", valid_rows(typed, SHIFTS), "source_file", "load_number")
             run_concurrently(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CARE_HISTORY, CLOSING_RUN_TIMESTAMP, COMMUNITY_FEEDS, FEED_COLUMNS, RESIDENTS
 from carelake.functions.text import column_named
-from carelake.operators.dedup import FINGERPRINT, spread_if_small, with_fingerprint, without_repeats
+from carelake.operators.dedup import with_fingerprint
 from carelake.operators.frames import local_table, union_all
 from carelake.plans.cleaning import (
     ACUITY_RULE,
@@ -52,8 +52,8 @@ def derive_silver(bronze: TableFolder) -> Layer:
             return clean(bronze.read(source, feed_schema(source) if source in FEED_COLUMNS else None), source)
         raw = bronze.read(source)
         if repeats is Repeats.MARKED:
-            return clean(spread_if_small(with_fingerprint(raw), FINGERPRINT), source)
-        return clean(without_repeats(raw), source)
+            return clean(with_fingerprint(raw), source)
+        return clean(raw.distinct(), source)
 
     return Layer(bronze.spark, load)
 
@@ -107,8 +107,7 @@ def store_cleaned(
     repeats, which costs far less than caching the whole table for them.
     """
     rules = rules_for(raw, source)
-    alike = spread_if_small(raw, raw.columns).groupBy(*map(column_named, raw.columns))
-    once = alike.agg(F.count("*").alias("_copies"))
+    once = raw.groupBy(*map(column_named, raw.columns)).agg(F.count("*").alias("_copies"))
     observation = Observation()
     observed = apply_types(once, source, month_first).observe(
         observation,

@@ -19,7 +19,7 @@ from carelake.functions.dates import days_in_month, within
 from carelake.operators.dedup import merge_lookalikes
 from carelake.operators.frames import side_by_side, union_all
 from carelake.plans.gold import FACTS
-from carelake.plans.layout import PARTITION_MONTH, Layer
+from carelake.plans.layout import Layer
 from carelake.semantic.axes import Axis, label, names_of, resolve
 from carelake.semantic.selection import Selection
 
@@ -178,7 +178,7 @@ def _dated_a_month_later(name: str, rows: DataFrame) -> DataFrame:
     if name not in FACTS:
         return rows
     day = FACTS[name].calendar_date
-    return rows.where(within(day, CALENDAR)).withColumn(day, F.add_months(day, 1)).drop(PARTITION_MONTH)
+    return rows.where(within(day, CALENDAR)).withColumn(day, F.add_months(day, 1))
 
 
 def _select(star: Layer, axes: Sequence[Axis], selection: Selection) -> Layer:

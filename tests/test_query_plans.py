@@ -9,16 +9,15 @@ import pytest
 
 from carelake.catalog import QUERIES
 from carelake.domain import Period
-from carelake.plans.gold import open_star, store_star
+from carelake.plans.gold import FACTS, open_star, store_star
 from carelake.semantic.selection import Selection
 from carelake.sources.tables import TableFolder
 from tests.support import rows_of
 
 
 @pytest.fixture
-def plan_of(capsys, settings, monkeypatch):
-    """A function that gives a frame's plan as it would be on tables too large for any shortcut."""
-    monkeypatch.setattr("carelake.operators.dedup.SMALL_TABLE_BYTES", 0)
+def plan_of(capsys, settings):
+    """A function that gives a frame's plan as it would be on tables too large to broadcast."""
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
     def explain(frame) -> str:
@@ -62,15 +61,10 @@ def test_a_selection_reaches_the_scan_of_a_stored_fact(spark, plan_of, messy_dir
     assert "In(community_id, [C006,C007,C008,C009])" in pushed and "LessThanOrEqual(shift_date,2025-03-31)" in pushed
 
 
-def test_large_facts_are_partitioned_by_month_without_changing_them(spark, plan_of, messy_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("carelake.plans.gold.PARTITIONED_FACT_BYTES", 0)
+def test_a_plain_parquet_read_of_a_stored_fact_gives_exactly_its_columns(spark, messy_dir, tmp_path):
     derived, folder = open_star(spark, messy_dir), TableFolder(spark, str(tmp_path / "gold"))
     store_star(derived, folder, ["fact_lease"])
-    stored = open_star(spark, str(tmp_path))
-    assert rows_of(stored.table("fact_lease")) == rows_of(derived.table("fact_lease"))
+    stored = spark.read.parquet(folder.location("fact_lease"))
+    assert tuple(stored.columns) == FACTS["fact_lease"].columns
+    assert rows_of(stored) == rows_of(derived.table("fact_lease"))
     assert rows_of(folder.row_counts(["fact_lease"])) == rows_of(derived.row_counts(["fact_lease"]))
-
-    spring = Selection(period=Period(date(2025, 3, 15), date(2025, 5, 10)))
-    selected = spring.apply(stored).table("fact_lease")
-    assert re.search(r"PartitionFilters: \[[^]]*>= 2025-03-01", plan_of(selected))
-    assert rows_of(selected) == rows_of(spring.apply(derived).table("fact_lease"))

@@ -39,7 +39,6 @@ def test_results_do_not_depend_on_ansi_mode(spark, settings, name, messy_dir):
     "name", ["kpi_summary", "silver_build", "star_filter", "unit_turnaround", "unit_double_booking", "rls_community"]
 )
 def test_results_are_the_same_under_the_plans_of_large_tables(spark, settings, monkeypatch, name, messy_dir):
-    monkeypatch.setattr("carelake.operators.dedup.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("carelake.operators.skew.MAX_BROADCAST_ROWS", 0)
     settings({
         "spark.sql.autoBroadcastJoinThreshold": "-1",
