@@ -89,24 +89,29 @@ def reconcile_departures(residents: DataFrame, leases: DataFrame) -> DataFrame:
 
 
 def unstaffed_reports(incidents: DataFrame, shifts: DataFrame) -> DataFrame:
-    """By community and month, the incidents whose reporter worked there that day, elsewhere, or not at all.
+    """By community and month, all dated incidents, divided by what payroll says of their reporter that day.
 
-    Both sides are reduced to employee and day before they meet, so the agency badge costs no more than
-    any other.
+    The reporter worked on site, or else at a place that payroll left blank, or only elsewhere, or no hours at
+    all; or the incident names no reporter. Both sides are reduced to employee and day before they meet, so the
+    agency badge costs no more than any other.
     """
     reports = incidents.select(
         F.col("reported_by").alias("employee_id"), F.col("incident_date").alias("day"), "community_id"
-    ).dropna()
-    worked = shifts.groupBy("employee_id", F.col("shift_date").alias("day")).agg(
-        F.zeroifnull(F.bit_or(community_bit(F.col("community_id")))).alias("places")
+    ).dropna(subset=["day", "community_id"])
+    worked = shifts.where(F.col("hours_worked") > 0).groupBy("employee_id", F.col("shift_date").alias("day")).agg(
+        F.zeroifnull(F.bit_or(community_bit(F.col("community_id")))).alias("places"),
+        F.bool_or(F.col("community_id").isNull()).alias("has_blank_place"),
     )
     checked = reports.groupBy(*reports.columns).count().join(worked, ["employee_id", "day"], "left")
     was_there = F.col("places").bitwiseAND(community_bit(F.col("community_id"))) != 0
+    is_named = F.col("employee_id").isNotNull()
     return checked.groupBy("community_id", month_start("day").alias("month_start")).agg(
         F.sum("count").alias("incidents"),
         sum_where(was_there, "count").alias("reporter_on_site"),
-        sum_where(~was_there, "count").alias("reporter_elsewhere"),
-        sum_where(F.col("places").isNull(), "count").alias("reporter_off_duty"),
+        sum_where(~was_there & F.col("has_blank_place"), "count").alias("reporter_place_unknown"),
+        sum_where(~was_there & ~F.col("has_blank_place"), "count").alias("reporter_elsewhere"),
+        sum_where(is_named & F.col("places").isNull(), "count").alias("reporter_off_duty"),
+        sum_where(~is_named, "count").alias("no_reporter"),
     )
 
 

@@ -1,11 +1,4 @@
-WITH recovered AS (
-    SELECT resident_id, CASE
-        WHEN regexp_full_match(COLUMNS('_date'), $iso_date || '|\d\d?/\d\d?/\d{4}')
-        THEN try_strptime(COLUMNS('_date'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE
-    END
-    FROM pcc_residents WHERE community_id IS NULL OR community_id IN (SELECT community_id FROM communities)
-)
 SELECT resident_id, min(r.admit_date) AS admit_date, max(r.discharge_date) AS discharge_date,
     min(r.admit_date) IS DISTINCT FROM min(d.admit_date)
         OR max(r.discharge_date) IS DISTINCT FROM max(d.discharge_date) AS changed
-FROM recovered r JOIN dim_resident d USING (resident_id) GROUP BY resident_id
+FROM recovered_residents r JOIN dim_resident d USING (resident_id) GROUP BY resident_id

@@ -1,14 +1,16 @@
-SELECT community_id, date_trunc('month', incident_date)::DATE AS month_start, count(*) AS incidents,
-    count(*) FILTER (on_site) AS reporter_on_site, count(*) FILTER (on_duty AND NOT on_site) AS reporter_elsewhere,
-    count(*) FILTER (NOT on_duty) AS reporter_off_duty
-FROM (
-    SELECT *,
-        EXISTS (FROM fact_shift WHERE employee_id = reported_by AND shift_date = incident_date) AS on_duty,
-        EXISTS (
-            FROM fact_shift
-            WHERE employee_id = reported_by AND shift_date = incident_date AND community_id = i.community_id
-        ) AS on_site
-    FROM (SELECT DISTINCT * FROM fact_incident) i
-    WHERE reported_by IS NOT NULL AND incident_date IS NOT NULL AND community_id IS NOT NULL
+WITH checked AS (
+    SELECT *, (
+        SELECT list(coalesce(s.community_id, 'blank')) FROM fact_shift s
+        WHERE employee_id = reported_by AND shift_date = incident_date AND hours_worked > 0
+    ) AS places
+    FROM (SELECT DISTINCT * FROM fact_incident)
+    WHERE incident_date IS NOT NULL AND community_id IS NOT NULL
 )
+SELECT community_id, date_trunc('month', incident_date)::DATE AS month_start, count(*) AS incidents,
+    count(*) FILTER (list_contains(places, community_id)) AS reporter_on_site,
+    count(*) FILTER (NOT list_contains(places, community_id) AND list_contains(places, 'blank')) AS reporter_place_unknown,
+    count(*) FILTER (NOT list_has_any(places, [community_id, 'blank'])) AS reporter_elsewhere,
+    count(*) FILTER (places IS NULL AND reported_by IS NOT NULL) AS reporter_off_duty,
+    count(*) FILTER (reported_by IS NULL) AS no_reporter
+FROM checked
 GROUP BY 1, 2

@@ -11,12 +11,12 @@ from carelake.domain import COMMUNITY_IDS, REPORTING_PERIOD, RESIDENTS, Period
 from carelake.functions.dates import days_in_month, within
 from carelake.functions.numbers import distinct_sketch, sum_where
 from carelake.functions.places import community_bit
+from carelake.plans.cleaning import clean
 from carelake.plans.gold import open_star
-from carelake.plans.layout import Layer
-from carelake.plans.silver import open_silver
+from carelake.plans.layout import Layer, open_bronze
 from carelake.semantic.axes import scopes_of
 from carelake.session import new_work_folder
-from carelake.sources.tables import TableFolder
+from carelake.sources.tables import TableFolder, feed_schema
 
 
 def monthly_stays(star: Layer) -> DataFrame:
@@ -143,8 +143,10 @@ def readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The residents who came back after a discharge, and whether within 30 days.
 
     `dim_resident` keeps one stay per resident, so these are the people whose resident-days it gets wrong.
+    It reads Bronze, because whole months are exported month-first and Silver has lost those dates.
     """
-    return returns_after_discharge(open_silver(spark, data_dir).with_repeats(RESIDENTS))
+    raw = open_bronze(spark, data_dir).read(RESIDENTS, feed_schema(RESIDENTS))
+    return returns_after_discharge(clean(raw, RESIDENTS, month_first=True))
 
 
 def approx_distinct_residents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

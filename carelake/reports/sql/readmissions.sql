@@ -1,4 +1,6 @@
-WITH stays AS (SELECT resident_id, admit_date, max(discharge_date) AS discharge_date FROM residents GROUP BY ALL)
+WITH stays AS (
+    SELECT resident_id, admit_date, max(discharge_date) AS discharge_date FROM recovered_residents GROUP BY ALL
+)
 SELECT resident_id, a.discharge_date, b.admit_date AS readmit_date,
     (b.admit_date - a.discharge_date)::INT AS days_away, days_away <= 30 AS is_early
 FROM stays a JOIN stays b USING (resident_id)

@@ -9,6 +9,14 @@ raw_rows AS (
     UNION ALL BY NAME SELECT DISTINCT 'gbp_reviews' AS source, review_id AS row_id, * FROM gbp_reviews
     UNION ALL BY NAME SELECT DISTINCT 'hubspot_leads' AS source, lead_id AS row_id, * FROM hubspot_leads
 ),
+-- The resident rows with month-first dates read too.
+recovered_residents AS (
+    SELECT resident_id, source_file, CASE
+        WHEN regexp_full_match(COLUMNS('_date'), $iso_date || '|\d\d?/\d\d?/\d{4}')
+        THEN try_strptime(COLUMNS('_date'), ['%Y-%m-%d', '%m/%d/%Y'])::DATE
+    END
+    FROM pcc_residents WHERE community_id IS NULL OR community_id IN (SELECT community_id FROM communities)
+),
 current_leases AS (
     SELECT * FROM leases
     WHERE lease_id IS NOT NULL
