@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import COMMUNITY_IDS, ROLES
-from carelake.operators.skew import SALT, salted_join, with_salt
+from carelake.operators.skew import SALT, broadcast_if_small, with_salt
 from carelake.plans.gold import open_star
 from carelake.session import materialize
 
@@ -100,7 +100,7 @@ def _habits(posted: DataFrame) -> DataFrame:
     def own(column: str, *keys: str) -> Column:
         return F.sum(column).over(Window.partitionBy("employee_id", *keys))
 
-    return salted_join(posts, priors, ["role"]).withColumn("all_shifts", own("shifts")).select(
+    return posts.join(broadcast_if_small(priors), "role", "left").withColumn("all_shifts", own("shifts")).select(
         "post",
         SALT,
         "all_shifts",
@@ -127,7 +127,7 @@ def rank_unusual(scored: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFra
     ranks = unusual.groupBy("community_id", "anomaly_score").count().select(
         place, (F.sum("count").over(ahead) - F.col("count") + 1).alias("review_rank")
     )
-    return salted_join(unusual.select("*", place), ranks, ["place"]).drop("place")
+    return unusual.select("*", place).join(broadcast_if_small(ranks), "place", "left").drop("place")
 
 
 def shift_anomaly_scores(spark: SparkSession, data_dir: str, threshold: float = UNUSUAL_SCORE) -> DataFrame:

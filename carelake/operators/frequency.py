@@ -1,29 +1,24 @@
-"""Finding the most frequent values of a column without counting all the others."""
+"""Finding the most frequent values of a column."""
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One task merges the summaries, so their number is held to this many per core of the cluster.
-_SUMMARIES_PER_CORE = 4
-
 
 def frequent_values(table: DataFrame, column: str, share: float) -> DataFrame:
     """Each `value` in at least `share` of the column's `filled_rows`, with its exact number of `rows`.
 
-    A Misra-Gries summary of about 1 / share counters cannot miss such a value, though it also names
-    some rare ones. A second scan counts just those candidates. Neither scan shuffles the other values.
+    Every scan task counts its own values, so a frequent one is shuffled once per task. Each row also counts
+    under null, which gives the total in the same pass; at most 1 / share values can reach the share of that.
     """
-    filled = table.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    summaries = _SUMMARIES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    candidates = filled.coalesce(summaries).freqItems(["value"], share).toDF("values")
-    marked = candidates.select(F.explode("values").alias("value")).withColumn("candidate", F.col("value"))
-    counts = filled.join(F.broadcast(marked), "value", "left").groupBy("candidate").agg(F.count("*").alias("rows"))
-    totals = counts.agg(
-        F.sum("rows").alias("filled_rows"),
-        F.collect_list(F.struct(F.col("candidate").alias("value"), "rows")).alias("candidates"),
+    filled = table.where(F.col(column).isNotNull())
+    counts = filled.select(F.explode(F.array(column, F.lit(None))).alias("value")).groupBy("value").count()
+    leaders = counts.orderBy(F.desc("count")).limit(ceil(1 / share) + 1).agg(
+        F.max("count").alias("filled_rows"), F.collect_list(F.struct("value", "count")).alias("leaders")
     )
-    return totals.select(F.inline("candidates"), "filled_rows").where(
+    return leaders.select(F.inline("leaders").alias("value", "rows"), "filled_rows").where(
         F.col("value").isNotNull() & (F.col("rows") / F.col("filled_rows") >= share)
     )
