@@ -18,20 +18,25 @@ from carelake.sources.filesystem import decoded_path, literal_path
 
 CHUNK_LINES = 5000
 
+# Spark skips files whose names start with `_` or `.`, so they are read through copies with this prefix.
+COPY_PREFIX = "hidden-copy-"
+
 # A quote opens a field only at its start; elsewhere, as in `5" pipe`, it is an ordinary character.
-_OPENING_QUOTE = r'"(?<![^,\n]")'
-_ORDINARY_QUOTE = r'"(?<=[^,\n]")'
+# Outside quotes, a carriage return ends a record like a line feed, as it does for Spark's own readers.
+_OPENING_QUOTE = r'"(?<![^,\r\n]")'
+_ORDINARY_QUOTE = r'"(?<=[^,\r\n]")'
 _QUOTED_TEXT = r'[^"]*(?:""[^"]*)*+'
 _ALL_QUOTES_CLOSED = rf'\A(?>[^"]*)(?:(?:{_OPENING_QUOTE}{_QUOTED_TEXT}"|{_ORDINARY_QUOTE})[^"]*)*+\z'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*'
-_NON_BLANK_RECORD = rf"(?![ \t]*\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\r\n]*'
+_NON_BLANK_RECORD = rf"(?![ \t]*(?:[\r\n]|\z)){_FIELD}(?:,{_FIELD})*+"
 
 _CHUNK_KEY = ["chunk", "split", "source_file"]
 
 
 def scanned_file_name() -> Column:
-    """The name of the file that a row was read from."""
-    return decoded_path(F.col("_metadata.file_name"))
+    """The name of the file that a row was read from, or of its original if it is a copy."""
+    name = F.col("_metadata.file_name")
+    return decoded_path(F.substr(name, F.when(name.startswith(COPY_PREFIX), len(COPY_PREFIX) + 1).otherwise(1)))
 
 
 def mask_quoted_fields(text: Column) -> Column:
@@ -157,6 +162,4 @@ def _joined_text(*order: str) -> Column:
 
 
 def _finished(records: DataFrame) -> DataFrame:
-    text = F.col("text")
-    unterminated = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("source_file", unterminated.alias("text"), "is_header")
+    return records.select("source_file", "text", "is_header")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from carelake.domain import LINEAGE_COLUMNS, NULL_TOKENS
 from carelake.functions.text import column_named
 from carelake.operators.frames import local_table, union_all
-from carelake.session import map_concurrently
+from carelake.session import map_concurrently, new_work_folder
 from carelake.sources import csv_records
 from carelake.sources.filesystem import Folder, literal_path
 
@@ -36,7 +36,7 @@ PROBLEMS = {
     "empty": "The file has no header",
     "overlong": "A record has more fields than the header",
     "encoding": "The file is not valid UTF-8",
-    "unreadable": "The file is hidden, cannot be opened or ends inside a quoted field",
+    "unreadable": "The file cannot be opened or ends inside a quoted field",
 }
 
 
@@ -78,8 +78,6 @@ def list_exports(spark: SparkSession, delivery_dir: str, names: Iterable[str] |
 
 def _with_header(folder: Folder, name: str) -> ExportFile:
     file = ExportFile(name, folder.child(name))
-    if name.startswith(("_", ".")):
-        return replace(file, problem="unreadable")
     try:
         file = replace(file, size=folder.size(name))
         with folder.open_lines(name) as lines:
@@ -96,7 +94,7 @@ def inspect_exports(spark: SparkSession, files: Sequence[ExportFile]) -> list[Ex
     One scan of all lines settles the files that have a record per line. Only those with line breaks
     inside quotes are read again, by record.
     """
-    readable = [file for file in files if file.problem is None]
+    readable = [_visible(spark, file) for file in files if file.problem is None]
     if not readable:
         return list(files)
     by_line = _measure(csv_records.read_lines(spark, [file.path for file in readable]), readable)
@@ -109,6 +107,19 @@ def inspect_exports(spark: SparkSession, files: Sequence[ExportFile]) -> list[Ex
     return [inspected.get(file.name, file) for file in files]
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name."""
+    return name.startswith(("_", "."))
+
+
+def _visible(spark: SparkSession, file: ExportFile) -> ExportFile:
+    if not is_hidden(file.name) and not file.name.startswith(csv_records.COPY_PREFIX):
+        return file
+    copies, name = Folder(spark, new_work_folder(spark, "exports")), csv_records.COPY_PREFIX + file.name
+    Folder(spark, file.path.removesuffix(file.name)).copy_file(file.name, copies, name)
+    return replace(file, path=copies.child(name))
+
+
 class _Shape(NamedTuple):
     """What a scan found in one file. The header is counted as a record."""
 

@@ -45,6 +45,27 @@ class Folder:
         """A file's length in bytes."""
         return self._system.getFileStatus(self._entry(name)).getLen()
 
+    def modified(self, name: str) -> int:
+        """When a file was last written, in milliseconds."""
+        return self._system.getFileStatus(self._entry(name)).getModificationTime()
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self._system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry to a name that is free. Both may lie in subfolders."""
+        target = self._entry(new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._entry(name), target):
+            raise OSError(f"Could not move {self.child(name)} to {self.child(new_name)}")
+
+    def copy_file(self, name: str, target: Folder, new_name: str) -> None:
+        """Copy a file to a new one in another folder, which may be on another file system."""
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._system, self._entry(name), target._system, target._entry(new_name), False, self._system.getConf()
+        )
+
     def file_names(self) -> list[str]:
         """The files directly in the folder, sorted. Unlike Spark's own listing, it has the empty ones."""
         return sorted(status.getPath().getName() for status in self._listing() if status.isFile())

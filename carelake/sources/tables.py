@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,15 @@ from pyspark.sql.types import StructType
 
 from carelake.domain import FEED_COLUMNS
 from carelake.operators.frames import local_table
+from carelake.session import map_concurrently
 from carelake.sources.filesystem import Folder, decoded_path, literal_path
 
+# A table that grows in parts, each with the columns of its own exports, has entries that start with one of these.
+BATCH_PREFIX, EXPORT_PREFIX = "ingestion_batch=", "export-"
+
+# Where new content is written before it takes a table's place, and where the old content goes.
+DRAFTS, SUPERSEDED = "_drafts", "_superseded"
+
 _SUFFIX = ".parquet"
 
 
@@ -30,7 +38,7 @@ class TableFolder:
 
     def location(self, name: str) -> str:
         """Where a table lies."""
-        return f"{self.path}/{name}{_SUFFIX}"
+        return f"{self.path}/{self._entry(name)}"
 
     def names(self) -> list[str]:
         """The tables that exist, sorted."""
@@ -38,19 +46,36 @@ class TableFolder:
         return sorted(entry.removesuffix(_SUFFIX) for entry in entries if entry.endswith(_SUFFIX))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """A table. Finding its schema takes a Spark job, so a given or already known one is used."""
+        """A table, with every column that any part has. Finding the schema takes a job, so a known one is used."""
         path = literal_path(self.location(name))
-        known = schema or self._schemas.get(name)
-        if known:
-            return self.spark.read.schema(known).parquet(path)
-        table = self.spark.read.parquet(path)
+        if known := schema or self._schemas.get(name):
+            return self.spark.read.schema(known).parquet(path).drop(BATCH_PREFIX[:-1])
+        has_parts = Folder(self.spark, self.location(name)).has_match(f"{{{BATCH_PREFIX},{EXPORT_PREFIX}}}*")
+        table = self.spark.read.parquet(path, mergeSchema=has_parts).drop(BATCH_PREFIX[:-1])
         self._schemas[name] = table.schema
         return table
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def replace(self, name: str, rows: DataFrame) -> None:
         """Store `rows` as the table's whole content."""
-        rows.write.parquet(self.location(name), mode="overwrite", partitionBy=partition_by)
-        self._schemas[name] = rows.schema
+        self.replace_all([name], lambda _: rows)
+
+    def replace_all(self, names: Iterable[str], content: Callable[[str], DataFrame]) -> None:
+        """Write some tables beside their places, and swap them in only when all are written.
+
+        So a failed write leaves every table as it was. The old content moves to `_superseded`.
+        """
+        folder, change = Folder(self.spark, self.path), uuid.uuid4().hex
+
+        def draft(name: str) -> tuple[str, StructType]:
+            rows = content(name)
+            rows.write.parquet(folder.child(f"{DRAFTS}/{name}-{change}"))
+            return name, rows.schema
+
+        for name, schema in map_concurrently(self.spark, draft, names):
+            if folder.has(self._entry(name)):
+                folder.move(self._entry(name), f"{SUPERSEDED}/{name}-{change}")
+            folder.move(f"{DRAFTS}/{name}-{change}", self._entry(name))
+            self._schemas[name] = schema
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
         """`table_name` and `row_count` of one or more tables, from a single scan that reads no column."""
@@ -63,6 +88,9 @@ class TableFolder:
             F.sum("count").alias("row_count")
         )
 
+    def _entry(self, name: str) -> str:
+        return f"{name}{_SUFFIX}"
+
 
 def replace_csv(rows: DataFrame, path: str) -> None:
     """Store rows as standard CSV with a header. Outer spaces are kept, as they are often the defect."""

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carelake.operators.frames import local_table, side_by_side
 from carelake.plans.bronze import files_by_source, store_source
@@ -16,12 +16,13 @@ from carelake.plans.logs import RunEntry
 from carelake.plans.silver import store_cleaned
 from carelake.session import map_concurrently
 from carelake.sources.commits import AppendTable
-from carelake.sources.delivery import ExportFile, inspect_exports, list_exports
-from carelake.sources.filesystem import literal_path
-from carelake.sources.tables import TableFolder
+from carelake.sources.delivery import ExportFile, inspect_exports, is_hidden, list_exports
+from carelake.sources.filesystem import Folder, literal_path
+from carelake.sources.tables import BATCH_PREFIX, TableFolder
 from carelake.streaming.jobs import StreamingJob
 
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LOG_SCHEMA = "source_file string, source string, status string, message string, has_header boolean"
 
 
 class _BatchFolder(TableFolder):
@@ -31,8 +32,8 @@ class _BatchFolder(TableFolder):
         super().__init__(spark, path)
         self._batch = batch
 
-    def location(self, name: str) -> str:
-        return f"{super().location(name)}/ingestion_batch={self._batch}"
+    def _entry(self, name: str) -> str:
+        return f"{super()._entry(name)}/{BATCH_PREFIX}{self._batch}"
 
 
 class ExportIngestStream(StreamingJob):
@@ -45,8 +46,16 @@ class ExportIngestStream(StreamingJob):
     @cached_property
     def log(self) -> AppendTable:
         """What happened to each file. A batch is logged once all its tables are stored."""
-        schema = "source_file string, source string, status string, message string, has_header boolean"
-        return AppendTable(self.spark, f"{self.root}/file_log", schema)
+        return AppendTable(self.spark, f"{self.root}/file_log", _LOG_SCHEMA)
+
+    @cached_property
+    def hidden_log(self) -> AppendTable:
+        """The same for the files that Spark's file source never lists. Their batches count down from -1."""
+        return AppendTable(self.spark, f"{self.root}/hidden_file_log", _LOG_SCHEMA)
+
+    def start(self, interval: str | None = None) -> list[StreamingQuery]:
+        self._take_hidden_files()
+        return super().start(interval)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         reader = self.file_reader(_LISTING_SCHEMA)
@@ -55,8 +64,19 @@ class ExportIngestStream(StreamingJob):
         return {"export_ingest": names.writeStream.foreachBatch(self._take_batch)}
 
     def _take_batch(self, names: DataFrame, batch: int) -> None:
-        if self.log.is_committed(batch + 1):
-            return
+        if not self.log.is_committed(batch + 1):
+            # The file source lists a batch's files more than once if any name has a pattern character in it.
+            self._take_files({row.name for row in names.collect() if not is_hidden(row.name)}, batch, self.log)
+        self._take_hidden_files()
+
+    def _take_hidden_files(self) -> None:
+        """Look for names that start with `_` or `.` at each start and after each batch."""
+        listed = Folder(self.spark, self.inbox_dir).file_names()
+        hidden = {name for name in listed if is_hidden(name) and name.endswith(".csv")}
+        if new := hidden - self.hidden_log.recorded_files():
+            self._take_files(new, -self.hidden_log.next_step(), self.hidden_log)
+
+    def _take_files(self, names: set[str], batch: int, log: AppendTable) -> None:
         bronze, silver, quarantine = (
             _BatchFolder(self.spark, f"{self.root}/{layer}", batch) for layer in ("bronze", "silver", "quarantine")
         )
@@ -68,24 +88,25 @@ class ExportIngestStream(StreamingJob):
                 store_cleaned(bronze.read(load.source), load.source, silver, quarantine.replace)
             return load.log_entries()
 
-        # The file source lists a batch's files more than once if any name has a pattern character in it.
-        arrived = list_exports(self.spark, self.inbox_dir, {row.name for row in names.collect()})
+        arrived = list_exports(self.spark, self.inbox_dir, names)
         sources = list(files_by_source(inspect_exports(self.spark, arrived)).values())
         lines = [
             (file.name, file.source, entry.status, entry.message, bool(file.header))
             for files, entries in zip(sources, map_concurrently(self.spark, take_source, sources))
             for file, entry in zip(files, entries)
         ]
-        self.log.publish(batch + 1, local_table(self.spark, lines, self.log.schema).coalesce(1))
+        step = max(batch + 1, -batch)
+        log.stage(step, local_table(self.spark, lines, log.schema).coalesce(1))
+        log.commit(step, sorted(names))
 
     def table(self, layer: str, name: str) -> DataFrame:
         """A stored table of "bronze", "silver" or "quarantine", with every column that any batch brought."""
-        location = TableFolder(self.spark, f"{self.root}/{layer}").location(name)
-        return self.spark.read.parquet(literal_path(location), mergeSchema=True)
+        return TableFolder(self.spark, f"{self.root}/{layer}").read(name)
 
     def result(self) -> DataFrame:
         """Each file that had a header, with its status and its rows as stored in Bronze, quarantine and Silver."""
-        files = self.log.read().where("has_header").select("source_file", "source", "status")
+        lines = self.log.read().union(self.hidden_log.read())
+        files = lines.where("has_header").select("source_file", "source", "status")
         counts = [
             self._rows_by_file("bronze", "bronze_rows"),
             self._rows_by_file("quarantine", "dropped_rows", COMMUNITY_RULE.quarantine_name("")),

@@ -68,7 +68,7 @@ def test_a_large_file_with_line_breaks_is_read_by_many_tasks(spark, tmp_path, se
 
 
 def test_the_catalog_tells_why_a_file_is_rejected(spark, tmp_path, file_size):
-    # The last three files are corrupted on purpose.
+    # The last two files are corrupted on purpose.
     folder = write_files(tmp_path, {
         "fine_2025_01.csv": 'a,b\n1\n\n"x,y,z",2\n',
         "fine_2025_02.csv": "\n \na,b\n",
@@ -90,12 +90,18 @@ def test_the_catalog_tells_why_a_file_is_rejected(spark, tmp_path, file_size):
         ("wide_2025_01.csv", "wide", "2025_01", 3, 2, "overlong"),
         ("wide_2025_02.csv", "wide", "2025_02", 1, 1, "overlong"),
         ("zero_2025_01.csv", "zero", "2025_01", 0, 0, "empty"),
-        ("_hidden.csv", "_hidden", None, 0, 0, "unreadable"),
+        ("_hidden.csv", "_hidden", None, 1, 0, None),
         ("unclosed.csv", "unclosed", None, 0, 0, "unreadable"),
         ("latin.csv", "latin", None, 1, 0, "encoding"),
     ])
 
 
+@pytest.mark.parametrize("last", ["plain", "two\nlines"])
+def test_an_unquoted_carriage_return_ends_a_record_in_every_reader(spark, tmp_path, file_size, last):
+    table = load(spark, write_files(tmp_path, {"t.csv": f'a,b\nx\r"y,z",2\n3,"{last}"\n'}))
+    assert rows_of(table, "a", "b") == [("3", last), ("x", None), ("y,z", "2")]
+
+
 def test_awkward_file_and_column_names(spark, tmp_path):
     name = "menü [1] a+b 50%.csv"
     table = load(spark, write_files(tmp_path, {name: 'a,a,A,,x.y`,"p,q",source_file\n1,2,3,4,5,6,7\n'}))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carelake.domain import INCIDENTS, LEASES, RESIDENTS, SHIFTS, UNITS
 from carelake.plans import gold
 from carelake.plans.incremental import open_current_leases
+from carelake.plans.silver import silver_residents
 from carelake.reports.labor import shift_totals
 from carelake.reports.occupancy import monthly_occupancy
 from carelake.sources.filesystem import Folder
@@ -167,6 +168,27 @@ def test_arriving_exports_reach_silver_exactly_once(harness):
     ]
 
 
+def test_reports_see_a_column_that_first_came_in_a_later_batch(spark, harness):
+    stream = harness(ExportIngestStream)
+    for month, content in enumerate(["resident_id\nR1\n", "acuity_score,resident_id,mobility_status\n7,R2,Cane\n"], 1):
+        write_files(stream.inbox, {f"pcc_residents_2025_0{month}.csv": content})
+        stream.run()
+    residents = silver_residents(spark, stream.job().root)
+    assert rows_of(residents.drop("source_file", "ingestion_timestamp")) == [("R1", None, None), ("R2", 7, "Cane")]
+    months = gold.fact_resident_month(spark, stream.job().root)
+    assert rows_of(months, "resident_id", "acuity_score") == [("R1", None), ("R2", 7)]
+
+
+def test_files_with_hidden_names_are_streamed_exactly_once(harness):
+    stream = harness(ExportIngestStream)
+    write_files(stream.inbox, {"_x_2025_01.csv": "a\n1\n"})
+    stream.run()
+    write_files(stream.inbox, {"_x_2025_02.csv": "a\n1\n2\n", "y.csv": "a\n1\n"})
+    assert rows_of(stream.run(), "file_name", "silver_rows") == [
+        ("_x_2025_01.csv", 1), ("_x_2025_02.csv", 2), ("y.csv", 1),
+    ]
+
+
 def test_a_polling_job_takes_files_as_they_come(harness):
     stream = harness(LeaseStatusStream)
     (query,) = stream.job().start("100 milliseconds")
