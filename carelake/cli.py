@@ -13,7 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.catalog import QUERIES, STREAMS
-from carelake.domain import REPORTING_PERIOD, Period
+from carelake.domain import CALENDAR, REPORTING_PERIOD, Period
 from carelake.plans.gold import open_star, register_views
 from carelake.plans.layout import Layer
 from carelake.plans.rebuild import LAYERS, rebuild_warehouse
@@ -46,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     run_timestamp = args.run_timestamp or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
-    run = rebuild_warehouse(spark, args.delivery, args.warehouse, run_timestamp, args.last_layer, args.month_first)
+    run = rebuild_warehouse(
+        spark, args.delivery, args.warehouse, run_timestamp, args.last_layer, args.month_first, Period(*args.calendar)
+    )
     _emit(run.inventory().orderBy("layer", "table_name"), args)
     return 1 if args.last_layer == "Gold" and not run.gold else 0
 
@@ -60,7 +62,7 @@ def _drift(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _emit(dashboard_refresh(spark, args.warehouse, args.warehouse), args)
+    return _emit(dashboard_refresh(spark, args.warehouse, args.warehouse, Period(args.start, args.end)), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -113,6 +115,9 @@ def _parser() -> argparse.ArgumentParser:
     viewer = argparse.ArgumentParser(add_help=False)
     viewer.add_argument("--user", help="see the star as the director with this email")
     viewer.add_argument("--role", choices=_ROLES, default="region", help="the access list to find the user in")
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--start", type=date.fromisoformat, default=REPORTING_PERIOD.start)
+    dated.add_argument("--end", type=date.fromisoformat, default=REPORTING_PERIOD.end)
 
     parser = argparse.ArgumentParser(prog="carelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -129,22 +134,24 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--run-timestamp", help="ISO time of the run; now by default")
     rebuild.add_argument("--last-layer", choices=LAYERS, default="Gold")
     rebuild.add_argument("--month-first", action="store_true", help="also read dates such as 3/7/2025")
+    rebuild.add_argument(
+        "--calendar", nargs=2, type=date.fromisoformat, default=[CALENDAR.start, CALENDAR.end],
+        metavar=("FIRST", "LAST"), help="the days of the date dimension",
+    )
 
     command("catalog", _catalog, "list a delivery's files and their problems").add_argument("delivery")
     command("drift", _drift, "list the header versions in a delivery").add_argument("delivery")
-    command("dashboard", _dashboard, "refresh a warehouse's dashboard tables").add_argument("warehouse")
+    command("dashboard", _dashboard, "refresh a warehouse's dashboard tables", dated).add_argument("warehouse")
 
     query = command("query", _query, "run a report, audit or model")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("warehouse")
 
-    measures = command("measures", _measures, "evaluate all measures under filters", viewer)
+    measures = command("measures", _measures, "evaluate all measures under filters", viewer, dated)
     measures.add_argument("warehouse")
     measures.add_argument("--by", nargs="+", choices=AXES, default=[])
     for option in ("--region", "--community", "--care-level"):
         measures.add_argument(option, nargs="+")
-    measures.add_argument("--start", type=date.fromisoformat, default=REPORTING_PERIOD.start)
-    measures.add_argument("--end", type=date.fromisoformat, default=REPORTING_PERIOD.end)
 
     sql = command("sql", _sql, "run Spark SQL over the star", viewer)
     sql.add_argument("warehouse")

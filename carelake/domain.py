@@ -118,12 +118,24 @@ class Period:
         year, month = divmod(day.year * 12 + day.month - 1 + offset, 12)
         return cls(date(year, month + 1, 1), date(year, month + 1, monthrange(year, month + 1)[1]))
 
+    def __contains__(self, other: Period) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
+    def overlap(self, other: Period) -> Period | None:
+        """The days that lie in both periods, if any."""
+        start, end = max(self.start, other.start), min(self.end, other.end)
+        return Period(start, end) if start <= end else None
+
     def months(self) -> list[Period]:
         """The whole calendar months that the period touches."""
         count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
         return [Period.month_of(self.start, offset) for offset in range(count)]
 
 
+# The defaults for the days of the date dimension and for the period of reports.
 CALENDAR = Period(date(2025, 1, 1), date(2025, 12, 31))
 REPORTING_PERIOD = Period(date(2025, 1, 1), date(2025, 6, 30))
 

@@ -138,11 +138,11 @@ def unit_dimension(units: DataFrame) -> DataFrame:
     )
 
 
-def derive_star(silver: Layer) -> Layer:
+def derive_star(silver: Layer, calendar: Period = CALENDAR) -> Layer:
     """The star as a view over a Silver layer."""
     dimensions = {
         "dim_community": lambda: community_dimension(silver),
-        "dim_date": lambda: date_dimension(silver.spark),
+        "dim_date": lambda: date_dimension(silver.spark, calendar),
         "dim_resident": lambda: resident_dimension(silver.with_repeats(domain.RESIDENTS)),
         "dim_unit": lambda: unit_dimension(silver.with_repeats(domain.UNITS)),
         "dim_care_level": lambda: care_level_dimension(silver.spark),
@@ -152,30 +152,31 @@ def derive_star(silver: Layer) -> Layer:
     def load(name: str, repeats: Repeats) -> DataFrame:
         return to_fact(name, silver.load(FACTS[name].source, repeats)) if name in FACTS else dimensions[name]()
 
-    return Layer(silver.spark, load)
+    return Layer(silver.spark, load, calendar)
 
 
 def open_star(spark: SparkSession, data_dir: str) -> Layer:
     """The stored star of a warehouse, or else one derived from the layers that the folder has."""
     warehouse = Warehouse(spark, data_dir)
     if warehouse.root.has("gold"):
-        return Layer.stored(warehouse.gold)
+        days = warehouse.gold.read("dim_date", "date date").collect()
+        return Layer.stored(warehouse.gold, Period(min(days).date, max(days).date))
     return derive_star(open_silver(spark, data_dir))
 
 
 def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLES) -> Layer:
-    """Replace the named Gold tables and return the stored star.
+    """Replace the named Gold tables, all or none, and return the stored star.
 
     Every fact's files are sorted by date, which takes no shuffle, so that a report on one period skips the
     others by Parquet's statistics.
     """
 
-    def store(name: str) -> None:
+    def content(name: str) -> DataFrame:
         table = star.table(name)
-        gold.replace(name, table.sortWithinPartitions(FACTS[name].calendar_date) if name in FACTS else table)
+        return table.sortWithinPartitions(FACTS[name].calendar_date) if name in FACTS else table
 
-    map_concurrently(star.spark, store, names)
-    return Layer.stored(gold)
+    gold.replace_all(names, content)
+    return Layer.stored(gold, star.calendar)
 
 
 def register_views(star: Layer) -> None:
@@ -198,10 +199,12 @@ def describe_columns(star: Layer) -> DataFrame:
     return star.stack(GOLD_TABLES, describe)
 
 
-def gold_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calendar: Period = CALENDAR
+) -> DataFrame:
     """Publish the star as Parquet tables and SQL views, and describe the columns as they were stored."""
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "gold"))
-    stored = store_star(derive_star(open_silver(spark, data_dir)), warehouse.gold)
+    stored = store_star(derive_star(open_silver(spark, data_dir), calendar), warehouse.gold)
     register_views(stored)
     return describe_columns(stored)
 

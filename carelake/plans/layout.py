@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.domain import CALENDAR, Period
 from carelake.operators.dedup import FINGERPRINT, select_once
 from carelake.operators.frames import union_all
 from carelake.session import map_concurrently
@@ -49,16 +50,18 @@ class Layer:
     """Named tables that are either stored or derived from Bronze as they are read.
 
     Removing exact repeats is the only step of cleaning that shuffles. The accessors differ in how much
-    of it a derived layer pays for; on a stored layer they are all plain scans.
+    of it a derived layer pays for; on a stored layer they are all plain scans. For a star, `calendar` is
+    the span of its date dimension.
     """
 
     spark: SparkSession
     load: Callable[[str, Repeats], DataFrame]
+    calendar: Period = CALENDAR
 
     @classmethod
-    def stored(cls, folder: TableFolder) -> Layer:
+    def stored(cls, folder: TableFolder, calendar: Period = CALENDAR) -> Layer:
         """A layer over stored tables, which hold no repeats."""
-        return cls(folder.spark, lambda name, _: folder.read(name))
+        return cls(folder.spark, lambda name, _: folder.read(name), calendar)
 
     def table(self, name: str) -> DataFrame:
         """The table, row for row."""
@@ -78,7 +81,7 @@ class Layer:
 
     def restrict(self, restriction: Callable[[str, DataFrame], DataFrame]) -> Layer:
         """The layer with a filter, or another step that works row by row, applied to each table."""
-        return Layer(self.spark, lambda name, repeats: restriction(name, self.load(name, repeats)))
+        return replace(self, load=lambda name, repeats: restriction(name, self.load(name, repeats)))
 
     def stack(self, names: Iterable[str], summary: Callable[[str], DataFrame]) -> DataFrame:
         """The union of a summary of each named table. The tables are opened side by side."""

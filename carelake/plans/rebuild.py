@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.domain import CALENDAR, Period
 from carelake.operators.frames import local_table, union_all
 from carelake.plans.bronze import BronzeLoad, load_bronze
 from carelake.plans.gold import GOLD_SOURCES, GOLD_TABLES, derive_star, store_star
@@ -75,6 +76,7 @@ def rebuild_warehouse(
     run_timestamp: str,
     last_layer: str = "Gold",
     month_first: bool = False,
+    calendar: Period = CALENDAR,
 ) -> Rebuild:
     """Replace the warehouse under `output_dir` with the content of a delivery, up to `last_layer`.
 
@@ -82,7 +84,8 @@ def rebuild_warehouse(
     accumulating rows, and a stopped run needs no clean-up before it is started again. A bad file or
     table is logged and the others go on. A source that is no longer delivered keeps its last tables, but
     they are neither counted nor used; if Gold needs it, the previous star is left as it is. The logs are
-    written even if the run fails. `month_first` also accepts `M/d/yyyy` dates.
+    written even if the run fails. `month_first` also accepts `M/d/yyyy` dates, and `calendar` is the span
+    of the date dimension.
     """
     if last_layer not in LAYERS:
         raise ValueError(f"last_layer must be one of {LAYERS}, not {last_layer!r}")
@@ -96,7 +99,7 @@ def rebuild_warehouse(
         if last_layer == "Gold" and run.missing_sources():
             logger.error("Gold was not built, for lack of %s", ", ".join(run.missing_sources()))
         elif last_layer == "Gold":
-            store_star(derive_star(Layer.stored(warehouse.silver)), warehouse.gold)
+            store_star(derive_star(Layer.stored(warehouse.silver), calendar), warehouse.gold)
             run.gold = GOLD_TABLES
     finally:
         run.store_logs()

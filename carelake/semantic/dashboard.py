@@ -11,15 +11,13 @@ from carelake.plans.gold import open_star, store_star
 from carelake.plans.layout import Layer, Warehouse
 from carelake.semantic import measures
 from carelake.semantic.axes import SCOPE_NAMES, names_of, period_axis, resolve
+from carelake.semantic.headlines import overall_headline
 from carelake.semantic.selection import Selection
-from carelake.session import map_concurrently, new_work_folder, run_concurrently
+from carelake.session import new_work_folder, run_concurrently
 from carelake.sources.tables import TableFolder
 
 DEFAULT_VIEW = Selection(period=REPORTING_PERIOD)
 HEADLINES = ("occupied_residents", "occupancy_ratio", "incident_rate", "trailing_moveout_rate")
-DASHBOARD_TABLES = (
-    "fact_resident_month", "fact_unit_snapshot", "fact_incident", "fact_lease", "dim_resident", "dim_date",
-)
 
 
 def headline_figures(
@@ -85,25 +83,27 @@ def refresh_dashboard(star: Layer, output: TableFolder, period: Period = REPORTI
         "top_reasons_overall": lambda: leading_reasons(star, view),
         "incident_rate_by_level": lambda: measures.incident_rate(star, ["care_level"], view),
     }
-    map_concurrently(star.spark, lambda name: output.replace(name, panels[name]()), panels)
+    output.replace_all(panels, lambda name: panels[name]())
     return output.read("headline_figures")
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = REPORTING_PERIOD
+) -> DataFrame:
     """Refresh the dashboard's tables from stored Gold, and return the headline figures for every filter.
 
-    If `data_dir` has no stored star, the tables that the dashboard needs are published first.
+    If `data_dir` has no stored star, the whole star is published first.
     """
     output = Warehouse(spark, output_dir or new_work_folder(spark, "dashboard"))
     star = open_star(spark, data_dir)
     if not Warehouse(spark, data_dir).root.has("gold"):
-        star = store_star(star, output.gold, DASHBOARD_TABLES)
-    return refresh_dashboard(star, output.dashboard)
+        star = store_star(star, output.gold)
+    return refresh_dashboard(star, output.dashboard, period)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:
     """One row: occupied residents, occupancy, the incident rate and the trailing 90-day move-out rate."""
-    return headline_figures(open_star(spark, data_dir), selection=selection)
+    return overall_headline(open_star(spark, data_dir), selection)
 
 
 def occupancy_trend(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:

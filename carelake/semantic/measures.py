@@ -14,11 +14,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from carelake.domain import CALENDAR, Period
+from carelake.domain import Period
 from carelake.functions.dates import days_in_month, within
 from carelake.operators.dedup import merge_lookalikes
 from carelake.operators.frames import side_by_side, union_all
-from carelake.plans.gold import FACTS
+from carelake.plans.gold import FACTS, date_dimension
 from carelake.plans.layout import Layer
 from carelake.semantic.axes import Axis, label, names_of, resolve
 from carelake.semantic.selection import Selection
@@ -48,7 +48,7 @@ def occupancy(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> Da
 
 def avg_occupied_residents(star: Layer, by: By = (), selection: Selection = EVERYTHING) -> DataFrame:
     """The mean of the monthly `occupied_residents`, over the months that have any."""
-    monthly = _monthly_residents(star, by, replace(selection, period=selection.period or CALENDAR))
+    monthly = _monthly_residents(star, by, replace(selection, period=selection.days(star)))
     return monthly.groupBy(*names_of(resolve(by))).agg(F.avg("residents").alias("avg_occupied_residents"))
 
 
@@ -153,19 +153,20 @@ def occupancy_change(star: Layer, by: By = (), selection: Selection = EVERYTHING
     """
     axes = resolve(by)
     keys = names_of(axes)
-    period = selection.period or CALENDAR
+    period, calendar = selection.days(star), selection.calendar_of(star)
     if [axis.name for axis in axes if axis.dimension == "dim_date"] == ["month_start"]:
         # Each month is the next one's previous month, so one evaluation serves for both.
         months = Period(Period.month_of(period.start, -1).start, Period.month_of(period.end).end)
         order = Window.partitionBy(*(key for key in keys if key != "month_start")).orderBy("month_start")
         follows = F.lag("month_start").over(order) == F.add_months("month_start", -1)
         ratios = (
-            occupancy(star, by, replace(selection, period=months))
+            occupancy(star, by, replace(selection, period=months.overlap(calendar)))
             .withColumn("previous_ratio", F.when(follows, F.lag("occupancy_ratio").over(order)))
             .where(F.col("month_start") > months.start)
         )
     else:
-        earlier = occupancy(star.restrict(_dated_a_month_later), by, replace(selection, period=period))
+        shifted = star.restrict(lambda name, rows: _dated_a_month_later(name, rows, calendar))
+        earlier = occupancy(shifted, by, replace(selection, period=period))
         previous = earlier.select(*keys, F.col("occupancy_ratio").alias("previous_ratio"))
         ratios = side_by_side([occupancy(star, by, selection), previous], keys)
         if keys:
@@ -174,17 +175,17 @@ def occupancy_change(star: Layer, by: By = (), selection: Selection = EVERYTHING
     return ratios.select(*keys, "occupancy_ratio", "previous_ratio", change.alias("occupancy_mom"))
 
 
-def _dated_a_month_later(name: str, rows: DataFrame) -> DataFrame:
+def _dated_a_month_later(name: str, rows: DataFrame, calendar: Period) -> DataFrame:
     if name not in FACTS:
         return rows
     day = FACTS[name].calendar_date
-    return rows.where(within(day, CALENDAR)).withColumn(day, F.add_months(day, 1))
+    return rows.where(within(day, calendar)).withColumn(day, F.add_months(day, 1))
 
 
 def _select(star: Layer, axes: Sequence[Axis], selection: Selection) -> Layer:
     """Apply the selection. Grouping by a date axis also leaves out the days that the calendar lacks."""
     if selection.period is None and any(axis.dimension == "dim_date" for axis in axes):
-        selection = replace(selection, period=CALENDAR)
+        selection = replace(selection, period=selection.days(star))
     return selection.apply(star)
 
 
@@ -252,7 +253,7 @@ def _window_days(
     star: Layer, time_axes: Sequence[Axis], end_axes: Sequence[Axis], selection: Selection, days: int
 ) -> DataFrame:
     """One row per group of the time and data-end axes and calendar day (`_day`) in its window."""
-    selected_days = star.table("dim_date").select("date").where(selection.covers("date"))
+    selected_days = date_dimension(star.spark, selection.days(star)).select("date")
     last_days = label(selected_days, {"dim_date": "date"}, time_axes, star).groupBy(*names_of(time_axes)).agg(
         F.max("date").alias("last_day")
     )
@@ -266,5 +267,5 @@ def _window_days(
         .withColumn("window_end", F.least("data_end", "last_day"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(*names_of([*end_axes, *time_axes]), "window_end", F.date_sub("window_end", "age").alias("_day"))
-        .where(within("_day", CALENDAR))
+        .where(within("_day", selection.calendar_of(star)))
     )

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.domain import CALENDAR, CARE_LEVELS, REGIONS, Period
+from carelake.domain import CARE_LEVELS, REGIONS, Period
 from carelake.functions.dates import month_start, within
 from carelake.operators.dedup import select_once
 from carelake.operators.skew import salted_join
@@ -24,6 +24,8 @@ class Selection:
     A filter reaches the facts related to its dimension and nothing else. A null or unknown key fails a
     filter that reaches it, but stays if its dimension is unfiltered. `residents` and `units` are
     conditions, as a Column or in SQL, on the columns of `dim_resident` and `dim_unit`.
+
+    `period` must lie in the calendar, which is the star's own unless `calendar` names another.
     """
 
     regions: Collection[str] | None = None
@@ -33,6 +35,7 @@ class Selection:
     care_levels: Collection[str] | None = None
     residents: Column | str | None = None
     units: Column | str | None = None
+    calendar: Period | None = None
 
     def __post_init__(self) -> None:
         for name in ("regions", "states", "communities", "care_levels"):
@@ -67,7 +70,7 @@ class Selection:
         if (communities := self.community_ids()) is not None:
             rows = rows.where(F.col("community_id").isin(*communities))
         if self.period is not None:
-            rows = rows.where(self.covers(fact.calendar_date))
+            rows = rows.where(within(fact.calendar_date, self.days(star)))
         if self.care_levels is not None and "dim_care_level" in keys:
             rows = rows.where(F.col("care_level").isin(*self.levels()))
         for dimension, condition in (("dim_resident", self.residents), ("dim_unit", self.units)):
@@ -81,11 +84,16 @@ class Selection:
         """The selected canonical care levels."""
         return [level for level in CARE_LEVELS if self.care_levels is None or level in self.care_levels]
 
-    def covers(self, day: str) -> Column:
-        """Whether a date column holds a selected day of the calendar."""
-        period = self.period or CALENDAR
-        start, end = max(period.start, CALENDAR.start), min(period.end, CALENDAR.end)
-        return within(day, Period(start, end)) if start <= end else F.lit(False)
+    def calendar_of(self, star: Layer) -> Period:
+        """The days that measures may look at, also beyond the selected ones."""
+        return self.calendar or star.calendar
+
+    def days(self, star: Layer) -> Period:
+        """The selected days. A period that leaves the calendar is an error, as its figures would be incomplete."""
+        calendar = self.calendar_of(star)
+        if self.period is not None and self.period not in calendar:
+            raise ValueError(f"The period {self.period} reaches outside the calendar, {calendar}")
+        return self.period or calendar
 
 
 # Memory care in the South in early 2025, for residents admitted since 2024.

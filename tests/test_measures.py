@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from carelake.domain import Period
-from carelake.plans.gold import open_star
+from carelake.plans.gold import gold_build, open_star
 from carelake.semantic import measures
-from carelake.semantic.dashboard import headline_figures
+from carelake.semantic.dashboard import headline_figures, occupancy_trend
+from carelake.semantic.headlines import overall_headline
 from carelake.semantic.selection import Selection
 from tests.support import assert_same_rows, rows_of, write_feeds
 
@@ -112,7 +113,7 @@ def test_null_keys_fail_only_the_filters_that_reach_them(star):
 
 @pytest.mark.parametrize(
     "selection",
-    [Selection(regions=["South"], communities=["C001"]), Selection(period=Period(date(2020, 1, 1), date(2020, 2, 1)))],
+    [Selection(regions=["South"], communities=["C001"]), Selection(regions=["Southwest"], period=month(2))],
 )
 def test_an_empty_selection_gives_one_blank_row(star, selection):
     assert rows_of(headline_figures(star, selection=selection)) == [(None,) * 7]
@@ -123,3 +124,35 @@ def test_mistaken_arguments_are_refused(star):
         Selection(regions="South")
     with pytest.raises(ValueError, match="Cannot group by"):
         measures.occupancy(star, ["colour"])
+
+
+def test_a_period_outside_the_calendar_is_reported_until_the_calendar_is_widened(spark, tmp_path):
+    months = ("2025-12", "2026-01")
+    folder = write_feeds(
+        tmp_path,
+        pcc_residents=[{"resident_id": "R1", "source_file": f"r_{month.replace('-', '_')}.csv"} for month in months],
+        yardi_units=[{"unit_id": "U1", "snapshot_date": f"{month}-01"} for month in months],
+    )
+    january, two_years = Period.month_of(date(2026, 1, 1)), Period(date(2025, 1, 1), date(2026, 12, 31))
+    with pytest.raises(ValueError, match="2026-01-31 reaches outside the calendar"):
+        occupancy_trend(spark, folder, Selection(period=january))
+    trend = occupancy_trend(spark, folder, Selection(period=january, calendar=two_years))
+    assert rows_of(trend) == [(january.start, 1, 1, 1.0)]
+
+    gold_build(spark, folder, folder, two_years)
+    change = measures.occupancy_change(open_star(spark, folder), selection=Selection(period=january))
+    assert rows_of(change) == [(1.0, 1.0, 0.0)]
+
+
+@pytest.mark.parametrize(
+    "selection",
+    [
+        Selection(),
+        Selection(regions=["Pacific Northwest"], period=month(3), care_levels=["Memory Care"]),
+        Selection(period=Period(date(2025, 2, 2), date(2025, 2, 20)), residents="gender = 'F'"),
+    ],
+)
+def test_the_one_pass_headline_equals_the_measures(spark, messy_dir, selection):
+    messy = open_star(spark, messy_dir)
+    expected = headline_figures(messy, selection=selection).collect()
+    assert_same_rows(overall_headline(messy, selection).collect(), expected)

@@ -68,3 +68,13 @@ def test_a_plain_parquet_read_of_a_stored_fact_gives_exactly_its_columns(spark,
     assert tuple(stored.columns) == FACTS["fact_lease"].columns
     assert rows_of(stored) == rows_of(derived.table("fact_lease"))
     assert rows_of(folder.row_counts(["fact_lease"])) == rows_of(derived.row_counts(["fact_lease"]))
+
+
+def test_the_headline_scans_residents_twice_and_every_other_feed_once(spark, plan_of, messy_dir):
+    scans = re.findall(r"FileScan.*/(\w+)\.parquet", plan_of(QUERIES["kpi_summary"](spark, messy_dir)))
+    assert sorted(scans) == ["pcc_incidents", "pcc_residents", "pcc_residents", "yardi_leases", "yardi_units"]
+
+
+def test_the_search_for_placeholder_ids_keeps_its_scans_parallel(spark, plan_of, messy_dir):
+    plan = plan_of(QUERIES["approx_placeholder_ids"](spark, messy_dir))
+    assert "Coalesce" not in plan and plan.count("FileScan") == 4

@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.catalog import QUERIES
 from carelake.domain import FEED_COLUMNS
@@ -13,6 +14,7 @@ from carelake.plans.bronze import bronze_ingest
 from carelake.plans.gold import GOLD_TABLES, gold_build
 from carelake.plans.rebuild import rebuild_warehouse
 from carelake.semantic.dashboard import dashboard_refresh
+from carelake.sources.tables import TableFolder
 from tests.messy_feeds import messy_rows
 from tests.support import assert_same_rows, rows_of, write_feeds, write_files
 
@@ -159,3 +161,29 @@ def test_reports_give_the_same_on_stored_layers_as_on_raw_feeds(spark, tmp_path,
     for name in ("occupancy_trend", "top_reasons_overall", "incident_rate_by_level"):
         panel = spark.read.parquet(f"{warehouse}/dashboard/{name}.parquet")
         assert_same_rows(panel.collect(), QUERIES[name](spark, messy_dir).collect())
+
+
+def test_a_failed_write_leaves_all_tables_as_they_were(spark, tmp_path):
+    TableFolder(spark, str(tmp_path)).replace_all(["fine", "failing"], lambda _: spark.range(3))
+    contents = {"fine": spark.range(9), "failing": spark.range(9).select(F.raise_error("stopped").cast("long"))}
+    with pytest.raises(Exception, match="stopped"):
+        TableFolder(spark, str(tmp_path)).replace_all(contents, contents.get)
+    folder = TableFolder(spark, str(tmp_path))
+    assert {name: folder.read(name).count() for name in folder.names()} == {"fine": 3, "failing": 3}
+
+
+def test_a_dashboard_refresh_without_gold_publishes_the_whole_star(spark, tmp_path):
+    write_feeds(tmp_path / "bronze", adp_shifts=[{"shift_id": "S1"}])
+    dashboard_refresh(spark, str(tmp_path), str(tmp_path))
+    assert TableFolder(spark, str(tmp_path / "gold")).names() == sorted(GOLD_TABLES)
+    assert rows_of(QUERIES["fact_shift"](spark, str(tmp_path)), "shift_id") == [("S1",)]
+
+
+def test_files_with_hidden_names_are_loaded_and_logged_under_their_own_names(spark, tmp_path):
+    names = [".y.csv", "_x_2025_01.csv", "hidden-copy-z.csv"]
+    delivery = write_files(tmp_path / "in", dict.fromkeys(names, "a\n1\n"))
+    run = rebuild_warehouse(spark, delivery, str(tmp_path / "out"), JULY, last_layer="Silver")
+    assert rows_of(run.run_log.where("layer = 'Bronze'"), "source_file", "rows") == [(name, 1) for name in names]
+    assert rows_of(run.inventory(), "row_count") == [(1,)] * 6
+    silver_tables = TableFolder(spark, str(tmp_path / "out/silver"))
+    assert [silver_tables.read(table).first().source_file for table in silver_tables.names()] == names
