@@ -14,7 +14,7 @@ from carelake.plans.cleaning import COMMUNITY_RULE, apply_types, offending_rows,
 from carelake.plans.gold import to_fact
 from carelake.plans.silver import open_silver
 from carelake.session import new_work_folder, run_concurrently
-from carelake.sources.commits import AppendTable, VersionedTable
+from carelake.sources.commits import AppendTable, KeyedTable
 
 SHIFT_COLUMNS = (
     "shift_id string, community_id string, employee_id string, role string, shift_date date, "
@@ -113,29 +113,35 @@ def open_current_leases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_files(
-    table: VersionedTable,
+    table: KeyedTable,
     rows: DataFrame,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
     files_per_step: int = 1,
 ) -> DataFrame:
-    """Fold rows into a table in the order of their files, and return the table.
+    """Fold the rows of the files not merged before into a table, in the order of the files, and return the table.
 
-    Each step commits a new version, so a stop leaves the last complete one readable. A backfill of many
-    months saves rewrites by taking several `files_per_step`.
+    A step reads and writes only the keys that its files bring, and records the files with its commit. So a stop
+    leaves the last complete table readable, and the next call goes on from there.
     """
-    for files in batched(file_names(rows), files_per_step):
-        table.publish(table.next_step(), merge(table.read(), rows.where(F.col("source_file").isin(*files))))
+    is_merged = F.col("source_file").isin(*table.recorded_files())
+    for files in batched(file_names(rows.where(~is_merged)), files_per_step):
+        arrived = rows.where(F.col("source_file").isin(*files))
+        table.publish(table.next_step(), merge(table.lookup(arrived), arrived), files)
     return table.read()
 
 
+def lease_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The current leases stored under `root`."""
+    return KeyedTable(spark, f"{root}/current_leases", _LEASE_SCHEMA, ["lease_id"])
+
+
 def merge_leases(leases: DataFrame, root: str, files_per_step: int = 1) -> DataFrame:
     """Upsert cleaned lease rows into the current leases stored under `root`, and return those.
 
-    Rows without a lease id are set aside by file, so merging a file again replaces its share.
+    Rows without a lease id are set aside by file, so a file that is merged again after a stop replaces its share.
     """
-    spark = leases.sparkSession
-    table = VersionedTable(spark, f"{root}/current_leases", _LEASE_SCHEMA)
-    leases = leases.select(*table.columns)
+    table = lease_table(leases.sparkSession, root)
+    leases = leases.select(*table.columns).where(~F.col("source_file").isin(*table.recorded_files()))
     keyless = leases.where(F.col("lease_id").isNull()).write.partitionBy("source_file")
     keyless.option("partitionOverwriteMode", "dynamic").parquet(f"{root}/leases_without_id", mode="overwrite")
     return merge_files(table, leases, lambda old, new: current_leases(old.union(new)), files_per_step)
@@ -147,7 +153,7 @@ def merge_residents(residents: DataFrame, root: str, files_per_step: int = 1) ->
     Each attribute comes from the latest file that has a value for it. The stored table keeps that file
     beside the value, so that a month that arrives late cannot overwrite newer values.
     """
-    table = VersionedTable(residents.sparkSession, f"{root}/dim_resident", _RESIDENT_STATE_SCHEMA)
+    table = KeyedTable(residents.sparkSession, f"{root}/dim_resident", _RESIDENT_STATE_SCHEMA, ["resident_id"])
     merged = merge_files(table, residents, _merge_resident_states, files_per_step)
     return merged.drop(*(f"{name}_file" for name in _RESIDENT_ATTRIBUTES))
 

@@ -10,12 +10,19 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.operators.frames import local_table
 from carelake.sources.filesystem import Folder, literal_path
 
+# A keyed table's every 16th step absorbs the last 16, its every 256th the last 256, and so on.
+ABSORBED_STEPS = 16
+
+_SLICES = 4096
+_MOST_SLICES_NAMED = 512
+
 
 class _SteppedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -41,17 +48,31 @@ class _SteppedTable:
         """Store a step's rows, in place of any that a stopped attempt left. Readers do not see them yet."""
         if self.is_committed(step):
             raise ValueError(f"Step {step} of {self.path} is already committed")
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._location(step))
+        self._write(step, rows)
 
     def commit(self, step: int, files: Sequence[str] = ()) -> None:
         """Make a staged step visible, and record the export files that it took in."""
         self._markers.create(str(step), json.dumps({"files": list(files)}))
 
-    def publish(self, step: int, rows: DataFrame) -> None:
+    def publish(self, step: int, rows: DataFrame, files: Sequence[str] = ()) -> None:
         """Stage and commit a step. A step that is replayed after its commit changes nothing."""
         if not self.is_committed(step):
             self.stage(step, rows)
-            self.commit(step)
+            self.commit(step, files)
+
+    def live_steps(self, before: int | None = None) -> list[int]:
+        """The steps that make up the table now, or that did before a given step."""
+        return [step for step in self.steps() if before is None or step < before]
+
+    def superseded(self) -> list[str]:
+        """The folders that neither the table nor a replay of its last step needs, for the storage to expire."""
+        steps = self.steps()
+        needed = {*self.live_steps(), *self.live_steps(max(steps, default=0))}
+        return [self._location(step) for step in steps if step not in needed]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The committed rows, now or before a given step; none before the first."""
+        return self.read_steps(self.live_steps(before))
 
     def recorded_files(self) -> set[str]:
         """The export files that the committed steps took in."""
@@ -68,6 +89,9 @@ class _SteppedTable:
         paths = [literal_path(self._location(step)) for step in steps]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _write(self, step: int, rows: DataFrame) -> None:
+        rows.select(*self.columns).write.mode("overwrite").parquet(self._location(step))
+
     def _location(self, step: int) -> str:
         return f"{self.path}/step-{step:08d}"
 
@@ -75,14 +99,68 @@ class _SteppedTable:
 class VersionedTable(_SteppedTable):
     """A table of which every step is a complete new version. Older versions stay readable."""
 
-    def read(self) -> DataFrame:
-        """The latest committed version; no rows before the first."""
-        return self.read_steps(self.steps()[-1:])
+    def live_steps(self, before: int | None = None) -> list[int]:
+        return super().live_steps(before)[-1:]
 
 
 class AppendTable(_SteppedTable):
     """A table to which every step adds rows. Committed rows are never rewritten."""
 
-    def read(self) -> DataFrame:
-        """The rows of all committed steps."""
-        return self.read_steps(self.steps())
+
+class KeyedLog(_SteppedTable):
+    """A table to which every step adds rows, and in which a few keys can be found without reading the rest.
+
+    Rows are sorted by a slice of their key's hash, so Parquet's page statistics skip the other slices. Steps must
+    be numbered without gaps. Some absorb the ones before them, which keeps the number of folders logarithmic.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, _step int, _slice int")
+        self.columns = self.columns[:-2]
+        self.keys = list(keys)
+
+    def live_steps(self, before: int | None = None) -> list[int]:
+        step, live = max(super().live_steps(before), default=0), []
+        while step > 0:
+            live.insert(0, step)
+            step -= _span(step)
+        return live
+
+    def read(self, before: int | None = None) -> DataFrame:
+        return self._current(super().read(before)).select(*self.columns)
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of the keys that occur in `wanted`."""
+        stored = super().read(before)
+        if self.live_steps(before):
+            slices = wanted.select(self._slice()).distinct().collect()
+            if len(slices) <= _MOST_SLICES_NAMED:
+                stored = stored.where(F.col("_slice").isin([number for (number,) in slices]))
+        found = stored.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self._current(found).select(*self.columns)
+
+    def _write(self, step: int, rows: DataFrame) -> None:
+        rows = rows.select(*self.columns, F.lit(step).alias("_step"), self._slice().alias("_slice"))
+        if absorbed := [earlier for earlier in self.live_steps(step) if earlier > step - _span(step)]:
+            rows = self._current(rows.union(self.read_steps(absorbed)))
+        writer = rows.sortWithinPartitions("_slice").write.option("parquet.page.row.count.limit", 500)
+        writer.mode("overwrite").parquet(self._location(step))
+
+    def _slice(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(_SLICES)).cast("int")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+
+class KeyedTable(KeyedLog):
+    """A keyed log in which a step's rows of a key replace all earlier ones, so a step holds only what changed."""
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        last_step = F.max("_step").over(Window.partitionBy(*self.keys))
+        return stored.withColumn("_last", last_step).where(F.col("_step") == F.col("_last")).drop("_last")
+
+
+def _span(step: int) -> int:
+    """The number of steps, its own included, whose rows a step of a keyed table holds."""
+    return ABSORBED_STEPS * _span(step // ABSORBED_STEPS) if step % ABSORBED_STEPS == 0 else 1

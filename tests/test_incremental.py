@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from carelake.domain import LEASES, RESIDENTS, SHIFTS
 from carelake.plans.gold import fact_shift
-from carelake.plans.incremental import ShiftLoader, current_leases, merge_leases, merge_residents
+from carelake.plans.incremental import ShiftLoader, current_leases, lease_table, merge_leases, merge_residents
 from carelake.plans.layout import open_bronze
 from carelake.plans.silver import open_silver
-from carelake.sources.commits import AppendTable, VersionedTable
+from carelake.sources.commits import AppendTable, KeyedTable, VersionedTable
 from tests.support import rows_of
 
 IS_EARLY = "source_file RLIKE '2025_0[12]'"
@@ -69,3 +69,24 @@ def test_a_late_month_does_not_overwrite_newer_resident_values(spark, tmp_path,
     for part in (f"NOT {IS_EARLY}", IS_EARLY, IS_EARLY):
         late = merge_residents(residents.where(part), str(tmp_path / "late"), files_per_step=4)
     assert rows_of(late) == rows_of(at_once)
+
+
+def test_a_merge_skips_known_files_and_writes_only_the_arriving_keys(spark, tmp_path, messy_dir):
+    leases, table = open_silver(spark, messy_dir).with_repeats(LEASES), lease_table(spark, str(tmp_path))
+    for _ in range(2):
+        merge_leases(leases, str(tmp_path), files_per_step=100)
+    assert table.steps() == [1]
+
+    more = leases.unionByName(table.read().orderBy("lease_id").limit(1).withColumn("source_file", F.lit("z.csv")))
+    assert rows_of(merge_leases(more, str(tmp_path))) == rows_of(current_leases(more))
+    assert table.steps() == [1, 2] and table.read_steps([2]).count() == 1
+
+
+def test_a_keyed_table_absorbs_old_steps_so_that_they_can_be_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("carelake.sources.commits.ABSORBED_STEPS", 2)
+    table = KeyedTable(spark, str(tmp_path), "id long, version int", ["id"])
+    for step in range(1, 7):
+        table.publish(step, spark.range(step, step + 2).withColumn("version", F.lit(step)))
+    assert table.live_steps() == [4, 6] and [path[-1] for path in table.superseded()] == ["1", "2", "3"]
+    assert rows_of(table.read()) == [(number, min(number, 6)) for number in range(1, 8)]
+    assert rows_of(table.lookup(spark.range(5, 9), before=6)) == [(5, 5), (6, 5)]
