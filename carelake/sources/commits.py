@@ -131,13 +131,20 @@ class KeyedLog(_SteppedTable):
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the keys that occur in `wanted`."""
+        found = self._in_slices_of(wanted, before).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        return self._current(found).select(*self.columns)
+
+    def near(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows and the others in their slices. This takes no join, so a key may have any number of rows."""
+        return self._current(self._in_slices_of(wanted, before)).select(*self.columns)
+
+    def _in_slices_of(self, wanted: DataFrame, before: int | None) -> DataFrame:
         stored = super().read(before)
         if self.live_steps(before):
             slices = wanted.select(self._slice()).distinct().collect()
             if len(slices) <= _MOST_SLICES_NAMED:
                 stored = stored.where(F.col("_slice").isin([number for (number,) in slices]))
-        found = stored.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-        return self._current(found).select(*self.columns)
+        return stored
 
     def _write(self, step: int, rows: DataFrame) -> None:
         rows = rows.select(*self.columns, F.lit(step).alias("_step"), self._slice().alias("_slice"))

@@ -12,10 +12,13 @@ from carelake.domain import LEASES
 from carelake.functions.numbers import sum_where
 from carelake.operators.dedup import with_fingerprint
 from carelake.plans.cleaning import clean
-from carelake.plans.incremental import current_leases
+from carelake.plans.incremental import current_leases, lease_table
 from carelake.reports.occupancy import count_sightings, occupancy_rates, sightings
+from carelake.session import cached
 from carelake.sources.commits import VersionedTable
-from carelake.streaming.jobs import StreamingJob, first_arrivals, publish_aggregate
+from carelake.streaming.jobs import StreamingJob, add_to, first_arrivals, in_steps
+
+_TALLY_SCHEMA = "community_id string, is_running boolean, unit double, leases long, units decimal(38,0)"
 
 
 class OccupancyStream(StreamingJob):
@@ -32,8 +35,13 @@ class OccupancyStream(StreamingJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         seen = sightings(self.read_fact("fact_resident_month"), self.read_fact("fact_unit_snapshot"))
-        counts = count_sightings(first_arrivals(with_fingerprint(seen), *seen.columns))
-        return {"monthly_occupancy": publish_aggregate(counts, self.occupancy, occupancy_rates)}
+        return {"monthly_occupancy": in_steps(first_arrivals(with_fingerprint(seen), *seen.columns), self._take)}
+
+    def _take(self, seen: DataFrame, step: int) -> None:
+        schema = "community_id string, month_start date, occupied_residents long, total_units long, unit_listings long"
+        counts = VersionedTable(self.spark, f"{self.root}/occupancy_counts", schema)
+        so_far = add_to(counts, step, count_sightings(seen), ["community_id", "month_start"])
+        self.occupancy.publish(step, occupancy_rates(so_far))
 
     def result(self) -> DataFrame:
         return self.occupancy.read()
@@ -50,10 +58,9 @@ def lease_totals(leases: DataFrame) -> DataFrame:
 
 
 class LeaseStatusStream(StreamingJob):
-    """Each community's leases and rent, from a state that holds the winning row of every lease.
+    """Each community's leases and rent, from a stored table that holds the winning row of every lease.
 
-    A lease that ends or moves must take its earlier contribution back. So the totals are added up anew
-    from the state after each batch: a scan where the state lies, while only the new rows are shuffled.
+    A batch looks up its own leases, takes their earlier contribution back from the totals and adds the new one.
     """
 
     @cached_property
@@ -63,8 +70,37 @@ class LeaseStatusStream(StreamingJob):
         return VersionedTable(self.spark, f"{self.root}/lease_status", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        leases = current_leases(clean(self.read_feed(LEASES), LEASES))
-        return {"lease_status": publish_aggregate(leases, self.totals, lease_totals)}
+        return {"lease_status": in_steps(clean(self.read_feed(LEASES), LEASES), self._take)}
+
+    def _take(self, arrived: DataFrame, step: int) -> None:
+        leases = lease_table(self.spark, self.root)
+        tallies = VersionedTable(self.spark, f"{self.root}/lease_tallies", _TALLY_SCHEMA)
+        with cached(leases.lookup(arrived, step)) as old:
+            leases.publish(step, current_leases(old.unionByName(arrived)))
+            changes = _tallies(old, -1).union(_tallies(leases.read_steps([step]), 1))
+            so_far = add_to(tallies, step, changes, ["community_id", "is_running", "unit"])
+        is_running = F.col("is_running")
+        present = so_far.where(F.col("leases") > 0).withColumn("rent", F.col("units") * F.col("unit"))
+        self.totals.publish(step, present.groupBy("community_id").agg(
+            sum_where(is_running, "leases").alias("running_leases"),
+            sum_where(~is_running, "leases").alias("ended_leases"),
+            sum_where(is_running, "rent").alias("running_rent"),
+        ))
 
     def result(self) -> DataFrame:
         return self.totals.read()
+
+
+def _tallies(leases: DataFrame, sign: int) -> DataFrame:
+    """Each lease's contribution, with its rate as a whole number of `units` of a power of two.
+
+    Whole numbers add up exactly, so a rate that is taken back leaves no trace, however absurd it was.
+    """
+    exponent = F.greatest(F.floor(F.log2(F.abs("monthly_rate"))) - 54, F.lit(-1074))
+    return leases.withColumn("unit", F.pow(2.0, exponent)).select(
+        "community_id",
+        F.col("move_out_date").isNull().alias("is_running"),
+        "unit",
+        F.lit(sign).alias("leases"),
+        (sign * F.col("monthly_rate") / F.col("unit")).cast("long").alias("units"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,13 +14,14 @@ from carelake.functions.numbers import on_scale
 from carelake.operators.dedup import with_fingerprint
 from carelake.operators.frames import union_all
 from carelake.operators.skew import salted_join
-from carelake.sources.commits import AppendTable, VersionedTable
-from carelake.streaming.jobs import StreamingJob, drain, first_arrivals, publish_aggregate
+from carelake.sources.commits import AppendTable, KeyedLog, KeyedTable, VersionedTable
+from carelake.streaming.jobs import StreamingJob, add_to, first_arrivals, in_steps
 
 WINDOW_DAYS = 7
 EPISODE_GAP_DAYS = 14
 
-_SECONDS_PER_DAY = 86_400
+_COPIES_AT_ONCE = 10_000
+_MATCH_COLUMNS = "resident_id string, community_id string, snapshot_date date"
 _MATCH_KEYS = ["resident_id", "community_id", "snapshot_date"]
 
 
@@ -37,8 +38,7 @@ def sliding_windows(daily: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 class IncidentWindowStream(StreamingJob):
     """Distinct incidents in sliding seven-day windows, by community and type.
 
-    The state counts by day, and the windows are formed from those counts, so an incident updates one
-    entry instead of seven.
+    A batch is counted by day, and only those counts are spread over their seven windows.
     """
 
     @cached_property
@@ -51,48 +51,63 @@ class IncidentWindowStream(StreamingJob):
         return VersionedTable(self.spark, f"{self.root}/incident_windows", schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        keys = ["community_id", "incident_type", "incident_date"]
         placed = self.read_fact("fact_incident").dropna(subset=["community_id", "incident_date"])
-        daily = first_arrivals(with_fingerprint(placed), *keys, "severity").groupBy(*keys).agg(
+        new = first_arrivals(with_fingerprint(placed), "community_id", "incident_type", "incident_date", "severity")
+        return {"incident_windows": in_steps(new, self._take)}
+
+    def _take(self, incidents: DataFrame, step: int) -> None:
+        keys = ["community_id", "incident_type"]
+        daily = incidents.groupBy(*keys, "incident_date").agg(
             F.count("*").alias("incidents"),
             F.count_if(F.col("severity").between(*SEVERE_RANGE)).alias("severe_incidents"),
         )
-        return {"incident_windows": publish_aggregate(daily, self.windows, sliding_windows)}
+        add_to(self.windows, step, sliding_windows(daily), [*keys, "window_start", "window_end"])
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
 
+def join_episodes(spells: DataFrame) -> DataFrame:
+    """Unite a resident's spells of falls that overlap or lie at most 14 days apart. There is at most one a day."""
+    in_order = Window.partitionBy("resident_id").orderBy("first_fall", "last_fall")
+    reached = F.max("last_fall").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spells.withColumn("opens", F.datediff("first_fall", reached) > EPISODE_GAP_DAYS)
+    return marked.withColumn("episode", F.count_if("opens").over(in_order)).groupBy("resident_id", "episode").agg(
+        F.min("first_fall").alias("first_fall"),
+        F.max("last_fall").alias("last_fall"),
+        F.sum("falls").alias("falls"),
+        F.max("max_severity").alias("max_severity"),
+    )
+
+
 class FallEpisodeStream(StreamingJob):
     """Episodes of two or more falls of a resident, each at most 14 days after the one before.
 
-    Episodes are session windows, so a late fall extends one or unites two. The falls of one day are
-    combined before the shuffle, and the state holds one summary per episode, never a list of falls.
+    A batch's falls are counted by day and united with the stored episodes of just their residents, so a late
+    fall extends an episode or joins two. Only one summary per episode is stored, never a list of falls.
     """
 
     @cached_property
-    def episodes(self) -> VersionedTable:
-        """The stored episodes."""
+    def episodes(self) -> KeyedTable:
+        """The stored episodes, with those that have a single fall so far."""
         schema = "resident_id string, first_fall date, last_fall date, falls long, max_severity double"
-        return VersionedTable(self.spark, f"{self.root}/fall_episodes", schema)
+        return KeyedTable(self.spark, f"{self.root}/fall_episodes", schema, ["resident_id"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
         reported = self.read_fact("fact_incident").where(F.col("incident_type") == "Fall")
         placed = reported.dropna(subset=["resident_id", "incident_date"])
         falls = first_arrivals(with_fingerprint(placed), "resident_id", "incident_date", "severity")
-        # Counting from the epoch keeps time zones out, and the extra hour takes in a gap of exactly 14 days.
-        moment = F.timestamp_seconds(F.unix_date("incident_date").cast("long") * _SECONDS_PER_DAY)
-        episode = F.session_window("moment", f"{EPISODE_GAP_DAYS * 24 + 1} hours")
-        sessions = falls.withColumn("moment", moment).groupBy("resident_id", episode).agg(
-            F.min("incident_date").alias("first_fall"),
-            F.max("incident_date").alias("last_fall"),
-            F.count("*").alias("falls"),
-            F.max(on_scale("severity", SEVERITY_RANGE)).alias("max_severity"),
+        return {"fall_episodes": in_steps(falls, self._take)}
+
+    def _take(self, falls: DataFrame, step: int) -> None:
+        days = falls.groupBy("resident_id", F.col("incident_date").alias("first_fall")).agg(
+            F.count("*").alias("falls"), F.max(on_scale("severity", SEVERITY_RANGE)).alias("max_severity")
         )
-        return {"fall_episodes": publish_aggregate(sessions, self.episodes, lambda rows: rows.where("falls > 1"))}
+        spells = self.episodes.lookup(falls, step).unionByName(days.withColumn("last_fall", F.col("first_fall")))
+        self.episodes.publish(step, join_episodes(spells))
 
     def result(self) -> DataFrame:
-        return self.episodes.read()
+        return self.episodes.read().where(F.col("falls") > 1)
 
 
 class IncidentCareLevelStream(StreamingJob):
@@ -100,17 +115,20 @@ class IncidentCareLevelStream(StreamingJob):
 
     Either side may come first, by any margin. A stream-to-stream join would keep all rows of the
     placeholder resident in the state of a few tasks. Here the arrivals are stored as Parquet instead, and
-    each batch meets the months it touches in a salted join.
+    each batch meets the rows of its own keys in a salted join.
     """
 
     @cached_property
-    def arrivals(self) -> AppendTable:
-        """The incidents and snapshots seen so far. Only incidents have an `incident_date`."""
-        schema = (
-            "resident_id string, community_id string, snapshot_date date, incident_id string, "
-            "incident_date date, severity double, care_level string, acuity_score double"
-        )
-        return AppendTable(self.spark, f"{self.root}/incident_arrivals", schema)
+    def incidents(self) -> KeyedLog:
+        """The incidents seen so far."""
+        schema = f"{_MATCH_COLUMNS}, incident_id string, incident_date date, severity double"
+        return KeyedLog(self.spark, f"{self.root}/seen_incidents", schema, _MATCH_KEYS)
+
+    @cached_property
+    def snapshots(self) -> KeyedLog:
+        """The snapshots seen so far, as the `copies` of each care level and acuity."""
+        schema = f"{_MATCH_COLUMNS}, care_level string, acuity_score double, copies long"
+        return KeyedLog(self.spark, f"{self.root}/seen_snapshots", schema, _MATCH_KEYS)
 
     @cached_property
     def matches(self) -> AppendTable:
@@ -125,27 +143,28 @@ class IncidentCareLevelStream(StreamingJob):
         incidents = self.read_fact("fact_incident", fingerprinted=True)
         snapshots = self.read_fact("fact_resident_month", fingerprinted=True)
         both = union_all([incidents.withColumn("snapshot_date", month_start("incident_date")), snapshots])
-        new = first_arrivals(both.dropna(subset=_MATCH_KEYS), *self.arrivals.columns)
-        return {"incident_care_level": new.writeStream.foreachBatch(self._take_batch)}
+        new = first_arrivals(both.dropna(subset=_MATCH_KEYS), *self.incidents.columns, "care_level", "acuity_score")
+        return {"incident_care_level": in_steps(new, self._take)}
 
-    def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        step = batch + 1
-        if self.arrivals.is_committed(step):
-            drain(rows)
-        self.arrivals.publish(step, rows.sortWithinPartitions("snapshot_date"))
+    def _take(self, new: DataFrame, step: int) -> None:
+        is_incident = F.col("incident_date").isNotNull()
+        self.incidents.publish(step, new.where(is_incident))
+        self.snapshots.publish(step, _counted(new.where(~is_incident).withColumn("copies", F.lit(1))))
 
-        new = self.arrivals.read_steps([step])
-        months = [row.snapshot_date for row in new.select("snapshot_date").distinct().collect()]
-        old = self.arrivals.read_steps([earlier for earlier in self.arrivals.steps() if earlier < step])
-        old = old.where(F.col("snapshot_date").isin(*months))
-        self.matches.publish(step, _pairs(new, old.union(new)).union(_pairs(old, new)))
+        incidents, snapshots = (log.read_steps([step]).select(*log.columns) for log in (self.incidents, self.snapshots))
+        of_new_incidents = _pairs(incidents, _counted(self.snapshots.lookup(incidents, step + 1)))
+        self.matches.publish(step, of_new_incidents.union(_pairs(self.incidents.near(snapshots, step), snapshots)))
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
 
-def _pairs(with_incidents: DataFrame, with_snapshots: DataFrame) -> DataFrame:
-    is_incident = F.col("incident_date").isNotNull()
-    incidents = with_incidents.where(is_incident).select(*_MATCH_KEYS, "incident_id", "incident_date", "severity")
-    snapshots = with_snapshots.where(~is_incident).select(*_MATCH_KEYS, "care_level", "acuity_score")
-    return salted_join(incidents, snapshots, _MATCH_KEYS, "inner")
+def _counted(snapshots: DataFrame) -> DataFrame:
+    return snapshots.groupBy(*_MATCH_KEYS, "care_level", "acuity_score").agg(F.sum("copies").alias("copies"))
+
+
+def _pairs(incidents: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """A row for each incident and copy of a snapshot. The copies are made last, a bounded array at a time."""
+    matched = salted_join(incidents, snapshots, _MATCH_KEYS, "inner")
+    lots = matched.withColumn("left", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_AT_ONCE))))
+    return lots.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_COPIES_AT_ONCE)))))

@@ -1,24 +1,25 @@
 """What the streaming jobs share: their sources, checkpoints, triggers and state store.
 
 Exports come late and come again, by months, so the jobs set no watermark and no row is ever too late.
-Their state therefore grows with the data. It is kept small by remembering fingerprints in place of rows,
+Their state therefore grows with the data. It is kept small by remembering fingerprints in place of whole rows,
 and it lives in RocksDB, on disk and backed by the checkpoint folder, rather than on the executors' heaps.
+A batch touches only the state and the stored rows of its own keys.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from carelake.operators.dedup import FINGERPRINT, with_fingerprint
 from carelake.plans.cleaning import clean
 from carelake.plans.gold import FACTS, to_fact
-from carelake.session import is_local
+from carelake.session import cached, is_local
 from carelake.sources.commits import VersionedTable
 from carelake.sources.filesystem import Folder, literal_path
 from carelake.sources.tables import feed_schema
@@ -95,42 +96,36 @@ class StreamingJob(ABC):
 
 
 def first_arrivals(fingerprinted: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each row, the first time that its fingerprint arrives in any batch.
+    """Some columns of each row, in the first batch that brings its fingerprint.
 
-    On a stream, `dropDuplicates` shuffles every copy of a row to one task. So copies are first combined
-    within each Arrow batch of the scan, as a batch job's partial aggregation would.
+    On a stream, `dropDuplicates` shuffles every copy of a row to one task, whereas an aggregation combines
+    them in the scan. A row is new if all its arrivals bear the time of one batch.
     """
+    timed = fingerprinted.select(*columns, *FINGERPRINT, F.current_timestamp().alias("_batch_time"))
+    seen = timed.groupBy(*columns, *FINGERPRINT).agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+    return seen.where("_is_new").select(*columns)
 
-    def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            different = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
-            yield from different.cast(batch.schema).to_batches()
 
-    narrow = fingerprinted.select(*columns, *FINGERPRINT)
-    return narrow.mapInArrow(combine_copies, narrow.schema).dropDuplicates(list(FINGERPRINT)).drop(*FINGERPRINT)
+def in_steps(stream: DataFrame, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch, read once, to `take` with the step under which its tables commit it.
 
-
-def publish_aggregate(
-    aggregate: DataFrame, table: VersionedTable, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> DataStreamWriter:
-    """Store a streaming aggregate as a new version of `table` after each batch.
-
-    The version is numbered after the batch, so a batch that is replayed after a stop is stored once.
+    The step is numbered after the batch, so a batch that is replayed after a stop is stored once. Spark saves
+    a batch's state only when its rows are consumed, so they are computed even if no table needs them again.
     """
-    writer = aggregate.writeStream.outputMode("complete")
-    return writer.foreachBatch(lambda rows, batch: _publish(table, batch + 1, finish(rows)))
 
+    def run(batch: DataFrame, number: int) -> None:
+        with cached(batch) as rows:
+            rows.count()
+            take(rows, number + 1)
 
-def _publish(table: VersionedTable, step: int, rows: DataFrame) -> None:
-    if table.is_committed(step):
-        drain(rows)
-    else:
-        table.publish(step, rows)
+    return stream.writeStream.outputMode("update").foreachBatch(run)
 
 
-def drain(batch: DataFrame) -> None:
-    """Run a replayed batch without storing it. Spark saves a batch's state only when its rows are consumed."""
-    batch.write.format("noop").mode("overwrite").save()
+def add_to(totals: VersionedTable, step: int, increments: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Store and return a small table of sums with a batch's own sums added."""
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in keys)
+    totals.publish(step, totals.read(step).unionByName(increments).groupBy(*keys).agg(*sums))
+    return totals.read_steps([step])
 
 
 @contextmanager

@@ -5,21 +5,26 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from carelake.domain import SHIFTS
 from carelake.operators.dedup import with_fingerprint
-from carelake.plans.cleaning import COMMUNITY_RULE, apply_types, offending_rows
+from carelake.plans.cleaning import COMMUNITY_RULE, apply_types
+from carelake.plans.gold import to_fact
+from carelake.plans.incremental import SHIFT_COLUMNS
 from carelake.reports.labor import shift_totals
-from carelake.sources.commits import VersionedTable
-from carelake.streaming.jobs import StreamingJob, first_arrivals, publish_aggregate
+from carelake.sources.commits import AppendTable, VersionedTable
+from carelake.streaming.jobs import StreamingJob, add_to, first_arrivals, in_steps
+
+_DAY = ["community_id", "shift_date"]
 
 
 class ShiftLaborStream(StreamingJob):
     """Totals per community and day. Exact repeats count once, even across batches and restarts.
 
-    Shifts of invalid communities go to a Parquet quarantine through a query of their own, so that the
-    main one shuffles only the four columns it needs.
+    Shifts of invalid communities go to a Parquet quarantine. Only they are shuffled whole; of the others, just
+    the four columns that the totals need.
     """
 
     @cached_property
@@ -31,24 +36,23 @@ class ShiftLaborStream(StreamingJob):
         )
         return VersionedTable(self.spark, f"{self.root}/daily_labor", schema)
 
-    @property
-    def quarantine_dir(self) -> str:
-        """Where the shifts of invalid communities are stored."""
-        return f"{self.root}/quarantine/{COMMUNITY_RULE.quarantine_name(SHIFTS)}"
+    @cached_property
+    def quarantine(self) -> AppendTable:
+        """The stored shifts of invalid communities."""
+        path = f"{self.root}/quarantine/{COMMUNITY_RULE.quarantine_name(SHIFTS)}"
+        return AppendTable(self.spark, path, f"{SHIFT_COLUMNS}, source_file string")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        shifts = first_arrivals(
-            self.read_fact("fact_shift", fingerprinted=True), "community_id", "shift_date", "hours_worked", "labor_cost"
-        )
-        daily = shifts.groupBy("community_id", "shift_date").agg(*shift_totals())
-
-        raw = self.read_feed(SHIFTS)
-        invalid = offending_rows(apply_types(with_fingerprint(raw), SHIFTS), SHIFTS, COMMUNITY_RULE)
-        quarantine = first_arrivals(invalid, *raw.columns).writeStream.format("parquet")
-        return {
-            "daily_labor": publish_aggregate(daily, self.totals),
-            "shift_quarantine": quarantine.option("path", self.quarantine_dir),
-        }
+        typed = apply_types(with_fingerprint(self.read_feed(SHIFTS)), SHIFTS)
+        invalid = F.when(COMMUNITY_RULE.is_broken, F.struct(*self.quarantine.columns))
+        shifts = to_fact("fact_shift", typed.withColumn("invalid", invalid), "invalid")
+        new = first_arrivals(shifts, *_DAY, "hours_worked", "labor_cost", "invalid")
+        return {"daily_labor": in_steps(new, self._take)}
+
+    def _take(self, shifts: DataFrame, step: int) -> None:
+        is_valid = F.col("invalid").isNull()
+        self.quarantine.publish(step, shifts.where(~is_valid).select("invalid.*"))
+        add_to(self.totals, step, shifts.where(is_valid).groupBy(*_DAY).agg(*shift_totals()), _DAY)
 
     def result(self) -> DataFrame:
         return self.totals.read()

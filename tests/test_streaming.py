@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -77,7 +79,7 @@ def test_daily_labor_survives_a_crash_and_repeats_across_batches(spark, harness,
     totals = stream.arrive(SHIFTS, rows[900:2000]).crash(moment).arrive(SHIFTS, rows[1500:]).run()
     shifts = gold.fact_shift(spark, messy_dir)
     assert_same_rows(totals.collect(), shifts.groupBy("community_id", "shift_date").agg(*shift_totals()).collect())
-    quarantined = spark.read.parquet(stream.job().quarantine_dir).count()
+    quarantined = stream.job().quarantine.read().count()
     assert quarantined + shifts.count() == len({tuple(row.values()) for row in rows})
 
 
@@ -203,15 +205,50 @@ def test_a_polling_job_takes_files_as_they_come(harness):
         query.stop()
 
 
-def test_copies_of_a_row_are_combined_before_they_reach_the_state(harness):
+def test_copies_of_a_row_are_combined_in_the_jvm_before_they_reach_the_state(harness, capsys):
     stream = harness(IncidentWindowStream).arrive(INCIDENTS, [incident("I1", "2025-03-09")] * 30_000)
     (query,) = stream.job().start()
     query.awaitTermination()
-    (dedupe,) = [state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"]
-    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    query.explain()
+    operators = re.findall(r"Exchange|partial_min|InArrow|Python|FileScan", capsys.readouterr().out)
+    assert operators == ["Exchange", "partial_min", "FileScan"]
     assert rows_of(stream.job().result(), "incidents") == [(1,)] * 7
 
 
+def stored_rows(folder) -> list[int]:
+    return [pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet")]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "feed"),
+    [(FallEpisodeStream, INCIDENTS), (LeaseStatusStream, LEASES), (IncidentCareLevelStream, INCIDENTS)],
+)
+def test_one_row_after_many_writes_only_a_few(harness, tmp_path, job_type, feed):
+    rows = [incident(f"I{n}", "2025-03-09", resident_id=f"R{n % 1000}", lease_id=f"L{n % 1000}") for n in range(2001)]
+    stream = harness(job_type)
+    stream.arrive(feed, rows[1:]).run()
+    before = sum(stored_rows(tmp_path / "out"))
+    stream.arrive(feed, rows[:1]).run()
+    assert before >= 1000 and 0 < sum(stored_rows(tmp_path / "out")) - before <= 3
+
+
+def test_the_pairs_of_one_resident_are_made_by_all_tasks(harness, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    snapshots = [{"resident_id": "R1", "community_id": "C001", "first_name": str(n)} for n in range(200)]
+    stream = harness(IncidentCareLevelStream).arrive(RESIDENTS, snapshots)
+    stream.arrive(INCIDENTS, [incident(f"I{n}", "2025-01-09") for n in range(1000)]).run()
+    by_task = stored_rows(tmp_path / "out/incident_care_level")
+    assert sum(by_task) == 200_000 and max(by_task) < 100_000 and sum(stored_rows(tmp_path / "out/seen_snapshots")) == 1
+
+
+def test_an_absurd_rate_that_is_corrected_leaves_no_trace(harness):
+    rates = {"L1": "4150.25", "L2": "1e300", "L3": "-5e-324", "L4": "0"}
+    stream = harness(LeaseStatusStream)
+    stream.arrive(LEASES, [{"lease_id": lease, "monthly_rate": rate} for lease, rate in rates.items()]).run()
+    correction = {"lease_id": "L2", "monthly_rate": "100", "source_file": "yardi_leases_2025_02.csv"}
+    assert rows_of(stream.arrive(LEASES, [correction]).run()) == [(None, 4, 0, 4250.25)]
+
+
 def test_a_job_leaves_the_session_settings_as_it_found_them(spark, harness):
     before = spark.conf.getAll
     assert harness(LeaseStatusStream).run().isEmpty()
