@@ -1,136 +1,114 @@
 """The themes that reviews talk about, and which of them go with low ratings.
 
-A theme is a group of words that keep each other's company within sentences. Spark counts how often
-words are neighbours; that table has a fixed size, and spectral clustering cuts it into themes. Unlike an
-iterative topic model, this reads the texts a fixed number of times and gives the same themes each run.
+A theme is a group of words that keep each other's company within sentences. Spark counts how often any two
+words are neighbours, and spectral clustering cuts that graph into themes. Unlike an iterative topic model,
+this reads the texts a fixed number of times and gives the same themes each run.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import LOW_RATING_RANGE, RATING_RANGE
-from carelake.functions.numbers import on_scale
+from carelake.functions.numbers import on_scale, sum_where
 from carelake.functions.text import sentences, words
+from carelake.models.word_clusters import cluster_words
 from carelake.operators.dedup import FINGERPRINT, with_fingerprint
-from carelake.operators.frames import local_table
+from carelake.operators.skew import broadcast_if_small
 from carelake.plans.gold import open_star
 from carelake.session import materialize
 
 THEME_COUNT = 8
-VOCABULARY_SIZE = 1000
-
+STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german", "portuguese")
+NO_THEME = 0
+
+# Words with which reviewers say who they are and since when, rather than what they think.
+INTRODUCTION_WORDS = """
+    mother mom father dad parents grandmother grandma grandfather grandpa aunt uncle sister brother wife husband
+    madre padre abuela abuelo tía tío hermana hermano esposa esposo
+    moved lived lives living since ago last vive aquí
+    spring summer autumn winter january february march april june july august september october november december
+    enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre
+""".split()
+
+_ALL_REVIEWS = -1
 _NEIGHBOUR_DISTANCE = 3
 _LABEL_TERMS = 8
-_REFINEMENTS = 20
-
-
-@dataclass(frozen=True)
-class Theme:
-    """A theme's words, most telling first, each with the share of its neighbours that lie in the theme."""
-
-    number: int
-    weights: dict[str, float]
-
-    @property
-    def label(self) -> str:
-        """The leading words."""
-        return ", ".join(list(self.weights)[:_LABEL_TERMS])
 
 
 def review_sentences(reviews: DataFrame) -> DataFrame:
-    """One row per sentence with its content words (`terms`) and its review's identity, place and rating."""
+    """One row per sentence with its content words (`terms`) and its review's identity, place and rating.
+
+    Every review has at least one row, though maybe without terms.
+    """
     split = with_fingerprint(reviews).select(
         *FINGERPRINT,
         "community_id",
         on_scale("rating", RATING_RANGE).alias("rating"),
-        F.posexplode(sentences("review_text")).alias("sentence", "text"),
+        F.posexplode(sentences(F.coalesce("review_text", F.lit("")))).alias("sentence", "text"),
     )
-    remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
-    return remover.transform(split.withColumn("words", words("text"))).drop("text", "words").where(F.size("terms") > 0)
-
-
-def discover_themes(texts: DataFrame, count: int = THEME_COUNT, vocabulary_size: int = VOCABULARY_SIZE) -> list[Theme]:
-    """Group the most frequent words of `review_sentences` into at most `count` themes, largest first."""
-    frequent = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in frequent.orderBy(F.desc("count"), "term").limit(vocabulary_size).collect()]
-    together = _neighbour_counts(texts, vocabulary)
-    degree = together.sum(axis=1)
-    if not degree.any():
-        return []
-    cluster = _spectral_clusters(together, count)
-    groups = [np.flatnonzero((cluster == index) & (degree > 0)) for index in np.unique(cluster[degree > 0])]
-    themes = []
-    for number, members in enumerate(sorted(groups, key=lambda members: -degree[members].sum()), start=1):
-        inside = together[np.ix_(members, members)].sum(axis=1)
-        loyalty = inside / degree[members]
-        order = np.argsort(-inside * loyalty**4, kind="stable")
-        themes.append(Theme(number, {vocabulary[members[i]]: float(loyalty[i]) for i in order}))
-    return themes
-
-
-def _neighbour_counts(texts: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How often two vocabulary words stand within a few words of each other, as a symmetric matrix."""
-    indexes = F.broadcast(local_table(texts.sparkSession, enumerate(vocabulary), "index int, term string"))
-    pairs = (
-        texts.select("terms", F.posexplode("terms").alias("position", "term"))
-        .select("term", F.explode(F.slice("terms", F.col("position") + 2, _NEIGHBOUR_DISTANCE)).alias("neighbour"))
-        .join(indexes, "term")
-        .join(indexes.toDF("other", "neighbour"), "neighbour")
-        .where(F.col("index") != F.col("other"))
+    ignored = [word for language in STOP_WORD_LANGUAGES for word in StopWordsRemover.loadDefaultStopWords(language)]
+    remover = StopWordsRemover(
+        inputCol="words", outputCol="terms", stopWords=ignored + INTRODUCTION_WORDS, caseSensitive=True
     )
-    counts = pairs.groupBy("index", "other").count().toArrow()
-    together = np.zeros((len(vocabulary), len(vocabulary)))
-    together[counts["index"].to_numpy(), counts["other"].to_numpy()] = counts["count"].to_numpy()
-    return together + together.T
-
-
-def _spectral_clusters(together: np.ndarray, count: int) -> np.ndarray:
-    """Regularised spectral clustering (Qin and Rohe, 2013), which keeps rare stock phrases from becoming themes."""
-    degree = together.sum(axis=1)
-    scale = 1 / np.sqrt(degree + degree.mean())
-    points = np.linalg.eigh(together * np.outer(scale, scale)).eigenvectors[:, -count:]
-    # The start centres are the points that stand out most from those chosen before, so no seed is needed.
-    remainder, centres = points.copy(), []
-    for _ in range(points.shape[1]):
-        pick = np.linalg.norm(remainder, axis=1).argmax()
-        direction = remainder[pick] / np.linalg.norm(remainder[pick])
-        remainder -= np.outer(remainder @ direction, direction)
-        centres.append(points[pick])
-    for _ in range(_REFINEMENTS):
-        cluster = (points @ np.transpose(centres) / np.linalg.norm(centres, axis=1)).argmax(axis=1)
-        centres = [points[cluster == index].sum(axis=0) for index in np.unique(cluster)]
-    return cluster
-
-
-def theme_ratings(texts: DataFrame, themes: list[Theme]) -> DataFrame:
+    return remover.transform(split.withColumn("words", words("text"))).drop("text", "words")
+
+
+def discover_themes(texts: DataFrame, count: int = THEME_COUNT) -> tuple[DataFrame, list[str]]:
+    """Group the words of `review_sentences` into at most `count` themes, numbered from 1 by falling size.
+
+    Returns each `term` with its `topic` and its `loyalty`, the share of its neighbours in that theme, and the
+    themes' most telling words.
+    """
+    edges = materialize(_neighbour_counts(texts))
+    clusters = broadcast_if_small(materialize(cluster_words(edges, count)))
+    placed = edges.join(clusters, "term").join(clusters.toDF("other", "other_cluster"), "other", "left")
+    members = materialize(placed.groupBy("term", "cluster").agg(
+        F.sum("weight").alias("degree"), sum_where(F.col("cluster") == F.col("other_cluster"), "weight").alias("inside")
+    )).withColumn("loyalty", F.col("inside") / F.col("degree"))
+
+    sizes = members.groupBy("cluster").agg(F.sum("degree").alias("size")).orderBy(F.desc("size"), "cluster")
+    order = [row.cluster for row in sizes.collect()]
+    telling = Window.partitionBy("cluster").orderBy(F.desc(F.col("inside") * F.col("loyalty") ** 4), "term")
+    leaders = members.withColumn("rank", F.row_number().over(telling)).where(F.col("rank") <= _LABEL_TERMS).collect()
+    leaders.sort(key=lambda row: row.rank)
+    labels = [", ".join(row.term for row in leaders if row.cluster == cluster) for cluster in order]
+    topic = F.array_position(F.lit(order).cast("array<int>"), F.col("cluster")).cast("int")
+    return members.select("term", topic.alias("topic"), "loyalty"), labels
+
+
+def _neighbour_counts(texts: DataFrame) -> DataFrame:
+    """How often (`weight`) a `term` and an `other` stand within a few words of each other, in both orders."""
+    ahead = range(1, _NEIGHBOUR_DISTANCE + 1)
+    pairs = F.transform("terms", lambda term, at: F.array(*(F.struct(term, F.get("terms", at + n)) for n in ahead)))
+    near = texts.select(F.inline(F.flatten(pairs)).alias("term", "other")).where(F.col("term") != F.col("other"))
+    counts = near.groupBy(F.least("term", "other").alias("a"), F.greatest("term", "other").alias("b")).count()
+    return counts.selectExpr("stack(2, a, b, b, a) AS (term, other)", "count AS weight")
+
+
+def theme_ratings(texts: DataFrame, lexicon: DataFrame, labels: list[str]) -> DataFrame:
     """For each community and theme, the reviews that raise it and how much more often they are rated low.
 
     A sentence belongs to the theme whose words weigh most in it, and a review raises the themes of its
-    sentences. `excess_low_reviews` is the number of low ratings beyond the community's usual share, and
-    `concern_rank` orders a community's themes by it.
+    sentences; one that raises none counts under topic 0. `excess_low_reviews` is the number of low ratings
+    beyond the share among all the `community_reviews`, and `concern_rank` orders a community's themes by it.
     """
-    spark = texts.sparkSession
-    lexicon = [(term, theme.number, weight) for theme in themes for term, weight in theme.weights.items()]
     review = [*FINGERPRINT, "community_id", "rating"]
     votes = (
-        texts.select(*review, "sentence", F.explode("terms").alias("term"))
-        .join(F.broadcast(local_table(spark, lexicon, "term string, topic int, weight double")), "term")
+        texts.select(*review, "sentence", F.explode_outer("terms").alias("term"))
+        .join(broadcast_if_small(lexicon), "term", "left")
         .repartition(*FINGERPRINT)
         .groupBy(*review, "sentence", "topic")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("loyalty").alias("weight"))
     )
     raised = (
         votes.groupBy(*review, "sentence").agg(F.max(F.struct("weight", "topic"))["topic"].alias("topic"))
         .groupBy(*review).agg(F.collect_set("topic").alias("topics"))
     )
-    # Topic 0 stands for all of a community's reviews, as the baseline.
-    mentions = raised.withColumn("topic", F.explode(F.array_append("topics", 0)))
+    topics = F.when(F.size("topics") > 0, F.col("topics")).otherwise(F.lit([NO_THEME]))
+    mentions = raised.withColumn("topic", F.explode(F.array_append(topics, _ALL_REVIEWS)))
     totals = mentions.groupBy("community_id", "topic").agg(
         F.count("*").alias("reviews"),
         F.count("rating").alias("rated"),
@@ -138,18 +116,18 @@ def theme_ratings(texts: DataFrame, themes: list[Theme]) -> DataFrame:
         F.count_if(F.col("rating").between(*LOW_RATING_RANGE)).alias("low_reviews"),
     ).withColumn("low_share", F.try_divide("low_reviews", "rated"))
     community = Window.partitionBy("community_id")
-    usual_share = F.max(F.when(F.col("topic") == 0, F.col("low_share"))).over(community)
-    labels = F.lit([theme.label for theme in themes]).cast("array<string>")
-    compared = totals.withColumn("usual_share", usual_share).where(F.col("topic") > 0).select(
+    usual = F.max(F.when(F.col("topic") == _ALL_REVIEWS, F.struct("reviews", "low_share"))).over(community)
+    compared = totals.withColumn("usual", usual).where(F.col("topic") != _ALL_REVIEWS).select(
         "community_id",
         "topic",
-        F.get(labels, F.col("topic") - 1).alias("top_terms"),
+        F.get(F.lit(["(no theme)", *labels]), "topic").alias("top_terms"),
         "reviews",
+        F.col("usual.reviews").alias("community_reviews"),
         "avg_rating",
         "low_reviews",
         "low_share",
-        F.try_divide("low_share", "usual_share").alias("low_rating_lift"),
-        (F.col("low_reviews") - F.col("rated") * F.col("usual_share")).alias("excess_low_reviews"),
+        F.try_divide("low_share", "usual.low_share").alias("low_rating_lift"),
+        (F.col("low_reviews") - F.col("rated") * F.col("usual.low_share")).alias("excess_low_reviews"),
     )
     by_concern = community.orderBy(F.desc_nulls_last("excess_low_reviews"), "topic")
     return compared.withColumn("concern_rank", F.row_number().over(by_concern))
@@ -158,4 +136,4 @@ def theme_ratings(texts: DataFrame, themes: list[Theme]) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str, count: int = THEME_COUNT) -> DataFrame:
     """The themes found in review text, and which of them go with low ratings in each community."""
     texts = materialize(review_sentences(open_star(spark, data_dir).distinct_rows("fact_review")))
-    return theme_ratings(texts, discover_themes(texts, count))
+    return theme_ratings(texts, *discover_themes(texts, count))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, timedelta
+from itertools import product
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -220,6 +221,18 @@ def test_planted_themes_are_recovered_and_blamed_in_the_right_community(spark, t
     assert {row.community_id: set(row.top_terms.split(", ")) for row in topics if row.concern_rank == 1} == trouble
 
 
+def test_a_community_whose_reviews_use_only_rare_words_is_reported_in_full(spark, tmp_path):
+    # The reviews are made up, from 1,331 common words and a few rare ones.
+    draw, common = random.Random(9), ["x" + "".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    reviews = [("C001", "5", " ".join(draw.sample(common, 100))) for _ in range(200)]
+    reviews += [("C002", "1", text) for text in ("Bedbugs everywhere.", "Mould!", "It is what it is", None)]
+    columns = ("review_id", "community_id", "rating", "review_text")
+    rows = [dict(zip(columns, (str(number), *review))) for number, review in enumerate(reviews)]
+    topics = review_topics(spark, write_feeds(tmp_path, gbp_reviews=rows), count=3).collect()
+    assert {(row.community_id, row.community_reviews) for row in topics} == {("C001", 200), ("C002", 4)}
+    assert sum(row.low_reviews for row in topics if row.community_id == "C002") == 4
+
+
 def test_planted_shifts_are_flagged_for_the_right_reason(spark, tmp_path):
     def shift(name, employee="E1", community="C001", role="RN", hours="8", rate="40"):
         columns = ("shift_id", "employee_id", "community_id", "role", "hours_worked", "hourly_rate")
