@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from carelake.audits import completeness, identity, keys, values
+from carelake.audits import completeness, dictionary, identity, inventory, keys, values
 from carelake.models import (
     labor_forecast,
     leads,
@@ -13,8 +13,8 @@ from carelake.models import (
     shift_anomalies,
 )
 from carelake.plans import gold, incremental, silver
-from carelake.reports import care, census, incidents, labor, leasing, marketing, moveouts, occupancy, scorecard
-from carelake.semantic import dashboard, security, selection
+from carelake.reports import care, census, incidents, labor, leasing, marketing, moveouts, occupancy, scorecard, stays
+from carelake.semantic import cube, dashboard, security, selection
 from carelake.streaming.housing import LeaseStatusStream, OccupancyStream
 from carelake.streaming.incidents import FallEpisodeStream, IncidentCareLevelStream, IncidentWindowStream
 from carelake.streaming.ingest import ExportIngestStream
@@ -49,6 +49,7 @@ QUERIES = {
         dashboard.top_reasons_overall,
         dashboard.incident_rate_by_level,
         dashboard.regional_measures,
+        cube.measure_cube,
         selection.star_filter,
         security.rls_region,
         security.rls_community,
@@ -62,6 +63,7 @@ QUERIES = {
         census.census_roll_forward,
         census.approx_distinct_residents,
         census.readmissions,
+        stays.resident_stays,
         care.care_level_intervals,
         care.care_level_transitions,
         care.care_mix_projection,
@@ -91,13 +93,14 @@ QUERIES = {
         values.date_format_recovery,
         values.approx_column_profile,
         values.approx_placeholder_ids,
+        dictionary.data_dictionary_audit,
         keys.dedup_across_files,
         keys.repeated_key_audit,
         keys.orphan_key_audit,
         completeness.calendar_coverage,
         completeness.late_row_audit,
         completeness.discharge_lease_reconciliation,
-        completeness.layer_inventory,
+        inventory.layer_inventory,
         completeness.incident_reporter_audit,
         completeness.export_volume_audit,
         identity.resident_identity_clusters,

@@ -12,11 +12,15 @@ from datetime import UTC, date, datetime
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from carelake.audits.inventory import register_tables, warehouse_catalog
 from carelake.catalog import QUERIES, STREAMS
 from carelake.domain import CALENDAR, REPORTING_PERIOD, Period
+from carelake.operators.frames import local_table
 from carelake.plans.gold import open_star, register_views
-from carelake.plans.layout import Layer
+from carelake.plans.layout import Layer, Warehouse
 from carelake.plans.rebuild import LAYERS, rebuild_warehouse
+from carelake.plans.replay import replay_quarantine
+from carelake.plans.sync import sync_warehouse
 from carelake.semantic.axes import AXES
 from carelake.semantic.dashboard import all_measures, dashboard_refresh
 from carelake.semantic.security import ROLES, ConflictingAccessError, read_users, secure_star
@@ -45,14 +49,28 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
-    run_timestamp = args.run_timestamp or datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
+    calendar = Period(*args.calendar)
     run = rebuild_warehouse(
-        spark, args.delivery, args.warehouse, run_timestamp, args.last_layer, args.month_first, Period(*args.calendar)
+        spark, args.delivery, args.warehouse, args.run_timestamp, args.last_layer, args.month_first, calendar
     )
     _emit(run.inventory().orderBy("layer", "table_name"), args)
     return 1 if args.last_layer == "Gold" and not run.gold else 0
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> int:
+    report = sync_warehouse(spark, args.delivery, args.warehouse, args.run_timestamp, Period(*args.calendar))
+    return _emit(report.orderBy("layer", "table_name"), args)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
+    released = replay_quarantine(spark, args.warehouse, dict(args.correct), args.run_timestamp)
+    return _emit(local_table(spark, released.items(), "source string, released_rows long"), args)
+
+
+def _tables(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _emit(warehouse_catalog(spark, args.warehouse, args.delivery), args)
+
+
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> int:
     return _emit(source_catalog(spark, args.delivery), args)
 
@@ -77,7 +95,14 @@ def _measures(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    register_views(_visible_star(spark, args))
+    if args.user is None:
+        register_tables(Warehouse(spark, args.warehouse))
+    else:
+        # Bronze and Silver have no row-level security, so a user gets a session without them and without files.
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.runSQLOnFiles", "false")
+    if args.user is not None or not any(folder.names() for folder in Warehouse(spark, args.warehouse).layers.values()):
+        register_views(_visible_star(spark, args))
     return _emit(spark.sql(args.statement), args)
 
 
@@ -115,6 +140,16 @@ def _parser() -> argparse.ArgumentParser:
     viewer = argparse.ArgumentParser(add_help=False)
     viewer.add_argument("--user", help="see the star as the director with this email")
     viewer.add_argument("--role", choices=_ROLES, default="region", help="the access list to find the user in")
+    stamped = argparse.ArgumentParser(add_help=False)
+    now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S")
+    stamped.add_argument("--run-timestamp", default=now, help="ISO time of the run; now by default")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("delivery")
+    loading.add_argument("warehouse")
+    loading.add_argument(
+        "--calendar", nargs=2, type=date.fromisoformat, default=[CALENDAR.start, CALENDAR.end],
+        metavar=("FIRST", "LAST"), help="the days of the date dimension",
+    )
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--start", type=date.fromisoformat, default=REPORTING_PERIOD.start)
     dated.add_argument("--end", type=date.fromisoformat, default=REPORTING_PERIOD.end)
@@ -128,16 +163,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    rebuild = command("rebuild", _rebuild, "replace a warehouse with the content of a delivery")
-    rebuild.add_argument("delivery")
-    rebuild.add_argument("warehouse")
-    rebuild.add_argument("--run-timestamp", help="ISO time of the run; now by default")
+    rebuild = command("rebuild", _rebuild, "replace a warehouse with the content of a delivery", loading, stamped)
     rebuild.add_argument("--last-layer", choices=LAYERS, default="Gold")
     rebuild.add_argument("--month-first", action="store_true", help="also read dates such as 3/7/2025")
-    rebuild.add_argument(
-        "--calendar", nargs=2, type=date.fromisoformat, default=[CALENDAR.start, CALENDAR.end],
-        metavar=("FIRST", "LAST"), help="the days of the date dimension",
-    )
+    command("sync", _sync, "update a warehouse with a delivery's new, changed and withdrawn files", loading, stamped)
+
+    replay = command("replay", _replay, "release quarantined rows under corrected community ids", stamped)
+    replay.add_argument("warehouse")
+    replay.add_argument("--correct", nargs=2, action="append", required=True, metavar=("WRONG", "RIGHT"))
+
+    tables = command("tables", _tables, "list a warehouse's tables and columns, and the absent tables")
+    tables.add_argument("warehouse")
+    tables.add_argument("--delivery", help="also expect a table for every source in this folder")
 
     command("catalog", _catalog, "list a delivery's files and their problems").add_argument("delivery")
     command("drift", _drift, "list the header versions in a delivery").add_argument("delivery")
@@ -153,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("--region", "--community", "--care-level"):
         measures.add_argument(option, nargs="+")
 
-    sql = command("sql", _sql, "run Spark SQL over the star", viewer)
+    sql = command("sql", _sql, "run Spark SQL over the stored tables, or over a user's star", viewer)
     sql.add_argument("warehouse")
     sql.add_argument("statement")
 

@@ -13,6 +13,7 @@ from carelake import domain
 from carelake.domain import CALENDAR, FEED_COLUMNS, Period
 from carelake.functions.dates import days_of, feed_month, month_start
 from carelake.functions.places import region_of, state_of
+from carelake.functions.text import quote_name
 from carelake.operators.dedup import fingerprint_of
 from carelake.plans.layout import Layer, Repeats, Warehouse
 from carelake.plans.silver import open_silver
@@ -66,7 +67,9 @@ FACTS = {
     "fact_lead": _event_fact(domain.LEADS, "created_date"),
 }
 GOLD_TABLES = (*FACTS, *DIMENSION_KEYS)
-GOLD_SOURCES = frozenset(fact.source for fact in FACTS.values())
+DERIVED_DIMENSIONS = ("dim_community", "dim_resident", "dim_unit")
+FACT_OF_SOURCE = {fact.source: name for name, fact in FACTS.items()}
+GOLD_SOURCES = frozenset(FACT_OF_SOURCE)
 
 
 def to_fact(name: str, cleaned: DataFrame, *extra_columns: str) -> DataFrame:
@@ -158,7 +161,7 @@ def derive_star(silver: Layer, calendar: Period = CALENDAR) -> Layer:
 def open_star(spark: SparkSession, data_dir: str) -> Layer:
     """The stored star of a warehouse, or else one derived from the layers that the folder has."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.root.has("gold"):
+    if warehouse.gold.names():
         days = warehouse.gold.read("dim_date", "date date").collect()
         return Layer.stored(warehouse.gold, Period(min(days).date, max(days).date))
     return derive_star(open_silver(spark, data_dir))
@@ -179,24 +182,30 @@ def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLE
     return Layer.stored(gold, star.calendar)
 
 
+def published_star(spark: SparkSession, data_dir: str, output: Warehouse) -> Layer:
+    """The stored star of `data_dir`. If it has none, one is derived and stored in `output` first."""
+    star = open_star(spark, data_dir)
+    return star if Warehouse(spark, data_dir).gold.names() else store_star(star, output.gold)
+
+
 def register_views(star: Layer) -> None:
     """Make the star's tables available to `spark.sql` under their names."""
     map_concurrently(star.spark, lambda name: star.table(name).createOrReplaceTempView(name), GOLD_TABLES)
 
 
-def describe_columns(star: Layer) -> DataFrame:
-    """Position, type and nulls of every column of the star, with its table's row count."""
-
-    def describe(name: str) -> DataFrame:
-        table = star.table(name)
-        columns = ", ".join(
-            f"struct('{name}' AS table_name, '{column}' AS column_name, {position} AS column_position, "
-            f"'{data_type}' AS data_type, count(*) AS row_count, count_if({column} IS NULL) AS null_count)"
-            for position, (column, data_type) in enumerate(table.dtypes, start=1)
-        )
-        return table.selectExpr(f"array({columns}) AS columns").select(F.inline("columns"))
-
-    return star.stack(GOLD_TABLES, describe)
+def describe_table(name: str, table: DataFrame) -> DataFrame:
+    """Position, type and nulls of every column of a table, with its row count."""
+    nulls = ", ".join(f"count_if({quote_name(column)} IS NULL)" for column in table.columns)
+    names, kinds = (F.lit(list(values)) for values in zip(*table.dtypes))
+    counts = table.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls")
+    return counts.select("row_count", F.posexplode("nulls").alias("index", "null_count")).select(
+        F.lit(name).alias("table_name"),
+        F.get(names, "index").alias("column_name"),
+        (F.col("index") + 1).alias("column_position"),
+        F.get(kinds, "index").alias("data_type"),
+        "row_count",
+        "null_count",
+    )
 
 
 def gold_build(
@@ -206,7 +215,7 @@ def gold_build(
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "gold"))
     stored = store_star(derive_star(open_silver(spark, data_dir), calendar), warehouse.gold)
     register_views(stored)
-    return describe_columns(stored)
+    return stored.stack(GOLD_TABLES, lambda name: describe_table(name, stored.table(name)))
 
 
 def dim_community(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Warehouse:
         self.bronze = TableFolder(spark, self.root.child("bronze"))
         self.silver = TableFolder(spark, self.root.child("silver"))
         self.gold = TableFolder(spark, self.root.child("gold"))
+        self.layers = {"Bronze": self.bronze, "Silver": self.silver, "Gold": self.gold}
         self.dashboard = TableFolder(spark, self.root.child("dashboard"))
         self.quarantine_dir = self.root.child("quarantine")
         self.log_dir = self.root.child("logs")

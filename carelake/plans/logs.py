@@ -14,6 +14,7 @@ from carelake.sources.tables import replace_csv
 
 PROCESSED = "PROCESSED"
 REJECTED = "REJECTED"
+WITHDRAWN = "WITHDRAWN"
 
 
 class RunEntry(NamedTuple):

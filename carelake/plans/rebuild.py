@@ -48,10 +48,9 @@ class Rebuild:
 
     def inventory(self, *layers: str) -> DataFrame:
         """The row count of each table that this run stored, in all layers or the named ones."""
-        folders = dict(zip(LAYERS, (self.warehouse.bronze, self.warehouse.silver, self.warehouse.gold)))
         nothing = local_table(self.warehouse.spark, [], "layer string, table_name string, row_count long")
         counts = (
-            folders[layer].row_counts(tables).withColumn("layer", F.lit(layer))
+            self.warehouse.layers[layer].row_counts(tables).withColumn("layer", F.lit(layer))
             for layer in layers or LAYERS
             if (tables := self.stored_tables(layer))
         )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -61,7 +61,7 @@ def derive_silver(bronze: TableFolder) -> Layer:
 def open_silver(spark: SparkSession, data_dir: str) -> Layer:
     """The stored Silver layer of a warehouse, or else one derived from the folder's Bronze tables."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.root.has("silver"):
+    if warehouse.silver.names():
         return Layer.stored(warehouse.silver)
     return derive_silver(open_bronze(spark, data_dir))
 
@@ -76,6 +76,13 @@ class SilverLoad:
     violations: Mapping[Rule, int] = field(default_factory=dict)
     error: str | None = None
 
+    @classmethod
+    def total(cls, loads: Sequence[SilverLoad]) -> SilverLoad:
+        """Several loads of one source, added up."""
+        violations = {rule: sum(load.violations.get(rule, 0) for load in loads) for rule in RULES}
+        rows, duplicates = sum(load.bronze_rows for load in loads), sum(load.duplicate_rows for load in loads)
+        return cls(loads[0].source, rows, duplicates, violations)
+
     @property
     def silver_rows(self) -> int:
         """The rows that were stored."""
@@ -166,12 +173,15 @@ def silver_build(
     output_dir: str | None = None,
     run_timestamp: str = CLOSING_RUN_TIMESTAMP,
 ) -> DataFrame:
-    """Store Silver and quarantine for the eight feeds, and account for every input row of each.
+    """Store Silver and quarantine for every Bronze table, and account for every input row of each.
 
-    A feed that cannot be cleaned has no account; the run log says why.
+    In a folder that is not a warehouse, those are the eight feeds. A table that cannot be cleaned has no account;
+    the run log says why.
     """
     warehouse = Warehouse(spark, output_dir or new_work_folder(spark, "silver"))
-    loads = load_silver(open_bronze(spark, data_dir), FEED_COLUMNS, warehouse)
+    source = Warehouse(spark, data_dir)
+    tables = source.bronze.names() if source.root.has("bronze") else FEED_COLUMNS
+    loads = load_silver(open_bronze(spark, data_dir), tables, warehouse)
     store_run_log(warehouse, run_timestamp, [load.log_entry() for load in loads])
     accounts = [
         (

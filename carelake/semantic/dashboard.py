@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import REPORTING_PERIOD, Period
 from carelake.operators.frames import local_table, side_by_side
-from carelake.plans.gold import open_star, store_star
+from carelake.plans.gold import open_star, published_star
 from carelake.plans.layout import Layer, Warehouse
 from carelake.semantic import measures
 from carelake.semantic.axes import SCOPE_NAMES, names_of, period_axis, resolve
@@ -95,10 +95,7 @@ def dashboard_refresh(
     If `data_dir` has no stored star, the whole star is published first.
     """
     output = Warehouse(spark, output_dir or new_work_folder(spark, "dashboard"))
-    star = open_star(spark, data_dir)
-    if not Warehouse(spark, data_dir).root.has("gold"):
-        star = store_star(star, output.gold)
-    return refresh_dashboard(star, output.dashboard, period)
+    return refresh_dashboard(published_star(spark, data_dir, output), output.dashboard, period)
 
 
 def kpi_summary(spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_VIEW) -> DataFrame:

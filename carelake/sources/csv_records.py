@@ -59,6 +59,15 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return _read_text(spark, paths).where(~F.col("text").rlike(r"\A[ \t]*\z")).drop("split")
 
 
+def sum_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """For each file and split: its lines, the sum of their hashes, and that sum weighted by line number."""
+    lines = _read_text(spark, paths, lineSep="\n").withColumns({
+        "line": F.monotonically_increasing_id() % (1 << 33), "hash": F.xxhash64("text").cast("decimal(19,0)")
+    })
+    weighted = F.sum(F.col("hash") * F.col("line")) - F.min("line") * F.sum("hash")
+    return lines.groupBy("source_file", "split").agg(F.count("*"), F.sum("hash"), weighted)
+
+
 def read_small_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The non-blank records of files that each fit in a task: (`source_file`, `text`, `is_header`)."""
     records = _records_in(F.ltrim("text", F.lit("\ufeff")))

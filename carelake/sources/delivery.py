@@ -47,6 +47,7 @@ class ExportFile:
     name: str
     path: str
     size: int = 0
+    modified: int = 0
     header: tuple[str, ...] = ()
     record_count: int = 0
     overlong_records: int = 0
@@ -79,7 +80,7 @@ def list_exports(spark: SparkSession, delivery_dir: str, names: Iterable[str] |
 def _with_header(folder: Folder, name: str) -> ExportFile:
     file = ExportFile(name, folder.child(name))
     try:
-        file = replace(file, size=folder.size(name))
+        file = replace(file, size=folder.size(name), modified=folder.modified(name))
         with folder.open_lines(name) as lines:
             unmarked = (line.removeprefix("\ufeff") + "\n" for line in lines)
             header = next(csv.reader(dropwhile(lambda line: not line.strip(" \t\n"), unmarked)), None)
@@ -107,6 +108,16 @@ def inspect_exports(spark: SparkSession, files: Sequence[ExportFile]) -> list[Ex
     return [inspected.get(file.name, file) for file in files]
 
 
+def checksums(spark: SparkSession, files: Sequence[ExportFile]) -> dict[str, str]:
+    """A checksum of each file that depends on its lines and their order, but not on how it is split among tasks."""
+    sums = {file.name: (0, 0, 0) for file in files}
+    if paths := [_visible(spark, file).path for file in files if file.problem is None]:
+        for name, _, lines, plain, weighted in sorted(csv_records.sum_lines(spark, paths).collect()):
+            before, so_far, weighted_so_far = sums[name]
+            sums[name] = before + lines, so_far + int(plain), weighted_so_far + int(weighted) + before * int(plain)
+    return {file.name: "/".join(map(str, (file.size, *sums[file.name]))) for file in files}
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark's readers pass over a file of this name."""
     return name.startswith(("_", "."))

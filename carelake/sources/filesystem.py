@@ -25,7 +25,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._spark, self._jvm = spark, spark._jvm
         self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +33,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> Folder:
+        """A folder inside this one."""
+        return Folder(self._spark, self.child(name))
+
     def has(self, name: str) -> bool:
         """Whether an entry of this name exists."""
         return self._system.exists(self._entry(name))

@@ -97,3 +97,10 @@ def replace_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+
+
+def read_stored_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str]) -> DataFrame:
+    """Files of one header that `replace_csv` wrote, as text exactly as it was: an empty text is not null."""
+    reader = spark.read.schema(", ".join(f"field_{position} string" for position in range(len(header))))
+    reader = reader.options(header=True, escape='"', multiLine=True, lineSep="\n", nullValue=uuid.uuid4().hex)
+    return reader.csv([literal_path(path) for path in paths]).toDF(*header)

@@ -45,6 +45,20 @@ def test_sql_sees_only_the_users_rows(folders, result_of):
     assert rows_of(result_of(*question, "--user", "Head@x.example")) == [("C006",)]
 
 
+def test_bronze_and_silver_have_sql_names_but_not_for_a_user(folders, result_of):
+    statement = "SELECT count(*) FROM bronze_roster UNION ALL SELECT count(*) FROM silver_roster"
+    question = ("sql", folders["warehouse"], statement)
+    assert rows_of(result_of(*question)) == [(1,), (2,)]
+    assert main([*question, "--user", "head@x.example"]) == 1
+
+
+def test_a_warehouse_is_synced_corrected_and_listed(result_of, tmp_path):
+    delivery, warehouse = write_files(tmp_path / "in", {"t.csv": "community_id\nc1\n"}), str(tmp_path / "out")
+    assert rows_of(result_of("sync", delivery, warehouse), "layer", "rows_added") == [("Bronze", 1), ("Silver", 0)]
+    assert rows_of(result_of("replay", warehouse, "--correct", "c1", "C001")) == [("t", 1)]
+    assert ("silver_t", 1) in rows_of(result_of("tables", warehouse), "table_name", "row_count")
+
+
 @pytest.mark.parametrize("command", ["catalog", "drift"])
 def test_a_delivery_can_be_inspected(folders, result_of, command):
     assert result_of(command, folders["delivery"]).count() == len(DELIVERY) + 1

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from carelake.audits.inventory import layer_inventory, warehouse_catalog
 from carelake.catalog import QUERIES
 from carelake.domain import FEED_COLUMNS
 from carelake.plans import rebuild, silver
@@ -187,3 +188,20 @@ def test_files_with_hidden_names_are_loaded_and_logged_under_their_own_names(spa
     assert rows_of(run.inventory(), "row_count") == [(1,)] * 6
     silver_tables = TableFolder(spark, str(tmp_path / "out/silver"))
     assert [silver_tables.read(table).first().source_file for table in silver_tables.names()] == names
+
+
+def test_silver_the_inventory_and_the_catalog_discover_an_unforeseen_source(spark, tmp_path):
+    delivery = write_files(tmp_path / "in", {"duty list.csv": "rating,it's\n4,\n4,\nbad,x\n", "wide.csv": "a\n1,2\n"})
+    warehouse = str(tmp_path / "out")
+    bronze_ingest(spark, delivery, warehouse, JULY)
+    assert rows_of(silver.silver_build(spark, warehouse, warehouse)) == [("duty list", 3, 1, 0, 0, 2)]
+    absent_star = [("Gold", name, None) for name in GOLD_TABLES]
+    stored = [("Bronze", "duty list", 3), ("Silver", "duty list", 2)]
+    assert_same_rows(layer_inventory(spark, warehouse).collect(), stored + absent_star)
+
+    catalog = rows_of(warehouse_catalog(spark, warehouse, delivery))
+    assert len(catalog) == 4 + 4 + 2 + 12
+    assert ("Silver", "silver_duty list", "rating", "stored", "double", 2, 1) in catalog
+    assert ("Bronze", "bronze_duty list", "it's", "stored", "string", 3, 2) in catalog
+    assert ("Bronze", "bronze_wide", None, "absent", None, None, None) in catalog
+    assert spark.sql("SELECT sum(rating) FROM `silver_duty list`").first()[0] == 4
