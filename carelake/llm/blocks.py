@@ -28,6 +28,11 @@ def block_ids() -> Iterator[int]:
     return count(TaskContext.get().partitionId() << 32)
 
 
+def return_freed_memory() -> None:
+    """Make this worker give large buffers back. Arrow's own allocator would keep its peak for later tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def text_bytes(batch: pa.RecordBatch) -> np.ndarray:
     """The length of each row's `text`."""
     return pc.binary_length(batch["text"]).fill_null(0).to_numpy()
@@ -67,8 +72,11 @@ def deliver(
     blocks: DataFrame, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Call `work` with the rows of each block and the rows addressed to it."""
-    together = blocks.groupBy("block").cogroup(parcels.groupBy("address"))
-    return together.applyInArrow(lambda block, received: work(block, received), schema)
+    def on_block(block: pa.Table, received: pa.Table) -> pa.Table:
+        return_freed_memory()
+        return work(block, received)
+
+    return blocks.groupBy("block").cogroup(parcels.groupBy("address")).applyInArrow(on_block, schema)
 
 
 def pack(items: pa.Table, addresses: np.ndarray) -> pa.RecordBatch:

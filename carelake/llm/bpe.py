@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
-from carelake.llm.arrays import flat_bytes, offsets_of
-from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
-from carelake.llm.corpus import doc_id, share_package, unwrap, whole_text, wrapped
+from carelake.llm.arrays import byte_strings, flat_bytes, offsets_of
+from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, return_freed_memory, unpack
+from carelake.llm.corpus import doc_id, prepare_workers, unwrap, whole_text, wrapped
 from carelake.llm.storage import shuffle_partitions, store_bucketed
 from carelake.llm.vocabulary import Vocabulary, spell, unspell
 from carelake.operators.frames import local_table
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
 
+_IDS_PER_ROW = 8
 _BLOCK_COLUMNS = "block long, doc_id long, numbers array<int>, words array<struct<address:long,parcel:array<binary>>>"
 _WORDS = pa.schema({"block": pa.int64(), "word": pa.large_binary()})
 _WORD_IDS = pa.schema({"bucket": pa.int32(), "ids": pa.large_binary()})
@@ -39,13 +40,14 @@ _WORD_IDS = pa.schema({"bucket": pa.int32(), "ids": pa.large_binary()})
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """`doc_id` and `token_ids` of every row, as the `tokenizers` library encodes its whole text.
 
+    `token_bytes` holds the same ids as little-endian 32-bit integers.
     No special tokens are added, but their strings in a text become their ids. A null or empty text has no ids.
     Repeated rows and null ids get a row each, other columns are ignored, and an empty table gives an empty one.
     A task holds one block, which is `block_words` words or one longer text.
     """
     _require_byte_level(vocabulary)
     spark, buckets = documents.sparkSession, shuffle_partitions(documents)
-    share_package(spark)
+    prepare_workers(spark)
     source = spark.sparkContext.broadcast(vocabulary.source)
 
     def encode_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +57,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
     numbered = split.mapInArrow(lambda batches: _number_words(batches, block_words, buckets), _BLOCK_COLUMNS)
     blocks = store_bucketed(numbered, "block", buckets)
     word_ids = blocks.select(F.inline("words")).groupBy("address").applyInArrow(encode_bucket, PARCEL_COLUMNS)
-    return deliver(blocks.drop("words"), word_ids, _join_ids, "doc_id long, token_ids array<int>")
+    return deliver(blocks.drop("words"), word_ids, _join_ids, "doc_id long, token_ids array<int>, token_bytes binary")
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -66,14 +68,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     text come out of the join together and in order.
     """
     _require_byte_level(vocabulary)
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     spelled = {number: unspell(token) for token, number in vocabulary.model["vocab"].items()}
     spelled |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
     pieces = local_table(rows.sparkSession, spelled.items(), "id int, piece binary")
 
-    tokens = rows.select(wrapped(rows, "token_ids", "text"), F.posexplode_outer("token_ids").alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select(opening.alias("row"), "piece")
+    # A row costs far more than a lookup, so each row holds several consecutive ids.
+    lanes = [f"id_{lane}" for lane in range(_IDS_PER_ROW)]
+    positions = F.sequence(F.lit(0), F.greatest(F.size("token_ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    runs = F.transform(positions, lambda at: F.struct(at, *(F.get("token_ids", at + n) for n in range(_IDS_PER_ROW))))
+    joined = rows.select(wrapped(rows, "token_ids", "text"), F.inline_outer(runs).alias("position", *lanes))
+    for lane in lanes:
+        joined = joined.join(F.broadcast(pieces.toDF(lane, f"{lane}_piece")), lane, "left")
+    joined = joined.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.concat(*(F.coalesce(f"{lane}_piece", F.lit(b"")) for lane in lanes)).alias("piece"),
+    )
     texts = joined.mapInArrow(_concatenate, StructType([joined.schema["row"]]).add("text", "string"))
     return unwrap(texts, "text").drop("token_ids")
 
@@ -120,6 +130,7 @@ def _word_counts(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _number_words(batches: Iterator[pa.RecordBatch], block_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Cut rows into blocks. A block's word list is ordered by bucket and rides on its first row."""
+    return_freed_memory()
     for block, rows in zip(block_ids(), regroup(batches, block_words, _word_counts)):
         coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary())
@@ -146,7 +157,7 @@ class _WordEncoder:
 
     def __call__(self, word: bytes) -> bytes:
         ids = self._special.get(word) or [token.id for token in self._model.tokenize(spell(word))]
-        return np.array(ids, np.int32).tobytes()
+        return np.array(ids, "<i4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -156,6 +167,7 @@ def _word_encoder(source: str) -> _WordEncoder:
 
 def _encode_words(encoder: _WordEncoder, bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One bucket of the distinct-word table. Each block gets the ids of its words in the order it listed them."""
+    return_freed_memory()
     encode_once = cache(encoder)
     for batch in batches:
         asked = unpack(batch, _WORDS)
@@ -169,8 +181,12 @@ def _join_ids(block: pa.Table, received: pa.Table) -> pa.Table:
     word_ids = unpack(received, _WORD_IDS).sort_by("bucket")["ids"]
     data, offsets = flat_bytes(word_ids.take(pc.list_flatten(block["numbers"])))
     first_words = offsets_of(pc.list_value_length(block["numbers"]).to_numpy())
-    token_ids = pa.ListArray.from_arrays(offsets[first_words] // 4, data.view(np.int32))
-    return pa.table({"doc_id": block["doc_id"], "token_ids": token_ids})
+    encoded = pa.table({
+        "doc_id": block["doc_id"],
+        "token_ids": pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("<i4")),
+        "token_bytes": byte_strings(data, offsets[first_words]).cast(pa.binary()),
+    })
+    return pa.Table.from_batches(encoded.to_batches(len(encoded) // 16 + 1))
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

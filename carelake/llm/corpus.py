@@ -19,6 +19,8 @@ from carelake.sources.tables import TableFolder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the Parquet tables in a corpus folder."""
@@ -67,11 +69,15 @@ def unwrap(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let the Python workers of a local session import this package from where it lies.
+def prepare_workers(spark: SparkSession) -> None:
+    """Set a session up for Python workers. No result depends on this.
 
-    On a cluster it is installed on the executors, or passed to spark-submit with `--py-files`.
+    Unless the session has its own limit, batches are kept small: each is held several times over, outside the
+    JVM's heap. A local session's workers are told where this package lies; on a cluster it is installed on the
+    executors, or passed to spark-submit with `--py-files`.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     if is_local(spark):
         environment = spark.sparkContext.environment
         paths = [str(Path(__file__).resolve().parents[2]), *environment.get("PYTHONPATH", "").split(os.pathsep)]

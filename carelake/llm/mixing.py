@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import offsets_of, scramble
-from carelake.llm.corpus import doc_id, share_package, unwrap, using, whole_text, words_of, wrapped
+from carelake.llm.corpus import doc_id, prepare_workers, unwrap, using, whole_text, words_of, wrapped
 from carelake.llm.ordering import running_totals, store_in_ranges, store_numbered
 from carelake.llm.permutation import permute
 from carelake.llm.storage import shuffle_partitions
@@ -96,7 +96,7 @@ def plan_mix(
     an empty table gives an empty mix. The plan depends on the rows and the seed, not on their order or partitioning.
     """
     spark = documents.sparkSession
-    share_package(spark)
+    prepare_workers(spark)
     size = F.size(words_of(whole_text())).cast("long")
     sized = store_numbered(documents.select(doc_id(), F.col("source").cast("string"), size.alias("size"), *_content()))
     found = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.arrays import run_starts
 from carelake.llm.blocks import regroup
-from carelake.llm.corpus import doc_id, share_package, unwrap, whole_text, wrapped
+from carelake.llm.corpus import doc_id, prepare_workers, unwrap, whole_text, wrapped
 from carelake.llm.graphs import components, least_connected, local_components
 from carelake.llm.lsh_forest import candidate_links, signatures
 from carelake.llm.shingles import shingle_sets
@@ -49,7 +49,7 @@ def near_duplicates(
     """
     if not LOWEST_PERCENT <= percent <= 100:
         raise ValueError(f"The forest is sized for similarities from {LOWEST_PERCENT} to 100 percent")
-    share_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(doc_id(), whole_text().alias("text"))
     signed = materialize(signatures(texts, shingle_words))
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm.arrays import Words, by_text, ngram_hashes
 from carelake.llm.blocks import regroup
-from carelake.llm.corpus import doc_id, share_package, unwrap, whole_text, wrapped
+from carelake.llm.corpus import doc_id, prepare_workers, unwrap, whole_text, wrapped
 from carelake.operators.frames import local_table
 
 BUCKET_BITS = 18
@@ -113,7 +113,7 @@ def score(documents: DataFrame, model: QualityModel, threshold: float = THRESHOL
     Every row stays, so repeated rows get equal scores and an empty table stays empty. Nothing is shuffled, and the
     model that is broadcast has a fixed size of 8 MB.
     """
-    share_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,10 +28,12 @@ MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).withColumns({
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": F.arrow_udf(_digest_ids, "string")("token_ids"),
-    })
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+    )
     decoded = bpe.decode(encoded, vocabulary)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
@@ -103,8 +103,3 @@ def held_out() -> Column:
 def rotating_weights(sources: Sequence[Source]) -> dict[Source, int]:
     """The weights 1, 2, 3, 1, 2, 3 and so on."""
     return dict(zip(sources, cycle((1, 2, 3))))
-
-
-def _digest_ids(token_ids: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]
-    return pa.array(digests, pa.string())

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from carelake.llm.arrays import Words, byte_strings, ngram_hashes, offsets_of, run_starts, scramble
 from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
-from carelake.llm.corpus import doc_id, share_package, unwrap, wrapped
+from carelake.llm.corpus import doc_id, prepare_workers, unwrap, wrapped
 from carelake.llm.storage import lookup_table, shuffle_partitions, store_bucketed
 from carelake.llm.suffix_trees import LEAVES, REPEATS, Division, prefix_keys, repeats_in_subtree, sort_leaves
 from carelake.session import materialize
@@ -58,7 +58,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    share_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     blocks = _store_blocks(documents, block_bytes)
     texts, copies = blocks.select("block", "place", "doc_id", "text"), materialize(_later_copies(blocks))
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.arrays import run_starts
-from carelake.llm.corpus import share_package
+from carelake.llm.corpus import prepare_workers
 from carelake.session import materialize
 
 SEGMENT_COMPONENTS = 1 << 20
@@ -48,7 +48,7 @@ def top_k(
     id is answered once, for its least vector. Without queries or candidates the result is empty. Vectors so large
     that a score might not fit a long raise an error.
     """
-    share_package(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked = materialize(_usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     stored = materialize(_usable(candidates).groupBy("vec_id", "vector").agg(F.count("*").alias("copies")))
     blocks, segments = (_parts(rows, segment_components) for rows in (asked, stored))

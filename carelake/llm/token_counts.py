@@ -24,7 +24,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from carelake.llm.arrays import offsets_of
 from carelake.llm.blocks import regroup
-from carelake.llm.corpus import share_package, whole_text
+from carelake.llm.corpus import prepare_workers, whole_text
 from carelake.llm.transducer import CHUNK_BYTES, Transducer
 from carelake.llm.vocabulary import Vocabulary, unspell
 
@@ -50,7 +50,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary, limit: int = CONT
     repeated rows get equal counts and an empty table stays empty. A long text is run window by window.
     """
     _require_word_ends(vocabulary)
-    share_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     source = documents.sparkSession.sparkContext.broadcast(vocabulary.source)
 
     @F.arrow_udf("long")

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.blocks import regroup
-from carelake.llm.corpus import doc_id, share_package, whole_text
+from carelake.llm.corpus import doc_id, prepare_workers, whole_text
 from carelake.llm.permutation import permute
 from carelake.operators.frames import local_table
 from carelake.session import materialize
@@ -93,7 +93,7 @@ def write_training_shards(
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
-    share_package(spark)
+    prepare_workers(spark)
     ranks = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
     sequences = materialize(documents.select(doc_id(), whole_text().alias("text")).mapInArrow(
         lambda batches: _pack(batches, _tokenizer(ranks.value), sequence_length), _SEQUENCE_COLUMNS
