@@ -2,7 +2,7 @@
 
 Merging is the costly part of BPE, and a corpus has far fewer distinct words than words. Spark splits the texts
 into words, and each block of documents is stored as its list of distinct words plus, for each position, a number
-in that list. The lists are shuffled by word, so every distinct word of the corpus is merged exactly once, and a
+in that list. The lists are shuffled by word, so every distinct word of the corpus is merged once, and a
 word that fills a third of the corpus arrives once per block. The ids return to the blocks and are joined to the
 positions.
 """
@@ -31,6 +31,8 @@ from carelake.operators.frames import local_table
 
 BLOCK_WORDS = 2_000_000
 
+# There is a bucket per shuffle partition. One with more distinct words than this merges some of them again.
+_BUCKET_WORDS = 1_000_000
 _IDS_PER_ROW = 8
 _BLOCK_COLUMNS = "block long, doc_id long, numbers array<int>, words array<struct<address:long,parcel:array<binary>>>"
 _WORDS = pa.schema({"block": pa.int64(), "word": pa.large_binary()})
@@ -40,10 +42,11 @@ _WORD_IDS = pa.schema({"bucket": pa.int32(), "ids": pa.large_binary()})
 def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """`doc_id` and `token_ids` of every row, as the `tokenizers` library encodes its whole text.
 
-    `token_bytes` holds the same ids as little-endian 32-bit integers.
-    No special tokens are added, but their strings in a text become their ids. A null or empty text has no ids.
-    Repeated rows and null ids get a row each, other columns are ignored, and an empty table gives an empty one.
-    A task holds one block, which is `block_words` words or one longer text.
+    `token_bytes` holds the same ids as little-endian 32-bit integers. No special tokens are added, but their
+    strings in a text become their ids.
+
+    A null or empty text has no ids. Repeated rows and null ids get a row each, other columns are ignored, and an
+    empty table gives an empty one. A task holds one block, which is `block_words` words or one longer text.
     """
     _require_byte_level(vocabulary)
     spark, buckets = documents.sparkSession, shuffle_partitions(documents)
@@ -168,7 +171,7 @@ def _word_encoder(source: str) -> _WordEncoder:
 def _encode_words(encoder: _WordEncoder, bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One bucket of the distinct-word table. Each block gets the ids of its words in the order it listed them."""
     return_freed_memory()
-    encode_once = cache(encoder)
+    encode_once = lru_cache(_BUCKET_WORDS)(encoder)
     for batch in batches:
         asked = unpack(batch, _WORDS)
         coded = asked["word"].combine_chunks().dictionary_encode()

@@ -16,7 +16,8 @@ _TASK_LINKS = 1_000_000
 
 def components(links: DataFrame) -> DataFrame:
     """From links (`node`, `parent`), each node that is not the least of its component, with the `root` that is."""
-    nearby = links.select("node", "parent").hint("rebalance", "parent")
+    # Sorting makes a retried task reduce its links to the same ones.
+    nearby = links.select("node", "parent").hint("rebalance", "parent").sortWithinPartitions("parent", "node")
     return connected_components(nearby.mapInArrow(_contract, "node long, parent long"))
 
 

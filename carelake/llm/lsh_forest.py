@@ -11,7 +11,6 @@ million does not.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from math import ceil
 
 import numpy as np

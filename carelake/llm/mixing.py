@@ -53,7 +53,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """The input's columns, with a row for each document and epoch that takes any of its words.
 
-        A text that is taken whole is unchanged. Otherwise it is the taken words, joined by spaces.
+        A text that is taken whole is unchanged. Otherwise it is the taken words, joined by spaces. Rows that agree
+        in id, source and text share the other columns of any one of them.
         """
         uses = self.spans.groupBy("serial", "epoch", *_CONTENT, "size").agg(
             F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("skip", "length"))).alias("spans")

@@ -126,18 +126,18 @@ class _ExactLinks:
         divided = members.where(F.col("parts") > 1).withColumn("digest", F.xxhash64("text"))
         strays = divided.join(strays, "doc_id", "left_semi").join(self._unlinkable(divided), "digest", "left_anti")
         strays = materialize(strays).withColumn("visiting", F.lit(True))
-        rounds = strays.groupBy("root").agg(F.ceil(F.sum("weight") / self.part_bytes).alias("rounds"))
-        both = strays.unionByName(divided.withColumn("visiting", F.lit(False))).join(lookup_table(rounds), "root")
+        lots = strays.groupBy("root").agg(F.ceil(F.sum("weight") / self.part_bytes).alias("lots"))
+        both = strays.unionByName(divided.withColumn("visiting", F.lit(False))).join(lookup_table(lots), "root")
         across = self._in_tiles(
             both,
             F.when(F.col("visiting"), _all_of("parts")).otherwise(_one_of("parts")),
-            F.when(F.col("visiting"), _one_of("rounds")).otherwise(_all_of("rounds")),
+            F.when(F.col("visiting"), _one_of("lots")).otherwise(_all_of("lots")),
         )
         return links.union(across.select("node", "parent").where(F.col("node") != F.col("parent")))
 
-    def _in_tiles(self, members: DataFrame, parts: Column, rounds: Column) -> DataFrame:
-        tiles = members.withColumn("part", F.explode(parts)).withColumn("round", F.explode(rounds))
-        tiles = tiles.select("root", "part", "round", "parts", "hub", "doc_id", "text").groupBy("root", "part", "round")
+    def _in_tiles(self, members: DataFrame, parts: Column, lots: Column) -> DataFrame:
+        tiles = members.withColumn("part", F.explode(parts)).withColumn("lot", F.explode(lots))
+        tiles = tiles.select("root", "part", "lot", "parts", "hub", "doc_id", "text").groupBy("root", "part", "lot")
         return tiles.applyInArrow(lambda tile: self._link_tile(tile), "node long, parent long, stray boolean")
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:

@@ -55,7 +55,7 @@ class Transducer:
     def _state_maps(self, window: np.ndarray, opening: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The maps of the chunks in the columns of `window`, as sorted entries with their exits and counts.
 
-        A map covers the start state and every exit of the map before it. Each round offers new exits to twice as
+        A map covers the start state and every exit of the map before it. Each pass offers new exits to twice as
         many chunks ahead, since in a long run of one pattern the same state enters them all.
         """
         width = window.shape[1]

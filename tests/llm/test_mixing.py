@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from carelake.llm.corpus import read_table
 from carelake.llm.mixing import Mix, capped_targets, plan_mix
 from carelake.llm.queries import rotating_weights, source_mix
 from tests.llm.support import documents, sample_documents, with_clashing_columns, words
@@ -69,7 +70,8 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark, setting
 
 
 def test_odd_rows_each_count_as_a_document(spark):
-    rows = [(1, None, "a"), (2, " ", "empty"), (None, "x y", "a"), (3, "z", "a"), (3, "z", "a"), (4, "w " * 200_000, "a")]
+    rows = [(1, None, "a"), (2, " ", "empty"), (None, "x y", "a"), (3, "z", "a"), (3, "z", "a")]
+    rows.append((4, "w " * 200_000, "a"))
     mix = plan_mix(corpus(spark, rows), rotating_weights)
     sizes = [(number, len(words(text)), len(words(text))) for number, text, _ in rows]
     assert_same_rows(mix.usage().select("doc_id", "size", "taken").collect(), sizes)
@@ -85,7 +87,7 @@ def test_the_sample_corpus_is_mixed_to_rotating_weights(spark):
     data_dir = sample_dir("sf0.01")
     usage = source_mix(spark, data_dir)
     sizes = [(number, len(words(text))) for number, text in sample_documents("sf0.01")]
-    rows = usage.join(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "source"), "doc_id").collect()
+    rows = usage.join(read_table(spark, data_dir, "documents").select("doc_id", "source"), "doc_id").collect()
     assert_same_rows([row[:2] for row in rows], sizes)
     assert all(row.taken <= 3 * row.size for row in rows)
     weights = rotating_weights(sorted({row.source for row in rows}))

@@ -46,7 +46,7 @@ def test_crowds_that_span_many_tasks_lose_no_link(spark):
 
 def test_one_row_of_each_group_stays_as_it_was(spark):
     text = prose(6, 200)
-    rows = [(3, text), (2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (4, "other"), (5, None), (6, None), (None, text)]
+    rows = [(3, text), *[(2, edited(text, 0, 1))] * 2, (4, "other"), (5, None), (6, None), (None, text)]
     frame = with_clashing_columns(documents(spark, rows), "kept")
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
