@@ -24,7 +24,7 @@ THEME_COUNT = 8
 STOP_WORD_LANGUAGES = ("english", "spanish", "french", "german", "portuguese")
 NO_THEME = 0
 
-# Words with which reviewers say who they are and since when, rather than what they think.
+# Words with which people say who they are and since when, rather than what they think.
 INTRODUCTION_WORDS = """
     mother mom father dad parents grandmother grandma grandfather grandpa aunt uncle sister brother wife husband
     madre padre abuela abuelo tía tío hermana hermano esposa esposo

@@ -32,7 +32,7 @@ def contents(warehouse: Path) -> dict[tuple[str, str], Counter]:
     """Every table as a multiset of rows, without nulls and without the time of loading."""
     return {
         (layer, table.stem): Counter(
-            frozenset((name, value) for name, value in row.items() if value is not None and name != "ingestion_timestamp")
+            frozenset(item for item in (row | {"ingestion_timestamp": None}).items() if item[1] is not None)
             for part in table.glob("*.parquet")
             for row in pq.read_table(part).to_pylist()
         )
