@@ -26,11 +26,10 @@ CHARACTER_NGRAMS = (1, 2, 4)
 WORD_NGRAMS = (1, 2)
 THRESHOLD = 0.3
 
-# A mean cannot tell that a text repeats itself. So a word run of one of these lengths that has already occurred in
-# the text adds a vector of its own, and one more vector stands for the end of a text, to show its length.
-_ECHO_WIDTHS = (1, 4)
-_END = 1 << BUCKET_BITS
-_VECTORS = _END + 1 + len(_ECHO_WIDTHS)
+# A mean of n-grams shows neither a text's length nor that it repeats itself. So four more vectors stand for the end
+# of a text, a word that equals the one before it, and a word or a phrase that has already occurred in the text.
+_MARKS = np.arange(1 << BUCKET_BITS, (1 << BUCKET_BITS) + 4, dtype=np.int32)
+_PHRASE_WORDS = 4
 _SLICE_BYTES = 1 << 18
 
 
@@ -82,7 +81,7 @@ def fit(
 ) -> QualityModel:
     """Descend the cross-entropy one text at a time, at a rate that falls to zero. Few texts get more epochs."""
     random = np.random.default_rng(seed)
-    embeddings = np.zeros((_VECTORS, DIMENSIONS), np.float32)
+    embeddings = np.zeros((_MARKS[-1] + 1, DIMENSIONS), np.float32)
     output = random.normal(0, DIMENSIONS**-0.5, (2, DIMENSIONS)).astype(np.float32)
     bags = []
     for features in _features(texts):
@@ -143,7 +142,8 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
             )
             for width in widths
         ]
-        echoes = [by_text(ngram_hashes(hashes, width), words.first_words, width) for width in _ECHO_WIDTHS]
-        for buckets, runs in zip(zip(*families), zip(*echoes)):
-            counts = [1, *(np.count_nonzero(np.diff(np.sort(run)) == 0) for run in runs)]
-            yield np.concatenate([*buckets, np.repeat(np.arange(_END, _VECTORS, dtype=np.int32), counts)])
+        phrases = by_text(ngram_hashes(hashes, _PHRASE_WORDS), words.first_words, _PHRASE_WORDS)
+        for own_words, own_phrases, *buckets in zip(by_text(hashes, words.first_words, 1), phrases, *families):
+            orders = (own_words, np.sort(own_words), np.sort(own_phrases))
+            repeats = [np.count_nonzero(values[1:] == values[:-1]) for values in orders]
+            yield np.concatenate([*buckets, np.repeat(_MARKS, [1, *repeats])])

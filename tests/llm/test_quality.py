@@ -58,6 +58,15 @@ def test_the_end_of_a_long_text_counts(model):
     assert good > 0.9 and spoiled < 0.1
 
 
+def test_stuttering_is_learned_though_its_words_are_ordinary():
+    def stutter(seed: int, count: int) -> str:
+        return " ".join(f"{word} {word}" for word in prose(seed, count // 2).split())
+
+    texts = [make(2 * seed + label, 60) for seed in range(60) for label, make in enumerate((stutter, prose))]
+    scores = quality.fit(pa.array(texts[:80]), np.arange(80) % 2).probabilities(pa.array(texts[80:]))
+    assert ((scores >= quality.THRESHOLD) == np.arange(40) % 2).all()
+
+
 def test_the_filter_returns_good_rows_as_they_were(spark, model):
     frame = with_clashing_columns(documents(spark, [(1, prose(90, 80)), (2, junk(91, 80))]), "score", "predicted")
     assert quality.keep_good(frame, model).collect() == frame.where("doc_id = 1").collect()
