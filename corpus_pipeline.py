@@ -6,6 +6,9 @@ written as Parquet in the shared folder and read again, so a lost executor never
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from carelake.llm.near_duplicates import drop_near_duplicates
 from carelake.llm.queries import BYTE_VOCABULARY, held_out, rotating_weights
 from carelake.llm.repeats import remove_repeats
 from carelake.llm.vocabulary import Vocabulary
-from carelake.session import materialize
+from carelake.session import build_session, local_session, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,9 +87,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    args = parser.parse_args(argv)
+    run(local_session(args.cores) if args.cores else build_session(), args.corpus).write.parquet(args.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars` up to date with a changed text."""
     if "n_chars" not in docs.columns:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
