@@ -84,4 +84,5 @@ def test_without_labels_null_and_empty_texts_last_until_the_mix(spark, tmp_path)
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+    corpus_pipeline.main([write_corpus(spark, tmp_path, [], []), str(tmp_path / "encoded")])
+    assert spark.read.parquet(str(tmp_path / "encoded")).collect() == []
