@@ -160,11 +160,11 @@ def derive_star(silver: Layer, calendar: Period = CALENDAR) -> Layer:
 
 def open_star(spark: SparkSession, data_dir: str) -> Layer:
     """The stored star of a warehouse, or else one derived from the layers that the folder has."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.gold.names():
-        days = warehouse.gold.read("dim_date", "date date").collect()
-        return Layer.stored(warehouse.gold, Period(min(days).date, max(days).date))
-    return derive_star(open_silver(spark, data_dir))
+    gold = Warehouse(spark, data_dir).gold
+    if not (tables := gold.names()):
+        return derive_star(open_silver(spark, data_dir))
+    days = gold.read("dim_date", "date date").collect() if "dim_date" in tables else []
+    return Layer.stored(gold, Period(min(days).date, max(days).date) if days else CALENDAR)
 
 
 def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLES) -> Layer:

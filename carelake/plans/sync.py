@@ -20,6 +20,7 @@ from carelake.functions.numbers import sum_where
 from carelake.functions.text import column_named
 from carelake.operators.frames import local_table, side_by_side, union_all
 from carelake.plans.bronze import BronzeLoad, store_source
+from carelake.plans.cleaning import RULES
 from carelake.plans.gold import DIMENSION_KEYS, FACT_OF_SOURCE, FACTS, GOLD_SOURCES, derive_star, to_fact
 from carelake.plans.layout import Layer, Warehouse
 from carelake.plans.logs import WITHDRAWN, RunEntry, describe_error, store_quarantine_log, store_run_log
@@ -83,7 +84,7 @@ class _Sync:
             f"{area}/{table}": data_files(self._root, f"{area}/{table}")
             for area in ("bronze", "silver", "quarantine", "gold")
             for table in self._root.subfolder(area).names()
-            if area == "quarantine" or table.endswith(".parquet")
+            if table.endswith((".parquet", *(rule.quarantine_name("") for rule in RULES)))
         }
         # What each table will consist of, by export: stored files that stay, and drafts.
         self._parts: dict[str, dict[str, list[str]]] = defaultdict(dict)

@@ -16,8 +16,8 @@ _JOURNAL = "_changes"
 
 
 def data_files(root: Folder, table: str) -> list[str]:
-    """The paths of a table's files, without markers and checksums. All paths here are relative to `root`."""
-    return [f"{table}/{name}" for name in root.subfolder(table).file_names() if not name.startswith(("_", "."))]
+    """The paths of a table's files or partitions, without markers. All paths here are relative to `root`."""
+    return [f"{table}/{name}" for name in root.subfolder(table).names() if not name.startswith(("_", "."))]
 
 
 class Change:
