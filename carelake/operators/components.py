@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("parent"))
         .distinct()
     )
-    while not _only_stars(edges):
+    while not only_stars(edges):
         edges = materialize(_small_star(materialize(_large_star(edges))))
     return edges.withColumnRenamed("parent", "root")
 
@@ -62,7 +62,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rehung.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 
-def _only_stars(edges: DataFrame) -> bool:
+def only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent touches no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "id"))
     degrees = ends.groupBy("id").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("degree"))
