@@ -69,7 +69,7 @@ class Transducer:
         reach = 1
         while True:
             missing = np.setdiff1d(np.append(entry_keys((entries >> 32) + 1, exits), opening), entries)
-            wanted = np.setdiff1d(missing[:, None] + entry_keys(np.arange(reach), 0), entries)
+            wanted = np.setdiff1d(_with_chunks_ahead(missing, reach), entries)
             wanted = wanted[wanted >> 32 < width]
             if not len(wanted):
                 order = np.argsort(entries)
@@ -129,7 +129,7 @@ class Transducer:
         self._states, self._numbers, self._compiled = [self._start], {self._start: START}, 0
 
 
-def entry_keys(chunks: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+def entry_keys(chunks: np.ndarray | int, states: np.ndarray | int) -> np.ndarray:
     """Pairs of a chunk and a state to enter it in, as numbers that sort by chunk."""
     return chunks << 32 | states
 
@@ -143,3 +143,10 @@ def compose(entries: np.ndarray, exits: np.ndarray, counts: np.ndarray) -> tuple
         exits[short], counts[short] = exits[onward], counts[short] + counts[onward]
         span *= 2
     return exits, counts
+
+
+def _with_chunks_ahead(entries: np.ndarray, reach: int) -> np.ndarray:
+    """The entries, each with the same state in at least the next `reach` - 1 chunks."""
+    for power in range((reach - 1).bit_length()):
+        entries = np.union1d(entries, entries + entry_keys(1 << power, 0))
+    return entries
