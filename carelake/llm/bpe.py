@@ -31,7 +31,9 @@ from carelake.operators.frames import local_table
 
 BLOCK_WORDS = 2_000_000
 
-# There is a bucket per shuffle partition. One with more distinct words than this merges some of them again.
+# The word table has a bucket per shuffle partition, but not so many that a parcel would hold only a word or two.
+# A bucket with more distinct words than a task should keep merges some of them again.
+_MOST_BUCKETS = 8192
 _BUCKET_WORDS = 1_000_000
 _IDS_PER_ROW = 8
 _BLOCK_COLUMNS = "block long, doc_id long, numbers array<int>, words array<struct<address:long,parcel:array<binary>>>"
@@ -49,7 +51,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
     empty table gives an empty one. A task holds one block, which is `block_words` words or one longer text.
     """
     _require_byte_level(vocabulary)
-    spark, buckets = documents.sparkSession, shuffle_partitions(documents)
+    spark, buckets = documents.sparkSession, min(shuffle_partitions(documents), _MOST_BUCKETS)
     prepare_workers(spark)
     source = spark.sparkContext.broadcast(vocabulary.source)
 
@@ -58,7 +60,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
 
     split = documents.select(doc_id(), split_words(whole_text(), vocabulary).alias("words"))
     numbered = split.mapInArrow(lambda batches: _number_words(batches, block_words, buckets), _BLOCK_COLUMNS)
-    blocks = store_bucketed(numbered, "block", buckets)
+    blocks = store_bucketed(numbered, "block", shuffle_partitions(documents))
     word_ids = blocks.select(F.inline("words")).groupBy("address").applyInArrow(encode_bucket, PARCEL_COLUMNS)
     return deliver(blocks.drop("words"), word_ids, _join_ids, "doc_id long, token_ids array<int>, token_bytes binary")
 

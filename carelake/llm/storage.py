@@ -14,7 +14,9 @@ MAX_BUCKETS = 100_000
 
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle to."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = frame.sparkSession.conf
+    before_coalescing = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(conf.get("spark.sql.shuffle.partitions")), int(before_coalescing or 0))
 
 
 def store_bucketed(frame: DataFrame, key: str, buckets: int) -> DataFrame:
