@@ -9,6 +9,7 @@ import pytest
 from carelake.domain import Period
 from carelake.plans.gold import gold_build, open_star
 from carelake.semantic import measures
+from carelake.semantic.cube import measure_cube
 from carelake.semantic.dashboard import headline_figures, occupancy_trend
 from carelake.semantic.headlines import overall_headline
 from carelake.semantic.selection import Selection
@@ -143,6 +144,12 @@ def test_a_period_outside_the_calendar_is_reported_until_the_calendar_is_widened
     change = measures.occupancy_change(open_star(spark, folder), selection=Selection(period=january))
     assert rows_of(change) == [(1.0, 1.0, 0.0)]
 
+    winter = Period(date(2025, 12, 1), january.end)
+    cube = measure_cube(spark, folder, periods=[winter]).where("scope_name = 'All' AND care_level = 'All'")
+    assert rows_of(cube, "occupied_residents", "resident_days", "occupancy_mom") == [(1, 62, 0.0)]
+    with pytest.raises(ValueError, match="outside the calendar"):
+        measure_cube(spark, folder, periods=[winter], calendar=january)
+
 
 @pytest.mark.parametrize(
     "selection",
