@@ -199,7 +199,8 @@ def _spans(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     pieces = rows.select("serial", *_CONTENT, "size", "offset", "stream", F.explode(covered).alias("block"))
     begin = F.greatest("offset", F.col("block") * block_words)
     end = F.least(F.col("offset") + F.col("size"), F.col("block") * block_words + F.col("block_length"))
-    spans = pieces.join(slots, ["stream", "block"]).where(end > begin)
+    # The planner takes the slots to be as few as the shards that they come from, and would broadcast them.
+    spans = pieces.join(slots.hint("merge"), ["stream", "block"]).where(end > begin)
     return spans.withColumns({"begin": begin, "skip": begin - F.col("offset"), "length": end - begin})
 
 
