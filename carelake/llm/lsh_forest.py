@@ -42,28 +42,29 @@ _SLICE_SHINGLES = 256
 
 
 def signatures(texts: DataFrame, width: int) -> DataFrame:
-    """For each `doc_id` and `text`: its sizes, a `digest` of its set, its labels and a one-bit `sketch` of them.
+    """`doc_id` and `text_hash` with the text's sizes, a `digest` of its set, its labels and a one-bit `sketch`.
 
     A label is a root, the hash of its first values, and a path of one byte for each further value.
     """
     return texts.mapInArrow(
         lambda batches: (_sign(rows, width) for rows in regroup(batches, _SLICE_BYTES, _signing_weight)),
-        "doc_id long, n_bytes int, n_shingles long, digest binary, roots array<long>, paths array<long>, sketch binary",
+        "doc_id long, text_hash long, n_bytes int, n_shingles long, digest binary, roots array<long>, "
+        "paths array<long>, sketch binary",
     )
 
 
 def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
-    """Links (`node`, `parent`) that connect all candidates among distinct sets, each named by its least `doc_id`.
+    """Links (`node`, `parent`) that connect all candidates among distinct sets, each named by its least `serial`.
 
     A node's `depth`, summed over its rows, is highest for documents in the middle of many similar ones. The trees
     are cut into ranges of equal length, so a region of any size is spread over the tasks.
     """
     labels = (F.first(name).alias(name) for name in ("n_shingles", "roots", "paths", "sketch"))
-    sets = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *labels)
+    sets = signed.groupBy("digest").agg(F.min("serial").alias("node"), *labels)
     label = F.inline(F.arrays_zip("roots", "paths")).alias("root", "path")
-    order = ["root", "path", "n_shingles", "doc_id"]
+    order = ["root", "path", "n_shingles", "node"]
     tasks = max(ceil(signed.count() * TREES / TASK_ROWS), 1)
-    forest = sets.select("doc_id", "n_shingles", "sketch", label).repartitionByRange(tasks, *order)
+    forest = sets.select("node", "n_shingles", "sketch", label).repartitionByRange(tasks, *order)
     return forest.sortWithinPartitions(*order).drop("n_shingles").mapInArrow(
         lambda batches: (_link_neighbours(rows, similarity) for rows in regroup(batches, 2 * TASK_ROWS, weightless)),
         "node long, parent long, depth long",
@@ -88,6 +89,7 @@ def _sign(rows: pa.Table, width: int) -> pa.RecordBatch:
     offsets = np.arange(len(sets) + 1) * TREES
     return pa.record_batch({
         "doc_id": rows["doc_id"].combine_chunks(),
+        "text_hash": rows["text_hash"].combine_chunks(),
         "n_bytes": text_bytes(rows).astype(np.int32),
         "n_shingles": [len(shingles) for shingles in sets],
         "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
@@ -111,7 +113,7 @@ def region_depths(prefixes: np.ndarray) -> np.ndarray:
 
 
 def _link_neighbours(rows: pa.Table, similarity: float) -> pa.RecordBatch:
-    ids = rows["doc_id"].to_numpy()
+    ids = rows["node"].to_numpy()
     sketches = flat_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(ids), -1)
     most_differences = _HASHES * (1 - similarity + SKETCH_MARGIN) / 2
     prefixes = common_prefixes(rows["root"].to_numpy(), rows["path"].to_numpy())

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from carelake.llm.arrays import run_starts
 from carelake.llm.blocks import regroup
 from carelake.llm.corpus import doc_id, prepare_workers, unwrap, whole_text, wrapped
-from carelake.llm.graphs import components, least_connected, local_components
+from carelake.llm.graphs import components, least_connected
 from carelake.llm.lsh_forest import candidate_links, signatures
+from carelake.llm.ordering import store_numbered
 from carelake.llm.shingles import shingle_sets
 from carelake.llm.storage import lookup_table
 from carelake.session import materialize
@@ -50,12 +51,12 @@ def near_duplicates(
     if not LOWEST_PERCENT <= percent <= 100:
         raise ValueError(f"The forest is sized for similarities from {LOWEST_PERCENT} to 100 percent")
     prepare_workers(documents.sparkSession)
-    texts = documents.select(doc_id(), whole_text().alias("text"))
-    signed = materialize(signatures(texts, shingle_words))
+    texts = documents.select(doc_id(), whole_text().alias("text"), F.xxhash64("text").alias("text_hash"))
+    signed = store_numbered(signatures(texts, shingle_words))
     usable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
     members = _neighbourhoods(usable, materialize(candidate_links(usable, percent / 100)), part_bytes)
-    member_texts = materialize(texts.join(members, "doc_id").distinct())
+    member_texts = materialize(texts.join(members, ["doc_id", "text_hash"]).distinct())
     links = _ExactLinks(shingle_words, percent, part_bytes).among(member_texts).union(_equal_sets(usable))
 
     roots = lookup_table(components(links).withColumnRenamed("node", "doc_id"))
@@ -84,23 +85,22 @@ def _equal_sets(signed: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(signed: DataFrame, candidates: DataFrame, part_bytes: int) -> DataFrame:
-    """Each document that has candidates, with its `weight` and the figures of its neighbourhood `root`."""
+    """Each row (`node`) that has candidates, with its `weight` and the figures of its neighbourhood `root`."""
     depths = candidates.groupBy("node").agg(F.sum("depth").alias("depth"))
-    sizes = signed.groupBy(F.col("doc_id").alias("node")).agg(
-        (F.max("n_bytes").cast("long") + _DOCUMENT_BYTES).alias("weight"), F.min("n_shingles").alias("size")
-    )
-    members = depths.join(sizes, "node").join(components(candidates), "node", "left")
-    members = materialize(members.withColumn("root", F.coalesce("root", "node")).withColumnRenamed("node", "doc_id"))
+    weight = (F.col("n_bytes").cast("long") + _DOCUMENT_BYTES).alias("weight")
+    rows = signed.select(F.col("serial").alias("node"), "doc_id", "text_hash", "n_shingles", weight)
+    members = depths.join(rows, "node").join(components(candidates), "node", "left")
+    members = materialize(members.withColumn("root", F.coalesce("root", "node")))
     figures = members.groupBy("root").agg(
         F.ceil(F.sum("weight") / part_bytes).alias("parts"),
-        F.max_by("doc_id", F.struct("depth", "doc_id")).alias("hub"),
-        F.min("size").alias("smallest"),
+        F.max_by("node", F.struct("depth", "node")).alias("hub"),
+        F.min("n_shingles").alias("smallest"),
     )
-    return lookup_table(members.drop("depth", "size").join(lookup_table(figures), "root"))
+    return lookup_table(members.drop("depth").join(lookup_table(figures), "root"))
 
 
 def _one_of(parts: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("doc_id"), F.col(parts)))
+    return F.array(F.pmod(F.xxhash64("node"), F.col(parts)))
 
 
 def _all_of(parts: str) -> Column:
@@ -116,56 +116,65 @@ class _ExactLinks:
     part_bytes: int
 
     def among(self, members: DataFrame) -> DataFrame:
-        """Links (`node`, `parent`) that connect what the full set of links would."""
-        parts = F.when(F.col("doc_id") == F.col("hub"), _all_of("parts")).otherwise(_one_of("parts"))
+        """Links (`node`, `parent`) between ids that connect what the full set of links would."""
+        parts = F.when(F.col("node") == F.col("hub"), _all_of("parts")).otherwise(_one_of("parts"))
         inside = materialize(self._in_tiles(members, parts, F.array(F.lit(0))))
-        links, strays = inside.select("node", "parent"), inside.where("stray").select(F.col("node").alias("doc_id"))
-        if strays.isEmpty():
-            return links
-
-        divided = members.where(F.col("parts") > 1).withColumn("digest", F.xxhash64("text"))
-        strays = divided.join(strays, "doc_id", "left_semi").join(self._unlinkable(divided), "digest", "left_anti")
+        strays = inside.where("stray").select("node")
+        found = inside if strays.isEmpty() else inside.union(self._across_parts(members, strays))
+        return found.select(F.col("doc_id").alias("node"), "parent").where(F.col("node") != F.col("parent"))
+
+    def _across_parts(self, members: DataFrame, strays: DataFrame) -> DataFrame:
+        """Deal the strays of each neighbourhood into lots, and let every lot visit every part."""
+        divided = members.where(F.col("parts") > 1)
+        strays = divided.join(strays, "node", "left_semi").join(self._unlinkable(divided), "node", "left_anti")
         strays = materialize(strays).withColumn("visiting", F.lit(True))
         lots = strays.groupBy("root").agg(F.ceil(F.sum("weight") / self.part_bytes).alias("lots"))
         both = strays.unionByName(divided.withColumn("visiting", F.lit(False))).join(lookup_table(lots), "root")
-        across = self._in_tiles(
+        return self._in_tiles(
             both,
             F.when(F.col("visiting"), _all_of("parts")).otherwise(_one_of("parts")),
             F.when(F.col("visiting"), _one_of("lots")).otherwise(_all_of("lots")),
         )
-        return links.union(across.select("node", "parent").where(F.col("node") != F.col("parent")))
 
     def _in_tiles(self, members: DataFrame, parts: Column, lots: Column) -> DataFrame:
         tiles = members.withColumn("part", F.explode(parts)).withColumn("lot", F.explode(lots))
-        tiles = tiles.select("root", "part", "lot", "parts", "hub", "doc_id", "text").groupBy("root", "part", "lot")
-        return tiles.applyInArrow(lambda tile: self._link_tile(tile), "node long, parent long, stray boolean")
+        tiles = tiles.select("root", "part", "lot", "parts", "hub", "node", "doc_id", "text")
+        return tiles.groupBy("root", "part", "lot").applyInArrow(
+            lambda tile: self._link_tile(tile), "node long, doc_id long, parent long, stray boolean"
+        )
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
-        ids, sets = tile["doc_id"].to_numpy(), list(shingle_sets(tile["text"], self.shingle_words))
-        sizes, common = np.array([len(shingles) for shingles in sets]), _intersection_sizes(sets)
-        linked = (common > 0) & ((100 + self.percent) * common >= self.percent * np.add.outer(sizes, sizes))
-        nodes, parents = local_components(ids, ids[least_connected(len(ids), np.argwhere(np.triu(linked)).T)])
-        with_hub = np.isin(parents, parents[nodes == tile["hub"][0].as_py()])
-        return pa.table({"node": nodes, "parent": parents, "stray": ~with_hub & (tile["parts"][0].as_py() > 1)})
+        tile = tile.sort_by("doc_id")
+        sets = list(shingle_sets(tile["text"], self.shingle_words))
+        sizes = np.array([len(shingles) for shingles in sets])
+        linked = (100 + self.percent) * _intersection_sizes(sets) >= self.percent * np.add.outer(sizes, sizes)
+        least = least_connected(len(tile), np.argwhere(np.triu(linked)).T)
+        with_hub = np.isin(least, least[tile["node"].to_numpy() == tile["hub"].to_numpy()])
+        return pa.table({
+            "node": tile["node"],
+            "doc_id": tile["doc_id"],
+            "parent": tile["doc_id"].take(least),
+            "stray": ~with_hub & (tile["parts"].to_numpy() > 1),
+        })
 
     def _unlinkable(self, members: DataFrame) -> DataFrame:
-        """The `digest` of each text that would miss the threshold even if all that it shares were in one other."""
+        """Each `node` that would miss the threshold even if all that it shares were in one other."""
         def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in regroup(batches, self.part_bytes):
                 sets = [shingles.view(np.int64) for shingles in shingle_sets(rows["text"], self.shingle_words)]
                 listed = rows.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
                 yield from listed.to_batches()
 
-        sets = members.select("digest", "smallest", "text").mapInArrow(
-            list_shingles, "digest long, smallest long, shingles array<long>"
+        owner = ["node", "smallest", "size"]
+        sets = members.withColumnRenamed("n_shingles", "size").select(*owner, "text").mapInArrow(
+            list_shingles, "node long, smallest long, size long, shingles array<long>"
         )
-        owner = ["digest", "smallest", "size"]
-        held = sets.withColumn("size", F.size("shingles").cast("long")).select(*owner, F.explode("shingles"))
-        counted = held.groupBy("col").agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
+        held = sets.select(*owner, F.explode("shingles").alias("shingle")).groupBy("shingle")
+        counted = held.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in owner))
         private = counted.where(F.col("holders") == 1).groupBy(*owner).count()
         shared = F.col("size") - F.col("count")
         least_union = F.col("size") + F.greatest(shared, "smallest") - shared
-        return private.where(100 * shared < self.percent * least_union).select("digest")
+        return private.where(100 * shared < self.percent * least_union).select("node")
 
 
 def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:

@@ -44,6 +44,12 @@ def test_crowds_that_span_many_tasks_lose_no_link(spark):
     assert_same_rows(found.collect(), groups_by_all_pairs(rows, 5))
 
 
+def test_an_id_that_a_third_of_the_rows_share_has_all_their_links(spark):
+    rows = [(500, prose(seed, 60)) for seed in range(100)]
+    rows += [(seed + 400, edited(prose(seed, 60), seed, 1)) for seed in range(200)]
+    assert_same_rows(near_duplicates(documents(spark, rows)).collect(), groups_by_all_pairs(rows, 5))
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     text = prose(6, 200)
     rows = [(3, text), *[(2, edited(text, 0, 1))] * 2, (4, "other"), (5, None), (6, None), (None, text)]
