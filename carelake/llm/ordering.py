@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import shuffle_partitions, store_bucketed
@@ -19,12 +19,13 @@ def store_numbered(rows: DataFrame) -> DataFrame:
 
 
 def store_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Store rows in consecutive ranges of `keys`, numbered by the column `range`. Equal keys share a range.
+    """Store rows in consecutive ranges of `keys`, in the order of the column `range`. Equal keys share a range.
 
     Spark draws the bounds from a sample, so they must be fixed before anything is counted by range.
     """
-    ranged = rows.repartitionByRange(*keys).withColumn("range", F.spark_partition_id())
-    return store_bucketed(ranged, "range", 2 * shuffle_partitions(rows))
+    buckets = shuffle_partitions(rows)
+    number = F.element_at(_one_number_per_bucket(rows.sparkSession, buckets), F.spark_partition_id() + 1)
+    return store_bucketed(rows.repartitionByRange(*keys).withColumn("range", number), "range", buckets)
 
 
 def running_totals(ranged: DataFrame, order: Sequence[str], amount: str) -> DataFrame:
@@ -41,3 +42,12 @@ def running_totals(ranged: DataFrame, order: Sequence[str], amount: str) -> Data
         "start": F.col("start") + F.sum(amount).over(so_far) - F.col(amount),
         "position": F.col("position") + F.count("*").over(so_far) - 1,
     })
+
+
+def _one_number_per_bucket(spark: SparkSession, buckets: int) -> Column:
+    """Ascending numbers that hash to different buckets. Numbered 0, 1, 2, several ranges would share a task."""
+    tried = 16 * buckets
+    numbers = spark.range(tried, numPartitions=1).select(F.col("id").cast("int"))
+    firsts = numbers.groupBy(F.pmod(F.hash("id"), F.lit(buckets))).agg(F.min("id")).collect()
+    chosen = sorted(number for _, number in firsts) + list(range(tried, tried + buckets - len(firsts)))
+    return F.split(F.lit(",".join(map(str, chosen))), ",").cast("array<int>")
