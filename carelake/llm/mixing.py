@@ -26,6 +26,7 @@ from carelake.llm.permutation import permute
 from carelake.llm.storage import shuffle_partitions
 from carelake.operators.dedup import fingerprint
 from carelake.operators.frames import local_table
+from carelake.operators.skew import salted_join
 
 MAX_SOURCES = 100_000
 
@@ -33,6 +34,7 @@ Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
 
 _CONTENT = ["content_high", "content_low"]
+_FEW_COPIES = 1000
 _SLOT_COLUMNS = "shard long, slot long, stream long, epoch long, block long, block_length long"
 
 
@@ -59,22 +61,24 @@ class Mix:
         uses = self.spans.groupBy("serial", "epoch", *_CONTENT, "size").agg(
             F.sum("length").alias("taken"), F.sort_array(F.collect_list(F.struct("skip", "length"))).alias("spans")
         )
-        rows = uses.join(self._texts(), _CONTENT)
-        rows = rows.withColumn("cuts", F.when(F.col("taken") < F.col("size"), _cut_spans()))
+        rows = self._with_texts(uses).withColumn("cuts", F.when(F.col("taken") < F.col("size"), _cut_spans()))
         return unwrap(rows.withColumn("text", F.coalesce(F.array_join("cuts", " "), "text")), "text")
 
     def blocks(self) -> DataFrame:
         """The mix in training order: `shard`, `slot`, `source` and the block's words as `text`."""
         span = F.struct("shard", "slot", "begin", "skip", "length")
         uses = self.spans.groupBy("serial", *_CONTENT).agg(F.collect_list(span).alias("spans"))
-        rows = uses.join(self._texts(), _CONTENT).withColumn("cuts", _cut_spans())
+        rows = self._with_texts(uses).withColumn("cuts", _cut_spans())
         pieces = rows.select("row.source", F.inline(F.arrays_zip("spans", "cuts")))
         in_order = F.sort_array(F.collect_list(F.struct("spans.begin", "cuts")))
         return pieces.groupBy("spans.shard", "spans.slot", "source").agg(F.array_join(in_order.cuts, " ").alias("text"))
 
-    def _texts(self) -> DataFrame:
+    def _with_texts(self, uses: DataFrame) -> DataFrame:
+        """Join by content. Salting shuffles the texts twice, so it is kept for tables in which one row abounds."""
         rows = self.corpus.select(wrapped(self.corpus, "text"), whole_text().alias("text"), *_content())
-        return rows.dropDuplicates(_CONTENT)
+        texts = rows.dropDuplicates(_CONTENT)
+        abounding = self.placed.groupBy(*_CONTENT).count().where(F.col("count") > _FEW_COPIES)
+        return uses.join(texts, _CONTENT) if abounding.isEmpty() else salted_join(uses, texts, _CONTENT, "inner")
 
 
 def plan_mix(

@@ -78,6 +78,13 @@ def test_odd_rows_each_count_as_a_document(spark):
     assert_same_rows(mix.documents().collect(), rows[2:])
 
 
+def test_a_row_that_fills_the_table_is_joined_by_all_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mixed = plan_mix(corpus(spark, [(1, "a b c", "one")] * 4000), rotating_weights).documents()
+    by_task = Counter(mixed.selectExpr("spark_partition_id()", "text").collect())
+    assert by_task.total() == 4000 and max(by_task.values()) < 2000
+
+
 def test_no_documents_give_an_empty_mix(spark):
     mix = plan_mix(corpus(spark, []), rotating_weights)
     assert mix.usage().collect() == mix.documents().collect() == mix.blocks().collect() == []
