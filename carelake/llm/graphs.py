@@ -1,4 +1,9 @@
-"""Connected components of links between documents, reduced inside each task before Spark iterates."""
+"""Connected components of links between documents.
+
+Two steps alternate until only stars are left: each task reduces the links of its nodes to stars, and each link
+jumps from its parent on to that parent's own. This is the method of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), with a task's whole share in the place of one node's links.
+"""
 
 from __future__ import annotations
 
@@ -7,18 +12,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.llm.blocks import regroup, weightless
-from carelake.operators.components import connected_components
+from carelake.operators.components import only_stars
+from carelake.session import materialize
 
 _TASK_LINKS = 1_000_000
 
 
 def components(links: DataFrame) -> DataFrame:
     """From links (`node`, `parent`), each node that is not the least of its component, with the `root` that is."""
-    # Sorting makes a retried task reduce its links to the same ones.
-    nearby = links.select("node", "parent").hint("rebalance", "parent").sortWithinPartitions("parent", "node")
-    return connected_components(nearby.mapInArrow(_contract, "node long, parent long"))
+    while True:
+        # Sorting makes a retried task reduce its links to the same ones.
+        by_node = links.select("node", "parent").repartition("node").sortWithinPartitions("node", "parent")
+        stars = materialize(by_node.mapInArrow(_contract, "node long, parent long, is_own boolean"))
+        if only_stars(stars):
+            return stars.select("node", F.col("parent").alias("root"))
+        # Both sides are plain scans, so adaptive execution splits a parent that has very many children.
+        onward = stars.where("is_own").select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
+        links = stars.join(onward, "parent", "left").withColumn("parent", F.coalesce("grandparent", "parent"))
 
 
 def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +53,8 @@ def least_connected(count: int, ends: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Link every node to the least that it reaches here. Of all tasks' links of a node, one `is_own`."""
     for links in regroup(batches, _TASK_LINKS, weightless):
         nodes, parents = local_components(links["node"].to_numpy(), links["parent"].to_numpy())
-        yield pa.record_batch({"node": nodes, "parent": parents})
+        is_own = np.isin(nodes, links["node"].to_numpy())
+        yield pa.record_batch({"node": nodes, "parent": parents, "is_own": is_own}).filter(nodes != parents)

@@ -11,8 +11,6 @@ million does not.
 
 from __future__ import annotations
 
-from math import ceil
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,12 +22,12 @@ from carelake.llm.arrays import flat_bytes, ngram_hashes, scramble
 from carelake.llm.blocks import regroup, text_bytes, weightless
 from carelake.llm.graphs import local_components
 from carelake.llm.shingles import shingle_sets
+from carelake.llm.storage import shuffle_partitions
 
 TREES = 32
 ROOT_DEPTH = 4
 PATH_DEPTH = 8
 REGION_ROWS = 8
-TASK_ROWS = 250_000
 
 # Neighbours whose one-bit sketches put them this far below the threshold are no candidates: six standard errors.
 SKETCH_MARGIN = 0.2
@@ -37,6 +35,10 @@ SKETCH_MARGIN = 0.2
 _DEPTH = ROOT_DEPTH + PATH_DEPTH
 _HASHES = TREES * _DEPTH
 _FACTORS, _TERMS = scramble(np.arange(2 * _HASHES)).astype(np.uint32).reshape(2, -1) | 1
+
+# A region that is cut loses candidates in that one tree, so cuts between tasks and slices are kept rare.
+_LEAST_TASK_ROWS = 20_000
+_SLICE_ROWS = 500_000
 _SLICE_BYTES = 2 << 20
 _SLICE_SHINGLES = 256
 
@@ -63,10 +65,10 @@ def candidate_links(signed: DataFrame, similarity: float) -> DataFrame:
     sets = signed.groupBy("digest").agg(F.min("serial").alias("node"), *labels)
     label = F.inline(F.arrays_zip("roots", "paths")).alias("root", "path")
     order = ["root", "path", "n_shingles", "node"]
-    tasks = max(ceil(signed.count() * TREES / TASK_ROWS), 1)
+    tasks = min(signed.count() * TREES // _LEAST_TASK_ROWS + 1, shuffle_partitions(signed))
     forest = sets.select("node", "n_shingles", "sketch", label).repartitionByRange(tasks, *order)
     return forest.sortWithinPartitions(*order).drop("n_shingles").mapInArrow(
-        lambda batches: (_link_neighbours(rows, similarity) for rows in regroup(batches, 2 * TASK_ROWS, weightless)),
+        lambda batches: (_link_neighbours(rows, similarity) for rows in regroup(batches, _SLICE_ROWS, weightless)),
         "node long, parent long, depth long",
     )
 

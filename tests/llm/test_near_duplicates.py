@@ -1,14 +1,16 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from carelake.llm.graphs import local_components
+from carelake.llm.graphs import components, local_components
 from carelake.llm.lsh_forest import REGION_ROWS, common_prefixes, region_depths
 from carelake.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from carelake.llm.queries import near_duplicate_groups
+from carelake.operators.frames import local_table
 from carelake.sql import sql_text
 from tests.llm.support import ODD_TEXTS, documents, groups_by_all_pairs, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, connect, rows_of, sample_dir
@@ -83,6 +85,15 @@ def test_a_shuffled_chain_is_one_component():
     assert len(nodes) == 1000 and set(roots) == {-500}
 
 
+def test_components_that_span_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    shuffled = random.Random(0).sample(range(2000), 2000)
+    links = [*pairwise(shuffled), *pairwise(range(3000, 5000)), *((9000, spoke) for spoke in range(6000, 8000)), (1, 1)]
+    expected = [(node, 0) for node in range(1, 2000)] + [(node, 3000) for node in range(3001, 5000)]
+    expected += [(node, 6000) for node in (*range(6001, 8000), 9000)]
+    assert_same_rows(components(local_table(spark, links, "node long, parent long")).collect(), expected)
+
+
 def test_the_sample_corpus_agrees_with_comparing_all_pairs(spark):
     data_dir = sample_dir("sf0.01")
     sql = sql_text("carelake.llm", "near_duplicate_groups")
