@@ -6,11 +6,15 @@ to region: just the root where documents are sparse, more where many look alike
 Forest: Self-Tuning Indexes for Similarity Search", 2005).
 
 Two sets of similarity s share a root in some tree with probability 1 - (1 - s^4)^32. At 0.8, one pair in twenty
-million does not.
+million does not. Two documents that consist of little but what their whole crowd shares have no prefix of their
+own to meet under, so the most typical document of a crowded region is a candidate for all the others too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.arrays import flat_bytes, ngram_hashes, scramble
+from carelake.llm.arrays import flat_bytes, ngram_hashes, run_starts, scramble
 from carelake.llm.blocks import regroup, text_bytes, weightless
 from carelake.llm.graphs import local_components
 from carelake.llm.shingles import shingle_sets
@@ -38,7 +42,7 @@ _FACTORS, _TERMS = scramble(np.arange(2 * _HASHES)).astype(np.uint32).reshape(2,
 
 # A region that is cut loses candidates in that one tree, so cuts between tasks and slices are kept rare.
 _LEAST_TASK_ROWS = 20_000
-_SLICE_ROWS = 500_000
+_SLICE_ROWS = 200_000
 _SLICE_BYTES = 2 << 20
 _SLICE_SHINGLES = 256
 
@@ -115,19 +119,44 @@ def region_depths(prefixes: np.ndarray) -> np.ndarray:
 
 
 def _link_neighbours(rows: pa.Table, similarity: float) -> pa.RecordBatch:
-    ids = rows["node"].to_numpy()
+    ids, roots = rows["node"].to_numpy(), rows["root"].to_numpy()
     sketches = flat_bytes(rows["sketch"])[0].view(np.uint64).reshape(len(ids), -1)
-    most_differences = _HASHES * (1 - similarity + SKETCH_MARGIN) / 2
-    prefixes = common_prefixes(rows["root"].to_numpy(), rows["path"].to_numpy())
+    prefixes = common_prefixes(roots, rows["path"].to_numpy())
     depths = region_depths(prefixes)
-    lefts, rights, shared = [], [], prefixes
-    for distance in range(1, REGION_ROWS + 1):
-        near = np.flatnonzero(shared >= np.minimum(depths[:-distance], depths[distance:]).clip(1))
-        near = near[np.bitwise_count(sketches[near] ^ sketches[near + distance]).sum(axis=1) <= most_differences]
-        lefts.append(ids[near])
-        rights.append(ids[near + distance])
-        shared = np.minimum(shared[:-1], prefixes[distance:])
-    nodes, parents = local_components(np.concatenate(lefts), np.concatenate(rights))
+
+    def alike(left: np.ndarray, right: np.ndarray, margin: float) -> np.ndarray:
+        estimates = 1 - 2 * _differences(sketches[left], sketches[right]) / _HASHES
+        return np.stack([left, right])[:, estimates >= similarity - margin]
+
+    pairs = [alike(*near, SKETCH_MARGIN) for near in _neighbours(prefixes, depths)]
+    # The full margin would draw whole crowds into a neighbourhood for the sake of their most typical member.
+    pairs.append(alike(*_with_most_typical(roots, sketches, depths), SKETCH_MARGIN / 2))
+    nodes, parents = local_components(*ids[np.concatenate(pairs, axis=1)])
     linked = np.isin(ids, nodes)
     depth = np.bincount(np.searchsorted(nodes, ids[linked]), depths[linked], len(nodes))
     return pa.record_batch({"node": nodes, "parent": parents, "depth": depth.astype(np.int64)})
+
+
+def _neighbours(prefixes: np.ndarray, depths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The nearby rows that share a prefix as deep as the region of either."""
+    shared = prefixes
+    for distance in range(1, REGION_ROWS + 1):
+        near = np.flatnonzero(shared >= np.minimum(depths[:-distance], depths[distance:]).clip(1))
+        yield near, near + distance
+        shared = np.minimum(shared[:-1], prefixes[distance:])
+
+
+def _with_most_typical(roots: np.ndarray, sketches: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows under crowded roots, and for each the row whose sketch is closest to the majority's there."""
+    crowded = np.flatnonzero(depths)
+    typical = np.empty_like(crowded)
+    for start, stop in pairwise([*np.flatnonzero(run_starts(roots[crowded])), len(crowded)]):
+        region = sketches[crowded[start:stop]]
+        votes = np.unpackbits(region[:: len(region) // 256 + 1].view(np.uint8), axis=1)
+        majority = np.packbits(votes.mean(axis=0) > 0.5).view(np.uint64)
+        typical[start:stop] = crowded[start + _differences(region, majority).argmin()]
+    return crowded, typical
+
+
+def _differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(left ^ right).sum(axis=1)

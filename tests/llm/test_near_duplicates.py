@@ -46,6 +46,12 @@ def test_crowds_that_span_many_tasks_lose_no_link(spark):
     assert_same_rows(found.collect(), groups_by_all_pairs(rows, 5))
 
 
+def test_a_pair_that_shares_only_the_passage_of_a_large_crowd_is_linked(spark):
+    passage = prose(0, 84)
+    rows = [(seed, f"{passage} {prose(seed, 10 if seed < 3 else 100)}") for seed in range(1, 5000)]
+    assert rows_of(near_duplicates(documents(spark, rows)).where("NOT kept")) == [(2, 90, 1, False)]
+
+
 def test_an_id_that_a_third_of_the_rows_share_has_all_their_links(spark):
     rows = [(500, prose(seed, 60)) for seed in range(100)]
     rows += [(seed + 400, edited(prose(seed, 60), seed, 1)) for seed in range(200)]
