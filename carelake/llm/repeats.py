@@ -27,7 +27,15 @@ from carelake.llm.arrays import Words, byte_strings, ngram_hashes, offsets_of, r
 from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
 from carelake.llm.corpus import doc_id, prepare_workers, unwrap, wrapped
 from carelake.llm.storage import lookup_table, shuffle_partitions, store_bucketed
-from carelake.llm.suffix_trees import LEAVES, REPEATS, Division, prefix_keys, repeats_in_subtree, sort_leaves
+from carelake.llm.suffix_trees import (
+    LEAVES,
+    REPEATS,
+    Division,
+    has_earlier_document,
+    prefix_keys,
+    repeats_in_subtree,
+    sort_leaves,
+)
 from carelake.session import materialize
 
 WINDOW_WORDS = 13
@@ -119,6 +127,7 @@ class _Block:
     def __init__(self, rows: pa.Table, received: pa.Table, window: int) -> None:
         self._rows, self._received, self._window = rows.sort_by("place"), received, window
         self._number = rows["block"][0].as_py()
+        self._ids = self._rows["doc_id"].fill_null(0).to_numpy()
         self._words = Words.of(self._rows["text"])
         self._owners = self._words.owners()
         self._is_copy = np.isin(np.arange(len(rows)), received["copy"].drop_null().to_numpy())
@@ -126,7 +135,10 @@ class _Block:
     def seed_parcels(self, buckets: int) -> pa.Table:
         """Each seed once if one document of the block has it, and twice if more do."""
         starts, seeds = self._seeded_suffixes()
-        seeds = np.sort(seeds[run_starts(seeds, self._owners[starts])])
+        ids = self._ids[self._owners[starts]]
+        runs = np.flatnonzero(run_starts(seeds, ids))
+        runs = runs[np.argsort(seeds[runs])]
+        seeds = seeds[runs[run_starts(seeds[runs], ids[runs])]]
         seeds = np.concatenate([seeds[:2], seeds[2:][seeds[2:] != seeds[:-2]]])
         items = pa.table([seeds.astype(np.uint32), np.full(len(seeds), self._number)], schema=_SEEDS)
         return pa.table(pack(items, scramble(seeds) % buckets))
@@ -138,22 +150,26 @@ class _Block:
         return pa.table({"prefixes": pa.array(list(keys), pa.list_(pa.int64()))})
 
     def leaf_parcels(self, division: Division, at_once: int) -> pa.Table:
-        """The leaves for each subtree. What the block itself shows to be a repeat goes without words, to any."""
-        suffixes, ids, parcels = self._open_suffixes(), self._rows["doc_id"].fill_null(0).to_numpy(), []
+        """The leaves for each subtree. Of equal suffixes only the first has words; the others pass through any."""
+        suffixes, parcels = self._open_suffixes(), []
         for starts in np.array_split(suffixes, len(suffixes) // at_once + 1):
             window = (self._words.strings.take(starts + offset) for offset in range(self._window))
             words = pc.binary_join_element_wise(*window, pa.scalar(b" ", pa.large_binary()))
-            columns = [words, ids[self._owners[starts]], np.full(len(starts), self._number), starts.astype(np.int32)]
-            leaves, later = sort_leaves(pa.table(columns, schema=LEAVES))
-            starts = leaves["start"].to_numpy()
-            subtrees = np.where(later, starts % division.subtrees, division.subtree_of(self._hashes, starts))
-            parcels.append(pack(leaves.set_column(0, "words", pc.if_else(later, b"", leaves["words"])), subtrees))
+            block = np.full(len(starts), self._number)
+            columns = [words, self._ids[self._owners[starts]], block, starts.astype(np.int32)]
+            leaves, firsts = sort_leaves(pa.table(columns, names=LEAVES.names[:-1]))
+            starts, is_first = leaves["start"].to_numpy(), firsts == np.arange(len(firsts))
+            behind = np.where(has_earlier_document(leaves, firsts), 0, starts - starts[firsts])
+            leaves = leaves.set_column(0, "words", pc.if_else(is_first, leaves["words"], b""))
+            subtrees = np.where(is_first, division.subtree_of(self._hashes, starts), starts % division.subtrees)
+            parcels.append(pack(leaves.append_column("behind", [behind]), subtrees))
         return pa.Table.from_batches(parcels)
 
     def without_repeats(self) -> pa.Table:
         """The rows with the windows at the received starts cut out."""
         words, owners = self._words, self._owners
-        starts = unpack(self._received, REPEATS)["start"].to_numpy()
+        starts, behind = (column.to_numpy() for column in unpack(self._received, REPEATS).columns)
+        starts = starts[np.isin(starts - behind, starts[behind == 0])]
         removed = _covered(starts, starts + self._window, len(owners))
         removed |= (self._is_copy & (words.counts() >= self._window))[owners]
 

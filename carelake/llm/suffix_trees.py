@@ -24,9 +24,10 @@ from carelake.llm.storage import shuffle_partitions
 
 MAX_CROWDED_PREFIXES = 4_000_000
 
-# A leaf is a suffix's words down to the tree's depth, and where they stand. Without words, it is a known repeat.
-LEAVES = pa.schema({"words": pa.large_binary(), "doc_id": pa.int64(), "block": pa.int64(), "start": pa.int32()})
-REPEATS = pa.schema({"start": pa.int32()})
+# The suffix at `start` of a block is a repeat; or, if `behind` is not 0, it is if the one so many words before it is.
+REPEATS = pa.schema({"start": pa.int32(), "behind": pa.int32()})
+# A leaf has a suffix's words down to the tree's depth. One without words only passes through, back to its block.
+LEAVES = pa.schema([("words", pa.large_binary()), ("doc_id", pa.int64()), ("block", pa.int64()), *REPEATS])
 
 _PARCEL_BYTES = 8 << 20
 
@@ -66,12 +67,17 @@ def prefix_keys(word_hashes: np.ndarray, starts: np.ndarray, depth: int) -> np.n
 
 
 def sort_leaves(leaves: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """Put leaves in tree order, and mark those under a node of full depth that also has an earlier document."""
+    """Put leaves in tree order, and give for each the first leaf, of the earliest document, under its deepest node."""
     leaves = leaves.combine_chunks().sort_by([("words", "ascending"), ("doc_id", "ascending")])
-    words, ids = leaves["words"], leaves["doc_id"].to_numpy()
-    opens_node = np.ones(len(ids), bool)
+    words, opens_node = leaves["words"], np.ones(len(leaves), bool)
     opens_node[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy()
-    return leaves, ids > ids[opens_node][np.cumsum(opens_node) - 1]
+    return leaves, np.flatnonzero(opens_node)[np.cumsum(opens_node) - 1]
+
+
+def has_earlier_document(leaves: pa.Table, firsts: np.ndarray) -> np.ndarray:
+    """Which of the sorted leaves are repeats."""
+    ids = leaves["doc_id"].to_numpy()
+    return ids > ids[firsts]
 
 
 def repeats_in_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +90,8 @@ def repeats_in_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for parcels in regroup(batches, _PARCEL_BYTES, parcel_bytes):
         arrived = unpack(parcels, LEAVES)
         known = pc.equal(arrived["words"], b"")
-        tree, later = sort_leaves(pa.concat_tables([tree, arrived.filter(pc.invert(known))]))
+        tree, firsts = sort_leaves(pa.concat_tables([tree, arrived.filter(pc.invert(known))]))
+        later = has_earlier_document(tree, firsts)
         repeats = pa.concat_tables([arrived.filter(known), tree.filter(later)])
         yield pack(repeats.select(REPEATS.names), repeats["block"].to_numpy())
         tree = tree.filter(~later)

@@ -46,7 +46,7 @@ def test_small_blocks_and_subtrees_agree_with_looking_up_every_window(spark, win
     passage = prose(0, 40)
     texts = [f"{prose(seed, seed % 70, vocabulary)} {passage * (seed % 3 == 0)}" for seed in range(150)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "so " * 3000, "so " * 20, prose(1, 50_000), f"{prose(1, 5_000)} end"]
-    rows = [(number * 7919 % 1000 - 500, text) for number, text in enumerate(texts)]
+    rows = [(number * 7919 % 140 - 70, text) for number, text in enumerate(texts)]
     cut = remove_repeats(documents(spark, rows), window, block_bytes=4000, subtree_leaves=500)
     expected = zip([number for number, _ in rows], words_left_by_lookup(rows, window))
     assert_same_rows([(row.doc_id, words(row.text)) for row in cut.collect()], expected)
@@ -64,7 +64,7 @@ def test_a_frequent_opening_is_spread_over_the_subtrees(spark):
 
 def test_an_earlier_document_that_arrives_last_still_wins(monkeypatch):
     monkeypatch.setattr("carelake.llm.suffix_trees._PARCEL_BYTES", 1)
-    parcels = [pack(pa.table([[b"a b"], [id_], [0], [id_]], schema=LEAVES), np.zeros(1)) for id_ in (5, 9, 3, 1)]
+    parcels = [pack(pa.table([[b"a b"], [id_], [0], [id_], [0]], schema=LEAVES), np.zeros(1)) for id_ in (5, 9, 3, 1)]
     reported = [unpack(batch, REPEATS)["start"].to_pylist() for batch in repeats_in_subtree(iter(parcels))]
     assert reported == [[], [9], [5], [3]]
 
