@@ -72,13 +72,14 @@ def unwrap(rows: DataFrame, *results: str) -> DataFrame:
 def prepare_workers(spark: SparkSession) -> None:
     """Set a session up for Python workers. No result depends on this.
 
-    Unless the session has its own limit, batches are kept small: each is held several times over, outside the
-    JVM's heap. A local session's workers are told where this package lies; on a cluster it is installed on the
-    executors, or passed to spark-submit with `--py-files`.
+    Unless the session has its own settings, batches are kept small, as each is held several times over outside the
+    JVM's heap, and Arrow uses the system's allocator, as its own keeps a worker's peak for good. A local session's
+    workers are told where this package lies; on a cluster it is installed, or passed with `--py-files`.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, "4m")
+    environment = spark.sparkContext.environment
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     if is_local(spark):
-        environment = spark.sparkContext.environment
         paths = [str(Path(__file__).resolve().parents[2]), *environment.get("PYTHONPATH", "").split(os.pathsep)]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
