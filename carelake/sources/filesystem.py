@@ -33,6 +33,10 @@ class Folder:
         """The path of an entry."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, also where its path leaves the file system to the cluster's default."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def subfolder(self, name: str) -> Folder:
         """A folder inside this one."""
         return Folder(self._spark, self.child(name))
