@@ -5,7 +5,8 @@ slot, and each range of slots is written by one task as one file. Slot s lies in
 (s % shard_sequences) * stride, so a position in training is a single number.
 
 A folder holds `shard-NNNNNN.bin` (little-endian ids, no header), `index.parquet` (what is in each slot) and
-`manifest.json`, which is written last and marks the folder as complete.
+`manifest.json`, which is written last and marks the folder as complete. Executors write the shards through
+`pyarrow.fs`, so the folder must be on a file system that both it and Spark can reach.
 """
 
 from __future__ import annotations
@@ -113,7 +114,8 @@ def write_training_shards(
     slotted = slotted.withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
     in_order = slotted.repartitionById(max(manifest.shards, 1), "shard").sortWithinPartitions("slot")
     target.ensure()
-    index = in_order.mapInArrow(lambda batches: _write_shard(batches, folder, manifest), _INDEX_COLUMNS)
+    address = target.uri()
+    index = in_order.mapInArrow(lambda batches: _write_shard(batches, address, manifest), _INDEX_COLUMNS)
     index.write.parquet(target.child("index.parquet"))
     target.create(MANIFEST, json.dumps(asdict(manifest)))
     return spark.read.schema(index.schema).parquet(literal_path(target.child("index.parquet")))
@@ -219,4 +221,4 @@ def _shard_name(shard: int) -> str:
 
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if ":/" in str(folder) else os.path.abspath(folder))
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder))

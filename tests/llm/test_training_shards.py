@@ -52,17 +52,17 @@ def test_shards_hold_every_token_at_a_fixed_stride_and_reading_resumes_anywhere(
     rows = [(1, None), (2, ""), (None, "é 🙂 <|endoftext|>"), (3, "twice"), (3, "twice"), (4, prose(0, 500))]
     rows += [(10 + seed, prose(seed, seed)) for seed in range(30)]
     frame = with_clashing_columns(documents(spark, rows), "tokens", "slot")
-    index = write(frame, tmp_path / "one", sequence_length=32, shard_sequences=10)
+    index = write(frame, tmp_path / "é 1", sequence_length=32, shard_sequences=10)
     expected = [id_ for _, text in rows for id_ in (*library.encode(text or "").ids, END)]
-    assert tokens_before_permuting(index, tmp_path / "one") == expected
+    assert tokens_before_permuting(index, tmp_path / "é 1") == expected
 
     assert [row.slot for row in index] == sorted(row.sequence for row in index) != [row.sequence for row in index]
     assert {number for row in index for number in row.doc_ids} == {number for number, _ in rows}
     for row in index:
-        sequence = (tmp_path / "one" / f"shard-{row.slot // 10:06d}.bin").read_bytes()[row.slot % 10 * 64 :][:64]
+        sequence = (tmp_path / "é 1" / f"shard-{row.slot // 10:06d}.bin").read_bytes()[row.slot % 10 * 64 :][:64]
         assert zlib.crc32(sequence) == row.crc32 and set(np.frombuffer(sequence, "<u2")[row.n_tokens :]) <= {END}
     for slot in (7, 10, len(index) - 1, len(index), len(index) + 50):
-        resumed = read_sequences(str(tmp_path / "one"), slot)
+        resumed = read_sequences(str(tmp_path / "é 1"), slot)
         assert [zlib.crc32(sequence) for sequence in resumed] == [row.crc32 for row in index[slot:]]
 
     assert write(frame, tmp_path / "same", sequence_length=32, shard_sequences=10) == index
