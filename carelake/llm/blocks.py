@@ -8,6 +8,7 @@ with the stored block. All the items from one sender for one address travel as o
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -71,28 +72,32 @@ def deliver(
     return together.applyInArrow(lambda block, received: work(block, received), schema)
 
 
-def pack(items: pa.Table, addresses: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each address that occurs. Items keep their order, and hold numbers or byte strings."""
+def pack(items: pa.Table, addresses: np.ndarray, phrases: bytes = b"") -> pa.RecordBatch:
+    """One parcel for each address that occurs. Items keep their order, and hold numbers or byte strings.
+
+    The more addresses, the less a parcel can be compressed against itself. Typical `phrases`, which the receiver
+    must have too, make up for that.
+    """
     order = np.argsort(addresses, kind="stable")
     addresses = addresses[order].astype(np.int64)
     bounds = np.append(np.flatnonzero(run_starts(addresses)), len(addresses))
+    plain, primed = zstandard.ZstdCompressor(), zstandard.ZstdCompressor(dict_data=_dictionary(phrases))
     streams = []
     for column in items.take(order).columns:
         if pa.types.is_large_binary(column.type):
             data, offsets = flat_bytes(column)
-            streams += [(np.diff(offsets).astype(np.int32), bounds), (data, offsets[bounds])]
+            streams += [(plain, np.diff(offsets).astype(np.int32), bounds), (primed, data, offsets[bounds])]
         else:
-            streams.append((column.to_numpy(), bounds))
-    compress = zstandard.ZstdCompressor().compress
-    parts = [[compress(values[start:stop]) for start, stop in pairwise(cuts)] for values, cuts in streams]
+            streams.append((plain, column.to_numpy(), bounds))
+    parts = [[coder.compress(values[start:stop]) for start, stop in pairwise(cuts)] for coder, values, cuts in streams]
     parcels = pa.array(list(zip(*parts)), pa.list_(pa.binary()))
     return pa.record_batch({"address": addresses[bounds[:-1]], "parcel": parcels})
 
 
-def unpack(received: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
+def unpack(received: pa.Table | pa.RecordBatch, schema: pa.Schema, phrases: bytes = b"") -> pa.Table:
     """The items of all the parcels among some rows."""
     parcels = received["parcel"].drop_null().to_pylist()
-    expand = zstandard.ZstdDecompressor().decompress
+    expand = zstandard.ZstdDecompressor(_dictionary(phrases)).decompress
     streams = (b"".join(expand(parcel[part]) for parcel in parcels) for part in count())
     columns = []
     for kind in schema.types:
@@ -102,3 +107,12 @@ def unpack(received: pa.Table | pa.RecordBatch, schema: pa.Schema) -> pa.Table:
         else:
             columns.append(np.frombuffer(next(streams), kind.to_pandas_dtype()))
     return pa.table(columns, schema=schema)
+
+
+@lru_cache(maxsize=2)
+def _dictionary(phrases: bytes) -> zstandard.ZstdCompressionDict | None:
+    if not phrases:
+        return None
+    dictionary = zstandard.ZstdCompressionDict(phrases, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(level=5)
+    return dictionary

@@ -2,12 +2,12 @@
 
 The deep internal nodes of the corpus's suffix tree are the runs of words that occur more than once. Their leaves
 in later documents are cut, and leaves at consecutive places join up to maximal repeats. Suffixes are compared by
-their actual words, so no passage is removed on the strength of a hash.
+their actual words.
 
 A leaf carries a window of words, which would multiply the corpus by the window's length. Two steps therefore keep
-out the suffixes whose fate is certain. A later copy of a whole text is cut whole. And equal windows have the same
-least hash among their shorter runs of words, called a seed, so a suffix whose seed occurs in no other document
-cannot lie under a deep node.
+out the suffixes whose fate is certain. A later copy of a whole text, known by its SHA-256, is cut whole. And equal
+windows have the same least hash among their shorter runs of words, called a seed, so a suffix whose seed occurs in
+no other document cannot lie under a deep node.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ SUBTREE_LEAVES = 200_000
 
 _SEED_BUCKET_BYTES = 32 << 20
 _PROBES_PER_SUBTREE = 64
+_PROBE_COLUMNS = "prefixes array<long>, words binary"
 _SEEDS = pa.schema({"seed": pa.uint32(), "block": pa.int64()})
 _RESULTS = "text string, n_words long, n_removed long, repeats array<struct<start:long,words:long>>"
 
@@ -81,11 +82,14 @@ def remove_repeats(
     shared = with_copies(materialize(seeds.groupBy("address").applyInArrow(_shared_seeds, PARCEL_COLUMNS)))
 
     spacing = ceil(subtree_leaves / _PROBES_PER_SUBTREE)
-    probes = materialize(in_blocks(texts, shared, lambda block: block.probes(spacing), "prefixes array<long>"))
+    probes = materialize(in_blocks(texts, shared, lambda block: block.probes(spacing), _PROBE_COLUMNS))
     division = documents.sparkSession.sparkContext.broadcast(Division.measure(probes, _PROBES_PER_SUBTREE, window))
     leaves = in_blocks(texts, shared, lambda block: block.leaf_parcels(division.value, subtree_leaves), PARCEL_COLUMNS)
-    repeats = leaves.groupBy("address").applyInArrow(repeats_in_subtree, PARCEL_COLUMNS)
 
+    def build_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return repeats_in_subtree(batches, division.value.phrases)
+
+    repeats = leaves.groupBy("address").applyInArrow(build_subtree, PARCEL_COLUMNS)
     results = StructType.fromDDL(_RESULTS)
     schema = StructType([blocks.schema["row"], *results])
     cut = in_blocks(blocks.select(*texts.columns, "row"), with_copies(repeats), _Block.without_repeats, schema)
@@ -144,25 +148,24 @@ class _Block:
         return pa.table(pack(items, scramble(seeds) % buckets))
 
     def probes(self, spacing: int) -> pa.Table:
-        """The prefixes of every so many of the suffixes that go into the tree."""
+        """The prefixes and words of every so many of the suffixes that go into the tree."""
         starts = self._open_suffixes()[np.random.default_rng(self._number).integers(spacing) :: spacing]
         keys = prefix_keys(self._hashes, starts, self._window).astype(np.int64)
-        return pa.table({"prefixes": pa.array(list(keys), pa.list_(pa.int64()))})
+        words = self._window_words(starts).cast(pa.binary())
+        return pa.table({"prefixes": pa.array(list(keys), pa.list_(pa.int64())), "words": words})
 
     def leaf_parcels(self, division: Division, at_once: int) -> pa.Table:
         """The leaves for each subtree. Of equal suffixes only the first has words; the others pass through any."""
         suffixes, parcels = self._open_suffixes(), []
         for starts in np.array_split(suffixes, len(suffixes) // at_once + 1):
-            window = (self._words.strings.take(starts + offset) for offset in range(self._window))
-            words = pc.binary_join_element_wise(*window, pa.scalar(b" ", pa.large_binary()))
             block = np.full(len(starts), self._number)
-            columns = [words, self._ids[self._owners[starts]], block, starts.astype(np.int32)]
+            columns = [self._window_words(starts), self._ids[self._owners[starts]], block, starts.astype(np.int32)]
             leaves, firsts = sort_leaves(pa.table(columns, names=LEAVES.names[:-1]))
             starts, is_first = leaves["start"].to_numpy(), firsts == np.arange(len(firsts))
             behind = np.where(has_earlier_document(leaves, firsts), 0, starts - starts[firsts])
             leaves = leaves.set_column(0, "words", pc.if_else(is_first, leaves["words"], b""))
             subtrees = np.where(is_first, division.subtree_of(self._hashes, starts), starts % division.subtrees)
-            parcels.append(pack(leaves.append_column("behind", [behind]), subtrees))
+            parcels.append(pack(leaves.append_column("behind", [behind]), subtrees, division.phrases))
         return pa.Table.from_batches(parcels)
 
     def without_repeats(self) -> pa.Table:
@@ -194,6 +197,10 @@ class _Block:
     def _hashes(self) -> np.ndarray:
         return self._words.hashes()
 
+    def _window_words(self, starts: np.ndarray) -> pa.Array:
+        window = (self._words.strings.take(starts + offset) for offset in range(self._window))
+        return pc.binary_join_element_wise(*window, pa.scalar(b" ", pa.large_binary()))
+
     def _seeded_suffixes(self) -> tuple[np.ndarray, np.ndarray]:
         """The suffixes of at least a window's length in documents that take part, and their seeds."""
         count, width = max(len(self._owners) - self._window + 1, 0), (self._window + 1) // 2

@@ -22,7 +22,9 @@ from carelake.llm.arrays import scramble
 from carelake.llm.blocks import pack, parcel_bytes, regroup, unpack
 from carelake.llm.storage import shuffle_partitions
 
+# These bound what is broadcast to 32 MB of prefixes and 1 MB of phrases.
 MAX_CROWDED_PREFIXES = 4_000_000
+MAX_PHRASES, MAX_PHRASE_BYTES = 8192, 128
 
 # The suffix at `start` of a block is a repeat; or, if `behind` is not 0, it is if the one so many words before it is.
 REPEATS = pa.schema({"start": pa.int32(), "behind": pa.int32()})
@@ -34,19 +36,23 @@ _PARCEL_BYTES = 8 << 20
 
 @dataclass(frozen=True)
 class Division:
-    """Which subtree each suffix belongs to. It decides the balance of the tasks, and never the result."""
+    """Which subtree each suffix belongs to, and `phrases` to compress leaves with. Neither affects the result."""
 
     crowded: np.ndarray
     subtrees: int
     depth: int
+    phrases: bytes
 
     @classmethod
     def measure(cls, probes: DataFrame, probes_per_subtree: int, depth: int) -> Division:
-        """Find the prefixes that would fill over half a subtree, from the `prefixes` of evenly spaced suffixes."""
+        """Find the prefixes that would fill over half a subtree, from evenly spaced suffixes."""
         counts = probes.select(F.explode("prefixes").alias("prefix")).groupBy("prefix").count()
         crowded = counts.where(2 * F.col("count") > probes_per_subtree).orderBy(F.desc("count"))
         keys = crowded.limit(MAX_CROWDED_PREFIXES).toArrow()["prefix"].to_numpy().astype(np.uint64)
-        return cls(np.sort(keys), max(ceil(probes.count() / probes_per_subtree), shuffle_partitions(probes)), depth)
+        subtrees = max(ceil(probes.count() / probes_per_subtree), shuffle_partitions(probes))
+        phrases = probes.select(F.substring("words", 1, MAX_PHRASE_BYTES).alias("words"))
+        chosen = phrases.orderBy(F.xxhash64("words")).limit(MAX_PHRASES).collect()
+        return cls(np.sort(keys), subtrees, depth, b" ".join(row.words for row in chosen))
 
     def subtree_of(self, word_hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Deal suffixes out by their shortest prefix that is not crowded."""
@@ -80,7 +86,7 @@ def has_earlier_document(leaves: pa.Table, firsts: np.ndarray) -> np.ndarray:
     return ids > ids[firsts]
 
 
-def repeats_in_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def repeats_in_subtree(batches: Iterator[pa.RecordBatch], phrases: bytes = b"") -> Iterator[pa.RecordBatch]:
     """Build a subtree from parcels of leaves, and tell the blocks where their repeats start.
 
     Leaves are reported and pruned as soon as their node has an earlier document, so memory holds one document's
@@ -88,7 +94,7 @@ def repeats_in_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """
     tree = LEAVES.empty_table()
     for parcels in regroup(batches, _PARCEL_BYTES, parcel_bytes):
-        arrived = unpack(parcels, LEAVES)
+        arrived = unpack(parcels, LEAVES, phrases)
         known = pc.equal(arrived["words"], b"")
         tree, firsts = sort_leaves(pa.concat_tables([tree, arrived.filter(pc.invert(known))]))
         later = has_earlier_document(tree, firsts)

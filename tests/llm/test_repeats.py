@@ -57,7 +57,8 @@ def test_a_frequent_opening_is_spread_over_the_subtrees(spark):
     hashes[0::3], hashes[1::3] = 1, 2
     starts = np.arange(len(hashes) - 4)
     keys = prefix_keys(hashes, starts, 5).astype(np.int64).tolist()
-    division = Division.measure(local_table(spark, zip(keys), "prefixes array<long>"), 200, 5)
+    probes = local_table(spark, [(prefixes, b"") for prefixes in keys], "prefixes array<long>, words binary")
+    division = Division.measure(probes, 200, 5)
     assert len(division.crowded) == 3
     assert np.bincount(division.subtree_of(hashes, starts)).max() < 300
 
