@@ -78,17 +78,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spelled |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
     pieces = local_table(rows.sparkSession, spelled.items(), "id int, piece binary")
 
-    # A row costs far more than a lookup, so each row holds several consecutive ids.
+    # A row costs far more than a lookup, so each holds several consecutive ids. Only a text's first has its columns.
+    def run(at: Column) -> Column:
+        ids = (F.get("token_ids", at + lane) for lane in range(_IDS_PER_ROW))
+        return F.struct(F.when(at == 0, wrapped(rows, "token_ids", "text")), *ids)
+
     lanes = [f"id_{lane}" for lane in range(_IDS_PER_ROW)]
     positions = F.sequence(F.lit(0), F.greatest(F.size("token_ids") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
-    runs = F.transform(positions, lambda at: F.struct(at, *(F.get("token_ids", at + n) for n in range(_IDS_PER_ROW))))
-    joined = rows.select(wrapped(rows, "token_ids", "text"), F.inline_outer(runs).alias("position", *lanes))
+    joined = rows.select(F.inline_outer(F.transform(positions, run)).alias("row", *lanes))
     for lane in lanes:
         joined = joined.join(F.broadcast(pieces.toDF(lane, f"{lane}_piece")), lane, "left")
-    joined = joined.select(
-        F.when(F.col("position") == 0, F.col("row")).alias("row"),
-        F.concat(*(F.coalesce(f"{lane}_piece", F.lit(b"")) for lane in lanes)).alias("piece"),
-    )
+    joined = joined.select("row", F.concat(*(F.coalesce(f"{lane}_piece", F.lit(b"")) for lane in lanes)).alias("piece"))
     texts = joined.mapInArrow(_concatenate, StructType([joined.schema["row"]]).add("text", "string"))
     return unwrap(texts, "text").drop("token_ids")
 
@@ -175,19 +175,22 @@ def _encode_words(encoder: _WordEncoder, bucket: int, batches: Iterator[pa.Recor
     for batch in batches:
         asked = unpack(batch, _WORDS)
         coded = asked["word"].combine_chunks().dictionary_encode()
-        ids = pa.array([encode_once(word) for word in coded.dictionary.to_numpy(False)], pa.large_binary())
-        answers = pa.table([np.full(len(asked), bucket, np.int32), ids.take(coded.indices)], schema=_WORD_IDS)
+        ids = np.fromiter(map(encode_once, coded.dictionary.to_numpy(False)), object)[coded.indices.to_numpy()]
+        answers = pa.table([np.full(len(asked), bucket, np.int32), ids], schema=_WORD_IDS)
         yield pack(answers, asked["block"].to_numpy())
 
 
 def _join_ids(block: pa.Table, received: pa.Table) -> pa.Table:
-    word_ids = unpack(received, _WORD_IDS).sort_by("bucket")["ids"]
-    data, offsets = flat_bytes(word_ids.take(pc.list_flatten(block["numbers"])))
-    first_words = offsets_of(pc.list_value_length(block["numbers"]).to_numpy())
+    data, offsets = flat_bytes(unpack(received, _WORD_IDS).sort_by("bucket")["ids"])
+    # Taken as byte strings, room for the mean word would be reserved at every position, and one word may be huge.
+    word_ids = pa.ListArray.from_arrays(offsets // 4, data.view("<i4"))
+    placed = word_ids.take(pc.list_flatten(block["numbers"]).to_numpy())
+    first_ids = placed.offsets.to_numpy()[offsets_of(pc.list_value_length(block["numbers"]).to_numpy())]
+    ids = placed.values.to_numpy()
     encoded = pa.table({
         "doc_id": block["doc_id"],
-        "token_ids": pa.ListArray.from_arrays(offsets[first_words] // 4, data.view("<i4")),
-        "token_bytes": byte_strings(data, offsets[first_words]).cast(pa.binary()),
+        "token_ids": pa.ListArray.from_arrays(first_ids, ids),
+        "token_bytes": byte_strings(ids.view(np.uint8), 4 * first_ids.astype(np.int64)).cast(pa.binary()),
     })
     return pa.Table.from_batches(encoded.to_batches(len(encoded) // 16 + 1))
 

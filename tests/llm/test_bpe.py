@@ -46,6 +46,12 @@ def test_odd_rows_encode_as_in_the_library_and_decode_to_themselves(spark, vocab
     assert_same_rows(result.select("doc_id", "ids", "text", "token_bytes").collect(), with_bytes)
 
 
+def test_a_huge_word_among_a_million_short_ones_takes_linear_time_and_room(spark, vocabulary):
+    encoded = bpe.encode(documents(spark, [(1, "a" * 1_000_000 + " so" * 1_000_000)]), vocabulary)
+    decoded = bpe.decode(encoded, vocabulary).selectExpr("length(text)", "length(token_bytes) div 4")
+    assert decoded.collect() == [(4_000_000, 250_000 + 1_000_000)]
+
+
 def test_every_character_is_split_as_in_the_library(spark, vocabulary, library):
     points = [*range(0xD800), *range(0xF800, 0x34000), *range(0xE0000, 0xE0200), sys.maxunicode]
     texts = ["".join(f"a{chr(point)}1" for point in points[at : at + 2000]) for at in range(0, len(points), 2000)]
