@@ -92,13 +92,18 @@ def _neighbourhoods(signed: DataFrame, candidates: DataFrame, part_bytes: int) -
     members = depths.join(rows, "node").join(components(candidates), "node", "left")
     members = materialize(members.withColumn("root", F.coalesce("root", "node")))
     figures = members.groupBy("root").agg(
-        F.ceil(F.sum("weight") / part_bytes).alias("parts"),
+        _pieces(part_bytes).alias("parts"),
         F.max_by("node", F.struct("depth", "node")).alias("hub"),
         F.min("n_shingles").alias("smallest"),
     )
     return lookup_table(members.drop("depth").join(lookup_table(figures), "root"))
 
 
+def _pieces(part_bytes: int) -> Column:
+    """An aggregate: how many parts some documents fill. However long they are, two share one."""
+    return F.ceil(F.least(F.sum("weight") / part_bytes, F.count("*") / 2))
+
+
 def _one_of(parts: str) -> Column:
     return F.array(F.pmod(F.xxhash64("node"), F.col(parts)))
 
@@ -128,7 +133,7 @@ class _ExactLinks:
         divided = members.where(F.col("parts") > 1)
         strays = divided.join(strays, "node", "left_semi").join(self._unlinkable(divided), "node", "left_anti")
         strays = materialize(strays).withColumn("visiting", F.lit(True))
-        lots = strays.groupBy("root").agg(F.ceil(F.sum("weight") / self.part_bytes).alias("lots"))
+        lots = strays.groupBy("root").agg(_pieces(self.part_bytes).alias("lots"))
         both = strays.unionByName(divided.withColumn("visiting", F.lit(False))).join(lookup_table(lots), "root")
         return self._in_tiles(
             both,
