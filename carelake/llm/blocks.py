@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm.arrays import byte_strings, flat_bytes, offsets_of, run_starts
@@ -68,8 +69,10 @@ def deliver(
     blocks: DataFrame, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:
     """Call `work` with the rows of each block and the rows addressed to it."""
+    # Timestamps arrive in the session's time zone, but must be returned in UTC.
+    expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     together = blocks.groupBy("block").cogroup(parcels.groupBy("address"))
-    return together.applyInArrow(lambda block, received: work(block, received), schema)
+    return together.applyInArrow(lambda block, received: work(block, received).cast(expected), schema)
 
 
 def pack(items: pa.Table, addresses: np.ndarray, phrases: bytes = b"") -> pa.RecordBatch:

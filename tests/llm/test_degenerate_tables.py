@@ -1,13 +1,20 @@
-"""Every query on tables that hold nothing but nulls, or that are stored with other types."""
+"""Every query on tables that hold nothing but nulls, broken text or columns of unusual types."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from carelake.llm import queries
+from carelake.llm import bpe, queries
+from carelake.llm.corpus import tokenizer_file
+from carelake.llm.mixing import plan_mix
+from carelake.llm.near_duplicates import drop_near_duplicates
+from carelake.llm.repeats import remove_repeats
+from carelake.llm.sharding import assign_shards, document_size
+from carelake.llm.vocabulary import Vocabulary
 from carelake.operators.frames import local_table
 from carelake.session import map_concurrently
+from tests.llm.support import documents
 
 PER_DOCUMENT = (
     queries.bpe_round_trip, queries.token_counts, queries.near_duplicate_groups, queries.quality_scores,
@@ -38,3 +45,20 @@ def test_every_row_gets_a_result(spark, tmp_path, rows):
     *per_document, sequences, hits = results
     assert [len(result) for result in per_document] == [3] * len(PER_DOCUMENT)
     assert sum(len(sequence.doc_ids) for sequence in sequences) == 3 and hits == []
+
+
+def test_further_columns_of_any_type_pass_through(spark):
+    frame = documents(spark, [(1, "a")]).selectExpr(
+        "*", "'web' AS source", "timestamp'2025-03-09 03:30:00' AS fetched", "timestamp_ntz'2025-03-09' AS written",
+        "map('k', array(1.50)) AS tags", "named_struct('day', date'2025-01-01') AS meta", "NULL AS nothing",
+    )
+    vocabulary = Vocabulary.load(tokenizer_file(queries.BYTE_VOCABULARY))
+    operators = [
+        remove_repeats,
+        drop_near_duplicates,
+        lambda rows: plan_mix(rows, {"web": 1}).documents(),
+        lambda rows: assign_shards(rows, 2, document_size(), F.col("doc_id")),
+        lambda rows: bpe.decode(rows.withColumn("token_ids", F.lit([64])), vocabulary),
+    ]
+    results = map_concurrently(spark, lambda operator: operator(frame).select(frame.columns).collect(), operators)
+    assert results == [frame.collect()] * len(operators)
