@@ -129,6 +129,10 @@ class KeyedLog(_SteppedTable):
     def read(self, before: int | None = None) -> DataFrame:
         return self._current(super().read(before)).select(*self.columns)
 
+    def added_by(self, step: int) -> DataFrame:
+        """The rows that a step brought, without those that it absorbed."""
+        return self.read_steps([step]).where(F.col("_step") == step).select(*self.columns)
+
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of the keys that occur in `wanted`."""
         found = self._in_slices_of(wanted, before).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")

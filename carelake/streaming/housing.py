@@ -77,7 +77,7 @@ class LeaseStatusStream(StreamingJob):
         tallies = VersionedTable(self.spark, f"{self.root}/lease_tallies", _TALLY_SCHEMA)
         with cached(leases.lookup(arrived, step)) as old:
             leases.publish(step, current_leases(old.unionByName(arrived)))
-            changes = _tallies(old, -1).union(_tallies(leases.read_steps([step]), 1))
+            changes = _tallies(old, -1).union(_tallies(leases.added_by(step), 1))
             so_far = add_to(tallies, step, changes, ["community_id", "is_running", "unit"])
         is_running = F.col("is_running")
         present = so_far.where(F.col("leases") > 0).withColumn("rent", F.col("units") * F.col("unit"))

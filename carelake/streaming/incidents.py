@@ -151,7 +151,7 @@ class IncidentCareLevelStream(StreamingJob):
         self.incidents.publish(step, new.where(is_incident))
         self.snapshots.publish(step, _counted(new.where(~is_incident).withColumn("copies", F.lit(1))))
 
-        incidents, snapshots = (log.read_steps([step]).select(*log.columns) for log in (self.incidents, self.snapshots))
+        incidents, snapshots = self.incidents.added_by(step), self.snapshots.added_by(step)
         of_new_incidents = _pairs(incidents, _counted(self.snapshots.lookup(incidents, step + 1)))
         self.matches.publish(step, of_new_incidents.union(_pairs(self.incidents.near(snapshots, step), snapshots)))
 

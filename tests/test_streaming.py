@@ -63,7 +63,9 @@ class Harness:
 
 
 @pytest.fixture
-def harness(spark, tmp_path):
+def harness(spark, tmp_path, monkeypatch):
+    """Keyed tables absorb earlier steps from the second on, so that short tests go through that too."""
+    monkeypatch.setattr("carelake.sources.commits.ABSORBED_STEPS", 2)
     return lambda job_type: Harness(spark, tmp_path, job_type)
 
 
@@ -223,9 +225,9 @@ def stored_rows(folder) -> list[int]:
     ("job_type", "feed"),
     [(FallEpisodeStream, INCIDENTS), (LeaseStatusStream, LEASES), (IncidentCareLevelStream, INCIDENTS)],
 )
-def test_one_row_after_many_writes_only_a_few(harness, tmp_path, job_type, feed):
+def test_one_row_after_many_writes_only_a_few(spark, tmp_path, job_type, feed):
     rows = [incident(f"I{n}", "2025-03-09", resident_id=f"R{n % 1000}", lease_id=f"L{n % 1000}") for n in range(2001)]
-    stream = harness(job_type)
+    stream = Harness(spark, tmp_path, job_type)
     stream.arrive(feed, rows[1:]).run()
     before = sum(stored_rows(tmp_path / "out"))
     stream.arrive(feed, rows[:1]).run()
