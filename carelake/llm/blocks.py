@@ -7,9 +7,12 @@ with the stored block. All the items from one sender for one address travel as o
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 from itertools import count, pairwise
+from threading import Event, Lock
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from carelake.llm.arrays import byte_strings, flat_bytes, offsets_of, run_starts
+from carelake.llm.storage import shuffle_partitions, store_bucketed
 
 PARCEL_COLUMNS = "address long, parcel array<binary>"
 
+_READ_AHEAD_BYTES = 8 << 20
+
 
 def block_ids() -> Iterator[int]:
     """Ids for the blocks that the running task makes, which no other task of its stage uses."""
@@ -65,6 +71,43 @@ def regroup(
         yield pa.Table.from_batches(held)
 
 
+def read_ahead(batches: Iterator[pa.RecordBatch], patience: float = 2.0) -> Iterator[pa.RecordBatch]:
+    """The same batches. Whenever none is asked for during `patience` seconds, a thread reads a few more.
+
+    A worker that returns as much as it gets can fill its socket in both directions. Some kernels then drop the
+    acknowledgements that it waits for, and the task hangs until the worker reads again.
+    """
+    ahead, reading, asked, finished = deque(), Lock(), Event(), Event()
+
+    def watch() -> None:
+        while not finished.wait(patience):
+            with reading:
+                room = 0 if asked.is_set() else _READ_AHEAD_BYTES
+                while room > 0 and (batch := next(batches, None)) is not None:
+                    ahead.append(batch)
+                    room -= batch.nbytes
+                asked.clear()
+
+    def take() -> pa.RecordBatch | None:
+        with reading:
+            asked.set()
+            return ahead.popleft() if ahead else next(batches, None)
+
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(watch)
+        try:
+            while (batch := take()) is not None:
+                yield batch
+        finally:
+            finished.set()
+        watcher.result()
+
+
+def store_blocks(rows: DataFrame) -> DataFrame:
+    """Store rows that have a `block`. Several buckets per shuffle partition leave each task only a few blocks."""
+    return store_bucketed(rows, "block", 4 * shuffle_partitions(rows))
+
+
 def deliver(
     blocks: DataFrame, parcels: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
 ) -> DataFrame:

@@ -23,9 +23,9 @@ from pyspark.sql.types import StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from carelake.llm.arrays import byte_strings, flat_bytes, offsets_of
-from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
+from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, read_ahead, regroup, store_blocks, unpack
 from carelake.llm.corpus import doc_id, prepare_workers, unwrap, whole_text, wrapped
-from carelake.llm.storage import shuffle_partitions, store_bucketed
+from carelake.llm.storage import shuffle_partitions
 from carelake.llm.vocabulary import Vocabulary, spell, unspell
 from carelake.operators.frames import local_table
 
@@ -60,7 +60,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
 
     split = documents.select(doc_id(), split_words(whole_text(), vocabulary).alias("words"))
     numbered = split.mapInArrow(lambda batches: _number_words(batches, block_words, buckets), _BLOCK_COLUMNS)
-    blocks = store_bucketed(numbered, "block", shuffle_partitions(documents))
+    blocks = store_blocks(numbered)
     word_ids = blocks.select(F.inline("words")).groupBy("address").applyInArrow(encode_bucket, PARCEL_COLUMNS)
     return deliver(blocks.drop("words"), word_ids, _join_ids, "doc_id long, token_ids array<int>, token_bytes binary")
 
@@ -135,7 +135,7 @@ def _word_counts(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _number_words(batches: Iterator[pa.RecordBatch], block_words: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Cut rows into blocks. A block's word list is ordered by bucket and rides on its first row."""
-    for block, rows in zip(block_ids(), regroup(batches, block_words, _word_counts)):
+    for block, rows in zip(block_ids(), regroup(read_ahead(batches), block_words, _word_counts)):
         coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
         distinct = coded.dictionary.cast(pa.large_binary())
         bucket = np.fromiter(map(xxhash.xxh32_intdigest, distinct.to_numpy(False)), np.int64) % buckets
@@ -202,7 +202,7 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch({"row": rows, "text": decoded})
 
     rows, texts = None, [bytearray()]
-    for batch in batches:
+    for batch in read_ahead(batches):
         data, offsets = flat_bytes(batch["piece"])
         openings = pc.indices_nonzero(batch["row"].is_valid())
         continued, *opened = np.split(data, offsets[openings.to_numpy()])

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.llm.arrays import Words, byte_strings, ngram_hashes, offsets_of, run_starts, scramble
-from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, regroup, unpack
+from carelake.llm.blocks import PARCEL_COLUMNS, block_ids, deliver, pack, read_ahead, regroup, store_blocks, unpack
 from carelake.llm.corpus import doc_id, prepare_workers, unwrap, wrapped
-from carelake.llm.storage import lookup_table, shuffle_partitions, store_bucketed
+from carelake.llm.storage import lookup_table, shuffle_partitions
 from carelake.llm.suffix_trees import (
     LEAVES,
     REPEATS,
@@ -68,7 +68,7 @@ def remove_repeats(
     if window < 1:
         raise ValueError("A window has at least one word")
     prepare_workers(documents.sparkSession)
-    blocks = _store_blocks(documents, block_bytes)
+    blocks = _place_in_blocks(documents, block_bytes)
     texts, copies = blocks.select("block", "place", "doc_id", "text"), materialize(_later_copies(blocks))
 
     def in_blocks(rows: DataFrame, mail: DataFrame, work: Callable[[_Block], pa.Table], schema) -> DataFrame:
@@ -96,17 +96,17 @@ def remove_repeats(
     return unwrap(cut, *results.names)
 
 
-def _store_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
+def _place_in_blocks(documents: DataFrame, block_bytes: int) -> DataFrame:
     """Give every row a `block` and a `place` in it, for good."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in zip(block_ids(), regroup(batches, block_bytes)):
+        for number, block in zip(block_ids(), regroup(read_ahead(batches), block_bytes)):
             block = block.append_column("block", [np.full(len(block), number)])
             yield from block.append_column("place", [np.arange(len(block))]).to_batches()
 
     rows = documents.select(wrapped(documents, "text"), doc_id(), F.make_valid_utf8("text").alias("text"))
     placed = rows.mapInArrow(cut, StructType([*rows.schema]).add("block", "long").add("place", "long"))
     described = placed.withColumns({"digest": F.unhex(F.sha2("text", 256)), "bytes": F.octet_length("text")})
-    return store_bucketed(described, "block", shuffle_partitions(documents))
+    return store_blocks(described)
 
 
 def _later_copies(blocks: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.blocks import regroup
+from carelake.llm.blocks import read_ahead, regroup
 from carelake.llm.corpus import doc_id, prepare_workers, whole_text
 from carelake.llm.permutation import permute
 from carelake.operators.frames import local_table
@@ -183,7 +183,7 @@ def _sequences(
     batches: Iterator[pa.RecordBatch], tokenizer: _Tokenizer, length: int
 ) -> Iterator[tuple[int, list[int | None], np.ndarray]]:
     filled, doc_ids, tokens = 0, [], np.full(length, tokenizer.end, tokenizer.dtype)
-    for documents in regroup(batches, _SLICE_BYTES):
+    for documents in regroup(read_ahead(batches), _SLICE_BYTES):
         for document in documents.to_pylist():
             ids = tokenizer.encode(document["text"])
             while len(ids):
