@@ -69,6 +69,7 @@ def regroup(
                 held, room = [], limit
     if held:
         yield pa.Table.from_batches(held)
+    pa.system_memory_pool().release_unused()
 
 
 def read_ahead(batches: Iterator[pa.RecordBatch], patience: float = 2.0) -> Iterator[pa.RecordBatch]:
@@ -114,8 +115,13 @@ def deliver(
     """Call `work` with the rows of each block and the rows addressed to it."""
     # Timestamps arrive in the session's time zone, but must be returned in UTC.
     expected = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    together = blocks.groupBy("block").cogroup(parcels.groupBy("address"))
-    return together.applyInArrow(lambda block, received: work(block, received).cast(expected), schema)
+
+    def on_block(block: pa.Table, received: pa.Table) -> pa.Table:
+        result = work(block, received).cast(expected)
+        pa.system_memory_pool().release_unused()
+        return result
+
+    return blocks.groupBy("block").cogroup(parcels.groupBy("address")).applyInArrow(on_block, schema)
 
 
 def pack(items: pa.Table, addresses: np.ndarray, phrases: bytes = b"") -> pa.RecordBatch:

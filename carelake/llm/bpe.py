@@ -56,7 +56,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, block_words: int = BLOC
     source = spark.sparkContext.broadcast(vocabulary.source)
 
     def encode_bucket(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode_words(_word_encoder(source.value), key[0].as_py(), batches)
+        return _encode_words(_WordEncoder(source.value), key[0].as_py(), batches)
 
     split = documents.select(doc_id(), split_words(whole_text(), vocabulary).alias("words"))
     numbered = split.mapInArrow(lambda batches: _number_words(batches, block_words, buckets), _BLOCK_COLUMNS)
@@ -164,11 +164,6 @@ class _WordEncoder:
         return np.array(ids, "<i4").tobytes()
 
 
-@lru_cache(maxsize=1)
-def _word_encoder(source: str) -> _WordEncoder:
-    return _WordEncoder(source)
-
-
 def _encode_words(encoder: _WordEncoder, bucket: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One bucket of the distinct-word table. Each block gets the ids of its words in the order it listed them."""
     encode_once = lru_cache(_BUCKET_WORDS)(encoder)

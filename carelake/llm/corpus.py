@@ -20,6 +20,11 @@ from carelake.sources.tables import TableFolder
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ALLOCATOR_SETTINGS = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "MALLOC_MMAP_THRESHOLD_": str(3 << 20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 << 20),
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,13 +78,13 @@ def prepare_workers(spark: SparkSession) -> None:
     """Set a session up for Python workers. No result depends on this.
 
     Unless the session has its own settings, batches are kept small, as each is held several times over outside the
-    JVM's heap, and Arrow uses the system's allocator, as its own keeps a worker's peak for good. A local session's
+    JVM's heap, and workers give large buffers back instead of keeping their peak for good. A local session's
     workers are told where this package lies; on a cluster it is installed, or passed with `--py-files`.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, "4m")
     environment = spark.sparkContext.environment
-    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
+    environment.update(_ALLOCATOR_SETTINGS | environment)
     if is_local(spark):
         paths = [str(Path(__file__).resolve().parents[2]), *environment.get("PYTHONPATH", "").split(os.pathsep)]
         environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
