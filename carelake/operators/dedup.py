@@ -1,4 +1,4 @@
-"""Removing repeated rows. Copies are combined before the shuffle, however many there are of one row."""
+"""Removing repeated rows. No task holds much of a table, however large it is or however often one row comes."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import quote_name
+from carelake.operators.parts import reduce_in_parts
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
@@ -33,6 +34,11 @@ def fingerprint_of(rows: DataFrame) -> list[str]:
     return [name for name in FINGERPRINT if name in rows.columns]
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """The different rows of a table in which most are different. Whole rows are compared."""
+    return reduce_in_parts(rows, rows.columns, lambda part: part.distinct())
+
+
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Select columns, counting the copies of a fingerprinted row once.
 
@@ -57,16 +63,25 @@ def collapse_across_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     )
 
 
-def merge_lookalikes(rows: DataFrame, id_column: str, cell: Sequence[str], sums: Sequence[str] = ()) -> DataFrame:
+def merge_lookalikes(
+    rows: DataFrame, id_column: str, cell: Sequence[str], sums: Sequence[str] = (), compared: str | None = None
+) -> DataFrame:
     """Let one stand-in id take the place of all ids that occur in exactly the same cells.
 
     Returns a row per stand-in and cell, with the number of `ids` it stands for and the `sums` added up;
     for those, `rows` must have one row per id and cell. A distinct count over any set of cells is then a
     sum of `ids`. Cells should come from small dimensions, such as community and month: that bounds the
-    set of one id, and most ids share theirs with many others.
+    set of one id, and most ids share theirs with many others. If `compared` names a boolean column of the
+    cell, ids need only agree in the cells where it is true.
+
+    The rows of a stand-in lie in one partition, so they can be multiplied and grouped by it without a shuffle.
     """
     entry = F.struct(F.struct(*cell).alias("cell"), *sums)
     ids = rows.groupBy(id_column).agg(F.sort_array(F.collect_set(entry)).alias("entries"))
-    stand_ins = ids.select(F.sha2(F.to_json("entries.cell"), 256).alias(id_column), "entries")
-    merged = stand_ins.select(id_column, F.inline("entries")).groupBy(id_column, *(f"cell.{name}" for name in cell))
-    return merged.agg(F.count("*").alias("ids"), *(F.sum(name).alias(name) for name in sums))
+    alike = ids.withColumn("count", F.lit(1)) if sums else ids.groupBy("entries").count()
+    cells = F.filter("entries.cell", lambda one: one[compared]) if compared else F.col("entries.cell")
+    stand_ins = alike.select(F.sha2(F.to_json(cells), 256).alias(id_column), F.col("count").alias("ids"), "entries")
+    listed = stand_ins.select(id_column, "ids", F.inline("entries"))
+    merged = listed.groupBy(id_column, *(f"cell.{name}" for name in cell))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return merged.agg(*(F.sum(name).alias(name) for name in ("ids", *sums))).repartition(tasks, id_column)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CARE_HISTORY, CLOSING_RUN_TIMESTAMP, COMMUNITY_FEEDS, FEED_COLUMNS, RESIDENTS
 from carelake.functions.text import column_named
-from carelake.operators.dedup import with_fingerprint
+from carelake.operators.dedup import with_fingerprint, without_copies
 from carelake.operators.frames import local_table, union_all
 from carelake.plans.cleaning import (
     ACUITY_RULE,
@@ -53,7 +53,7 @@ def derive_silver(bronze: TableFolder) -> Layer:
         raw = bronze.read(source)
         if repeats is Repeats.MARKED:
             return clean(with_fingerprint(raw), source)
-        return clean(raw.distinct(), source)
+        return clean(without_copies(raw), source)
 
     return Layer(bronze.spark, load)
 

@@ -15,6 +15,7 @@ from carelake.operators.skew import salted_join
 from carelake.plans.layout import Layer
 
 WHOLE_PORTFOLIO = "All"
+ALL_LEVELS = "All"
 SCOPE_NAMES = (WHOLE_PORTFOLIO, *(region.name for region in REGIONS), *COMMUNITY_IDS)
 
 
@@ -38,6 +39,15 @@ def scopes_of(community_id: Column) -> Column:
     return F.array(F.lit(WHOLE_PORTFOLIO), region_of(community_id), community_id)
 
 
+def level_axis() -> Axis:
+    """An axis `care_level` of each canonical level and of all levels together, unknown ones included."""
+
+    def levels(level: Column) -> Column:
+        return F.array(F.lit(ALL_LEVELS), AXES["care_level"].of_key(level))
+
+    return Axis("care_level", "dim_care_level", levels, overlapping=True)
+
+
 def period_axis(periods: Sequence[Period]) -> Axis:
     """An axis `period_index` of periods that may overlap, such as some months and their half-year."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched, product
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,11 +13,10 @@ from carelake.operators.frames import local_table, side_by_side
 from carelake.plans.gold import published_star
 from carelake.plans.layout import Layer, Warehouse
 from carelake.semantic import measures
-from carelake.semantic.axes import SCOPE_NAMES, period_axis
+from carelake.semantic.axes import ALL_LEVELS, SCOPE_NAMES, level_axis, period_axis
 from carelake.semantic.selection import Selection
 from carelake.session import map_concurrently, materialize, new_work_folder
 
-ALL_LEVELS = "All"
 MEASURES = (
     "occupied_residents", "total_units", "occupancy_ratio", "move_outs", "avg_occupied_residents",
     "trailing_moveout_rate", "resident_days", "incident_count", "incident_rate", "occupancy_mom",
@@ -43,15 +42,12 @@ def evaluate_cube(star: Layer, periods: Sequence[Period], calendar: Period | Non
     }
     evaluated = list(dict.fromkeys([*earlier, *filter(None, earlier.values())]))
     span = Period(min(period.start for period in evaluated), max(period.end for period in evaluated))
-    covered, by = Selection(period=span, calendar=calendar), ["scope_name", period_axis(evaluated)]
+    covered, by = Selection(period=span, calendar=calendar), ["scope_name", period_axis(evaluated), level_axis()]
 
-    def evaluate(task: tuple) -> DataFrame:
-        measure, by_level = task
-        figures = measure(star, [*by, "care_level"] if by_level else by, covered)
-        return materialize(figures if by_level else figures.withColumn("care_level", F.lit(ALL_LEVELS)))
-
-    counted = (measures.occupancy, measures.move_outs, measures.avg_occupied_residents, measures.incident_rate)
-    figures = map_concurrently(star.spark, evaluate, product((*counted, _trailing), (False, True)))
+    counted = (
+        measures.occupancy, measures.move_outs, measures.avg_occupied_residents, measures.incident_rate, _trailing
+    )
+    figures = map_concurrently(star.spark, lambda measure: materialize(measure(star, by, covered)), counted)
     cells = local_table(
         star.spark,
         [

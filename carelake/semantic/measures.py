@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import Period
@@ -77,24 +77,32 @@ def incident_rate(star: Layer, by: By = (), selection: Selection = EVERYTHING) -
     cell = [*names_of(plain), *_key_columns(overlapping).values()]
 
     def rows_of(fact: str, fact_axes: Sequence[Axis]) -> DataFrame:
-        related = FACTS[fact].relationships
-        dimensions = ["dim_resident", "dim_date", *(axis.dimension for axis in (*fact_axes, *overlapping))]
+        related, (labelled, carried) = FACTS[fact].relationships, _split(fact_axes)
+        dimensions = ["dim_resident", "dim_date", *(axis.dimension for axis in fact_axes)]
         rows = selected.columns(fact, *(related[dimension] for dimension in dict.fromkeys(dimensions)))
-        return _with_keys(label(rows, related, fact_axes, star), fact, overlapping)
+        return _with_keys(label(rows, related, labelled, star), fact, carried)
 
-    snapshots = rows_of("fact_resident_month", plain).select("resident_id", *cell, "snapshot_date")
-    incidents = _under_every_level(rows_of("fact_incident", _without_level(plain)), axes, selection)
+    def reaching_incidents(axis: Axis) -> Axis:
+        if axis.dimension != "dim_care_level":
+            return axis
+        every_level = _level_groups(axis, selection)
+        return replace(axis, of_key=lambda key: F.when(F.col("is_snapshot"), axis.of_key(key)).otherwise(every_level))
+
+    snapshots = rows_of("fact_resident_month", axes).select("resident_id", *cell, "snapshot_date")
+    incidents = _under_every_level(rows_of("fact_incident", _without_level(axes)), plain, selection)
+    incidents = incidents.select("resident_id", *(name for name in cell if name in incidents.columns))
     both = union_all([
         snapshots.withColumn("is_snapshot", F.lit(True)),
-        incidents.dropna(subset=["resident_id"]).select("resident_id", *cell, F.lit(False).alias("is_snapshot")),
+        incidents.dropna(subset=["resident_id"]).withColumn("is_snapshot", F.lit(False)),
     ])
     # Once its rows are counted by month, a resident has a bounded number of them, however frequent the id is.
     stays = star.table("dim_resident").select("resident_id", "admit_date", "discharge_date")
     days = F.col("count") * days_in_month("admit_date", "discharge_date", "snapshot_date")
     activity = both.groupBy(*both.columns).count().join(stays, "resident_id", "left").withColumn("days", days)
     if overlapping:
-        merged = merge_lookalikes(activity, "resident_id", both.columns[1:], sums=["days", "count"])
-        activity = label(merged, _key_columns(overlapping), overlapping, star)
+        # Snapshots alone decide where incidents count. By their incidents' days, few residents would look alike.
+        merged = merge_lookalikes(activity, "resident_id", both.columns[1:], ["days", "count"], compared="is_snapshot")
+        activity = label(merged, _key_columns(overlapping), list(map(reaching_incidents, overlapping)), star)
 
     residents = activity.groupBy(*keys, "resident_id").agg(
         F.bool_or("is_snapshot").alias("is_listed"),
@@ -131,14 +139,15 @@ def moveout_rate(
     window_days = F.broadcast(_window_days(star, time_axes, resolve(data_end_by), selection, days))
     undated = replace(selection, period=None)
 
-    def in_windows(rows: DataFrame, day: str) -> GroupedData:
-        return rows.withColumnRenamed(day, "_day").join(window_days, [*end_keys, "_day"]).groupBy(*keys)
+    def in_windows(rows: DataFrame, day: str, reaching: Sequence[Axis]) -> GroupedData:
+        dated = rows.withColumnRenamed(day, "_day").join(window_days, [*end_keys, "_day"])
+        return dated.groupBy(*names_of(reaching), "window_end")
 
     leases = _labelled(undated.apply(star), "fact_lease", _without_level(other_axes)).dropna(subset=["resident_id"])
-    leavers = in_windows(_under_every_level(leases, axes, selection), "move_out_date")
-    months = in_windows(_monthly_residents(star, other_axes, undated), "snapshot_date")
+    leavers = in_windows(leases, "move_out_date", _without_level(axes))
+    months = in_windows(_monthly_residents(star, other_axes, undated), "snapshot_date", axes)
     figures = [
-        leavers.agg(F.count_distinct("resident_id").alias("move_outs")),
+        _under_every_level(leavers.agg(F.count_distinct("resident_id").alias("move_outs")), axes, selection),
         months.agg(F.avg("residents").alias("avg_occupied_residents")),
     ]
     both = side_by_side(figures, keys)
@@ -199,9 +208,18 @@ def _without_level(axes: Sequence[Axis]) -> list[Axis]:
 
 def _under_every_level(rows: DataFrame, axes: Sequence[Axis], selection: Selection) -> DataFrame:
     """Repeat rows that the care level does not reach under each selected level, if that is an axis."""
-    if _without_level(axes) == list(axes):
-        return rows
-    return rows.withColumn("care_level", F.explode(F.lit(selection.levels()).cast("array<string>")))
+    for axis in axes:
+        if axis.dimension == "dim_care_level":
+            rows = rows.withColumn(axis.name, F.explode(_level_groups(axis, selection)))
+    return rows
+
+
+def _level_groups(axis: Axis, selection: Selection) -> Column:
+    """An array of the groups that the selected levels make on a care level axis."""
+    levels = F.lit(selection.levels()).cast("array<string>")
+    if not axis.overlapping:
+        return levels
+    return F.array_distinct(F.array_compact(F.flatten(F.transform(levels, axis.of_key))))
 
 
 def _split(axes: Sequence[Axis]) -> tuple[list[Axis], list[Axis]]:
