@@ -52,9 +52,8 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def collapse_across_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:
     """One row per distinct `content`, with `first_file`, its `copies` and the `file_count` they lie in."""
     # The set has at most one entry per file, and it saves the second shuffle of a distinct count.
-    copies = rows.groupBy(*content).agg(
-        F.collect_set("source_file").alias("files"), F.count("*").alias("copies")
-    )
+    tallies = F.collect_set("source_file").alias("files"), F.count("*").alias("copies")
+    copies = reduce_in_parts(rows, content, lambda part: part.groupBy(*content).agg(*tallies))
     return copies.select(
         *content,
         F.array_min("files").alias("first_file"),

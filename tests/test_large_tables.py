@@ -71,3 +71,11 @@ def test_lookalikes_may_differ_in_other_cells_and_are_multiplied_without_a_shuff
     totals = merged.withColumn("scope", F.explode(F.lit([1, 2]))).groupBy("scope", "id").sum("events")
     assert plan_of(totals).count("Exchange") == plan_of(merged).count("Exchange")
     assert rows_of(totals.drop("id")) == [(1, 5), (1, 7), (2, 5), (2, 7)]
+
+
+def test_copies_across_files_are_collapsed_in_parts(spark, messy_dir, shrink_tasks):
+    expected = QUERIES["dedup_across_files"](spark, messy_dir).collect()
+    shrink_tasks()
+    result = QUERIES["dedup_across_files"](spark, messy_dir)
+    assert is_dealt_out_first(plan_of(result), "shift_id")
+    assert_same_rows(result.collect(), expected)
