@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import FEED_COLUMNS, LEASES, RESIDENTS, SHIFTS
+from carelake.operators.dedup import without_copies
 from carelake.plans.cleaning import COMMUNITY_RULE, apply_types, offending_rows, valid_rows
 from carelake.plans.gold import to_fact
 from carelake.plans.silver import open_silver
@@ -69,14 +70,19 @@ class ShiftLoader:
         # Naming files in a filter lets the scan skip the others by Parquet's statistics.
         is_loaded = F.col("source_file").isin(*self.fact.recorded_files())
         staged = StagedLoad(self.fact.next_step(), file_names(offered.where(~is_loaded)))
+
+        def typed(raw: DataFrame) -> DataFrame:
+            return apply_types(without_copies(raw), SHIFTS).withColumn("load_number", F.lit(staged.number))
+
         if staged.files:
-            raw = offered.where(F.col("source_file").isin(*staged.files)).distinct()
-            typed = apply_types(raw, SHIFTS).withColumn("load_number", F.lit(staged.number))
-            shifts = to_fact("fact_shift", valid_rows(typed, SHIFTS), "source_file", "load_number")
+            raw = offered.where(F.col("source_file").isin(*staged.files))
+            shifts = to_fact("fact_shift", valid_rows(typed(raw), SHIFTS), "source_file", "load_number")
+            # Picking the offenders first gives them no more tasks and files than their own number calls for.
+            offenders = typed(offending_rows(raw, SHIFTS, COMMUNITY_RULE))
             run_concurrently(
                 offered.sparkSession,
                 lambda: self.fact.stage(staged.number, shifts),
-                lambda: self._quarantine.stage(staged.number, offending_rows(typed, SHIFTS, COMMUNITY_RULE)),
+                lambda: self._quarantine.stage(staged.number, offenders),
             )
         return staged
 

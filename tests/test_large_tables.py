@@ -12,6 +12,7 @@ from carelake.catalog import QUERIES
 from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
+from carelake.plans.incremental import ShiftLoader
 from tests.support import assert_same_rows, rows_of
 
 
@@ -79,3 +80,11 @@ def test_copies_across_files_are_collapsed_in_parts(spark, messy_dir, shrink_tas
     result = QUERIES["dedup_across_files"](spark, messy_dir)
     assert is_dealt_out_first(plan_of(result), "shift_id")
     assert_same_rows(result.collect(), expected)
+
+
+def test_a_large_load_of_shifts_is_cleaned_in_parts(spark, messy_dir, shrink_tasks, tmp_path):
+    expected, loader = QUERIES["fact_shift"](spark, messy_dir), ShiftLoader(spark, str(tmp_path))
+    plans = shrink_tasks()
+    loader.load(spark.read.parquet(f"{messy_dir}/adp_shifts.parquet"))
+    assert [is_dealt_out_first(plan, "shift_id") for plan in plans] == [True, True]
+    assert rows_of(loader.fact.read(), *expected.columns) == rows_of(expected)
