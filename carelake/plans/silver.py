@@ -14,6 +14,7 @@ from carelake.domain import CARE_HISTORY, CLOSING_RUN_TIMESTAMP, COMMUNITY_FEEDS
 from carelake.functions.text import column_named
 from carelake.operators.dedup import with_fingerprint, without_copies
 from carelake.operators.frames import local_table, union_all
+from carelake.operators.parts import reduce_in_parts
 from carelake.plans.cleaning import (
     ACUITY_RULE,
     COMMUNITY_RULE,
@@ -60,9 +61,14 @@ def derive_silver(bronze: TableFolder) -> Layer:
 
 def open_silver(spark: SparkSession, data_dir: str) -> Layer:
     """The stored Silver layer of a warehouse, or else one derived from the folder's Bronze tables."""
-    warehouse = Warehouse(spark, data_dir)
-    if warehouse.silver.names():
-        return Layer.stored(warehouse.silver)
+    stored = Warehouse(spark, data_dir).silver
+
+    def load(source: str, repeats: Repeats) -> DataFrame:
+        # Whole tables become facts, which are sorted task by task when they are stored.
+        return stored.read_by_file(source) if repeats is Repeats.REMOVED else stored.read(source)
+
+    if stored.names():
+        return Layer(spark, load)
     return derive_silver(open_bronze(spark, data_dir))
 
 
@@ -114,7 +120,8 @@ def store_cleaned(
     repeats, which costs far less than caching the whole table for them.
     """
     rules = rules_for(raw, source)
-    once = raw.groupBy(*map(column_named, raw.columns)).agg(F.count("*").alias("_copies"))
+    copies = F.count("*").alias("_copies")
+    once = reduce_in_parts(raw, raw.columns, lambda part: part.groupBy(*map(column_named, raw.columns)).agg(copies))
     observation = Observation()
     observed = apply_types(once, source, month_first).observe(
         observation,

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
+from math import ceil
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelake.domain import FEED_COLUMNS
-from carelake.operators.frames import local_table
+from carelake.operators.frames import local_table, union_all
 from carelake.session import map_concurrently
 from carelake.sources.filesystem import Folder, decoded_path, literal_path
 
@@ -21,6 +24,7 @@ BATCH_PREFIX, EXPORT_PREFIX = "ingestion_batch=", "export-"
 DRAFTS, SUPERSEDED = "_drafts", "_superseded"
 
 _SUFFIX = ".parquet"
+_MOST_SCANS = 64
 
 
 def feed_schema(feed: str) -> str:
@@ -55,6 +59,19 @@ class TableFolder:
         self._schemas[name] = table.schema
         return table
 
+    def read_by_file(self, name: str) -> DataFrame:
+        """The same table with about one file to a task, for a step that holds a task's rows, such as a sort.
+
+        Spark packs the files of a scan together only if they outnumber the cores, so each scan here gets that many.
+        """
+        table = self.read(name)
+        files = sorted(literal_path(unquote(file)) for file in table.inputFiles())
+        per_scan = max(self.spark.sparkContext.defaultParallelism, ceil(len(files) / _MOST_SCANS))
+        if len(files) <= per_scan:
+            return table
+        reader = self.spark.read.schema(table.schema).option("basePath", self.location(name))
+        return union_all(reader.parquet(*some).drop(BATCH_PREFIX[:-1]) for some in batched(files, per_scan))
+
     def replace(self, name: str, rows: DataFrame) -> None:
         """Store `rows` as the table's whole content."""
         self.replace_all([name], lambda _: rows)

@@ -13,6 +13,7 @@ from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
 from carelake.plans.incremental import ShiftLoader
+from carelake.plans.silver import open_silver
 from tests.support import assert_same_rows, rows_of
 
 
@@ -88,3 +89,11 @@ def test_a_large_load_of_shifts_is_cleaned_in_parts(spark, messy_dir, shrink_tas
     loader.load(spark.read.parquet(f"{messy_dir}/adp_shifts.parquet"))
     assert [is_dealt_out_first(plan, "shift_id") for plan in plans] == [True, True]
     assert rows_of(loader.fact.read(), *expected.columns) == rows_of(expected)
+
+
+def test_the_files_of_stored_silver_are_not_packed_into_few_tasks(spark, tmp_path):
+    root = tmp_path / "ware house+[1]%20"
+    spark.range(1200, numPartitions=12).write.parquet(f"{root}/silver/visits.parquet")
+    visits = open_silver(spark, str(root)).table("visits")
+    assert rows_of(visits.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 12
+    assert rows_of(visits) == rows_of(spark.range(1200))
