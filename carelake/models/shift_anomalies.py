@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.domain import COMMUNITY_IDS, ROLES
-from carelake.operators.skew import SALT, broadcast_if_small, with_salt
+from carelake.operators.parts import has_frequent_key
+from carelake.operators.skew import SALT, broadcast_if_small, salt
 from carelake.plans.gold import open_star
 from carelake.session import materialize
 
@@ -18,6 +19,7 @@ UNUSUAL_SCORE = 6.0
 # The role's habits weigh as much as this many of the employee's own shifts.
 _PRIOR_SHIFTS = 3
 _DEGREES_OF_FREEDOM = 8
+_POST = ("employee_id", "role", "community_id")
 
 
 @dataclass(frozen=True)
@@ -60,9 +62,15 @@ def score_shifts(shifts: DataFrame) -> DataFrame:
     The score adds up how surprising the hours, the rate, the community and the role are. Each shift is
     left out of the habits that it is judged by, so an outlier cannot hide by widening them.
     """
+    stored = materialize(shifts)
+    # Only shared badges are salted. Otherwise there would be nearly as many habits as shifts.
+    is_frequent = has_frequent_key(stored, ["employee_id"], stored.count())
+    part = F.lit(0) if is_frequent is None else F.when(is_frequent, salt(stored, *stored.columns)).otherwise(0)
     # As a struct, the key matches even where some of its fields are null.
-    posted = materialize(with_salt(shifts).withColumn("post", F.struct("employee_id", "role", "community_id")))
-    judged = posted.join(_habits(posted), ["post", SALT]).withColumns(_HOURS.habit() | _RATE.habit())
+    post = F.struct(*_POST, part.alias(SALT))
+    # A task keeps its habits in a hash table, and the shifts pass by without being sorted.
+    habits = _habits(stored.withColumn("post", post)).hint("shuffle_hash")
+    judged = stored.join(habits, post == F.col("post")).withColumns(_HOURS.habit() | _RATE.habit())
     surprises = {
         "hours": _HOURS.surprise(),
         "rate": _RATE.surprise(),
@@ -87,7 +95,7 @@ def _habits(posted: DataFrame) -> DataFrame:
     The windows see one row per post and salt, however many shifts a shared badge has.
     """
     moments = _HOURS.moments() | _RATE.moments()
-    posts = materialize(posted.groupBy("post", SALT).agg(
+    posts = materialize(posted.groupBy("post").agg(
         F.count("*").alias("shifts"), *(F.sum(share).alias(name) for name, share in moments.items())
     ))
     posts = posts.select("*", "post.*")
@@ -102,7 +110,6 @@ def _habits(posted: DataFrame) -> DataFrame:
 
     return posts.join(broadcast_if_small(priors), "role", "left").withColumn("all_shifts", own("shifts")).select(
         "post",
-        SALT,
         "all_shifts",
         own("shifts", "community_id").alias("shifts_here"),
         own("shifts", "role").alias("shifts_in_role"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.domain import CALENDAR, Period
-from carelake.operators.dedup import FINGERPRINT, select_once
+from carelake.operators.dedup import FINGERPRINT, select_once, without_copies
 from carelake.operators.frames import union_all
 from carelake.session import map_concurrently
 from carelake.sources.filesystem import Folder
@@ -74,7 +74,7 @@ class Layer:
 
     def distinct_rows(self, name: str) -> DataFrame:
         """The table's different rows, so that an event exported in two files counts once. One shuffle."""
-        return self.load(name, Repeats.MARKED).drop(*FINGERPRINT).distinct()
+        return without_copies(self.load(name, Repeats.MARKED).drop(*FINGERPRINT))
 
     def with_repeats(self, name: str) -> DataFrame:
         """The table's rows, some maybe more than once, without any shuffle: for distinct counts and extremes."""

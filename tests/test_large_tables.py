@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelake.catalog import QUERIES
+from carelake.models import shift_anomalies
 from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
@@ -97,3 +98,24 @@ def test_the_files_of_stored_silver_are_not_packed_into_few_tasks(spark, tmp_pat
     visits = open_silver(spark, str(root)).table("visits")
     assert rows_of(visits.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 12
     assert rows_of(visits) == rows_of(spark.range(1200))
+
+
+def test_shifts_are_scored_alike_in_parts(spark, messy_dir, shrink_tasks):
+    expected = QUERIES["shift_anomaly_scores"](spark, messy_dir).collect()
+    plans = shrink_tasks()
+    result = QUERIES["shift_anomaly_scores"](spark, messy_dir)
+    assert is_dealt_out_first(plans[0], "shift_id") and "ShuffledHashJoin" in plans[-1]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_only_a_shared_badge_has_its_habits_split(spark, shrink_tasks, monkeypatch):
+    shrink_tasks()
+    stored = []
+    monkeypatch.setattr(shift_anomalies, "materialize", lambda frame: stored.append(frame) or frame)
+    shifts = spark.range(2000).selectExpr(
+        "id", "if(id < 1000, 'agency', string(id % 50)) AS employee_id", "'RN' AS role", "'C001' AS community_id",
+        "8D AS hours_worked", "40D AS hourly_rate",
+    )
+    assert shift_anomalies.score_shifts(shifts).count() == 2000
+    habits = dict(stored[1].groupBy("post.employee_id").count().collect())
+    assert habits.pop("agency") > 1 and set(habits.values()) == {1}
