@@ -24,6 +24,7 @@ from carelake.plans.cleaning import (
     clean,
     offending_rows,
     rules_for,
+    typed_columns,
     valid_rows,
 )
 from carelake.plans.layout import Layer, Repeats, Warehouse, open_bronze
@@ -165,7 +166,10 @@ def load_silver(
 
 
 def _offenders(raw: DataFrame, source: str, rule: Rule, month_first: bool = False) -> DataFrame:
-    return offending_rows(apply_types(raw.distinct(), source, month_first), source, rule)
+    # Picking the offenders first gives them no more tasks and files than their own number calls for.
+    value = typed_columns(raw, source, month_first).get(rule.column, F.col(rule.column))
+    once = without_copies(raw.where(~rule.accepts(value)))
+    return offending_rows(apply_types(once, source, month_first), source, rule)
 
 
 def _store_offenders(bronze: TableFolder, source: str, rule: Rule, warehouse: Warehouse) -> DataFrame:

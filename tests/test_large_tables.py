@@ -119,3 +119,19 @@ def test_only_a_shared_badge_has_its_habits_split(spark, shrink_tasks, monkeypat
     assert shift_anomalies.score_shifts(shifts).count() == 2000
     habits = dict(stored[1].groupBy("post.employee_id").count().collect())
     assert habits.pop("agency") > 1 and set(habits.values()) == {1}
+
+
+def test_silver_is_built_in_parts(spark, messy_dir, shrink_tasks):
+    expected = QUERIES["silver_build"](spark, messy_dir).collect()
+    plans = shrink_tasks()
+    result = QUERIES["silver_build"](spark, messy_dir)
+    assert any(is_dealt_out_first(plan, "shift_id") for plan in plans)
+    assert_same_rows(result.collect(), expected)
+
+
+def test_many_offenders_are_set_aside_in_parts(spark, messy_dir, shrink_tasks):
+    expected = QUERIES["quarantine_invalid_acuity"](spark, messy_dir).collect()
+    plans = shrink_tasks()
+    result = QUERIES["quarantine_invalid_acuity"](spark, messy_dir)
+    assert is_dealt_out_first(plans[0], "resident_id")
+    assert_same_rows(result.collect(), expected)
