@@ -13,8 +13,10 @@ from carelake.models import shift_anomalies
 from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
+from carelake.plans.gold import open_star
 from carelake.plans.incremental import ShiftLoader
 from carelake.plans.silver import open_silver
+from carelake.semantic.dashboard import headlines_for_all_filters
 from tests.support import assert_same_rows, rows_of
 
 
@@ -135,3 +137,9 @@ def test_many_offenders_are_set_aside_in_parts(spark, messy_dir, shrink_tasks):
     result = QUERIES["quarantine_invalid_acuity"](spark, messy_dir)
     assert is_dealt_out_first(plans[0], "resident_id")
     assert_same_rows(result.collect(), expected)
+
+
+def test_the_dashboard_shuffles_no_row_per_resident_and_filter(spark, messy_dir):
+    plan = plan_of(headlines_for_all_filters(open_star(spark, messy_dir)))
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
+    assert "scope_name, period_index" in shuffles and "scope_name, period_index, resident_id" not in shuffles
