@@ -18,6 +18,7 @@ from carelake.functions.dates import feed_month, months_apart
 from carelake.functions.text import care_rank
 from carelake.models.training import predict_probability
 from carelake.operators.frames import union_all
+from carelake.operators.parts import reduce_in_parts
 from carelake.plans.layout import Layer
 from carelake.plans.silver import open_silver
 from carelake.session import materialize
@@ -32,7 +33,8 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
 
     `outcomes` has `resident_id` and `outcome_date`; the label says whether one lies in the `horizon`
     calendar months after the cohort's. Snapshots, incidents and outcomes meet in a single aggregation
-    instead of joins, so the placeholder resident's rows are combined before they are shuffled.
+    instead of joins, so the placeholder resident's rows are combined before they are shuffled. In a large
+    table the others are dealt out by resident first, and only then repeated for each cohort.
     """
     snapshots = silver.with_repeats(RESIDENTS).select(
         "resident_id",
@@ -54,13 +56,10 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
     # A misdated incident must not reach back from the future, whichever file it came in.
     is_known = (F.col("reported") <= cohort) & (F.coalesce("incident_date", "reported") <= F.last_day(cohort))
     is_outcome = months_apart(cohort, "outcome_date").between(1, horizon)
-    histories = (
-        union_all([snapshots, incidents, outcomes])
-        .where(F.col("resident_id").isNotNull())
-        .withColumn("cohort", F.explode(F.lit(list(cohorts))))
-        .where(is_listed | is_known | is_outcome)
-        .groupBy("resident_id", "cohort")
-        .agg(
+
+    def summarize(part: DataFrame) -> DataFrame:
+        seen = part.withColumn("cohort", F.explode(F.lit(list(cohorts)))).where(is_listed | is_known | is_outcome)
+        return seen.groupBy("resident_id", "cohort").agg(
             F.bool_or(F.col("listed") == cohort).alias("is_member"),
             (F.count("outcome_date") > 0).alias("label"),
             F.max(F.when(F.col("listed") == cohort, F.col("acuity_score"))).alias("acuity"),
@@ -72,7 +71,9 @@ def cohort_examples(silver: Layer, cohorts: Sequence[date], outcomes: DataFrame,
             F.count_if("is_fall").alias("falls"),
             F.count_if("is_severe").alias("severe_incidents"),
         )
-    )
+
+    records = union_all([snapshots, incidents, outcomes]).where(F.col("resident_id").isNotNull())
+    histories = reduce_in_parts(records, ["resident_id"], summarize)
     return histories.where("is_member").select("resident_id", "cohort", "label", _features().alias("features"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.catalog import QUERIES
 from carelake.models import shift_anomalies
+from carelake.models.resident_risk import cohort_examples
 from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
@@ -143,3 +145,13 @@ def test_the_dashboard_shuffles_no_row_per_resident_and_filter(spark, messy_dir)
     plan = plan_of(headlines_for_all_filters(open_star(spark, messy_dir)))
     shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", plan))
     assert "scope_name, period_index" in shuffles and "scope_name, period_index, resident_id" not in shuffles
+
+
+def test_residents_are_dealt_out_before_they_are_repeated_for_each_cohort(spark, messy_dir, shrink_tasks):
+    silver, cohorts = open_silver(spark, messy_dir), [date(2025, 1, 1), date(2025, 2, 1)]
+    outcomes = silver.with_repeats("pcc_incidents").selectExpr("resident_id", "incident_date AS outcome_date")
+    expected = rows_of(cohort_examples(silver, cohorts, outcomes, 1))
+    shrink_tasks()
+    examples = cohort_examples(silver, cohorts, outcomes, 1)
+    assert is_dealt_out_first(plan_of(examples), "resident_id")
+    assert expected and rows_of(examples) == expected
