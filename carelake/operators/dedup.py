@@ -46,7 +46,9 @@ def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     or three of them. This shuffles the wanted columns and sixteen bytes.
     """
     marks = fingerprint_of(rows)
-    return rows.select(*columns, *marks).distinct().drop(*marks) if marks else rows.select(*columns)
+    if not marks:
+        return rows.select(*columns)
+    return reduce_in_parts(rows.select(*columns, *marks), marks, lambda part: part.distinct()).drop(*marks)
 
 
 def collapse_across_files(rows: DataFrame, content: Sequence[str]) -> DataFrame:

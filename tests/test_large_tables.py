@@ -155,3 +155,11 @@ def test_residents_are_dealt_out_before_they_are_repeated_for_each_cohort(spark,
     examples = cohort_examples(silver, cohorts, outcomes, 1)
     assert is_dealt_out_first(plan_of(examples), "resident_id")
     assert expected and rows_of(examples) == expected
+
+
+def test_a_report_tells_repeats_apart_in_parts(spark, messy_dir, shrink_tasks):
+    expected = QUERIES["labor_cost_rollup"](spark, messy_dir).collect()
+    shrink_tasks()
+    result = QUERIES["labor_cost_rollup"](spark, messy_dir)
+    assert is_dealt_out_first(plan_of(result), "shift_id")
+    assert_same_rows(result.collect(), expected)
