@@ -18,7 +18,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import accumulate, batched
 from math import ceil
 from pathlib import Path
@@ -37,11 +37,14 @@ from carelake.llm.blocks import read_ahead, regroup
 from carelake.llm.corpus import doc_id, prepare_workers, whole_text
 from carelake.llm.permutation import permute
 from carelake.operators.frames import local_table
-from carelake.session import materialize
+from carelake.session import materialize, short_lived_shuffles
 from carelake.sources.filesystem import Folder, literal_path
 
 MANIFEST = "manifest.json"
 
+# Shards are written in up to this many passes over the packed sequences. Only one pass's shuffle is on disk at a time.
+PASSES = 4
+
 # How byte-level BPE vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_TEXT = 500_000
@@ -112,13 +115,16 @@ def write_training_shards(
     numbered = sequences.join(F.broadcast(firsts), "task").withColumn("sequence", F.col("first") + F.col("ordinal"))
     slotted = numbered.withColumn("slot", slot_of("sequence"))
     slotted = slotted.withColumn("shard", F.expr(f"int(slot div {shard_sequences})"))
-    in_order = slotted.repartitionById(max(manifest.shards, 1), "shard").sortWithinPartitions("slot")
     target.ensure()
-    address = target.uri()
-    index = in_order.mapInArrow(lambda batches: _write_shard(batches, address, manifest), _INDEX_COLUMNS)
-    index.write.parquet(target.child("index.parquet"))
+    shards = range(max(manifest.shards, 1))
+    for some in batched(shards, ceil(len(shards) / PASSES)):
+        chosen = slotted.where(F.col("shard").between(some[0], some[-1]))
+        in_order = chosen.repartitionById(len(some), F.col("shard") - some[0]).sortWithinPartitions("slot")
+        write = partial(_write_shard, folder=target.uri(), manifest=manifest, first_shard=some[0])
+        with short_lived_shuffles(spark):
+            in_order.mapInArrow(write, _INDEX_COLUMNS).write.parquet(target.child("index.parquet"), mode="append")
     target.create(MANIFEST, json.dumps(asdict(manifest)))
-    return spark.read.schema(index.schema).parquet(literal_path(target.child("index.parquet")))
+    return spark.read.schema(_INDEX_COLUMNS).parquet(literal_path(target.child("index.parquet")))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -198,12 +204,14 @@ def _sequences(
         yield filled, doc_ids, tokens
 
 
-def _write_shard(batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    batches: Iterator[pa.RecordBatch], folder: str, manifest: Manifest, first_shard: int
+) -> Iterator[pa.RecordBatch]:
     """Write the task's shard under a name of its own, and rename it once it is whole."""
     if not manifest.shards:
         return
     system, root = _file_system(folder)
-    name, expand = _shard_name(TaskContext.get().partitionId()), zstandard.ZstdDecompressor().decompress
+    name, expand = _shard_name(first_shard + TaskContext.get().partitionId()), zstandard.ZstdDecompressor().decompress
     draft = f"{root}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, buffer_size=1 << 20) as file:
         for batch in batches:

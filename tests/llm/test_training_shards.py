@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 from carelake.llm.corpus import tokenizer_file
@@ -69,6 +72,28 @@ def test_shards_hold_every_token_at_a_fixed_stride_and_reading_resumes_anywhere(
     assert write(frame, tmp_path / "other", sequence_length=32, shard_sequences=10, key=1) != index
 
 
+def test_shards_are_written_in_passes_that_each_free_their_shuffle(spark, tmp_path, monkeypatch):
+    store, progress = DataFrameWriter.parquet, []
+    own_folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in own_folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    def record(writer, path, **options):
+        before, deadline = shuffle_files(), time.monotonic() + 20
+        store(writer, path, **options)
+        if path.endswith("index.parquet"):
+            while shuffle_files() - before and time.monotonic() < deadline:
+                time.sleep(0.05)
+            progress.append((len(list(tmp_path.glob("shard-*"))), len(shuffle_files() - before)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    index = write(documents(spark, [(n, "") for n in range(70)]), tmp_path, sequence_length=1, shard_sequences=10)
+    assert progress == [(2, 0), (4, 0), (6, 0), (7, 0)]
+    assert [(row.slot, row.shard) for row in index] == [(slot, slot // 10) for slot in range(70)]
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"
+
+
 def test_a_very_long_run_of_spaces_is_encoded_whole(spark, library, tmp_path):
     text = "It's" + " " * 1_100_000 + "over"
     index = write(documents(spark, [(1, text)]), tmp_path)
