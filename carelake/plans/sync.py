@@ -19,6 +19,7 @@ from carelake.domain import CALENDAR, Period
 from carelake.functions.numbers import sum_where
 from carelake.functions.text import column_named
 from carelake.operators.frames import local_table, side_by_side, union_all
+from carelake.operators.parts import reduce_in_parts
 from carelake.plans.bronze import BronzeLoad, store_source
 from carelake.plans.cleaning import RULES
 from carelake.plans.gold import DIMENSION_KEYS, FACT_OF_SOURCE, FACTS, GOLD_SOURCES, derive_star, to_fact
@@ -234,8 +235,12 @@ def _gains_and_losses(sides: Sequence[tuple[int, DataFrame]], columns: Sequence[
     # The time of loading is not compared, which frees a column name that no export can have for the sign.
     sign = "ingestion_timestamp"
     rows = union_all(side.withColumn(sign, F.lit(direction)) for direction, side in sides)
-    compared = map(column_named, columns or rows.drop(sign).columns)
-    surplus = rows.groupBy(F.struct(*compared)).agg(F.sum(sign).alias("surplus"))
+    names = columns or rows.drop(sign).columns
+
+    def add_up(part: DataFrame) -> DataFrame:
+        return part.groupBy(*map(column_named, names)).agg(F.sum(sign).alias(sign)).select(F.col(sign).alias("surplus"))
+
+    surplus = reduce_in_parts(rows, names, add_up)
     is_gain = F.col("surplus") > 0
     gains, losses = surplus.agg(sum_where(is_gain, "surplus"), sum_where(~is_gain, "surplus")).first()
     return gains, -losses

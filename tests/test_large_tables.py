@@ -18,8 +18,9 @@ from carelake.operators.frames import local_table
 from carelake.plans.gold import open_star
 from carelake.plans.incremental import ShiftLoader
 from carelake.plans.silver import open_silver
+from carelake.plans.sync import sync_warehouse
 from carelake.semantic.dashboard import headlines_for_all_filters
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, write_files
 
 
 @pytest.fixture
@@ -163,3 +164,16 @@ def test_a_report_tells_repeats_apart_in_parts(spark, messy_dir, shrink_tasks):
     result = QUERIES["labor_cost_rollup"](spark, messy_dir)
     assert is_dealt_out_first(plan_of(result), "shift_id")
     assert_same_rows(result.collect(), expected)
+
+
+def test_a_sync_compares_old_and_new_rows_in_parts(spark, shrink_tasks, tmp_path, monkeypatch):
+    def sync(day: int, records: str) -> DataFrame:
+        delivery = write_files(tmp_path / f"day-{day}", {"visits_2025_01.csv": f"visit_id,surplus\n{records}"})
+        return sync_warehouse(spark, delivery, str(tmp_path / "warehouse"), f"2025-07-0{day}T06:00:00")
+
+    frames = type(sync(1, "1,a\n1,a\n2,\n3,c\n"))
+    plans, first = shrink_tasks(), frames.first
+    monkeypatch.setattr(frames, "first", lambda frame: plans.append(plan_of(frame)) or first(frame))
+    report = sync(2, "1,a\n2,\n3,d\n4,e\n")
+    assert [is_dealt_out_first(plan, "visit_id") for plan in plans if "sum(ingestion_timestamp" in plan] == [True, True]
+    assert rows_of(report, "layer", "rows_added", "rows_removed") == [("Bronze", 2, 2), ("Silver", 2, 1)]
