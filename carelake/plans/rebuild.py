@@ -12,9 +12,9 @@ from carelake.domain import CALENDAR, Period
 from carelake.operators.frames import local_table, union_all
 from carelake.plans.bronze import BronzeLoad, load_bronze
 from carelake.plans.gold import GOLD_SOURCES, GOLD_TABLES, derive_star, store_star
-from carelake.plans.layout import Layer, Warehouse
+from carelake.plans.layout import Warehouse
 from carelake.plans.logs import run_stamp, store_quarantine_log, store_run_log
-from carelake.plans.silver import SilverLoad, load_silver
+from carelake.plans.silver import SilverLoad, load_silver, stored_silver
 from carelake.session import run_concurrently
 
 logger = logging.getLogger(__name__)
@@ -98,7 +98,7 @@ def rebuild_warehouse(
         if last_layer == "Gold" and run.missing_sources():
             logger.error("Gold was not built, for lack of %s", ", ".join(run.missing_sources()))
         elif last_layer == "Gold":
-            store_star(derive_star(Layer.stored(warehouse.silver), calendar), warehouse.gold)
+            store_star(derive_star(stored_silver(warehouse.silver), calendar), warehouse.gold)
             run.gold = GOLD_TABLES
     finally:
         run.store_logs()

@@ -60,17 +60,20 @@ def derive_silver(bronze: TableFolder) -> Layer:
     return Layer(bronze.spark, load)
 
 
-def open_silver(spark: SparkSession, data_dir: str) -> Layer:
-    """The stored Silver layer of a warehouse, or else one derived from the folder's Bronze tables."""
-    stored = Warehouse(spark, data_dir).silver
+def stored_silver(stored: TableFolder) -> Layer:
+    """Silver as a layer over its stored tables."""
 
     def load(source: str, repeats: Repeats) -> DataFrame:
         # Whole tables become facts, which are sorted task by task when they are stored.
         return stored.read_by_file(source) if repeats is Repeats.REMOVED else stored.read(source)
 
-    if stored.names():
-        return Layer(spark, load)
-    return derive_silver(open_bronze(spark, data_dir))
+    return Layer(stored.spark, load)
+
+
+def open_silver(spark: SparkSession, data_dir: str) -> Layer:
+    """The stored Silver layer of a warehouse, or else one derived from the folder's Bronze tables."""
+    stored = Warehouse(spark, data_dir).silver
+    return stored_silver(stored) if stored.names() else derive_silver(open_bronze(spark, data_dir))
 
 
 @dataclass(frozen=True)

@@ -15,8 +15,9 @@ from carelake.models.resident_risk import cohort_examples
 from carelake.operators import parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
-from carelake.plans.gold import open_star
+from carelake.plans.gold import GOLD_SOURCES, open_star
 from carelake.plans.incremental import ShiftLoader
+from carelake.plans.rebuild import rebuild_warehouse
 from carelake.plans.silver import open_silver
 from carelake.plans.sync import sync_warehouse
 from carelake.semantic.dashboard import headlines_for_all_filters
@@ -177,3 +178,16 @@ def test_a_sync_compares_old_and_new_rows_in_parts(spark, shrink_tasks, tmp_path
     report = sync(2, "1,a\n2,\n3,d\n4,e\n")
     assert [is_dealt_out_first(plan, "visit_id") for plan in plans if "sum(ingestion_timestamp" in plan] == [True, True]
     assert rows_of(report, "layer", "rows_added", "rows_removed") == [("Bronze", 2, 2), ("Silver", 2, 1)]
+
+
+def test_a_rebuild_sorts_each_file_of_silver_in_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    exports = {f"{source}_2025_01.csv": "community_id\n" for source in GOLD_SOURCES}
+    exports["adp_shifts_2025_01.csv"] = "shift_id\n" + "".join(f"S{number}\n" for number in range(1200))
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 100)
+    delivery = write_files(tmp_path / "exports", exports)
+    run = rebuild_warehouse(spark, delivery, str(tmp_path / "warehouse"), "2025-07-01T06:00:00")
+    silver, gold = (
+        rows_of(table.groupBy(F.input_file_name()).count(), "count")
+        for table in (run.warehouse.silver.read("adp_shifts"), run.warehouse.gold.read("fact_shift"))
+    )
+    assert len(silver) == 12 and gold == silver
