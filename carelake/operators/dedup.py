@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelake.functions.text import quote_name
-from carelake.operators.parts import reduce_in_parts
+from carelake.functions.text import column_named, quote_name
+from carelake.operators.parts import is_read_in_parts, reduce_in_parts
+from carelake.session import materialize
 
 FINGERPRINT = ("_fingerprint_high", "_fingerprint_low")
 
+# The most 64-bit words in the Bloom filter of a table's repeated rows, and so the most rows that are broadcast.
+FILTER_WORDS = 1 << 19
+
 
 def fingerprint(columns: Sequence[str], names: Sequence[str] = FINGERPRINT) -> list[Column]:
     """A 128-bit hash of the columns, as two long columns.
@@ -39,6 +43,27 @@ def without_copies(rows: DataFrame) -> DataFrame:
     return reduce_in_parts(rows, rows.columns, lambda part: part.distinct())
 
 
+def sift_copies(rows: DataFrame) -> DataFrame:
+    """The rows of `without_copies`, for a table that is cheap to read again. It is searched for repeats right away.
+
+    Only a hash of each row is shuffled, and the hashes that come more than once make a Bloom filter. A row that the
+    filter rules out has no copy and stays in the task that read it. The others are compared whole, so a chance match
+    costs time but never a row. A table that is small, or read in tasks that are too large, is compared whole at once.
+    """
+    if not is_read_in_parts(rows):
+        return without_copies(rows)
+    hashed = rows.select(F.xxhash64(*map(column_named, rows.columns)).alias("hash"), F.struct("*").alias("row"))
+    counts = reduce_in_parts(hashed.select("hash"), ["hash"], lambda part: part.groupBy("hash").count())
+    word = F.pmod(F.shiftright("hash", 18), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in (0, 6, 12)))
+    words = materialize(counts.where("count > 1").groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+
+    looked_up = hashed.join(F.broadcast(words), word == F.col("word"), "left")
+    may_repeat = F.zeroifnull("bits").bitwiseAND(bits) == bits
+    suspects = materialize(looked_up.where(may_repeat).select("row.*"))
+    return looked_up.where(~may_repeat).select("row.*").union(without_copies(suspects))
+
+
 def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Select columns, counting the copies of a fingerprinted row once.
 

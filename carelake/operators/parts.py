@@ -27,6 +27,13 @@ def task_count(row_count: int) -> int:
     return max(min(ceil(row_count / ROWS_PER_TASK), _UNSORTED_PARTITIONS), ceil(row_count / MOST_ROWS_PER_TASK), 1)
 
 
+def is_read_in_parts(rows: DataFrame) -> bool:
+    """Whether the rows are too many for one task, and already come in tasks that could each hold theirs."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.max("count")).first()
+    return task_count(total) > 1 and largest <= MOST_ROWS_PER_TASK
+
+
 def has_frequent_key(rows: DataFrame, keys: Sequence[str], row_count: int) -> Column | None:
     """Whether a row's key would fill about half a task or more, or None if no key would.
 

@@ -175,7 +175,7 @@ def store_star(star: Layer, gold: TableFolder, names: Iterable[str] = GOLD_TABLE
     """
 
     def content(name: str) -> DataFrame:
-        table = star.table(name)
+        table = star.sifted(name)
         return table.sortWithinPartitions(FACTS[name].calendar_date) if name in FACTS else table
 
     gold.replace_all(names, content)

@@ -42,6 +42,7 @@ class Repeats(Enum):
     """What a reader needs done about raw rows that were exported twice in one file."""
 
     REMOVED = auto()
+    SIFTED = auto()
     MARKED = auto()
     KEPT = auto()
 
@@ -68,6 +69,10 @@ class Layer:
         """The table, row for row."""
         return self.load(name, Repeats.REMOVED)
 
+    def sifted(self, name: str) -> DataFrame:
+        """The table, row for row, for storing it. Its repeats are looked for first, so that few rows are shuffled."""
+        return self.load(name, Repeats.SIFTED)
+
     def columns(self, name: str, *columns: Column | str) -> DataFrame:
         """Some columns of the table, row for row. Only those columns are shuffled."""
         return select_once(self.load(name, Repeats.MARKED), *columns)

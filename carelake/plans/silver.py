@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from carelake.domain import CARE_HISTORY, CLOSING_RUN_TIMESTAMP, COMMUNITY_FEEDS, FEED_COLUMNS, RESIDENTS
 from carelake.functions.text import column_named
-from carelake.operators.dedup import with_fingerprint, without_copies
+from carelake.operators.dedup import sift_copies, with_fingerprint, without_copies
 from carelake.operators.frames import local_table, union_all
-from carelake.operators.parts import reduce_in_parts
+from carelake.operators.parts import reduce_in_parts, task_count
 from carelake.plans.cleaning import (
     ACUITY_RULE,
     COMMUNITY_RULE,
@@ -55,6 +55,8 @@ def derive_silver(bronze: TableFolder) -> Layer:
         raw = bronze.read(source)
         if repeats is Repeats.MARKED:
             return clean(with_fingerprint(raw), source)
+        if repeats is Repeats.SIFTED:
+            return clean(sift_copies(bronze.read_by_file(source, task_count(raw.count()))), source)
         return clean(without_copies(raw), source)
 
     return Layer(bronze.spark, load)
@@ -65,7 +67,7 @@ def stored_silver(stored: TableFolder) -> Layer:
 
     def load(source: str, repeats: Repeats) -> DataFrame:
         # Whole tables become facts, which are sorted task by task when they are stored.
-        return stored.read_by_file(source) if repeats is Repeats.REMOVED else stored.read(source)
+        return stored.read_by_file(source) if repeats in (Repeats.REMOVED, Repeats.SIFTED) else stored.read(source)
 
     return Layer(stored.spark, load)
 

@@ -59,14 +59,16 @@ class TableFolder:
         self._schemas[name] = table.schema
         return table
 
-    def read_by_file(self, name: str) -> DataFrame:
+    def read_by_file(self, name: str, tasks: int = 1) -> DataFrame:
         """The same table with about one file to a task, for a step that holds a task's rows, such as a sort.
 
         Spark packs the files of a scan together only if they outnumber the cores, so each scan here gets that many.
+        If more `tasks` are wanted than there are files, a scan gets fewer, which Spark then splits among the cores.
         """
         table = self.read(name)
         files = sorted(literal_path(unquote(file)) for file in table.inputFiles())
-        per_scan = max(self.spark.sparkContext.defaultParallelism, ceil(len(files) / _MOST_SCANS))
+        cores = self.spark.sparkContext.defaultParallelism
+        per_scan = max(min(cores, cores * len(files) // tasks), ceil(len(files) / _MOST_SCANS))
         if len(files) <= per_scan:
             return table
         reader = self.spark.read.schema(table.schema).option("basePath", self.location(name))

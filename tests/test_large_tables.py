@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from carelake.catalog import QUERIES
 from carelake.models import shift_anomalies
 from carelake.models.resident_risk import cohort_examples
-from carelake.operators import parts
+from carelake.operators import dedup, parts
 from carelake.operators.dedup import merge_lookalikes, without_copies
 from carelake.operators.frames import local_table
-from carelake.plans.gold import GOLD_SOURCES, open_star
+from carelake.plans.gold import FACTS, GOLD_SOURCES, open_star, store_star
 from carelake.plans.incremental import ShiftLoader
 from carelake.plans.rebuild import rebuild_warehouse
 from carelake.plans.silver import open_silver
 from carelake.plans.sync import sync_warehouse
 from carelake.semantic.dashboard import headlines_for_all_filters
-from tests.support import assert_same_rows, rows_of, write_files
+from carelake.sources.tables import TableFolder
+from tests.support import assert_same_rows, rows_of, write_feed, write_files
 
 
 @pytest.fixture
@@ -191,3 +192,40 @@ def test_a_rebuild_sorts_each_file_of_silver_in_a_task_of_its_own(spark, tmp_pat
         for table in (run.warehouse.silver.read("adp_shifts"), run.warehouse.gold.read("fact_shift"))
     )
     assert len(silver) == 12 and gold == silver
+
+
+def test_publishing_a_fact_moves_only_the_rows_that_may_be_copies(spark, shrink_tasks, tmp_path):
+    for part in range(6):
+        shifts = [{"shift_id": f"S{number}", "employee_id": f"E{part}"} for number in range(100)]
+        write_feed(tmp_path / "adp_shifts.parquet" / f"{part}.parquet", "adp_shifts", [*shifts, {"shift_id": "S0"}])
+    shrink_tasks()
+    stored = store_star(open_star(spark, str(tmp_path)), TableFolder(spark, str(tmp_path / "gold")), ["fact_shift"])
+    by_file = stored.table("fact_shift").groupBy(F.input_file_name(), "employee_id").count()
+    assert_same_rows(rows_of(by_file, "employee_id", "count"), [(None, 1), *((f"E{part}", 100) for part in range(6))])
+
+
+def test_sifted_facts_have_the_same_rows(spark, messy_dir, shrink_tasks, tmp_path):
+    expected = {name: rows_of(QUERIES[name](spark, messy_dir)) for name in FACTS}
+    shrink_tasks()
+    stored = store_star(open_star(spark, messy_dir), TableFolder(spark, str(tmp_path)), FACTS)
+    assert {name: rows_of(stored.table(name)) for name in FACTS} == expected
+
+
+@pytest.mark.parametrize("words, repeated", [(1, 300), (1024, 300), (1024, 0)])
+def test_sifting_loses_no_row_to_equal_hashes_or_a_full_filter(spark, shrink_tasks, monkeypatch, words, repeated):
+    shrink_tasks()
+    monkeypatch.setattr(dedup, "FILTER_WORDS", words)
+    # Spark's hashes skip nulls, so the last two rows hash alike.
+    different = [(None, None), *((str(number), "") for number in range(600)), ("x", None), (None, "x")]
+    rows = local_table(spark, different + different[:repeated] * 2, "hash string, `a.b` string")
+    once = dedup.sift_copies(rows)
+    assert once.dtypes == rows.dtypes
+    assert_same_rows(once.collect(), different)
+
+
+def test_rows_that_are_read_in_too_large_a_task_are_dealt_out_instead_of_sifted(spark, shrink_tasks, monkeypatch):
+    shrink_tasks()
+    monkeypatch.setattr(parts, "MOST_ROWS_PER_TASK", 400)
+    once = dedup.sift_copies(spark.range(1000, numPartitions=1))
+    sizes = [size for (size,) in rows_of(once.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(sizes) == 1000 and max(sizes) <= 400
