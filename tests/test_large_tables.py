@@ -229,3 +229,15 @@ def test_rows_that_are_read_in_too_large_a_task_are_dealt_out_instead_of_sifted(
     once = dedup.sift_copies(spark.range(1000, numPartitions=1))
     sizes = [size for (size,) in rows_of(once.groupBy(F.spark_partition_id()).count(), "count")]
     assert sum(sizes) == 1000 and max(sizes) <= 400
+
+
+def test_a_rerun_sorts_the_files_of_the_silver_that_it_stored_one_by_one(spark, tmp_path, monkeypatch):
+    write_feed(tmp_path / "warehouse/silver/adp_shifts.parquet/earlier.parquet", "adp_shifts", [{"shift_id": "S"}])
+    exports = {f"{source}_2025_01.csv": "community_id\n" for source in GOLD_SOURCES}
+    exports["adp_shifts_2025_06.csv"] = "shift_id\n" + "".join(f"S{number}\n" for number in range(1200))
+    monkeypatch.setattr(parts, "ROWS_PER_TASK", 100)
+    delivery = write_files(tmp_path / "exports", exports)
+    run = rebuild_warehouse(spark, delivery, str(tmp_path / "warehouse"), "2025-07-01T06:00:00")
+    by_file = run.warehouse.gold.read("fact_shift").groupBy(F.input_file_name()).count()
+    sizes = [size for (size,) in rows_of(by_file, "count")]
+    assert sum(sizes) == 1200 and len(sizes) == 12
